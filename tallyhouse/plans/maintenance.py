@@ -3,6 +3,7 @@
 Each job can be run again, after a success or a stop, and ends with the same table.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -97,7 +98,7 @@ def compact(table: Table, rows_per_file: int = ROWS_PER_FILE) -> list[str]:
 
 
 def write_zordered(
-    rows: DataFrame, path: str, columns: tuple[str, ...] = ZORDER_COLUMNS
+    rows: DataFrame, path: str, columns: Sequence[str] = ZORDER_COLUMNS
 ) -> DataFrame:
     """Replace a folder with rows from Parquet, clustered so a filter on any column skips files."""
     parquet_writer(zordered(rows, columns), rows_per_file=NO_ROW_LIMIT).save(path)

@@ -16,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# On one machine, listing a table's folders directly is quicker than starting a task for each.
+LOCAL_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "10000"}
 
 
 def build_session(
@@ -24,7 +26,7 @@ def build_session(
     """A session with the recommended settings, overridden by ``settings``."""
     builder = SparkSession.builder.appName("tallyhouse")
     if master:
-        builder = builder.master(master)
+        builder = builder.master(master).config(map=LOCAL_SETTINGS if _is_local(master) else {})
     return builder.config(map=RECOMMENDED_SETTINGS | dict(settings or {})).getOrCreate()
 
 
@@ -37,7 +39,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
         folder = context.getCheckpointDir()
@@ -67,6 +69,10 @@ def scratch_copy(rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
+def _is_local(master: str) -> bool:
+    return master.partition("[")[0] == "local"
+
+
 def _write_copy(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -36,6 +36,10 @@ class Table:
         """Where new rows wait to be published. It lies outside what an overwrite clears."""
         return f"{self.path.rstrip('/')}.rewrites"
 
+    def exists(self) -> bool:
+        """Whether the table has been stored, no matter if the catalog knows it."""
+        return files.exists(self.spark, self.path) or bool(self.unfinished_rewrites())
+
     def replace(self, rows: DataFrame) -> None:
         """Create the table, or replace its schema and rows."""
         self._ensure_namespace()
@@ -61,8 +65,8 @@ class Table:
             raise ValueError(f"{self.name} has the columns {expected}, not {rows.dtypes}")
 
     def create_if_missing(self, schema: StructType) -> None:
-        """Start an empty table, unless its folder is there already."""
-        if not files.exists(self.spark, self.path):
+        """Start an empty table, unless it exists already."""
+        if not self.exists():
             self._write_layout(schema)
         self.register()
 

@@ -70,12 +70,16 @@ class Warehouse:
     @property
     def line_models(self) -> ModelStore:
         """One model per family and product line."""
-        return ModelStore(self.table("line_models", "family"))
+        return self.models_per("productline")
 
     @property
     def product_models(self) -> ModelStore:
         """One model per family and product."""
-        return ModelStore(self.table("product_models", "family"))
+        return self.models_per("productcode")
+
+    def models_per(self, key: str) -> ModelStore:
+        """The store of the models whose series are the values of an order column."""
+        return ModelStore(self.table(f"{key}_models", "family"))
 
     def folder(self, name: str) -> str:
         """A location under the root."""
