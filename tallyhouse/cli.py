@@ -89,7 +89,6 @@ def _stream(warehouse: Warehouse, options: Options) -> None:
     landed = stream_dataset(warehouse.spark, warehouse.bronze, BRONZE_TYPES)
     append_silver(warehouse, landed).awaitTermination()
     keep_gold_current(warehouse, warehouse.silver.read_stream()).awaitTermination()
-    warehouse.silver.register()
 
 
 def _transform(warehouse: Warehouse, options: Options) -> None:
@@ -131,7 +130,7 @@ def _roll_forward(warehouse: Warehouse, options: Options) -> None:
 def _forecast(warehouse: Warehouse, options: Options) -> None:
     """Replace the table of forecasts from the stored models."""
     models = warehouse.models_per(options.per).load()
-    training.publish_forecasts(warehouse, models, options.horizon, f"{options.per}_forecasts")
+    training.publish_forecasts(warehouse, models, options.per, options.horizon)
 
 
 def _merge(warehouse: Warehouse, options: Options) -> None:

@@ -5,73 +5,63 @@ far a month lies from the mean of the year before it. All its terms are amounts,
 coefficients serve products of any size.
 """
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import MONTHS_PER_YEAR
 
-RIDGE = 1e-6
+RECENT_SPANS = (1, 3, 6)
+SHARED_TERMS = (*(f"last_{months}_months" for months in RECENT_SPANS), "year_ago")
+# The year's mean gets a coefficient of its own in each calendar month: the pooled season.
+TERMS = (*SHARED_TERMS, *(f"month_{month}" for month in range(1, MONTHS_PER_YEAR + 1)))
 
 
 def training_examples(histories: DataFrame) -> DataFrame:
-    """One row per month that has a year before it: ``actual`` and that year's values, ``past``."""
-    t = F.col("t")
+    """One row per month that has a year before it: ``actual`` and what that year says about it."""
+    t, year_mean = F.col("t"), F.col("year_mean")
+    past = [F.get("y", t - lag) for lag in range(1, MONTHS_PER_YEAR + 1)]
+    levels = [*(sum(past[:months]) / months for months in RECENT_SPANS), past[-1]]
     return (
         histories.select("*", F.posexplode_outer("y").alias("t", "actual"))
         .where(t >= MONTHS_PER_YEAR)
+        .withColumn("year_mean", sum(past) / MONTHS_PER_YEAR)
         .select(
             "series",
             F.add_months("first_ds", t).alias("ds"),
             "actual",
-            F.slice("y", t - MONTHS_PER_YEAR + 1, MONTHS_PER_YEAR).alias("past"),
+            past[0].alias("previous"),
+            year_mean,
+            *((level - year_mean).alias(name) for name, level in zip(SHARED_TERMS, levels)),
         )
     )
 
 
 def fit_pooled(examples: DataFrame) -> DataFrame:
-    """The model as a table of ``term`` and ``coefficient``; all 0 without examples.
+    """The least-squares model as a table of ``term`` and ``coefficient``; all 0 without examples.
 
-    Examples are weighted by the inverse of their size, so the largest products don't decide alone.
-    The normal equations are summed on the executors in one pass.
+    One aggregation sums the normal equations per calendar month, so twelve rows come back however
+    many examples there are. Examples are weighted by the inverse of their size, which keeps the
+    largest products from deciding alone.
     """
-    terms = _terms()
-    size = sum(F.abs(F.col("past")[month]) for month in range(MONTHS_PER_YEAR))
-    training = examples.where(size > 0).select(
-        array_to_vector(F.array(*terms.values())).alias("features"),
-        (F.col("actual") - _recent_mean(MONTHS_PER_YEAR)).alias("label"),
-        (1 / size).alias("weight"),
-    )
-    coefficients = [0.0] * len(terms)
-    if not training.where(F.col("label") != 0).isEmpty():
-        regression = LinearRegression(
-            solver="normal", fitIntercept=False, regParam=RIDGE, weightCol="weight"
-        )
-        coefficients = regression.fit(training).coefficients.toArray().tolist()
-    rows = F.arrays_zip(F.lit(list(terms)).alias("term"), F.lit(coefficients).alias("coefficient"))
-    return examples.sparkSession.range(1).select(F.inline(rows))
+    inputs = [F.col(name) for name in (*SHARED_TERMS, "year_mean")]
+    target, size = F.col("actual") - F.col("year_mean"), sum(map(F.abs, inputs))
+    sums = [F.array(*(F.sum(a * b / F.col("size")) for b in (*inputs, target))) for a in inputs]
+    by_month = examples.withColumn("size", size).where("size > 0").groupBy(F.month("ds"))
+
+    equations = np.zeros((len(TERMS), len(TERMS) + 1))
+    for month, part in by_month.agg(F.array(*sums)).collect():
+        used = [*range(len(SHARED_TERMS)), TERMS.index(f"month_{month}")]
+        equations[np.ix_(used, [*used, -1])] += part
+    coefficients = np.linalg.lstsq(equations[:, :-1], equations[:, -1], rcond=1e-10)[0].tolist()
+    rows = F.arrays_zip(F.lit(list(TERMS)).alias("term"), F.lit(coefficients).alias("coefficient"))
+    return examples.sparkSession.range(1, numPartitions=1).select(F.inline(rows))
 
 
 def predict_pooled(model: DataFrame, examples: DataFrame) -> DataFrame:
     """Each example's prediction ``yhat``, beside its ``actual`` and the ``previous`` month."""
-    terms = _terms()
-    coefficients = dict(model.select("term", "coefficient").take(len(terms)))
-    correction = sum(coefficients[name] * term for name, term in terms.items())
-    yhat = _recent_mean(MONTHS_PER_YEAR) + correction
-    return examples.select(
-        "series", "ds", "actual", _recent_mean(1).alias("previous"), yhat.alias("yhat")
-    )
-
-
-def _terms() -> dict[str, Column]:
-    year_mean = _recent_mean(MONTHS_PER_YEAR)
-    terms = {f"last_{months}_months": _recent_mean(months) - year_mean for months in (1, 3, 6)}
-    terms["year_ago"] = F.col("past")[0] - year_mean
-    for month in range(1, MONTHS_PER_YEAR + 1):
-        terms[f"month_{month}"] = F.when(F.month("ds") == month, year_mean).otherwise(0.0)
-    return terms
-
-
-def _recent_mean(months: int) -> Column:
-    return sum(F.col("past")[MONTHS_PER_YEAR - lag] for lag in range(1, months + 1)) / months
+    coefficients = dict(model.select("term", "coefficient").take(len(TERMS)))
+    season = F.lit([coefficients[name] for name in TERMS[len(SHARED_TERMS) :]])
+    yhat = F.col("year_mean") * (1 + F.element_at(season, F.month("ds")))
+    yhat += sum(coefficients[name] * F.col(name) for name in SHARED_TERMS)
+    return examples.select("series", "ds", "actual", "previous", yhat.alias("yhat"))

@@ -29,7 +29,7 @@ def compare(issued: DataFrame, lines: DataFrame, key: str = "productcode") -> Da
     due = latest_forecasts(issued).where(F.col("ds") <= latest_order_date(lines))
     first_month = issued.select(month_start(F.min("ds"))).scalar()
     actuals = series_totals(lines.where(F.col("orderdate") >= first_month), key)
-    actual = F.coalesce(F.col("total").cast("double"), F.lit(0.0))
+    actual = F.coalesce("y", F.lit(0.0))
     return (
         due.join(actuals, ["series", "ds"], "left")
         .select(*FORECAST_KEY, "yhat", actual.alias("actual"))
@@ -75,7 +75,7 @@ def best_families(compared: DataFrame) -> DataFrame:
 
 def attainment(forecasts: DataFrame, totals: DataFrame) -> DataFrame:
     """How much of each forecast the month's sales so far have reached, and if they exceed it."""
-    actual, yhat = F.col("total").cast("double"), F.col("yhat")
+    actual, yhat = F.col("y"), F.col("yhat")
     return forecasts.join(totals, ["series", "ds"]).select(
         *FORECAST_KEY,
         "yhat",

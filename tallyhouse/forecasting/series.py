@@ -2,7 +2,7 @@
 
 Two shapes are used throughout the package:
 
-* *Totals* have one row per ``series`` and observed period ``ds``, with its ``total``.
+* *Totals* have one row per ``series`` and observed period ``ds``, with its sales ``y``.
 * *Histories* have one row per ``series``: ``first_ds``, ``last_ds``, the number of observed
   periods ``n_obs``, and the array ``y`` of all periods' values, with 0 in the gaps.
 
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import MONTHS_PER_YEAR, month_number, month_start
-from tallyhouse.functions.money import exact_sum, to_cents
+from tallyhouse.functions.money import exact_sum, money_sum, to_cents
 
 SEASONAL, TREND, TOO_SHORT = "seasonal", "trend", "too_short"
 MIN_TREND_MONTHS = 2
@@ -26,11 +26,14 @@ MIN_SEASONAL_MONTHS = 2 * MONTHS_PER_YEAR
 def series_totals(
     lines: DataFrame, key: str, period: Callable[[str], Column] = month_start
 ) -> DataFrame:
-    """Sales in exact cents per value of ``key`` and period. Lines lacking either are skipped."""
+    """Sales per value of ``key`` and period. Lines lacking either are skipped.
+
+    They come as the double ``y`` and as the decimal ``total``; only what is used gets computed.
+    """
     return (
         lines.where(F.col(key).isNotNull() & F.col("orderdate").isNotNull())
         .groupBy(F.col(key).alias("series"), period("orderdate").alias("ds"))
-        .agg(to_cents(exact_sum("sales")).alias("total"))
+        .agg(money_sum("sales").alias("y"), to_cents(exact_sum("sales")).alias("total"))
     )
 
 
@@ -39,14 +42,13 @@ def feature_totals(features: DataFrame) -> DataFrame:
     return features.dropna(subset=["productline", "year", "month"]).select(
         F.col("productline").alias("series"),
         F.make_date("year", "month", F.lit(1)).alias("ds"),
-        F.col("monthly_sales").alias("total"),
+        F.col("monthly_sales").alias("y"),
     )
 
 
 def to_histories(totals: DataFrame, number: Callable[[str], Column] = month_number) -> DataFrame:
     """Gather totals into histories. ``number`` counts the periods, such as months or days."""
-    values = F.transform("totals", lambda total: F.coalesce(total.cast("double"), F.lit(0.0)))
-    return _gather(totals, number).withColumn("y", values).drop("totals")
+    return _gather(totals, "y", number, gap=F.lit(0.0))
 
 
 def monthly_histories(lines: DataFrame, key: str = "productcode") -> DataFrame:
@@ -54,29 +56,28 @@ def monthly_histories(lines: DataFrame, key: str = "productcode") -> DataFrame:
     return to_histories(series_totals(lines, key))
 
 
-def fill_gaps(totals: DataFrame) -> DataFrame:
-    """Monthly totals with a row of 0 for each gap, flagged by ``observed``.
+def fill_gaps(totals: DataFrame, value: str = "y") -> DataFrame:
+    """One column of monthly totals, with a row of 0 for each gap, flagged by ``observed``.
 
     ``t`` numbers a series' months from 0 and ``n_obs`` counts its observed ones. The rows stay
     partitioned by series, so windows over a series add no shuffle.
     """
-    months = _gather(totals, month_number).select(
-        "series", "first_ds", "n_obs", F.posexplode_outer("totals").alias("t", "total")
+    months = _gather(totals, value, month_number, gap=F.lit(None)).select(
+        "series", "first_ds", "n_obs", F.posexplode_outer(value).alias("t", "sold")
     )
     return months.select(
         "series",
         "n_obs",
         "t",
         F.add_months("first_ds", F.col("t")).alias("ds"),
-        F.coalesce("total", F.lit(0)).alias("total"),
-        F.col("total").isNotNull().alias("observed"),
+        F.coalesce("sold", F.lit(0)).alias(value),
+        F.col("sold").isNotNull().alias("observed"),
     )
 
 
 def to_series(totals: DataFrame) -> DataFrame:
     """Gap-free monthly series as plain rows: ``series``, ``ds``, ``y`` and ``observed``."""
-    y = F.col("total").cast("double").alias("y")
-    return fill_gaps(totals).select("series", "ds", y, "observed")
+    return fill_gaps(totals).select("series", "ds", "y", "observed")
 
 
 def method_for(n_obs: Column, has_season: Column | None = None) -> Column:
@@ -95,10 +96,14 @@ def choose_methods(totals: DataFrame) -> DataFrame:
     )
 
 
-def _gather(totals: DataFrame, number: Callable[[str], Column]) -> DataFrame:
-    """One row per series, whose array ``totals`` has a null for each gap."""
-    entries = F.sort_array(F.collect_list(F.struct(number("ds").alias("period"), "total")))
-    gathered = totals.groupBy("series").agg(
+def _gather(
+    totals: DataFrame, value: str, number: Callable[[str], Column], gap: Column
+) -> DataFrame:
+    """One row per series, in which ``value`` is an array that has ``gap`` for each gap."""
+    entries = F.sort_array(F.collect_list(F.struct(number("ds").alias("period"), value)))
+    # Gathering before the shuffle as well would sort the rows without making them fewer.
+    by_series = totals.select("series", "ds", value).repartition("series").groupBy("series")
+    gathered = by_series.agg(
         F.min("ds").alias("first_ds"),
         F.max("ds").alias("last_ds"),
         F.count("*").cast("int").alias("n_obs"),
@@ -107,8 +112,7 @@ def _gather(totals: DataFrame, number: Callable[[str], Column]) -> DataFrame:
     earlier = F.array_prepend(F.col("entries.period"), number("first_ds") - 1)
 
     def after_gap(entry: Column, previous: Column) -> Column:
-        gap = F.array_repeat(F.lit(None), entry["period"] - previous - 1)
-        return F.concat(gap, F.array(entry["total"]))
+        return F.concat(F.array_repeat(gap, entry["period"] - previous - 1), F.array(entry[value]))
 
     runs = F.zip_with("entries", F.slice(earlier, 1, F.col("n_obs")), after_gap)
-    return gathered.withColumn("totals", F.flatten(runs)).drop("entries")
+    return gathered.withColumn(value, F.flatten(runs)).drop("entries")

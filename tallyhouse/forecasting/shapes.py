@@ -20,7 +20,7 @@ def year_shapes(totals: DataFrame) -> DataFrame:
     A shape is each calendar month's mean as a multiple of the series' mean month.
     """
     months = (
-        fill_gaps(totals)
+        fill_gaps(totals, "total")
         .where(F.col("n_obs") >= MIN_SEASONAL_MONTHS)
         .groupBy("series", F.month("ds").alias("month"))
         .agg((F.sum("total") * 100).alias("cents"), F.count("*").alias("count"))

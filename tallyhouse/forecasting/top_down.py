@@ -7,6 +7,7 @@ from tallyhouse.forecasting.forecasts import with_steps
 from tallyhouse.functions.dates import MONTHS_PER_YEAR
 from tallyhouse.functions.money import exact_sum, to_cents
 from tallyhouse.functions.numbers import ratio, reported
+from tallyhouse.operators.joins import broadcast_if_few
 from tallyhouse.session import materialized
 
 
@@ -16,10 +17,10 @@ def split_among_products(line_models: DataFrame, lines: DataFrame, horizon: int
     Products whose sales in those months aren't positive get nothing.
     """
     states = line_models.select("series", "last_ds", "level", "trend", "season")
-    models = materialized(states.withColumnRenamed("series", "productline"))
+    models = broadcast_if_few(materialized(states.withColumnRenamed("series", "productline")))
     first_day = F.add_months("last_ds", 1 - MONTHS_PER_YEAR)
     earliest = models.select(F.min(first_day)).scalar()
-    weights = (
+    weights = materialized(
         lines.where(F.col("productcode").isNotNull() & (F.col("orderdate") >= earliest))
         .join(models.select("productline", "last_ds"), "productline")
         .where(F.col("orderdate").between(first_day, F.last_day("last_ds")))
@@ -28,9 +29,9 @@ def split_among_products(line_models: DataFrame, lines: DataFrame, horizon: int
         .where(F.col("weight") > 0)
     )
     overall = weights.groupBy("productline").agg(F.sum("weight").alias("overall"))
-    line_forecasts = with_steps(models, horizon).join(overall, "productline")
+    line_forecasts = materialized(overall.join(with_steps(models, horizon), "productline"))
     share = ratio(F.col("weight"), F.col("overall"))
-    return weights.join(line_forecasts, "productline").select(
+    return weights.join(broadcast_if_few(line_forecasts), "productline").select(
         "productline",
         "productcode",
         "ds",

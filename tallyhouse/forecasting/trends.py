@@ -19,7 +19,7 @@ def sales_trend(totals: DataFrame) -> DataFrame:
         "month": F.lag(total, 1).over(in_order),
         "year": F.lag(total, MONTHS_PER_YEAR).over(in_order),
     }
-    return fill_gaps(totals).select(
+    return fill_gaps(totals, "total").select(
         "series",
         "ds",
         total.cast("double").alias("total_sales"),
@@ -36,7 +36,7 @@ def running_sales(totals: DataFrame) -> DataFrame:
     def year_before(name: str) -> Column:
         return F.lag(name, MONTHS_PER_YEAR).over(in_order)
 
-    sums = fill_gaps(totals).withColumns(
+    sums = fill_gaps(totals, "total").withColumns(
         {"ytd": F.sum("total").over(within_year), "lifetime": F.sum("total").over(in_order)}
     )
     trailing = F.col("lifetime") - F.coalesce(year_before("lifetime"), F.lit(0))
@@ -53,7 +53,7 @@ def running_sales(totals: DataFrame) -> DataFrame:
 def seasonal_indexes(totals: DataFrame) -> DataFrame:
     """Each calendar month's mean sales, also as a multiple of the series' mean month."""
     months = (
-        fill_gaps(totals)
+        fill_gaps(totals, "total")
         .groupBy("series", F.month("ds").alias("month"))
         .agg(F.count("*").cast("int").alias("n_years"), F.sum("total").alias("total"))
     )
@@ -85,7 +85,6 @@ def decompose(totals: DataFrame) -> DataFrame:
     return (
         fill_gaps(totals)
         .where(F.col("n_obs") >= MIN_SEASONAL_MONTHS)
-        .withColumn("y", F.col("total").cast("double"))
         .withColumn("trend", year_sum / MONTHS_PER_YEAR)
         .withColumn("effect", F.avg(y - trend).over(Window.partitionBy("series", F.month("ds"))))
         .withColumn("seasonal", seasonal)

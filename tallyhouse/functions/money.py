@@ -19,21 +19,16 @@ CENT_PRECISION_LIMIT = 1e13
 def exact_sum(name: str) -> Column:
     """Aggregate: the decimal sum of a column, in which nulls, NaN and infinities count 0.
 
-    Amounts are added as whole cents. Only the rare ones with more places are converted to
-    decimals, to add up what they leave over as integers too. Amounts too large to hold cents are
-    added as they are. Partial results can be combined with a plain ``sum``.
+    Such sums can be added up further with a plain ``sum`` before they are rounded.
     """
-    amount = finite_or_zero(F.col(name))
-    holds_cents = F.abs(amount) < CENT_PRECISION_LIMIT
-    cents = F.when(holds_cents, F.rint(amount * 100).cast("bigint"))
-    beyond_cents = amount.cast(f"decimal(26,{PLACES})") - _shifted(cents, 2)
-    leftover = F.when(cents / 100 != amount, (beyond_cents * 10**PLACES).cast("bigint"))
-    oversized = F.when(~holds_cents, amount)
-    return (
-        _shifted(sum_or_zero(cents), 2)
-        + _shifted(sum_or_zero(leftover), PLACES)
-        + sum_or_zero(oversized).cast(f"decimal(37,{PLACES})")
-    )
+    return _combined(*_partial_sums(name))
+
+
+def money_sum(name: str) -> Column:
+    """Aggregate: ``as_money(exact_sum(name))``, without decimals for a group of whole cents."""
+    cents, leftover, oversized = _partial_sums(name)
+    is_plain = (leftover == 0) & (oversized == 0) & (F.abs(cents) < 100 * CENT_PRECISION_LIMIT)
+    return F.when(is_plain, cents / 100).otherwise(as_money(_combined(cents, leftover, oversized)))
 
 
 def to_cents(exact: Column) -> Column:
@@ -46,15 +41,28 @@ def as_money(exact: Column) -> Column:
     return to_cents(exact).cast("double")
 
 
-def money_sum(name: str) -> Column:
-    """Aggregate: the exact sum of a column, rounded to cents once, as a double."""
-    return as_money(exact_sum(name))
-
-
 def sum_or_zero(value: Column | str) -> Column:
     """Aggregate: a sum that is 0 where there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def _partial_sums(name: str) -> list[Column]:
+    """The sums of whole cents, of what they leave over, and of amounts too large to hold cents.
+
+    The first two are integers. Only the rare amount with more than two places is converted to a
+    decimal, to find its leftover in units of the last place.
+    """
+    amount = finite_or_zero(F.col(name))
+    holds_cents = F.abs(amount) < CENT_PRECISION_LIMIT
+    cents = F.when(holds_cents, F.rint(amount * 100).cast("bigint"))
+    beyond_cents = amount.cast(f"decimal(26,{PLACES})") - _shifted(cents, 2)
+    leftover = F.when(cents / 100 != amount, (beyond_cents * 10**PLACES).cast("bigint"))
+    return [sum_or_zero(part) for part in (cents, leftover, F.when(~holds_cents, amount))]
+
+
+def _combined(cents: Column, leftover: Column, oversized: Column) -> Column:
+    return _shifted(cents, 2) + _shifted(leftover, PLACES) + oversized.cast(f"decimal(37,{PLACES})")
+
+
 def _shifted(units: Column, places: int) -> Column:
     return units.cast("decimal(19,0)") * F.lit(Decimal(1).scaleb(-places))

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import MONTHS_PER_YEAR
 from tallyhouse.functions.seasons import flat_season
 
+MONTHS_PER_DECADE = 10 * MONTHS_PER_YEAR
+
 
 class Weights(NamedTuple):
     """How much of each month's error goes to the level, the trend and the season."""
@@ -77,9 +79,19 @@ def final_state(y: Column, start: Column, weights: Weights) -> Column:
 
 
 def all_states(y: Column, start: Column, weights: Weights) -> Column:
-    """An array whose entry i is the state after i months, from the start to the final state."""
+    """An array whose entry i is the state after i months, from the start to the final state.
+
+    Appending to an array copies it, so states are gathered a decade at a time. One mistyped year
+    can stretch a series over thousands of months.
+    """
 
-    def extend(states: Column, value: Column) -> Column:
+    def add_month(states: Column, value: Column) -> Column:
         return F.concat(states, F.array(advance(F.element_at(states, -1), value, weights)))
 
-    return F.aggregate(y, F.array(start), extend)
+    def add_decade(decades: Column, first_month: Column) -> Column:
+        latest = F.slice(F.element_at(decades, -1), -1, 1)
+        states = F.aggregate(F.slice(y, first_month, MONTHS_PER_DECADE), latest, add_month)
+        return F.concat(decades, F.array(F.slice(states, 2, MONTHS_PER_DECADE)))
+
+    first_months = F.sequence(F.lit(1), F.size(y), F.lit(MONTHS_PER_DECADE))
+    return F.flatten(F.aggregate(first_months, F.array(F.array(start)), add_decade))

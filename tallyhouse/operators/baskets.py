@@ -13,9 +13,11 @@ exact without doing that for a huge order:
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import broadcast_if_few
 from tallyhouse.session import materialized
 
-PAIR = ["product_a", "product_b"]
+ITEM = ["ordernumber", "product"]
+PAIR = ["low", "high"]
 
 
 def frequent_pairs(lines: DataFrame, min_orders: int = 5, block_size: int = 256) -> DataFrame:
@@ -24,36 +26,54 @@ def frequent_pairs(lines: DataFrame, min_orders: int = 5, block_size: int = 256)
     ``block_size`` is the number of products above which an order counts as large. It affects
     speed only.
     """
-    items = materialized(lines.select("ordernumber", "productcode").dropna().distinct())
-    sizes = items.groupBy("ordernumber").agg(F.count("*").alias("size"))
-    large_orders = materialized(sizes.where(F.col("size") > block_size))
+    ordered = materialized(lines.select("ordernumber", "productcode").dropna().distinct())
+    # Only a frequent product can be in a frequent pair. Pairs are counted on numbers, not codes.
+    frequent = (
+        ordered.groupBy("productcode")
+        .agg(F.count("*").alias("orders"))
+        .where(F.col("orders") >= min_orders)
+        .withColumn("product", F.monotonically_increasing_id())
+    )
+    products = broadcast_if_few(materialized(frequent))
+    items = ordered.join(products, "productcode").select(*ITEM)
+    sizes = ordered.groupBy("ordernumber").agg(F.count("*").alias("size"))
+    all_orders, largest = sizes.select(F.count("*"), F.max("size")).first()
 
-    if large_orders.isEmpty():
+    if (largest or 0) <= block_size:
         pairs = _count_in_tiles(items.withColumn("blocks", F.lit(1)))
     else:
+        large_orders = broadcast_if_few(materialized(sizes.where(F.col("size") > block_size)))
         pairs = _count_with_large_orders(items, large_orders, min_orders, block_size)
 
-    orders_with = items.groupBy("productcode").count().where(F.col("count") >= min_orders)
-    all_orders = sizes.select(F.count("*")).scalar()
-    expected = F.col("n_a").cast("double") * F.col("n_b") / all_orders
+    names = products.select("product", F.struct("productcode", "orders"))
+    a, b = F.least("one", "other"), F.greatest("one", "other")
+    n_both = F.col("n_both")
     return (
-        pairs.where(F.col("n_both") >= min_orders)
-        .join(orders_with.toDF("product_a", "n_a"), "product_a")
-        .join(orders_with.toDF("product_b", "n_b"), "product_b")
-        .select(*PAIR, "n_both", "n_a", "n_b", (F.col("n_both") / expected).alias("lift"))
+        pairs.where(n_both >= min_orders)
+        .join(names.toDF("low", "one"), "low")
+        .join(names.toDF("high", "other"), "high")
+        .select(
+            a["productcode"].alias("product_a"),
+            b["productcode"].alias("product_b"),
+            n_both,
+            a["orders"].alias("n_a"),
+            b["orders"].alias("n_b"),
+            (n_both / a["orders"] * all_orders / b["orders"]).alias("lift"),
+        )
     )
 
 
 def _count_in_tiles(items: DataFrame) -> DataFrame:
     """``n_both`` per pair, from items that say into how many ``blocks`` their order is cut."""
-    block, other = F.pmod(F.xxhash64("productcode"), F.col("blocks")), F.col("other")
+    block, other = F.pmod(F.xxhash64("product"), F.col("blocks")), F.col("other")
     tiles = (
         items.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"i": F.least(block, other), "j": F.greatest(block, other)})
+        .repartition("ordernumber", "i", "j")
         .groupBy("ordernumber", "i", "j")
         .agg(
-            F.collect_list(F.when(block <= other, F.col("productcode"))).alias("rows"),
-            F.collect_list(F.when(block > other, F.col("productcode"))).alias("columns"),
+            F.collect_list(F.when(block <= other, F.col("product"))).alias("rows"),
+            F.collect_list(F.when(block > other, F.col("product"))).alias("columns"),
         )
     )
     diagonal = F.col("i") == F.col("j")
@@ -61,7 +81,7 @@ def _count_in_tiles(items: DataFrame) -> DataFrame:
         tiles.withColumn("a", F.explode("rows"))
         .withColumn("b", F.explode(F.when(diagonal, F.col("rows")).otherwise(F.col("columns"))))
         .where(~diagonal | (F.col("a") < F.col("b")))
-        .groupBy(F.least("a", "b").alias("product_a"), F.greatest("a", "b").alias("product_b"))
+        .groupBy(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high"))
         .agg(F.count("*").alias("n_both"))
     )
 
@@ -70,14 +90,13 @@ def _count_with_large_orders(
     items: DataFrame, large_orders: DataFrame, min_orders: int, block_size: int
 ) -> DataFrame:
     """``n_both`` for at least all pairs that share ``min_orders`` orders."""
-    item = ["ordernumber", "productcode"]
-    largest_first = Window.partitionBy("productcode").orderBy(F.desc("size"), "ordernumber")
+    largest_first = Window.partitionBy("product").orderBy(F.desc("size"), "ordernumber")
     set_aside = materialized(
         items.join(large_orders, "ordernumber")
         .withColumn("rank", F.row_number().over(largest_first))
         .where(F.col("rank") < min_orders)
     )
-    proposing = items.join(set_aside, item, "left_anti").join(large_orders, "ordernumber", "left")
+    proposing = items.join(set_aside, ITEM, "left_anti").join(large_orders, "ordernumber", "left")
     blocks = F.coalesce(F.ceil(F.col("size") / block_size), F.lit(1))
     proposed = _count_in_tiles(proposing.withColumn("blocks", blocks))
 
@@ -87,12 +106,12 @@ def _count_with_large_orders(
 
     def missed_by(product: str, partner: str) -> DataFrame:
         return (
-            candidates.join(set_aside.select(*item).toDF("ordernumber", product), product)
+            candidates.join(set_aside.select(*ITEM).toDF("ordernumber", product), product)
             .join(items.toDF("ordernumber", partner), ["ordernumber", partner], "left_semi")
             .select(*PAIR, "ordernumber")
         )
 
-    missed = missed_by(*PAIR).union(missed_by(*reversed(PAIR))).distinct()
+    missed = missed_by("low", "high").union(missed_by("high", "low")).distinct()
     return (
         candidates.union(missed.select(*PAIR, F.lit(1)))
         .groupBy(*PAIR)

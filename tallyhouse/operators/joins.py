@@ -1,10 +1,21 @@
-"""Joins on keys in which null is an ordinary value."""
+"""Join helpers."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Mark narrow, stored rows for a broadcast if they are counted to be few.
+
+    This is for joins on a key that may hold much of the other side, which then isn't shuffled at
+    all. Beyond the limit the join shuffles, and adaptive execution splits its oversized partitions.
+    """
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
 
 def null_safe_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import year_and_month
 from tallyhouse.operators.cleaning import clean_lines, with_order_month
-from tallyhouse.operators.joins import null_safe_join
+from tallyhouse.operators.joins import broadcast_if_few, null_safe_join
 from tallyhouse.operators.layout import files_to_compact, with_file_position, zordered
 from tallyhouse.operators.totals import monthly_totals
 from tallyhouse.operators.versions import corrected_lines, touched_lines, winning_corrections
@@ -57,8 +57,8 @@ def refresh_gold(gold: Table, lines: DataFrame, winners: DataFrame) -> DataFrame
     finish_rewrites(gold)
     month = ["productline", *year_and_month("orderdate")]
     touched = materialized(touched_lines(lines, winners).select(*month).distinct())
-    corrected = corrected_lines(lines, winners).select("*", *year_and_month("orderdate"))
-    fresh = monthly_totals(null_safe_join(corrected, touched, GOLD_KEY, "left_semi"))
+    totals = monthly_totals(corrected_lines(lines, winners))
+    fresh = null_safe_join(totals, touched, GOLD_KEY, "left_semi")
     kept = null_safe_join(gold.read(), touched, GOLD_KEY, "left_anti")
     rewrite(gold, kept.unionByName(fresh))
     return touched
@@ -90,7 +90,7 @@ def compact(table: Table, rows_per_file: int = ROWS_PER_FILE) -> list[str]:
         slot = F.floor((F.col("rows_before") + F.col("row_in_file")) / rows_per_file)
         slotted = (
             with_file_position(stored)
-            .join(untidy.select("file", "rows_before"), "file", "left")
+            .join(broadcast_if_few(untidy.select("file", "rows_before")), "file", "left")
             .select(*stored.columns, slot.alias(FILE_SLOT))
         )
         rewrite(table, slotted, partitions, rows_per_file)
@@ -101,5 +101,6 @@ def write_zordered(
     rows: DataFrame, path: str, columns: Sequence[str] = ZORDER_COLUMNS
 ) -> DataFrame:
     """Replace a folder with rows from Parquet, clustered so a filter on any column skips files."""
-    parquet_writer(zordered(rows, columns), rows_per_file=NO_ROW_LIMIT).save(path)
+    with parquet_writer(zordered(rows, columns), rows_per_file=NO_ROW_LIMIT) as writer:
+        writer.save(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

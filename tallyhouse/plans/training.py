@@ -62,10 +62,10 @@ def update_models(store: ModelStore, lines: DataFrame, key: str = "productcode")
 
 
 def publish_forecasts(
-    warehouse: Warehouse, models: DataFrame, horizon: int = 12, name: str = "forecasts"
+    warehouse: Warehouse, models: DataFrame, key: str = "productcode", horizon: int = 12
 ) -> DataFrame:
-    """Replace a table with the forecasts of each family's and series' current model."""
-    table = warehouse.table(name)
+    """Replace the table of forecasts per ``key`` with those of each series' current models."""
+    table = warehouse.table(f"{key}_forecasts")
     table.replace(forecast(current_models(models), horizon))
     return table.read()
 

@@ -13,6 +13,7 @@ from tallyhouse.plans.training import (
     evaluate_on_holdout,
     publish_forecasts,
     publish_product_components,
+    run_training,
     train_and_test_pooled,
 )
 from tallyhouse.queries.inputs import order_lines, read_input
@@ -44,6 +45,15 @@ STORED_MODEL_FORECASTS_SQL = f"""
 """
 
 
+def product_line_forecast(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Train both families per product line and publish twelve months of their forecasts."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    models = run_training(warehouse, order_lines_table(warehouse, data_dir).name)
+    return publish_forecasts(warehouse, models, "productline")
+
+
 def product_trend_seasonality_forecast(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:

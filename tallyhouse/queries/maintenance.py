@@ -147,5 +147,6 @@ def zorder_write(
 ) -> DataFrame:
     """Cluster the order lines on date and product; read them back with each row's ``file_no``."""
     path = (warehouse or Warehouse.scratch(spark)).folder("sales_clustered")
-    file_no = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("int")
+    part_name = F.substring_index("_metadata.file_name", "-", 2)
+    file_no = F.substring_index(part_name, "-", -1).cast("int")
     return write_zordered(order_lines(spark, data_dir), path).withColumn("file_no", file_no)

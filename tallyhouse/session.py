@@ -30,6 +30,19 @@ def build_session(
     return builder.config(map=RECOMMENDED_SETTINGS | dict(settings or {})).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the block, those of the settings that the user hasn't made."""
+    borrowed = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in borrowed:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in borrowed:
+            spark.conf.unset(name)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 

@@ -9,11 +9,16 @@ from pyspark.sql.types import StructType
 from tallyhouse.sources import files
 
 
-def ensure_namespace(spark: SparkSession, namespace: str, location: str) -> None:
-    """Create a namespace unless it exists."""
+def ensure_namespace(spark: SparkSession, namespace: str, folder: str | None = None) -> None:
+    """Create a namespace unless it exists.
+
+    Dropping a namespace deletes its folder, so that must not be one that holds data.
+    """
+    location = {"folder": files.qualified(spark, folder)} if folder else {}
+    clause = "LOCATION :folder" if folder else ""
     spark.sql(
-        "CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:namespace) LOCATION :location",
-        args={"namespace": namespace, "location": files.qualified(spark, location)},
+        f"CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:name) {clause}",
+        args={"name": namespace} | location,
     )
 
 

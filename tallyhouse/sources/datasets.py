@@ -1,13 +1,18 @@
 """Parquet folders that have no entry in the catalog."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tallyhouse.schema import ddl
+from tallyhouse.session import default_settings
 
 COMPRESSION = "snappy"
 ROWS_PER_FILE = 1_000_000
+# Spark sizes tasks by bytes, which would leave one task to create all the files of a small load
+# that touches hundreds of partitions.
+MANY_FILES_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 
 def read_dataset(
@@ -30,7 +35,8 @@ def stream_dataset(
 
 def write_dataset(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace a Parquet folder with ``rows`` and return what it now holds."""
-    parquet_writer(balanced(rows, partition_by), partition_by).save(path)
+    with parquet_writer(balanced(rows, partition_by), partition_by) as writer:
+        writer.save(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
@@ -42,13 +48,14 @@ def balanced(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *partition_by) if partition_by else rows
 
 
+@contextmanager
 def parquet_writer(
     rows: DataFrame, partition_by: Sequence[str] = (), rows_per_file: int = ROWS_PER_FILE
-) -> DataFrameWriter:
+) -> Iterator[DataFrameWriter]:
     """A writer that replaces its whole target, whatever the session's overwrite mode is."""
     writer = rows.write.format("parquet").mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    return writer.options(
+    writer = writer.options(
         compression=COMPRESSION, maxRecordsPerFile=rows_per_file, partitionOverwriteMode="static"
     )
+    with default_settings(rows.sparkSession, MANY_FILES_SETTINGS if partition_by else {}):
+        yield writer.partitionBy(*partition_by) if partition_by else writer

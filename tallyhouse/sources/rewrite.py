@@ -34,7 +34,7 @@ def rewrite(
     """
     if bool(table.partition_by) != (partitions is not None):
         raise ValueError("list the partitions if, and only if, the table is partitioned")
-    if files.exists(table.spark, f"{table.path}/_spark_metadata"):
+    if table.is_stream_sink():
         raise ValueError(f"{table.name} is a stream's sink, whose file log a rewrite would break")
     if partitions is not None and not partitions:
         return
@@ -100,8 +100,8 @@ def _publish(table: Table, folder: str, manifest: dict) -> None:
         rows = rows.repartition(*table.partition_by, FILE_SLOT).drop(FILE_SLOT)
     else:
         rows = balanced(rows, table.partition_by)
-    writer = parquet_writer(rows, table.partition_by, manifest["rows_per_file"])
-    writer.option("partitionOverwriteMode", "dynamic").save(table.path)
+    with parquet_writer(rows, table.partition_by, manifest["rows_per_file"]) as writer:
+        writer.option("partitionOverwriteMode", "dynamic").save(table.path)
     table.register()
     for partition in manifest["emptied"]:
         _empty_partition(table, json.loads(partition))

@@ -14,8 +14,8 @@ LAYOUT_FILE = "_layout.json"
 MANIFEST_FILE = "manifest.json"
 
 
-class UnfinishedRewriteError(RuntimeError):
-    """A table holds a mix of old and new partitions."""
+class UnfinishedWriteError(RuntimeError):
+    """A table holds only part of what a job was writing to it."""
 
 
 @dataclass(frozen=True)
@@ -30,6 +30,7 @@ class Table:
     name: str
     path: str
     partition_by: tuple[str, ...] = ()
+    namespace_folder: str | None = None
 
     @property
     def rewrites_folder(self) -> str:
@@ -40,12 +41,16 @@ class Table:
         """Whether the table has been stored, no matter if the catalog knows it."""
         return files.exists(self.spark, self.path) or bool(self.unfinished_rewrites())
 
+    def is_stream_sink(self) -> bool:
+        """Whether a stream appends to the table. Its file log then says what the table holds."""
+        return files.exists(self.spark, f"{self.path}/_spark_metadata")
+
     def replace(self, rows: DataFrame) -> None:
         """Create the table, or replace its schema and rows."""
         self._ensure_namespace()
         stored = balanced(to_stored(rows, self.partition_by), self.partition_by)
-        location = files.qualified(self.spark, self.path)
-        parquet_writer(stored, self.partition_by).saveAsTable(self.name, path=location)
+        with parquet_writer(stored, self.partition_by) as writer:
+            writer.saveAsTable(self.name, path=files.qualified(self.spark, self.path))
         self._write_layout(rows.schema)
         for outdated in self.unfinished_rewrites():
             self.close_rewrite(outdated)
@@ -55,7 +60,8 @@ class Table:
         self.create_if_missing(rows.schema)
         self.require_columns(rows)
         stored = balanced(to_stored(rows, self.partition_by), self.partition_by)
-        parquet_writer(stored, self.partition_by).mode("append").save(self.path)
+        with parquet_writer(stored, self.partition_by) as writer:
+            writer.mode("append").save(self.path)
         self.register()
 
     def require_columns(self, rows: DataFrame) -> None:
@@ -77,7 +83,7 @@ class Table:
             catalog.attach_table(
                 self.spark, self.name, self.path, self._stored_schema(), self.partition_by
             )
-        if self.partition_by:
+        if self.partition_by and not self.is_stream_sink():
             self.spark.catalog.recoverPartitions(self.name)
         self.spark.catalog.refreshTable(self.name)
 
@@ -89,10 +95,10 @@ class Table:
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """The table's rows, or those of the partitions that ``partition_names`` listed."""
         if self.unfinished_rewrites():
-            raise UnfinishedRewriteError(
+            raise UnfinishedWriteError(
                 f"{self.name} is being rewritten; if that job has stopped, run it again"
             )
-        if not self._is_registered():
+        if self.is_stream_sink() or not self._is_registered():
             self.register()
         rows = from_stored(self.spark.table(self.name), self.partition_by)
         if partitions is None:
@@ -124,8 +130,7 @@ class Table:
 
     def _ensure_namespace(self) -> None:
         if namespace := self.name.rpartition(".")[0]:
-            parent = files.qualified(self.spark, self.path).rpartition("/")[0]
-            catalog.ensure_namespace(self.spark, namespace, parent)
+            catalog.ensure_namespace(self.spark, namespace, self.namespace_folder)
 
     def _write_layout(self, schema: StructType) -> None:
         # Folder names don't tell a partition column's type, and an empty table has no data file.
@@ -137,4 +142,6 @@ class Table:
     def _stored_schema(self) -> StructType:
         if layout := files.read_json(self.spark, f"{self.path}/{LAYOUT_FILE}"):
             return StructType.fromJson(layout["schema"])
+        if files.exists(self.spark, f"{self.path}/_temporary"):
+            raise UnfinishedWriteError(f"{self.path} is being written, or its writer has stopped")
         return read_dataset(self.spark, self.path).schema

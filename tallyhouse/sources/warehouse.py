@@ -87,11 +87,11 @@ class Warehouse:
 
     def table(self, name: str, *partition_by: str) -> Table:
         """A table of the namespace, stored in the folder of the same name."""
-        return Table(self.spark, f"{self.namespace}.{name}", self.folder(name), partition_by)
+        return self._table_at(name, self.folder(name), partition_by)
 
     def attach(self, name: str, path: str, *partition_by: str) -> Table:
         """Make Parquet files from outside the root a table of the namespace, without a copy."""
-        table = Table(self.spark, f"{self.namespace}.{name}", path, partition_by)
+        table = self._table_at(name, path, partition_by)
         table.register()
         return table
 
@@ -102,3 +102,7 @@ class Warehouse:
             for folder in files.children(self.spark, self.root)
             if (layout := files.read_json(self.spark, f"{folder}/{LAYOUT_FILE}"))
         ]
+
+    def _table_at(self, name: str, path: str, partition_by: tuple[str, ...]) -> Table:
+        namespace_folder = self.folder(f"{self.namespace}.db")
+        return Table(self.spark, f"{self.namespace}.{name}", path, partition_by, namespace_folder)

@@ -8,9 +8,10 @@ from tallyhouse.operators.versions import winning_corrections
 from tallyhouse.plans.maintenance import merge_winners
 from tallyhouse.plans.silver import create_sales_view
 from tallyhouse.sources.csv_files import stream_raw, with_lineage
+from tallyhouse.sources.datasets import MANY_FILES_SETTINGS
 from tallyhouse.sources.partitions import to_stored
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.sinks import append_files, apply_updates, start
+from tallyhouse.streaming.sinks import LARGE_STATE_SETTINGS, append_files, apply_updates, start
 
 
 def ingest_csv(
@@ -29,15 +30,14 @@ def append_silver(
 ) -> StreamingQuery:
     """Clean a stream of bronze rows and append each to its partition of silver, however late.
 
-    Spark caches a table's list of files, so call ``warehouse.silver.register()`` to see batches
-    that were committed since the table was last read.
+    Spark caches a table's list of files, so SQL sees new batches after a ``REFRESH TABLE``.
     """
     silver = warehouse.silver
     lines = to_stored(with_order_month(clean_lines(bronze)), silver.partition_by)
     sink = append_files(lines, silver.path, silver.partition_by)
     silver.create_if_missing(lines.schema)
     create_sales_view(warehouse)
-    return start(sink, warehouse, "silver", every)
+    return start(sink, warehouse, "silver", every, MANY_FILES_SETTINGS)
 
 
 def apply_corrections(
@@ -51,4 +51,4 @@ def apply_corrections(
     sink = apply_updates(
         winning_corrections(corrections), lambda winners: merge_winners(warehouse.silver, winners)
     )
-    return start(sink, warehouse, "corrections", every, large_state=True)
+    return start(sink, warehouse, "corrections", every, LARGE_STATE_SETTINGS)

@@ -1,11 +1,11 @@
 """Starting streams, and the sinks that they share."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallyhouse.session import scratch_copy
+from tallyhouse.session import default_settings, scratch_copy
 from tallyhouse.sources import files
 from tallyhouse.sources.datasets import COMPRESSION, ROWS_PER_FILE, balanced
 from tallyhouse.sources.warehouse import Warehouse
@@ -48,20 +48,11 @@ def start(
     warehouse: Warehouse,
     name: str,
     every: str | None,
-    large_state: bool = False,
+    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Start a stream, or resume it from its checkpoint in the warehouse."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = writer.trigger(**trigger).queryName(f"{warehouse.namespace}_{name}")
-
-    # A stream copies the session's settings as it starts; those the user has made are respected.
-    conf = warehouse.spark.conf
-    wanted = LARGE_STATE_SETTINGS if large_state else {}
-    borrowed = [setting for setting in wanted if conf.get(setting, None) is None]
-    try:
-        for setting in borrowed:
-            conf.set(setting, wanted[setting])
+    # A stream copies the session's settings as it starts, and keeps them.
+    with default_settings(warehouse.spark, settings or {}):
         return writer.start(checkpointLocation=warehouse.folder(f"checkpoints/{name}"))
-    finally:
-        for setting in borrowed:
-            conf.unset(setting)

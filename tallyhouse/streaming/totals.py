@@ -4,6 +4,9 @@ None has a watermark: orders are loaded months late and must still count. Sums a
 the stream's state and rounded only on the way out.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,7 +19,7 @@ from tallyhouse.schema import GOLD_KEY, ORDER_TYPES
 from tallyhouse.session import materialized
 from tallyhouse.sources.rewrite import open_table, upsert
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.sinks import apply_updates, start
+from tallyhouse.streaming.sinks import LARGE_STATE_SETTINGS, apply_updates, start
 
 DAY_KEY = ("productline", "orderdate")
 
@@ -42,6 +45,7 @@ def keep_daily_sales_current(
     first_deliveries = (
         lines.where(F.col("orderdate").isNotNull())
         .select(*DAY_KEY, "sales", _line_digest().alias("digest"))
+        .transform(_without_nearby_copies)
         .dropDuplicates(["digest"])
     )
     totals = first_deliveries.groupBy(*DAY_KEY).agg(
@@ -50,7 +54,7 @@ def keep_daily_sales_current(
     table = warehouse.daily_sales
     open_table(table, totals.schema)
     sink = apply_updates(totals, lambda changed: upsert(table, changed, DAY_KEY))
-    return start(sink, warehouse, "daily_sales", every, large_state=True)
+    return start(sink, warehouse, "daily_sales", every, LARGE_STATE_SETTINGS)
 
 
 def track_forecasts(
@@ -67,7 +71,22 @@ def track_forecasts(
     sink = apply_updates(
         totals, lambda changed: upsert(table, attainment(forecasts, changed), FORECAST_KEY)
     )
-    return start(sink, warehouse, "forecast_tracking", every, large_state=True)
+    return start(sink, warehouse, "forecast_tracking", every, LARGE_STATE_SETTINGS)
+
+
+def _without_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Keep one of the equal rows in each Arrow batch.
+
+    A stream's ``dropDuplicates`` combines nothing before its shuffle, so all copies of a line that
+    floods the input would otherwise go to one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
 
 
 def _line_digest() -> Column:
