@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 import tallyhouse.queries
 from tallyhouse.forecasting.families import TRAINERS
+from tallyhouse.operators.cleaning import clean_lines
 from tallyhouse.operators.quality import audit_files
 from tallyhouse.plans import bronze, gold, maintenance, silver, sql, training
 from tallyhouse.plans.full_run import STAGE_INPUTS, FullRun, run_etl
@@ -84,11 +85,12 @@ def _load_directly(warehouse: Warehouse, options: Options) -> None:
 
 
 def _stream(warehouse: Warehouse, options: Options) -> None:
-    """Carry the CSV files that are new since the last call into bronze, silver and gold."""
+    """Carry the CSV files that are new since the last call into bronze and silver."""
     ingest_csv(warehouse, options.csv).awaitTermination()
     landed = stream_dataset(warehouse.spark, warehouse.bronze, BRONZE_TYPES)
     append_silver(warehouse, landed).awaitTermination()
-    keep_gold_current(warehouse, warehouse.silver.read_stream()).awaitTermination()
+    if options.gold:
+        keep_gold_current(warehouse, clean_lines(landed)).awaitTermination()
 
 
 def _transform(warehouse: Warehouse, options: Options) -> None:
@@ -193,8 +195,9 @@ def _parser() -> argparse.ArgumentParser:
     run = command(_run, reports=True)
     run.add_argument("--run-id", required=True, help="a run is resumed under the same id")
     run.add_argument("--stage", choices=STAGE_INPUTS, help="run only this stage")
-    audit = command(_audit_files, reports=True)
-    for sub in (run, audit, *map(command, (_etl, _extract, _load_directly, _stream))):
+    audit, stream = command(_audit_files, reports=True), command(_stream)
+    stream.add_argument("--gold", action="store_true", help="keep gold at the streamed lines' sums")
+    for sub in (run, audit, stream, *map(command, (_etl, _extract, _load_directly))):
         sub.add_argument("csv", help="a CSV file or a folder of them")
 
     transform, backfill = command(_transform), command(_backfill)

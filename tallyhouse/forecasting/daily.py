@@ -14,6 +14,7 @@ DAYS_PER_WEEK = 7
 DAYS_PER_YEAR = 365.25
 YEARLY_HARMONICS = 10
 MIN_TRAINING_DAYS = 731
+USUAL_RANGE = (0.01, 0.99)
 COMPONENTS = ("trend", "weekly", "yearly")
 
 
@@ -54,10 +55,24 @@ def solve_daily(y: np.ndarray, horizon: int) -> dict[str, np.ndarray]:
     angles = 2 * np.pi * np.outer(days / DAYS_PER_YEAR, np.arange(1, YEARLY_HARMONICS + 1))
     waves = np.hstack([np.sin(angles), np.cos(angles)])
 
-    fit = fit_bending_trend(y, np.hstack([weekdays, waves])[:length])
+    fit = fit_bending_trend(_without_spikes(y), np.hstack([weekdays, waves])[:length])
     weekday_effects, wave_effects = np.split(fit.effects, [weekdays.shape[1]], axis=1)
     return {
         "trend": fit.last_level[:, None] + np.outer(fit.last_slope, np.arange(1, horizon + 1)),
         "weekly": np.matvec(weekdays[length:], weekday_effects),
-        "yearly": np.matvec(waves[length:], wave_effects),
+        "yearly": np.matvec(waves[length:], _denoised(wave_effects, fit.sse, length)),
     }
+
+
+def _without_spikes(y: np.ndarray) -> np.ndarray:
+    """Clip days far outside the usual range, or one bulk order would ripple through the year."""
+    low, high = np.quantile(y, USUAL_RANGE, axis=1, keepdims=True)
+    margin = (high - low) / 2
+    return np.clip(y, low - margin, high + margin)
+
+
+def _denoised(effects: np.ndarray, sse: np.ndarray, length: int) -> np.ndarray:
+    """Shrink each harmonic by the share of its power that noise alone would give it."""
+    sines, cosines = np.split(effects, 2, axis=1)
+    power, noise = np.tile(sines**2 + cosines**2, 2), 4 * sse[:, None] / length**2
+    return effects * np.divide(power - noise, power, out=np.zeros_like(power), where=power > noise)

@@ -18,19 +18,30 @@ TERMS = (*SHARED_TERMS, *(f"month_{month}" for month in range(1, MONTHS_PER_YEAR
 
 
 def training_examples(histories: DataFrame) -> DataFrame:
-    """One row per month that has a year before it: ``actual`` and what that year says about it."""
+    """One row per month that has a year before it: ``actual`` and what that year says about it.
+
+    The year's highest and lowest month are moved to the next in rank, so that a single bulk order
+    or return doesn't colour twelve predictions.
+    """
     t, year_mean = F.col("t"), F.col("year_mean")
-    past = [F.get("y", t - lag) for lag in range(1, MONTHS_PER_YEAR + 1)]
+    low, high = F.element_at("ranked", 2), F.element_at("ranked", -2)
+    lags = {
+        f"lag_{lag}": F.least(F.greatest(F.get("y", t - lag), low), high)
+        for lag in range(1, MONTHS_PER_YEAR + 1)
+    }
+    past = [F.col(name) for name in lags]
     levels = [*(sum(past[:months]) / months for months in RECENT_SPANS), past[-1]]
     return (
         histories.select("*", F.posexplode_outer("y").alias("t", "actual"))
         .where(t >= MONTHS_PER_YEAR)
+        .withColumn("ranked", F.sort_array(F.slice("y", t - MONTHS_PER_YEAR + 1, MONTHS_PER_YEAR)))
+        .withColumns(lags)
         .withColumn("year_mean", sum(past) / MONTHS_PER_YEAR)
         .select(
             "series",
             F.add_months("first_ds", t).alias("ds"),
             "actual",
-            past[0].alias("previous"),
+            F.get("y", t - 1).alias("previous"),
             year_mean,
             *((level - year_mean).alias(name) for name, level in zip(SHARED_TERMS, levels)),
         )
@@ -41,13 +52,19 @@ def fit_pooled(examples: DataFrame) -> DataFrame:
     """The least-squares model as a table of ``term`` and ``coefficient``; all 0 without examples.
 
     One aggregation sums the normal equations per calendar month, so twelve rows come back however
-    many examples there are. Examples are weighted by the inverse of their size, which keeps the
-    largest products from deciding alone.
+    many examples there are. Examples are weighted by the inverse of their size and may deviate by
+    half of it at most, so neither the largest products nor freak months decide alone.
     """
     inputs = [F.col(name) for name in (*SHARED_TERMS, "year_mean")]
-    target, size = F.col("actual") - F.col("year_mean"), sum(map(F.abs, inputs))
-    sums = [F.array(*(F.sum(a * b / F.col("size")) for b in (*inputs, target))) for a in inputs]
-    by_month = examples.withColumn("size", size).where("size > 0").groupBy(F.month("ds"))
+    size, target = F.col("size"), F.col("target")
+    deviation = F.least(F.greatest(F.col("actual") - F.col("year_mean"), -size / 2), size / 2)
+    by_month = (
+        examples.withColumn("size", sum(map(F.abs, inputs)))
+        .withColumns({"target": deviation, "weight": F.when(size > 0, 1 / size).otherwise(0.0)})
+        .groupBy(F.month("ds"))
+    )
+    weighted = [value * F.col("weight") for value in inputs]
+    sums = [F.array(*(F.sum(a * b) for b in (*inputs, target))) for a in weighted]
 
     equations = np.zeros((len(TERMS), len(TERMS) + 1))
     for month, part in by_month.agg(F.array(*sums)).collect():

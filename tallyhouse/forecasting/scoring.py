@@ -23,7 +23,7 @@ def latest_forecasts(issued: DataFrame) -> DataFrame:
 def compare(issued: DataFrame, lines: DataFrame, key: str = "productcode") -> DataFrame:
     """Each latest forecast with its month's ``actual`` sales, ``error`` and percentage error.
 
-    Months after the latest order aren't judged yet; an earlier month without sales counts 0. Order
+    Months after the latest order aren't scored yet; an earlier month without sales counts 0. Order
     lines from before the first forecast aren't read.
     """
     due = latest_forecasts(issued).where(F.col("ds") <= latest_order_date(lines))

@@ -2,18 +2,15 @@
 
 An amount stands for the decimal it prints as. Adding doubles would make the last cent depend on
 row order, and converting every row to a decimal is about ten times slower than adding integers.
+The sums are put together as SQL text, so that statements and DataFrames share one definition.
 """
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import finite_or_zero
-
 PLACES = 12
 # From here on a double is too coarse to tell cents apart reliably.
-CENT_PRECISION_LIMIT = 1e13
+CENT_PRECISION_LIMIT = 10**13
 
 
 def exact_sum(name: str) -> Column:
@@ -21,14 +18,20 @@ def exact_sum(name: str) -> Column:
 
     Such sums can be added up further with a plain ``sum`` before they are rounded.
     """
-    return _combined(*_partial_sums(name))
+    return F.expr(_combined(*_partial_sums(name)))
 
 
 def money_sum(name: str) -> Column:
     """Aggregate: ``as_money(exact_sum(name))``, without decimals for a group of whole cents."""
+    return F.expr(money_sum_sql(name))
+
+
+def money_sum_sql(name: str) -> str:
+    """``money_sum`` for use in a SQL statement."""
     cents, leftover, oversized = _partial_sums(name)
-    is_plain = (leftover == 0) & (oversized == 0) & (F.abs(cents) < 100 * CENT_PRECISION_LIMIT)
-    return F.when(is_plain, cents / 100).otherwise(as_money(_combined(cents, leftover, oversized)))
+    is_plain = f"{leftover} = 0 AND {oversized} = 0 AND abs({cents}) < {100 * CENT_PRECISION_LIMIT}"
+    rounded = f"round({_combined(cents, leftover, oversized)}, 2)"
+    return f"if({is_plain}, {cents} / 100, double({rounded}))"
 
 
 def to_cents(exact: Column) -> Column:
@@ -46,23 +49,25 @@ def sum_or_zero(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
-def _partial_sums(name: str) -> list[Column]:
+def _partial_sums(name: str) -> list[str]:
     """The sums of whole cents, of what they leave over, and of amounts too large to hold cents.
 
     The first two are integers. Only the rare amount with more than two places is converted to a
     decimal, to find its leftover in units of the last place.
     """
-    amount = finite_or_zero(F.col(name))
-    holds_cents = F.abs(amount) < CENT_PRECISION_LIMIT
-    cents = F.when(holds_cents, F.rint(amount * 100).cast("bigint"))
-    beyond_cents = amount.cast(f"decimal(26,{PLACES})") - _shifted(cents, 2)
-    leftover = F.when(cents / 100 != amount, (beyond_cents * 10**PLACES).cast("bigint"))
-    return [sum_or_zero(part) for part in (cents, leftover, F.when(~holds_cents, amount))]
+    amount = f"`{name}`"
+    size = f"abs({amount})"
+    cents = f"if({size} < {CENT_PRECISION_LIMIT}, bigint(rint({amount} * 100)), NULL)"
+    beyond_cents = f"cast({amount} AS decimal(26, {PLACES})) - {_shifted(cents, 2)}"
+    leftover = f"if({cents} / 100 <> {amount}, bigint(({beyond_cents}) * {10**PLACES}), NULL)"
+    oversized = f"if({size} >= {CENT_PRECISION_LIMIT} AND {size} < double('inf'), {amount}, NULL)"
+    return [f"coalesce(sum({part}), 0)" for part in (cents, leftover, oversized)]
 
 
-def _combined(cents: Column, leftover: Column, oversized: Column) -> Column:
-    return _shifted(cents, 2) + _shifted(leftover, PLACES) + oversized.cast(f"decimal(37,{PLACES})")
+def _combined(cents: str, leftover: str, oversized: str) -> str:
+    large = f"cast({oversized} AS decimal(37, {PLACES}))"
+    return f"{_shifted(cents, 2)} + {_shifted(leftover, PLACES)} + {large}"
 
 
-def _shifted(units: Column, places: int) -> Column:
-    return units.cast("decimal(19,0)") * F.lit(Decimal(1).scaleb(-places))
+def _shifted(units: str, places: int) -> str:
+    return f"cast({units} AS decimal(19, 0)) * 1e-{places}BD"

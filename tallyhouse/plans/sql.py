@@ -4,18 +4,18 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.money import PLACES
+from tallyhouse.functions.money import money_sum_sql
 from tallyhouse.plans.silver import create_sales_view
 from tallyhouse.sources.partitions import stored_text
 from tallyhouse.sources.table import Table
 from tallyhouse.sources.warehouse import Warehouse
 
-_FINITE_SALES = "if(abs(sales) < double('inf'), sales, 0)"
-
 SELECT_ALL = "SELECT * FROM IDENTIFIER(:table)"
 
-SELECT_MONTH_OF_YEAR_SALES = f"""
-SELECT productline, month(orderdate) AS order_month, sum({_FINITE_SALES}) AS total_sales
+SELECT_MONTH_OF_YEAR_SALES = """
+SELECT productline,
+       month(orderdate) AS order_month,
+       sum(if(abs(sales) < double('inf'), sales, 0)) AS total_sales
 FROM IDENTIFIER(:table)
 GROUP BY ALL
 """
@@ -24,7 +24,7 @@ GROUP BY ALL
 SELECT_DAILY_SALES = f"""
 SELECT orderdate,
        count(*) AS row_count,
-       double(round(sum(cast({_FINITE_SALES} AS decimal(38, {PLACES}))), 2)) AS total_sales,
+       {money_sum_sql("sales")} AS total_sales,
        coalesce(sum(quantityordered), 0) AS total_quantity
 FROM IDENTIFIER(:table)
 WHERE productline = {stored_text(":line")}

@@ -1,4 +1,4 @@
-"""Queries that forecast sales and judge forecasts."""
+"""Queries that forecast sales and score forecasts."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +16,7 @@ from tallyhouse.plans.training import (
     run_training,
     train_and_test_pooled,
 )
-from tallyhouse.queries.inputs import order_lines, read_input
+from tallyhouse.queries.inputs import order_lines, order_lines_table, read_input
 from tallyhouse.queries.models import CURRENT_MODELS_SQL
 from tallyhouse.queries.sql_parts import ORDER_MONTH, SALES_CENTS, SALES_TOTAL, smoothed_states
 from tallyhouse.sources.warehouse import Warehouse

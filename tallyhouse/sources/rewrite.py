@@ -14,9 +14,10 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.operators.joins import null_safe_join
 from tallyhouse.sources import files
+from tallyhouse.sources.appends import has_unfinished_batch
 from tallyhouse.sources.datasets import ROWS_PER_FILE, balanced, parquet_writer, read_dataset
 from tallyhouse.sources.partitions import partition_names, stored_text, to_stored
-from tallyhouse.sources.table import MANIFEST_FILE, Table
+from tallyhouse.sources.table import MANIFEST_FILE, Table, UnfinishedWriteError
 
 # An optional column. Rows of a partition that share its value are written by the same task.
 FILE_SLOT = "file_slot"
@@ -34,8 +35,8 @@ def rewrite(
     """
     if bool(table.partition_by) != (partitions is not None):
         raise ValueError("list the partitions if, and only if, the table is partitioned")
-    if table.is_stream_sink():
-        raise ValueError(f"{table.name} is a stream's sink, whose file log a rewrite would break")
+    if has_unfinished_batch(table):
+        raise UnfinishedWriteError(f"let the stream that appends to {table.name} finish its batch")
     if partitions is not None and not partitions:
         return
     table.require_columns(rows.drop(FILE_SLOT))
@@ -59,7 +60,7 @@ def finish_rewrites(table: Table) -> None:
 
 
 def open_table(table: Table, schema: StructType) -> None:
-    """Make a table ready for upserts: whole, in the catalog, and empty if it is new."""
+    """Make a table ready for changes: whole, in the catalog, and empty if it is new."""
     finish_rewrites(table)
     table.create_if_missing(schema)
 

@@ -1,17 +1,21 @@
 """Parquet tables in the session's catalog."""
 
+import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyhouse.session import default_settings
 from tallyhouse.sources import catalog, files
 from tallyhouse.sources.datasets import balanced, parquet_writer, read_dataset
 from tallyhouse.sources.partitions import from_stored, partition_name, to_stored
 
 LAYOUT_FILE = "_layout.json"
 MANIFEST_FILE = "manifest.json"
+# Finding partitions needs a list of their folders, not the size of every file in them.
+FOLDERS_ONLY_SETTINGS = {"spark.sql.hive.gatherFastStats": "false"}
 
 
 class UnfinishedWriteError(RuntimeError):
@@ -41,10 +45,6 @@ class Table:
         """Whether the table has been stored, no matter if the catalog knows it."""
         return files.exists(self.spark, self.path) or bool(self.unfinished_rewrites())
 
-    def is_stream_sink(self) -> bool:
-        """Whether a stream appends to the table. Its file log then says what the table holds."""
-        return files.exists(self.spark, f"{self.path}/_spark_metadata")
-
     def replace(self, rows: DataFrame) -> None:
         """Create the table, or replace its schema and rows."""
         self._ensure_namespace()
@@ -55,13 +55,18 @@ class Table:
         for outdated in self.unfinished_rewrites():
             self.close_rewrite(outdated)
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, file_prefix: str = "part") -> None:
         """Add rows in new files, creating the table if need be."""
         self.create_if_missing(rows.schema)
         self.require_columns(rows)
         stored = balanced(to_stored(rows, self.partition_by), self.partition_by)
+        # Under an attempt number of its own, the commit can't adopt files that a dead job left.
+        naming = {
+            "mapreduce.output.basename": file_prefix,
+            "mapreduce.job.application.attempt.id": secrets.randbits(31),
+        }
         with parquet_writer(stored, self.partition_by) as writer:
-            writer.mode("append").save(self.path)
+            writer.mode("append").options(**naming).save(self.path)
         self.register()
 
     def require_columns(self, rows: DataFrame) -> None:
@@ -83,8 +88,9 @@ class Table:
             catalog.attach_table(
                 self.spark, self.name, self.path, self._stored_schema(), self.partition_by
             )
-        if self.partition_by and not self.is_stream_sink():
-            self.spark.catalog.recoverPartitions(self.name)
+        if self.partition_by:
+            with default_settings(self.spark, FOLDERS_ONLY_SETTINGS):
+                self.spark.catalog.recoverPartitions(self.name)
         self.spark.catalog.refreshTable(self.name)
 
     def unregister(self) -> None:
@@ -98,18 +104,13 @@ class Table:
             raise UnfinishedWriteError(
                 f"{self.name} is being rewritten; if that job has stopped, run it again"
             )
-        if self.is_stream_sink() or not self._is_registered():
+        if not self._is_registered():
             self.register()
         rows = from_stored(self.spark.table(self.name), self.partition_by)
         if partitions is None:
             return rows
         return rows.where(partition_name(self.partition_by).isin(list(partitions)))
 
-    def read_stream(self) -> DataFrame:
-        """The rows of a table that is only ever appended to, as a stream."""
-        rows = self.spark.readStream.schema(self._stored_schema()).parquet(self.path)
-        return from_stored(rows, self.partition_by)
-
     def unfinished_rewrites(self) -> dict[str, dict]:
         """The manifests of rewrites that are staged but not fully published, by their folders."""
         folders = files.children(self.spark, self.rewrites_folder)

@@ -8,10 +8,14 @@ from tallyhouse.operators.versions import winning_corrections
 from tallyhouse.plans.maintenance import merge_winners
 from tallyhouse.plans.silver import create_sales_view
 from tallyhouse.sources.csv_files import stream_raw, with_lineage
-from tallyhouse.sources.datasets import MANY_FILES_SETTINGS
-from tallyhouse.sources.partitions import to_stored
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.sinks import LARGE_STATE_SETTINGS, append_files, apply_updates, start
+from tallyhouse.streaming.sinks import (
+    LARGE_STATE_SETTINGS,
+    append_files,
+    append_rows,
+    apply_updates,
+    start,
+)
 
 
 def ingest_csv(
@@ -28,16 +32,10 @@ def ingest_csv(
 def append_silver(
     warehouse: Warehouse, bronze: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Clean a stream of bronze rows and append each to its partition of silver, however late.
-
-    Spark caches a table's list of files, so SQL sees new batches after a ``REFRESH TABLE``.
-    """
-    silver = warehouse.silver
-    lines = to_stored(with_order_month(clean_lines(bronze)), silver.partition_by)
-    sink = append_files(lines, silver.path, silver.partition_by)
-    silver.create_if_missing(lines.schema)
+    """Clean a stream of bronze rows and append each to its partition of silver, however late."""
+    sink = append_rows(with_order_month(clean_lines(bronze)), warehouse.silver)
     create_sales_view(warehouse)
-    return start(sink, warehouse, "silver", every, MANY_FILES_SETTINGS)
+    return start(sink, warehouse, "silver", every)
 
 
 def apply_corrections(

@@ -1,13 +1,16 @@
 """Starting streams, and the sinks that they share."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhouse.session import default_settings, scratch_copy
 from tallyhouse.sources import files
-from tallyhouse.sources.datasets import COMPRESSION, ROWS_PER_FILE, balanced
+from tallyhouse.sources.appends import append_once
+from tallyhouse.sources.datasets import COMPRESSION, ROWS_PER_FILE
+from tallyhouse.sources.rewrite import open_table
+from tallyhouse.sources.table import Table
 from tallyhouse.sources.warehouse import Warehouse
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -19,16 +22,25 @@ LARGE_STATE_SETTINGS = {
 }
 
 
-def append_files(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataStreamWriter:
-    """A sink that adds Parquet files. Readers see a batch's files only once it is committed."""
+def append_files(rows: DataFrame, path: str) -> DataStreamWriter:
+    """A sink that adds Parquet files to a folder. Readers see a batch only once it is committed."""
     if files.exists(rows.sparkSession, f"{path}/_SUCCESS"):
         raise ValueError(f"a batch job wrote {path}; a stream's file log would hide those rows")
-    writer = balanced(rows, partition_by).writeStream.format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
+    writer = rows.writeStream.format("parquet")
     return writer.options(path=path, compression=COMPRESSION, maxRecordsPerFile=ROWS_PER_FILE)
 
 
+def append_rows(rows: DataFrame, table: Table) -> DataStreamWriter:
+    """A sink that adds rows to a table which batch jobs may also load, correct and compact."""
+
+    def append_batch(batch: DataFrame, batch_id: int) -> None:
+        query_id = table.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        append_once(table, batch, query_id, batch_id)
+
+    open_table(table, rows.schema)
+    return rows.writeStream.foreachBatch(append_batch)
+
+
 def apply_updates(aggregate: DataFrame, apply: Callable[[DataFrame], None]) -> DataStreamWriter:
     """A sink that hands ``apply`` the groups of an aggregate that each batch changed.
 

@@ -1,4 +1,4 @@
-"""Models judged on months that they haven't seen."""
+"""Models scored on months that they haven't seen."""
 
 from collections import Counter
 

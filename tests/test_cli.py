@@ -70,7 +70,9 @@ def test_a_full_run_and_its_upkeep(spark, run, select, tmp_path, capsys):
 def test_streaming_carries_new_files_through_to_gold(run, select, tmp_path):
     for count, name in enumerate(["a.csv", "b.csv"], start=1):
         write_csv(tmp_path / "in" / name, ORDERS)
-        run("stream", tmp_path / "in")
+        run("stream", tmp_path / "in", "--gold")
+        run("compact")
+        assert select("sum(sales)", "sales") == [(460 * count,)]
         assert select("sum(total_sales)", "sales_gold") == [(460 * count,)]
 
 

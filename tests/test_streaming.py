@@ -57,17 +57,27 @@ def test_a_stream_refuses_a_folder_that_a_batch_job_wrote(warehouse, tmp_path):
         ingest_csv(warehouse, str(tmp_path / "in"))
 
 
-def test_late_and_undated_rows_reach_silver_once(warehouse):
+def test_late_and_undated_rows_reach_silver_once_beside_those_it_had(spark, warehouse):
+    publish_silver(warehouse, frame(spark, "order_lines", [{"productline": "Kites"}]))
     recent, late = {"orderdate": "2/29/2024 0:00"}, {"orderdate": "1/1/1999 0:00"}
-    feed(warehouse, "bronze_lines", append_silver, [[recent], [recent, late, {"productline": "__"}]])
+    undated = {"productline": "__"}
+    feed(warehouse, "bronze_lines", append_silver, [[recent], [recent, late, undated]])
+    assert len(compact(warehouse.silver)) == 1
     assert rows_of(silver_lines(warehouse), "productline", "orderdate") == [
         (None, date(1999, 1, 1)),
         (None, DAY),
         (None, DAY),
+        ("Kites", None),
         ("__", None),
     ]
-    with pytest.raises(ValueError, match="stream's sink"):
-        compact(warehouse.silver)
+
+
+def test_a_stream_with_a_new_checkpoint_is_not_mistaken_for_a_replay(warehouse):
+    feed(warehouse, "bronze_lines", append_silver, [[{"ordernumber": "1"}]])
+    for name in ("checkpoints", "arrivals"):
+        Path(warehouse.folder(name)).rename(warehouse.folder(f"earlier_{name}"))
+    feed(warehouse, "bronze_lines", append_silver, [[{"ordernumber": "2"}]])
+    assert rows_of(silver_lines(warehouse), "ordernumber") == [(1,), (2,)]
 
 
 def test_gold_is_rounded_once_and_not_per_batch(warehouse):

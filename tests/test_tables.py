@@ -1,6 +1,7 @@
 """Tables, their catalog entries, and rewrites that survive a stop."""
 
 import shutil
+from collections import Counter
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -11,9 +12,10 @@ from pyspark.sql import functions as F
 from tallyhouse.plans.silver import publish_silver
 from tallyhouse.plans.sql import daily_sales, restore_catalog
 from tallyhouse.sources import rewrite as rewriting
+from tallyhouse.sources.appends import append_once
 from tallyhouse.sources.partitions import name_of_partition, partition_names
 from tallyhouse.sources.rewrite import finish_rewrites, rewrite, upsert
-from tallyhouse.sources.table import UnfinishedWriteError
+from tallyhouse.sources.table import Table, UnfinishedWriteError
 from tests.building import data_files, frame, rows_of
 from tests.odd_tables import ODD_NAMES, arrow_table
 
@@ -160,3 +162,28 @@ def test_replacing_a_table_cancels_its_stopped_rewrite(spark, table, monkeypatch
     table.replace(pairs(spark, ("a", 7)))
     finish_rewrites(table)
     assert content(table) == [("a", 7)]
+
+
+def test_a_half_appended_batch_is_completed_and_a_whole_one_is_skipped(spark, table, monkeypatch):
+    batch, before, append = pairs(spark, ("a", 1), ("a", 1), ("c", 4)), content(table), Table.append
+
+    def stop_halfway(self, rows, prefix):
+        append(self, rows.limit(1), prefix)
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Table, "append", stop_halfway)
+        append_once(table, batch, "sender", 0)
+    with pytest.raises(UnfinishedWriteError):
+        upsert(table, batch, ["name"])
+    for _ in range(2):
+        append_once(table, batch, "sender", 0)
+        assert Counter(content(table)) - Counter(before) == {("a", 1): 2, ("c", 4): 1}
+        rewrite(table, table.read(), partition_names(table.read(), ["name"]))
+
+
+def test_an_append_does_not_adopt_the_files_of_a_job_that_died(spark, table):
+    orphaned_task = f"{table.path}/_temporary/0/task_1_0001_m_000000"
+    pairs(spark, ("lost", 9)).write.partitionBy("name").parquet(orphaned_task)
+    table.append(pairs(spark, ("c", 4)))
+    assert content(table) == [(None, 3), ("a", 1), ("b", 2), ("c", 4)]
