@@ -17,7 +17,7 @@ from tallyhouse.forecasting.series import SEASONAL, TREND, method_for
 from tallyhouse.functions.dates import MONTHS_PER_YEAR as PERIOD
 from tallyhouse.functions.seasons import january_first
 
-GRID_STEPS = 10
+FINE_GRID_STEPS, COARSE_GRID_STEPS = 10, 5
 REFINEMENTS = (0.05, 0.02, 0.01)
 
 # A state is a vector of the level, the trend and the effects of a series' first twelve months.
@@ -66,19 +66,20 @@ def fit_smoothing(histories: DataFrame) -> DataFrame:
 def search(y: np.ndarray, seasonal: bool) -> dict[str, np.ndarray]:
     """Fit each row of ``y``.
 
-    The error has several local minima, so a grid of weights is tried from two starts: the
+    The error has several local minima, so grids of weights are tried from two starts: the
     textbook one and a regression on the whole series. From the winner, fitting the start and
     trying nearby weights take turns. No step can raise the error.
     """
     shape = (STATE_SIZE, len(y), 1)
-    tenths = np.array(list(itertools.product(range(GRID_STEPS + 1), repeat=3))).T
-    grid = np.unique(_allowed(tenths, seasonal, GRID_STEPS), axis=1)[:, None, :] / GRID_STEPS
     moves = np.array(list(itertools.product((0, -1, 1), repeat=3))).T[:, None, :]
 
     with np.errstate(over="ignore", invalid="ignore"):
         textbook = _textbook_start(y, seasonal)
         regression = _fitted_start(y, np.zeros((3, len(y), 1)), np.zeros(shape), seasonal)
-        winners = [_best(y, _allowed(grid, seasonal), start) for start in (regression, textbook)]
+        winners = [
+            _best(y, _grid(COARSE_GRID_STEPS, seasonal), regression),
+            _best(y, _grid(FINE_GRID_STEPS, seasonal), textbook),
+        ]
         weights, start = _best(y, *(np.concatenate(parts, axis=2) for parts in zip(*winners)))
         for step in REFINEMENTS:
             weights, start = _best(y, _allowed(weights + step * moves, seasonal), start)
@@ -114,13 +115,20 @@ def _best(y: np.ndarray, weights: np.ndarray, starts: np.ndarray) -> list[np.nda
     return [np.take_along_axis(part, winner, axis=2) for part in (weights, starts)]
 
 
-def _allowed(weights: np.ndarray, seasonal: bool, one: float = 1.0) -> np.ndarray:
+def _allowed(weights: np.ndarray, seasonal: bool) -> np.ndarray:
     """Clip weights to 0 <= beta <= alpha <= 1 and 0 <= gamma <= 1 - alpha."""
-    alpha = np.clip(weights[0], 0, one)
-    gamma_limit = (one - alpha) * seasonal
+    alpha = np.clip(weights[0], 0, 1)
+    gamma_limit = (1 - alpha) * seasonal
     return np.stack([alpha, np.clip(weights[1], 0, alpha), np.clip(weights[2], 0, gamma_limit)])
 
 
+def _grid(steps: int, seasonal: bool) -> np.ndarray:
+    """All allowed weights that are multiples of 1 / steps, as candidates for any series."""
+    alpha, beta, gamma = multiples = np.indices((steps + 1,) * 3).reshape(3, -1)
+    inside = (beta <= alpha) & (gamma <= (steps - alpha) * seasonal)
+    return _allowed(multiples[:, None, inside] / steps, seasonal)
+
+
 def _textbook_start(y: np.ndarray, seasonal: bool) -> np.ndarray:
     """The start that ``functions.smoothing`` uses: a line through the first values."""
     width = PERIOD if seasonal else 1

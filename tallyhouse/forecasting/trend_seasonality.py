@@ -37,10 +37,13 @@ def fit_trend_seasonality(histories: DataFrame) -> DataFrame:
     method = method_for(F.col("n_obs"), F.size("y") >= MIN_SEASONAL_SPAN)
     types = {name: MODEL_TYPES[name] for name in FIT_COLUMNS}
     fit = solve_each(F.when(method != TOO_SHORT, F.col("y")), solve_monthly, types)
+    changes = F.col("slope_changes")
     return (
         histories.withColumns({"method": method, "fit": fit})
         .select(*histories.columns, "method", "fit.*")
         .withColumn("season", january_first(F.col("season"), "first_ds"))
+        .withColumn("bend_months", F.filter("bend_months", lambda _, i: changes[i] != 0))
+        .withColumn("slope_changes", F.filter(changes, lambda change: change != 0))
     )
 
 
@@ -99,8 +102,7 @@ def uncertainty_bands(models: DataFrame, horizon: int = 12) -> DataFrame:
     """
     months, step = _months().cast("double"), F.col("step").cast("double")
     season_terms = F.when(F.col("method") == SEASONAL, MONTHS_PER_YEAR - 1).otherwise(0)
-    bends = F.size(F.filter("slope_changes", lambda change: change != 0))
-    spare_months = months - (2 + season_terms + bends)
+    spare_months = months - (2 + season_terms + F.size("slope_changes"))
     squared_changes = F.aggregate("slope_changes", F.lit(0.0), lambda total, c: total + c * c)
     described = models.withColumns(
         {

@@ -1,6 +1,8 @@
 """From the raw text of order lines to typed values."""
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,16 +32,18 @@ def with_order_month(lines: DataFrame) -> DataFrame:
     return lines.withColumn("order_month", month_start("orderdate"))
 
 
-def unreadable_columns(types: Mapping[str, str] = ORDER_TYPES) -> Column:
-    """The names of a raw row's unreadable columns, joined by commas; empty if there are none."""
-    typed = {name: kind for name, kind in types.items() if kind != "string"}
-    return F.concat_ws(
-        ",", *(F.when(is_unreadable(F.col(name), kind), name) for name, kind in typed.items())
-    )
+def has_unreadable_value() -> Column:
+    """Whether a raw row holds a value that can't be read as its column's type."""
+    return reduce(or_, _unreadable_by_column().values())
 
 
 def split_readable(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The fully readable rows, and the others with their ``bad_columns``. Both stay raw."""
-    checked = raw.withColumn("bad_columns", unreadable_columns())
-    readable = F.col("bad_columns") == ""
-    return checked.where(readable).drop("bad_columns"), checked.where(~readable)
+    is_bad = has_unreadable_value()
+    names = [F.when(unreadable, name) for name, unreadable in _unreadable_by_column().items()]
+    return raw.where(~is_bad), raw.where(is_bad).withColumn("bad_columns", F.concat_ws(",", *names))
+
+
+def _unreadable_by_column() -> dict[str, Column]:
+    typed = {name: kind for name, kind in ORDER_TYPES.items() if kind != "string"}
+    return {name: is_unreadable(F.col(name), kind) for name, kind in typed.items()}

@@ -12,7 +12,7 @@ from tallyhouse.functions.dates import utc_date
 from tallyhouse.functions.money import sum_or_zero
 from tallyhouse.functions.numbers import is_finite
 from tallyhouse.functions.parsing import is_unreadable
-from tallyhouse.operators.cleaning import unreadable_columns
+from tallyhouse.operators.cleaning import has_unreadable_value
 from tallyhouse.operators.joins import null_safe_join
 from tallyhouse.schema import GOLD_KEY, LINE_KEY, ORDER_COLUMNS, ORDER_TYPES
 from tallyhouse.session import materialized
@@ -86,7 +86,7 @@ def monitor_loads(bronze: DataFrame, history: int = 6, alert_factor: int = 2) ->
     per calendar day.
     """
     loads = bronze.groupBy(utc_date("ingestion_time").alias("load_date")).agg(
-        F.count("*").alias("row_count"), F.count_if(unreadable_columns() != "").alias("bad_rows")
+        F.count("*").alias("row_count"), F.count_if(has_unreadable_value()).alias("bad_rows")
     )
     before = Window.orderBy("load_date").rowsBetween(-history, -1)
     prior_bad, prior_rows = F.sum("bad_rows").over(before), F.sum("row_count").over(before)

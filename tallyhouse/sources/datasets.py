@@ -13,6 +13,9 @@ ROWS_PER_FILE = 1_000_000
 # Spark sizes tasks by bytes, which would leave one task to create all the files of a small load
 # that touches hundreds of partitions.
 MANY_FILES_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+# Checking and cleaning 25 columns can generate a method too long for the JVM to compile. Spark's
+# fallback for it is several times faster than running that method interpreted.
+WIDE_ROW_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
 
 def read_dataset(
@@ -57,5 +60,6 @@ def parquet_writer(
     writer = writer.options(
         compression=COMPRESSION, maxRecordsPerFile=rows_per_file, partitionOverwriteMode="static"
     )
-    with default_settings(rows.sparkSession, MANY_FILES_SETTINGS if partition_by else {}):
+    settings = WIDE_ROW_SETTINGS | (MANY_FILES_SETTINGS if partition_by else {})
+    with default_settings(rows.sparkSession, settings):
         yield writer.partitionBy(*partition_by) if partition_by else writer

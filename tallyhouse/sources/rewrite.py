@@ -10,6 +10,7 @@ import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.joins import null_safe_join
@@ -96,11 +97,7 @@ def _publish(table: Table, folder: str, manifest: dict) -> None:
         table.replace(staged.hint("rebalance"))
         return
 
-    rows = to_stored(staged, table.partition_by)
-    if FILE_SLOT in rows.columns:
-        rows = rows.repartition(*table.partition_by, FILE_SLOT).drop(FILE_SLOT)
-    else:
-        rows = balanced(rows, table.partition_by)
+    rows = _distributed(to_stored(staged, table.partition_by), table.partition_by)
     with parquet_writer(rows, table.partition_by, manifest["rows_per_file"]) as writer:
         writer.option("partitionOverwriteMode", "dynamic").save(table.path)
     table.register()
@@ -109,6 +106,15 @@ def _publish(table: Table, folder: str, manifest: dict) -> None:
     table.close_rewrite(folder)
 
 
+def _distributed(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Deal a partition's file slots to consecutive tasks; rows without slots are rebalanced."""
+    if FILE_SLOT not in rows.columns:
+        return balanced(rows, partition_by)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    task = F.pmod(F.hash(*partition_by) + F.col(FILE_SLOT).cast("bigint"), F.lit(tasks))
+    return rows.repartitionById(tasks, task.cast("int")).drop(FILE_SLOT)
+
+
 def _empty_partition(table: Table, values: dict) -> None:
     """Overwrite one partition with no rows; a dynamic overwrite would pass it over."""
     spark = table.spark

@@ -11,6 +11,9 @@ from tallyhouse.session import build_session
 from tallyhouse.sources.warehouse import Warehouse
 from tests.odd_tables import odd_tables, write_tables
 
+# Hundreds of tiny jobs are over before the JVM's optimising compiler would pay for itself.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -19,6 +22,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
         "local[*]",
         {
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.sql.warehouse.dir": str(folder / "default"),

@@ -1,5 +1,7 @@
 """Every query with an exact result, against DuckDB: on ordinary, odd and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallyhouse.queries import (
@@ -85,9 +87,27 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, started side by side because each keeps barely one core busy."""
+
+    def compare(query, data_dir):
+        assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
+
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    cases = [(item.callspec.params["query"], item.callspec.params["folder"]) for item in selected]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {
+        (query, folder): pool.submit(compare, query, request.getfixturevalue(folder))
+        for query, folder in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_statement(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
+def test_query_matches_its_statement(comparisons, query, folder):
+    comparisons[query, folder].result()
 
 
 def test_sorted_totals_come_in_order_with_nulls_first(spark, odd_dir):
