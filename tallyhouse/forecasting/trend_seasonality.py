@@ -98,20 +98,22 @@ def uncertainty_bands(models: DataFrame, horizon: int = 12) -> DataFrame:
     The trend is uncertain because its line was estimated from noisy months, and because it may go
     on bending as often and as sharply as it has so far. Sales add the season's estimation error
     and the noise itself. The variances are in closed form, so there is no simulation and no seed.
-    Bands are null for a fit with as many parameters as months, which says nothing about noise.
+    A fit with as many parameters as months shows no noise, so its first move counts as noise.
     """
     months, step = _months().cast("double"), F.col("step").cast("double")
     season_terms = F.when(F.col("method") == SEASONAL, MONTHS_PER_YEAR - 1).otherwise(0)
     spare_months = months - (2 + season_terms + F.size("slope_changes"))
+    residual_variance = F.when(spare_months > 0, F.col("sse") / spare_months)
     squared_changes = F.aggregate("slope_changes", F.lit(0.0), lambda total, c: total + c * c)
     described = models.withColumns(
         {
-            "freedom": F.when(spare_months > 0, spare_months),
+            "freedom": F.greatest(spare_months, F.lit(1)),
+            "noise": F.coalesce(residual_variance, F.col("start_trend") ** 2),
             "bending": F.try_divide(squared_changes, months - 1),
         }
     )
 
-    noise = F.col("sse") / F.col("freedom")
+    noise = F.col("noise")
     leverage = 1 / months + (step + (months - 1) / 2) ** 2 / (months * (months**2 - 1) / 12)
     future_bends = F.col("bending") * step * (step + 1) * (2 * step + 1) / 6
     trend_variance = noise * leverage + future_bends

@@ -52,14 +52,15 @@ def sum_or_zero(value: Column | str) -> Column:
 def _partial_sums(name: str) -> list[str]:
     """The sums of whole cents, of what they leave over, and of amounts too large to hold cents.
 
-    The first two are integers. Only the rare amount with more than two places is converted to a
-    decimal, to find its leftover in units of the last place.
+    Only the rare amount with more than two places is converted to a decimal, to find its leftover
+    as a whole number of the last place's units. Doubles add such numbers exactly, up to a billion
+    half cents in one group, and unlike integers they don't overflow beyond that.
     """
     amount = f"`{name}`"
     size = f"abs({amount})"
     cents = f"if({size} < {CENT_PRECISION_LIMIT}, bigint(rint({amount} * 100)), NULL)"
     beyond_cents = f"cast({amount} AS decimal(26, {PLACES})) - {_shifted(cents, 2)}"
-    leftover = f"if({cents} / 100 <> {amount}, bigint(({beyond_cents}) * {10**PLACES}), NULL)"
+    leftover = f"if({cents} / 100 <> {amount}, double(({beyond_cents}) * {10**PLACES}), NULL)"
     oversized = f"if({size} >= {CENT_PRECISION_LIMIT} AND {size} < double('inf'), {amount}, NULL)"
     return [f"coalesce(sum({part}), 0)" for part in (cents, leftover, oversized)]
 
@@ -70,4 +71,4 @@ def _combined(cents: str, leftover: str, oversized: str) -> str:
 
 
 def _shifted(units: str, places: int) -> str:
-    return f"cast({units} AS decimal(19, 0)) * 1e-{places}BD"
+    return f"cast({units} AS decimal(23, 0)) * 1e-{places}BD"

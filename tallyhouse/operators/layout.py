@@ -6,14 +6,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.datasets import ROWS_PER_FILE
-
 MAX_BITS_PER_COLUMN = 12
 SAMPLES_PER_RANGE = 64
 
 
 def zordered(
-    rows: DataFrame, columns: Sequence[str], min_files: int = 64, rows_per_file: int = ROWS_PER_FILE
+    rows: DataFrame, columns: Sequence[str], rows_per_file: int, min_files: int = 64
 ) -> DataFrame:
     """Arrange rows read from Parquet along a Z-order curve, as one partition per file to write.
 

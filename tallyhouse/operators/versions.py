@@ -50,8 +50,13 @@ def corrected_lines(lines: DataFrame, winners: DataFrame) -> DataFrame:
 
 
 def touched_lines(lines: DataFrame, winners: DataFrame) -> DataFrame:
-    """``productline`` and ``orderdate`` of every line that the corrections remove or add."""
-    removed = lines.join(winners.select(*LINE_KEY), list(LINE_KEY), "left_semi")
+    """``productline`` and ``orderdate`` of every line that the corrections remove or add.
+
+    Order numbers rise with time, so the corrections' range of them lets Parquet skip old files.
+    """
+    lowest, highest = (winners.select(end("ordernumber")).scalar() for end in (F.min, F.max))
+    in_range = lines.where(F.col("ordernumber").between(lowest, highest))
+    removed = in_range.join(winners.select(*LINE_KEY), list(LINE_KEY), "left_semi")
     place = ["productline", "orderdate"]
     return removed.select(*place).union(_new_lines(winners).select(*place))
 

@@ -101,6 +101,7 @@ def write_zordered(
     rows: DataFrame, path: str, columns: Sequence[str] = ZORDER_COLUMNS
 ) -> DataFrame:
     """Replace a folder with rows from Parquet, clustered so a filter on any column skips files."""
-    with parquet_writer(zordered(rows, columns), rows_per_file=NO_ROW_LIMIT) as writer:
+    clustered = zordered(rows, columns, ROWS_PER_FILE)
+    with parquet_writer(clustered, rows_per_file=NO_ROW_LIMIT) as writer:
         writer.save(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

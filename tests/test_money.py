@@ -7,6 +7,7 @@ from decimal import ROUND_HALF_UP, Decimal, localcontext
 import pyarrow as pa
 import pytest
 from pyspark.errors import ArithmeticException
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import money_sum
 from tests.building import rows_of
@@ -44,6 +45,11 @@ def test_a_total_beyond_any_decimal_fails_visibly(spark):
         totals(spark, [[1e300]])
 
 
+def test_millions_of_half_cents_add_up_exactly(spark):
+    copies = spark.range(5_000_001).select((F.col("id") * 0 + 1.005).alias("amount"))
+    assert copies.select(money_sum("amount")).first()[0] == 5_025_001.01
+
+
 def test_random_amounts_sum_like_decimals(spark):
     rng = random.Random(0)
 

@@ -143,9 +143,8 @@ def test_bands_surround_the_forecast_and_never_narrow(spark, data_dir):
     bands = by_series(forecasts.trend_uncertainty_intervals(spark, data_dir).collect())
     assert bands.keys() == {name for name, s in monthly_series(data_dir).items() if s.n_obs >= 2}
     for rows in bands.values():
-        known = [row for row in rows if row.yhat_lower is not None]
-        assert len(rows) == 12 and all(r.yhat_lower <= r.yhat <= r.yhat_upper for r in known)
-        assert np.all(np.diff([row.yhat_upper - row.yhat_lower for row in known]) >= -1e-7)
+        assert len(rows) == 12 and all(r.yhat_lower <= r.yhat <= r.yhat_upper for r in rows)
+        assert np.all(np.diff([row.yhat_upper - row.yhat_lower for row in rows]) >= -1e-7)
 
 
 def test_robust_lines_reach_the_least_absolute_error(spark, data_dir):
