@@ -1,6 +1,6 @@
 """Running a numpy solver on the histories of an Arrow batch, many series at a time."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +16,12 @@ cloudpickle.register_pickle_by_value(tallyhouse.forecasting)
 
 Solver = Callable[[np.ndarray], Mapping[str, np.ndarray]]
 
+# Enough series per call to hide numpy's overhead, and few enough to bound a solver's memory.
+VALUES_PER_CALL = 25_000
+MIN_SERIES_PER_CALL = 8
 
-def solve_each(
-    y: Column, solver: Solver, types: Mapping[str, str], series_per_call: int = 512
-) -> Column:
+
+def solve_each(y: Column, solver: Solver, types: Mapping[str, str]) -> Column:
     """A struct with the fields in ``types`` for each array in ``y``; null for a null array.
 
     ``solver`` gets a matrix with one equally long series per row, and returns for each field an
@@ -27,26 +29,34 @@ def solve_each(
     than a grouped map, which would build a data frame for every few dozen numbers.
     """
 
-    def to_arrow(values: np.ndarray) -> pa.Array:
-        if values.ndim == 1:
-            return pa.array(values)
-        offsets = np.arange(len(values) + 1, dtype=np.int32) * values.shape[1]
-        return pa.ListArray.from_arrays(offsets, values.ravel())
-
     def solve_batch(histories: pa.Array) -> pa.Array:
         lengths = histories.value_lengths().fill_null(0).to_numpy()
-        results, places, solved = [], np.zeros(len(lengths), dtype=np.int64), 0
-        for length in np.unique(lengths[lengths > 0]):
-            alike = np.flatnonzero(lengths == length)
-            for rows in np.split(alike, range(series_per_call, len(alike), series_per_call)):
-                fit = solver(histories.take(rows).flatten().to_numpy().reshape(len(rows), length))
-                results.append(
-                    pa.StructArray.from_arrays([to_arrow(fit[name]) for name in types], list(types))
-                )
-                places[rows] = solved + np.arange(len(rows))
-                solved += len(rows)
-        if not results:
-            return pa.nulls(len(lengths))
+        chunks = list(_equally_long(lengths))
+        if not chunks:
+            return pa.nulls(len(histories))
+        results = []
+        for rows in chunks:
+            fit = solver(histories.take(rows).flatten().to_numpy().reshape(len(rows), -1))
+            fields = [_to_arrow(fit[name]) for name in types]
+            results.append(pa.StructArray.from_arrays(fields, list(types)))
+
+        solved, places = np.concatenate(chunks), np.zeros(len(histories), dtype=np.int64)
+        places[solved] = np.arange(len(solved))
         return pa.concat_arrays(results).take(pa.array(places, mask=lengths == 0))
 
     return F.arrow_udf(solve_batch, ddl(types))(y)
+
+
+def _equally_long(lengths: np.ndarray) -> Iterator[np.ndarray]:
+    """The row numbers of the non-empty series, in chunks of one length."""
+    for length in np.unique(lengths[lengths > 0]):
+        alike = np.flatnonzero(lengths == length)
+        size = max(VALUES_PER_CALL // length, MIN_SERIES_PER_CALL)
+        yield from np.split(alike, range(size, len(alike), size))
+
+
+def _to_arrow(values: np.ndarray) -> pa.Array:
+    if values.ndim == 1:
+        return pa.array(values)
+    offsets = np.arange(len(values) + 1, dtype=np.int32) * values.shape[1]
+    return pa.ListArray.from_arrays(offsets, values.ravel())

@@ -38,13 +38,8 @@ def fit_smoothing(histories: DataFrame) -> DataFrame:
     """
     method = method_for(F.col("n_obs"))
     fits = [
-        solve_each(
-            F.when(method == kind, F.col("y")),
-            partial(search, seasonal=kind == SEASONAL),
-            FIT_TYPES,
-            series_per_call=64,
-        )
-        for kind in (SEASONAL, TREND)
+        solve_each(F.when(method == kind, F.col("y")), partial(search, seasonal=flag), FIT_TYPES)
+        for kind, flag in {SEASONAL: True, TREND: False}.items()
     ]
     weights, start, end = F.col("fit.weights"), F.col("fit.start"), F.col("fit.end")
     model = {

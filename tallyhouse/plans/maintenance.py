@@ -18,8 +18,9 @@ from tallyhouse.operators.versions import corrected_lines, touched_lines, winnin
 from tallyhouse.schema import GOLD_KEY
 from tallyhouse.session import materialized, scratch_copy
 from tallyhouse.sources.datasets import ROWS_PER_FILE, parquet_writer
+from tallyhouse.sources.overwrite import FILE_SLOT
 from tallyhouse.sources.partitions import partition_names
-from tallyhouse.sources.rewrite import FILE_SLOT, finish_rewrites, rewrite
+from tallyhouse.sources.rewrite import finish_rewrites, rewrite
 from tallyhouse.sources.table import Table
 
 ZORDER_COLUMNS = ("orderdate", "productcode")

@@ -21,7 +21,6 @@ from tallyhouse.plans.gold import build_features
 from tallyhouse.session import materialized, scratch_copy
 from tallyhouse.sources.datasets import read_dataset
 from tallyhouse.sources.model_store import ModelStore
-from tallyhouse.sources.rewrite import finish_rewrites
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -56,8 +55,7 @@ def run_training(warehouse: Warehouse, table: str) -> DataFrame:
 
 def update_models(store: ModelStore, lines: DataFrame, key: str = "productcode") -> DataFrame:
     """Bring the stored smoothing models up to the latest order's month, and return them."""
-    finish_rewrites(store.table)
-    store.replace(SMOOTHING, roll_forward(store.load(SMOOTHING), lines, key))
+    store.update(SMOOTHING, lambda models: roll_forward(models, lines, key))
     return store.load(SMOOTHING)
 
 

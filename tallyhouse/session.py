@@ -9,10 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.sources import files
 
 # No result depends on these, so the library also works in a session that was built elsewhere.
+# Adaptive execution, which is on by default, should stay on: it splits oversized partitions.
 RECOMMENDED_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

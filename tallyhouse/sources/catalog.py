@@ -33,7 +33,7 @@ def attach_table(
     """Enter existing Parquet files in the catalog. Their partitions still have to be recovered."""
     layout = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
     spark.sql(
-        f"CREATE TABLE IDENTIFIER(:name) ({schema.toNullable().toDDL()}) "
+        f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({schema.toNullable().toDDL()}) "
         f"USING parquet {layout} LOCATION :path",
         args={"name": name, "path": files.qualified(spark, path)},
     )

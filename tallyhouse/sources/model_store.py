@@ -1,5 +1,6 @@
 """Fitted models as rows of a table, one per family and series."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -8,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.versions import current_models
 from tallyhouse.schema import MODEL_TYPES
+from tallyhouse.sources.overwrite import empty_partition, overwrite_partitions
 from tallyhouse.sources.partitions import name_of_partition, partition_names
-from tallyhouse.sources.rewrite import open_table, rewrite
+from tallyhouse.sources.rewrite import finish_rewrites, open_table, rewrite
 from tallyhouse.sources.table import Table
 
 
@@ -25,16 +27,27 @@ class ModelStore:
         return models if family is None else models.where(F.col("family") == family)
 
     def save_trained(self, family: str, fits: DataFrame) -> None:
-        """Stamp the fits of a training run and store them in place of the family's models."""
+        """Stamp the fits of a training run and store them in place of the family's models.
+
+        Other families are left alone and may be trained at the same time.
+        """
         stamp = {"family": F.lit(family), "trained_at": F.lit(datetime.now(UTC))}
         model_id = F.xxhash64("series", *stamp.values())
-        self.replace(family, fits.withColumns(stamp | {"model_id": model_id}))
-
-    def replace(self, family: str, models: DataFrame) -> None:
-        """Make ``models`` all that the family holds. Other families are left alone."""
-        models = _in_store_layout(models)
+        models = _in_store_layout(fits.withColumns(stamp | {"model_id": model_id}))
+        may_hold_models = self.table.exists()
         open_table(self.table, models.schema)
-        rewrite(self.table, models, [name_of_partition(self.table.spark, family=family)])
+        overwrite_partitions(self.table, models)
+        if may_hold_models:
+            # A run without any series has overwritten nothing.
+            outdated = self.load(family).where(F.col("trained_at") != stamp["trained_at"])
+            if not outdated.isEmpty():
+                empty_partition(self.table, {"family": family})
+
+    def update(self, family: str, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace a family's models with what ``change`` makes of them."""
+        finish_rewrites(self.table)
+        partition = name_of_partition(self.table.spark, family=family)
+        rewrite(self.table, change(self.load(family)), [partition])
 
     def upsert(self, models: DataFrame) -> None:
         """Store the models that are newer than the stored ones. Other series keep theirs."""

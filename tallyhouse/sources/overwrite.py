@@ -1,0 +1,49 @@
+"""Overwriting single partitions of a table.
+
+On their own these suit rows that can be computed again after a stop. Jobs may overwrite different
+partitions at the same time. Rows that come from the table itself go through ``rewrite``.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.sources.datasets import ROWS_PER_FILE, balanced, parquet_writer
+from tallyhouse.sources.partitions import stored_text, to_stored
+from tallyhouse.sources.table import Table
+
+# An optional column. Rows of a partition that share its value are written by the same task.
+FILE_SLOT = "file_slot"
+
+
+def overwrite_partitions(table: Table, rows: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Replace the partitions that ``rows`` fall into, once all their new files are written."""
+    stored = _distributed(to_stored(rows, table.partition_by), table.partition_by)
+    with parquet_writer(stored, table.partition_by, rows_per_file) as writer:
+        writer.option("partitionOverwriteMode", "dynamic").save(table.path)
+    table.register()
+
+
+def empty_partition(table: Table, values: dict) -> None:
+    """Overwrite the partition that has these column values with no rows."""
+    spark = table.spark
+    stored = spark.table(table.name)
+    types = dict(stored.dtypes)
+    terms = [stored_text(f":{name}") if types[name] == "string" else f":{name}" for name in values]
+    stored_values = spark.sql(f"SELECT {', '.join(terms)}", args=values).first()
+    spec = ", ".join(f"{name} = :{name}" for name in values)
+    nulls = ", ".join("NULL" for name in stored.columns if name not in values)
+    spark.sql(
+        f"INSERT OVERWRITE IDENTIFIER(:_table) PARTITION ({spec}) SELECT {nulls} WHERE false",
+        args=dict(zip(values, stored_values), _table=table.name),
+    )
+
+
+def _distributed(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Deal a partition's file slots to consecutive tasks; rows without slots are rebalanced."""
+    if FILE_SLOT not in rows.columns:
+        return balanced(rows, partition_by)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    task = F.pmod(F.hash(*partition_by) + F.col(FILE_SLOT).cast("bigint"), F.lit(tasks))
+    return rows.repartitionById(tasks, task.cast("int")).drop(FILE_SLOT)

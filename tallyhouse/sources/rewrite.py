@@ -10,19 +10,16 @@ import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.joins import null_safe_join
 from tallyhouse.sources import files
 from tallyhouse.sources.appends import has_unfinished_batch
-from tallyhouse.sources.datasets import ROWS_PER_FILE, balanced, parquet_writer, read_dataset
-from tallyhouse.sources.partitions import partition_names, stored_text, to_stored
+from tallyhouse.sources.datasets import ROWS_PER_FILE, read_dataset
+from tallyhouse.sources.overwrite import FILE_SLOT, empty_partition, overwrite_partitions
+from tallyhouse.sources.partitions import partition_names
 from tallyhouse.sources.table import MANIFEST_FILE, Table, UnfinishedWriteError
 
-# An optional column. Rows of a partition that share its value are written by the same task.
-FILE_SLOT = "file_slot"
-
 
 def rewrite(
     table: Table,
@@ -97,34 +94,7 @@ def _publish(table: Table, folder: str, manifest: dict) -> None:
         table.replace(staged.hint("rebalance"))
         return
 
-    rows = _distributed(to_stored(staged, table.partition_by), table.partition_by)
-    with parquet_writer(rows, table.partition_by, manifest["rows_per_file"]) as writer:
-        writer.option("partitionOverwriteMode", "dynamic").save(table.path)
-    table.register()
+    overwrite_partitions(table, staged, manifest["rows_per_file"])
     for partition in manifest["emptied"]:
-        _empty_partition(table, json.loads(partition))
+        empty_partition(table, json.loads(partition))
     table.close_rewrite(folder)
-
-
-def _distributed(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Deal a partition's file slots to consecutive tasks; rows without slots are rebalanced."""
-    if FILE_SLOT not in rows.columns:
-        return balanced(rows, partition_by)
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    task = F.pmod(F.hash(*partition_by) + F.col(FILE_SLOT).cast("bigint"), F.lit(tasks))
-    return rows.repartitionById(tasks, task.cast("int")).drop(FILE_SLOT)
-
-
-def _empty_partition(table: Table, values: dict) -> None:
-    """Overwrite one partition with no rows; a dynamic overwrite would pass it over."""
-    spark = table.spark
-    stored = spark.table(table.name)
-    types = dict(stored.dtypes)
-    terms = [stored_text(f":{name}") if types[name] == "string" else f":{name}" for name in values]
-    stored_values = spark.sql(f"SELECT {', '.join(terms)}", args=values).first()
-    spec = ", ".join(f"{name} = :{name}" for name in values)
-    nulls = ", ".join("NULL" for name in stored.columns if name not in values)
-    spark.sql(
-        f"INSERT OVERWRITE IDENTIFIER(:_table) PARTITION ({spec}) SELECT {nulls} WHERE false",
-        args=dict(zip(values, stored_values), _table=table.name),
-    )

@@ -1,11 +1,13 @@
 """Fitted smoothing models and their store."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 
 import numpy as np
 import pytest
 from pytest import approx
 
+from tallyhouse.forecasting.families import TRAINERS
 from tallyhouse.forecasting.forecasts import forecast, with_steps
 from tallyhouse.forecasting.smoothing import (
     find_anomalies,
@@ -118,6 +120,14 @@ def test_training_again_replaces_one_family_and_leaves_the_other(spark, warehous
     assert train(store, "smoothing", histories(spark, {})).isEmpty()
 
 
+def test_both_families_can_be_trained_at_the_same_time(spark, warehouse):
+    store, series = warehouse.product_models, histories(spark, {"a": LINE})
+    train(store, "smoothing", histories(spark, {"old": LINE}))
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(lambda family: train(store, family, series), TRAINERS))
+    assert rows_of(store.load(), "family", "series") == [(family, "a") for family in TRAINERS]
+
+
 def test_saving_an_older_model_or_the_same_again_changes_nothing(spark, warehouse):
     store = warehouse.product_models
     for model_id, year in [(1, 2024), (2, 2023), (1, 2024)]:
