@@ -8,13 +8,18 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 500_000
 
 
+def are_few(rows: DataFrame) -> bool:
+    """Whether narrow, stored rows are few enough to be sent to every executor."""
+    return rows.count() <= BROADCAST_ROWS
+
+
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
-    """Mark narrow, stored rows for a broadcast if they are counted to be few.
+    """Mark rows for a broadcast if they are counted to be few.
 
     This is for joins on a key that may hold much of the other side, which then isn't shuffled at
     all. Beyond the limit the join shuffles, and adaptive execution splits its oversized partitions.
     """
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+    return F.broadcast(rows) if are_few(rows) else rows
 
 
 def null_safe_join(

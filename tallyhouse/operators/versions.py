@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import are_few
 from tallyhouse.schema import LINE_KEY, MODEL_KEY
+from tallyhouse.session import materialized
 
 CORRECTION_SOURCE = "correction:"
 
@@ -25,9 +27,22 @@ def keep_greatest(
 
 
 def current_lines(lines: DataFrame) -> DataFrame:
-    """The last loaded version of each order line, and how many ``versions`` it has."""
-    keyed = lines.dropna(subset=LINE_KEY)
-    return keep_greatest(keyed, LINE_KEY, ["ingestion_time"], F.count("*").alias("versions"))
+    """The last loaded version of each order line, and how many ``versions`` it has.
+
+    Nearly all lines have one version. A pass over the key columns finds the others, and if those
+    are few, only their rows are shuffled.
+    """
+
+    def latest(rows: DataFrame) -> DataFrame:
+        return keep_greatest(rows, LINE_KEY, ["ingestion_time"], F.count("*").alias("versions"))
+
+    keyed, key = lines.dropna(subset=LINE_KEY), list(LINE_KEY)
+    repeated = materialized(keyed.groupBy(key).count().where(F.col("count") > 1).select(key))
+    if not are_few(repeated):
+        return latest(keyed)
+    single = keyed.join(F.broadcast(repeated), key, "left_anti").withColumn("versions", F.lit(1))
+    several = keyed.join(F.broadcast(repeated), key, "left_semi")
+    return latest(several).unionByName(single).select(*lines.columns, "versions")
 
 
 def current_models(models: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.joins import null_safe_join
+from tallyhouse.session import default_settings
 from tallyhouse.sources import files
 from tallyhouse.sources.appends import has_unfinished_batch
 from tallyhouse.sources.datasets import ROWS_PER_FILE, read_dataset
@@ -20,6 +21,10 @@ from tallyhouse.sources.overwrite import FILE_SLOT, empty_partition, overwrite_p
 from tallyhouse.sources.partitions import partition_names
 from tallyhouse.sources.table import MANIFEST_FILE, Table, UnfinishedWriteError
 
+# By default each file counts 4 MB extra. Hundreds of small ones then inflate the size of all read
+# tasks, until the few files of the largest partition fit into a single one.
+EVEN_READ_SETTINGS = {"spark.sql.files.openCostInBytes": "64k"}
+
 
 def rewrite(
     table: Table,
@@ -78,7 +83,8 @@ def _stage(
     table: Table, rows: DataFrame, partitions: Sequence[str] | None, folder: str
 ) -> list[str]:
     """Write the new rows aside and return the listed partitions that none of them falls into."""
-    rows.write.parquet(f"{folder}/rows")
+    with default_settings(rows.sparkSession, EVEN_READ_SETTINGS):
+        rows.write.parquet(f"{folder}/rows")
     if partitions is None:
         return []
     staged = table.spark.read.schema(rows.schema).parquet(f"{folder}/rows")

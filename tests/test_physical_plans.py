@@ -13,6 +13,8 @@ from tallyhouse.plans.sql import daily_sales
 from tallyhouse.queries import forecasts, maintenance, models, quality, reports, series, totals
 from tallyhouse.sources.partitions import name_of_partition
 from tests.building import data_files, frame, month, plan_of
+from tests.comparing import assert_matches_sql
+from tests.test_queries_against_sql import STATEMENTS
 
 SHUFFLES = {
     totals.product_monthly_sales: 1,
@@ -77,14 +79,18 @@ def test_python_fits_once_and_sees_only_aggregates(spark, small_dir, query):
         forecasts.best_family_per_product,
         forecasts.top_down_product_forecast,
         quality.gold_reconciliation,
+        quality.csv_file_audit,
+        maintenance.latest_line_versions,
     ],
     ids=lambda query: query.__name__,
 )
-def test_no_join_depends_on_a_broadcast(spark, small_dir, query, monkeypatch):
+def test_no_result_depends_on_a_broadcast(spark, odd_dir, query, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     try:
-        assert not re.search("Broadcast|Cartesian", plan_of(query(spark, small_dir)))
+        result = query(spark, odd_dir)
+        assert not re.search("Broadcast|Cartesian", plan_of(result))
+        assert_matches_sql(result, STATEMENTS[query], odd_dir)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
