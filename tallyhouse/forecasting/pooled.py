@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import MONTHS_PER_YEAR
+from tallyhouse.functions.numbers import REPORTED_PLACES
 
 RECENT_SPANS = (1, 3, 6)
 SHARED_TERMS = (*(f"last_{months}_months" for months in RECENT_SPANS), "year_ago")
@@ -70,7 +71,9 @@ def fit_pooled(examples: DataFrame) -> DataFrame:
     for month, part in by_month.agg(F.array(*sums)).collect():
         used = [*range(len(SHARED_TERMS)), TERMS.index(f"month_{month}")]
         equations[np.ix_(used, [*used, -1])] += part
-    coefficients = np.linalg.lstsq(equations[:, :-1], equations[:, -1], rcond=1e-10)[0].tolist()
+    solution = np.linalg.lstsq(equations[:, :-1], equations[:, -1], rcond=1e-10)[0]
+    # Rounded, the model doesn't vary with the order in which the examples were summed.
+    coefficients = solution.round(REPORTED_PLACES).tolist()
     rows = F.arrays_zip(F.lit(list(TERMS)).alias("term"), F.lit(coefficients).alias("coefficient"))
     return examples.sparkSession.range(1, numPartitions=1).select(F.inline(rows))
 

@@ -5,6 +5,7 @@ Each job can be run again, after a success or a stop, and ends with the same tab
 
 from collections.abc import Sequence
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from tallyhouse.operators.totals import monthly_totals
 from tallyhouse.operators.versions import corrected_lines, touched_lines, winning_corrections
 from tallyhouse.schema import GOLD_KEY
 from tallyhouse.session import materialized, scratch_copy
+from tallyhouse.sources import files
 from tallyhouse.sources.datasets import ROWS_PER_FILE, parquet_writer
 from tallyhouse.sources.overwrite import FILE_SLOT
 from tallyhouse.sources.partitions import partition_names
@@ -72,10 +74,9 @@ def backfill(silver: Table, bronze: DataFrame, first_day: date, last_day: date)
     finish_rewrites(silver)
     in_range = F.col("orderdate").between(first_day, last_day)
     old = silver.read().where(F.col("order_month").between(first_day.replace(day=1), last_day))
-    with scratch_copy(with_order_month(clean_lines(bronze).where(in_range))) as cleaned:
-        new = cleaned.select(*old.columns)
-        partitions = partition_names(old.union(new), silver.partition_by)
-        rewrite(silver, old.where(~in_range).union(new), partitions)
+    new = with_order_month(clean_lines(bronze).where(in_range)).select(*old.columns)
+    partitions = partition_names(old.union(new), silver.partition_by)
+    rewrite(silver, old.where(~in_range).union(new), partitions)
 
 
 def compact(table: Table, rows_per_file: int = ROWS_PER_FILE) -> list[str]:
@@ -102,6 +103,10 @@ def write_zordered(
     rows: DataFrame, path: str, columns: Sequence[str] = ZORDER_COLUMNS
 ) -> DataFrame:
     """Replace a folder with rows from Parquet, clustered so a filter on any column skips files."""
+    target = f"{files.qualified(rows.sparkSession, path)}/"
+    for (source,) in rows.select("_metadata.file_path").take(1):
+        if unquote(source).startswith(target):
+            raise ValueError(f"overwriting {path} would delete the rows before they are read")
     clustered = zordered(rows, columns, ROWS_PER_FILE)
     with parquet_writer(clustered, rows_per_file=NO_ROW_LIMIT) as writer:
         writer.save(path)

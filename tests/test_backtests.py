@@ -67,6 +67,14 @@ def test_a_pooled_prediction_ignores_its_own_month_and_later_ones(spark, warehou
     assert predictions(changed) == approx(predictions(plain), rel=1e-9)
 
 
+def test_one_freak_month_does_not_mislead_the_pooled_model(spark, warehouse):
+    freaks = np.where(np.isin(np.arange(48), [20, 38]), 25, 1)
+    series = {name: y * freaks for name, y in noisy_series(40, 48).items()}
+    result = train_and_test_pooled(warehouse, frame(spark, "order_lines", series_lines(series)))
+    actual, yhat = np.array(rows_of(result, "actual", "yhat")).T
+    assert np.abs(actual - yhat).sum() < 0.15 * actual.sum()
+
+
 def test_without_enough_to_learn_from_the_pooled_model_still_predicts(spark, warehouse):
     for length in (13, 19):
         lines = frame(spark, "order_lines", series_lines({"s": range(length), "z": [0] * length}))

@@ -10,7 +10,7 @@ import pytest
 from tallyhouse.operators.cleaning import with_order_month
 from tallyhouse.operators.totals import monthly_totals
 from tallyhouse.plans.gold import build_gold
-from tallyhouse.plans.maintenance import backfill, compact, merge_corrections
+from tallyhouse.plans.maintenance import backfill, compact, merge_corrections, write_zordered
 from tallyhouse.plans.silver import publish_silver, silver_lines
 from tallyhouse.queries.maintenance import zorder_write
 from tallyhouse.queries.tables import ALL_ORDER_LINES_SQL
@@ -104,6 +104,13 @@ def test_clustering_keeps_every_row(spark, data_dir):
     assert_matches_sql(zorder_write(spark, data_dir).drop("file_no"), ALL_ORDER_LINES_SQL, data_dir)
 
 
+def test_clustering_refuses_to_overwrite_its_own_input(spark, warehouse):
+    publish_silver(warehouse, frame(spark, "order_lines", [line(1, month(0))]))
+    with pytest.raises(ValueError, match="would delete"):
+        write_zordered(silver_lines(warehouse), warehouse.silver.path)
+    assert silver_lines(warehouse).count() == 1
+
+
 @pytest.fixture
 def crowded_dir(tmp_path) -> str:
     """Copies of one row make up two fifths of the table."""

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pytest import approx
 
-from tallyhouse.forecasting.daily import daily_histories, forecast_days
+from tallyhouse.forecasting.daily import daily_histories, forecast_days, solve_daily
 from tallyhouse.forecasting.robust_trend import least_absolute_line
 from tallyhouse.forecasting.trend_seasonality import (
     fit_trend_seasonality,
@@ -171,6 +171,12 @@ def test_daily_components_are_recovered(spark):
     assert {row.actual for row in rows} == {None}
 
 
+def test_one_bulk_order_does_not_ripple_through_the_daily_forecast():
+    y = np.random.default_rng(0).normal(100, 10, (1, 900))
+    y[0, 550] = 50_000
+    assert sum(solve_daily(y, 91).values()) == approx(100, abs=5)
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "medium_dir", "empty_dir"])
 def test_daily_forecasts_beat_both_baselines_on_hidden_days(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
