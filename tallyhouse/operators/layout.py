@@ -7,33 +7,38 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MAX_BITS_PER_COLUMN = 12
+# A double holds this much of the curve and still has room for a fraction that breaks ties.
+MAX_CURVE_BITS = 32
+MAX_TASK_BITS = 14
 SAMPLES_PER_RANGE = 64
 
 
 def zordered(
-    rows: DataFrame, columns: Sequence[str], rows_per_file: int, min_files: int = 64
+    rows: DataFrame, columns: Sequence[str], rows_per_task: int, min_tasks: int = 64
 ) -> DataFrame:
-    """Arrange rows read from Parquet along a Z-order curve, as one partition per file to write.
+    """Sort rows read from Parquet along a Z-order curve, giving each task one stretch of it.
 
     Each column's values are replaced by the number of their equal-frequency range, so columns of
     any type and spread weigh the same. Rows at one point of the curve are ordered by a hash of
-    their place in the input: a crowded point is then split over several files, and the same way
-    when a task is retried.
+    their place in the input: a crowded point is then split over several tasks, and the same way
+    when a task is retried. The stretches come from a sample of the clustering columns alone, where
+    ``repartitionByRange`` would read every column twice.
     """
     row_count = rows.count()
-    file_count = max(min_files, math.ceil(row_count / rows_per_file))
-    wanted_bits = math.ceil(math.log2(file_count) / len(columns)) + 2
-    bits = min(wanted_bits, MAX_BITS_PER_COLUMN, 62 // len(columns))
+    wanted_tasks = max(min_tasks, row_count / rows_per_task, 2)
+    task_bits = min(math.ceil(math.log2(wanted_tasks)), MAX_TASK_BITS)
+    wanted_bits = math.ceil(math.log2(wanted_tasks) / len(columns)) + 2
+    bits = min(wanted_bits, MAX_BITS_PER_COLUMN, MAX_CURVE_BITS // len(columns))
 
-    keyed = rows.withColumn("_tie", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
-    for name, starts in _range_starts(rows.select(*columns), row_count, 2**bits).items():
-        keyed = _with_range_number(keyed, name, starts, bits)
+    keyed = rows.withColumn("_tie", F.hash("_metadata.file_path", "_metadata.row_index") / 2**32)
+    keyed = _with_range_numbers(keyed, columns, row_count, bits)
     curve = interleave_bits([F.col(f"_range_{name}") for name in columns], bits)
+    placed = keyed.select(*rows.columns, (curve + F.col("_tie")).alias("_place"))
     return (
-        keyed.select(*rows.columns, curve.alias("_curve"), "_tie")
-        .repartitionByRange(file_count, "_curve", "_tie")
-        .sortWithinPartitions("_curve", *columns)
-        .drop("_curve", "_tie")
+        _with_range_numbers(placed, ["_place"], row_count, task_bits)
+        .repartitionById(2**task_bits, "_range__place")
+        .sortWithinPartitions(F.rint("_place"), *columns)
+        .select(*rows.columns)
     )
 
 
@@ -80,6 +85,22 @@ def files_to_compact(
     )
 
 
+def _with_range_numbers(
+    rows: DataFrame, columns: Sequence[str], row_count: int, bits: int
+) -> DataFrame:
+    """Add ``_range_<name>``: which of a column's 2**bits equal-frequency ranges a value is in.
+
+    It is found by a binary search that is unrolled into columns. Nulls get 0.
+    """
+    for name, starts in _range_starts(rows.select(*columns), row_count, 2**bits).items():
+        bounds, number = F.lit(starts), F.lit(0)
+        for bit in reversed(range(bits)):
+            higher = number + 2**bit
+            found = F.when(F.col(name) >= bounds[higher], higher).otherwise(number)
+            rows, number = rows.withColumn(f"_range_{name}", found), F.col(f"_range_{name}")
+    return rows
+
+
 def _range_starts(columns: DataFrame, row_count: int, ranges: int) -> dict[str, list]:
     """Per column, the first values of equal-frequency ranges, from a sample of bounded size."""
     fraction = min(1.0, ranges * SAMPLES_PER_RANGE / max(row_count, 1))
@@ -90,13 +111,3 @@ def _range_starts(columns: DataFrame, row_count: int, ranges: int) -> dict[str,
         name: [values[len(values) * part // ranges] if values else None for part in range(ranges)]
         for name, values in sample.first().asDict().items()
     }
-
-
-def _with_range_number(rows: DataFrame, name: str, starts: list, bits: int) -> DataFrame:
-    """Add ``_range_<name>`` by a binary search that is unrolled into columns. Nulls get 0."""
-    bounds, number = F.lit(starts), F.lit(0)
-    for bit in reversed(range(bits)):
-        higher = number + 2**bit
-        found = F.when(F.col(name) >= bounds[higher], higher).otherwise(number)
-        rows, number = rows.withColumn(f"_range_{name}", found), F.col(f"_range_{name}")
-    return rows

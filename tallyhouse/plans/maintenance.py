@@ -19,14 +19,13 @@ from tallyhouse.operators.versions import corrected_lines, touched_lines, winnin
 from tallyhouse.schema import GOLD_KEY
 from tallyhouse.session import materialized, scratch_copy
 from tallyhouse.sources import files
-from tallyhouse.sources.datasets import ROWS_PER_FILE, parquet_writer
+from tallyhouse.sources.datasets import ROWS_PER_FILE, write_dataset
 from tallyhouse.sources.overwrite import FILE_SLOT
 from tallyhouse.sources.partitions import partition_names
 from tallyhouse.sources.rewrite import finish_rewrites, rewrite
 from tallyhouse.sources.table import Table
 
 ZORDER_COLUMNS = ("orderdate", "productcode")
-NO_ROW_LIMIT = 0
 
 
 def merge_corrections(silver: Table, corrections: DataFrame, gold: Table | None = None) -> None:
@@ -107,7 +106,4 @@ def write_zordered(
     for (source,) in rows.select("_metadata.file_path").take(1):
         if unquote(source).startswith(target):
             raise ValueError(f"overwriting {path} would delete the rows before they are read")
-    clustered = zordered(rows, columns, ROWS_PER_FILE)
-    with parquet_writer(clustered, rows_per_file=NO_ROW_LIMIT) as writer:
-        writer.save(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return write_dataset(zordered(rows, columns, ROWS_PER_FILE), path)

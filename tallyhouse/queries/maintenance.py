@@ -2,13 +2,13 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import utc_date
 from tallyhouse.operators.cleaning import with_order_month
 from tallyhouse.operators.joins import null_safe_join
-from tallyhouse.operators.layout import file_sizes
+from tallyhouse.operators.layout import MAX_TASK_BITS, file_sizes
 from tallyhouse.operators.totals import partition_totals
 from tallyhouse.operators.versions import current_lines, winning_corrections
 from tallyhouse.plans.gold import build_gold
@@ -147,6 +147,11 @@ def zorder_write(
 ) -> DataFrame:
     """Cluster the order lines on date and product; read them back with each row's ``file_no``."""
     path = (warehouse or Warehouse.scratch(spark)).folder("sales_clustered")
-    part_name = F.substring_index("_metadata.file_name", "-", 2)
-    file_no = F.substring_index(part_name, "-", -1).cast("int")
-    return write_zordered(order_lines(spark, data_dir), path).withColumn("file_no", file_no)
+    return write_zordered(order_lines(spark, data_dir), path).withColumn("file_no", _file_number())
+
+
+def _file_number() -> Column:
+    """A number for a row's file, from its name ``part-<task>-<uuid>-c<count within the task>``."""
+    name = F.substring_index("_metadata.file_name", ".", 1)
+    task = F.substring_index(F.substring_index(name, "-", 2), "-", -1).cast("int")
+    return F.substring_index(name, "-c", -1).cast("int") * 2**MAX_TASK_BITS + task

@@ -6,8 +6,10 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.cleaning import with_order_month
+from tallyhouse.operators.layout import interleave_bits
 from tallyhouse.operators.totals import monthly_totals
 from tallyhouse.plans.gold import build_gold
 from tallyhouse.plans.maintenance import backfill, compact, merge_corrections, write_zordered
@@ -104,6 +106,11 @@ def test_clustering_keeps_every_row(spark, data_dir):
     assert_matches_sql(zorder_write(spark, data_dir).drop("file_no"), ALL_ORDER_LINES_SQL, data_dir)
 
 
+def test_the_curve_interleaves_bits_from_the_lowest_up(spark):
+    key = interleave_bits([F.lit(0b101), F.lit(0b011)], bits=3)
+    assert spark.range(1).select(key).first()[0] == 0b01_10_11
+
+
 def test_clustering_refuses_to_overwrite_its_own_input(spark, warehouse):
     publish_silver(warehouse, frame(spark, "order_lines", [line(1, month(0))]))
     with pytest.raises(ValueError, match="would delete"):
