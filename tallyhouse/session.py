@@ -17,6 +17,8 @@ RECOMMENDED_SETTINGS = {
 }
 # On one machine, listing a table's folders directly is quicker than starting a task for each.
 LOCAL_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "10000"}
+# Once rows are copied, the shuffles that made them are never read again and only take up disk.
+COPY_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def build_session(
@@ -86,5 +88,6 @@ def _is_local(master: str) -> bool:
 
 
 def _write_copy(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+    with default_settings(rows.sparkSession, COPY_SETTINGS):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
