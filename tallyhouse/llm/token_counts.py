@@ -108,7 +108,7 @@ def _n_tokens(spark: SparkSession, tokenizer: TokenizerFile) -> Column:
     library, content = tokenizer.library, spark.sparkContext.broadcast(tokenizer.content)
 
     def count_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        count = _load_counter(library, content.value)
+        count = load_counter(library, content.value)
         for texts in batches:
             parts = [count(texts[rows]) for rows in words.chunks(texts, _CHUNK_BYTES)]
             yield pa.array(np.concatenate(parts))
@@ -116,7 +116,8 @@ def _n_tokens(spark: SparkSession, tokenizer: TokenizerFile) -> Column:
     return F.arrow_udf(count_batches, "bigint")("text")
 
 
-def _load_counter(library: str, content: bytes) -> Counter:
+def load_counter(library: str, content: bytes) -> Counter:
+    """A function that gives the number of tokens in each text of an array."""
     if library == "sentencepiece":
         processor = sentencepiece.SentencePieceProcessor(model_proto=content)
         return _whole_texts(lambda texts: processor.encode(texts, num_threads=1))
