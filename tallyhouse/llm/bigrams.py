@@ -9,9 +9,11 @@ from tallyhouse.llm.words import hash_words, scramble
 BOUNDARY = np.uint64(0)
 
 
-def tokens_of(texts: pa.Array, spelling: bytes) -> tuple[np.ndarray, np.ndarray]:
+def tokens_of(
+    texts: pa.Array, spelling: bytes, stem_bytes: int | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """Each text's word hashes and then ``BOUNDARY``, and the number of tokens in each text."""
-    words, n_words = hash_words(texts, spelling)
+    words, n_words = hash_words(texts, spelling, stem_bytes)
     return np.insert(words, np.cumsum(n_words), BOUNDARY), n_words + 1
 
 

@@ -15,7 +15,9 @@ from tallyhouse.llm.shingles import shingle_set
 from tallyhouse.session import materialized, scratch_copy
 
 DOCUMENTS_PER_CLASS = 10_000
-BYTES_PER_CLASS = 10_000_000
+BYTES_PER_CLASS = 8_000_000
+# A longer word is read as a stem and an ending, so that its rare forms pool their evidence.
+STEM_BYTES = 5
 
 _COPY_SHINGLE_WIDTH = 5
 _NEWTON_STEPS = 100
@@ -112,7 +114,7 @@ def _count_and_estimate(sample: DataFrame) -> kneser_ney.ClassModels:
 
 def _expressions(texts: pa.Array) -> dict[str, pa.Array]:
     """Each text's distinct words and pairs: repeating one within a text adds no evidence."""
-    tokens, n_tokens = tokens_of(texts, words.WITHOUT_PUNCTUATION)
+    tokens, n_tokens = tokens_of(texts, words.WITHOUT_PUNCTUATION, STEM_BYTES)
     contexts, rows = contexts_of(tokens), words.rows_of(n_tokens)
 
     def firsts(keys: np.ndarray, values: np.ndarray) -> pa.Array:
@@ -129,7 +131,7 @@ def _expressions(texts: pa.Array) -> dict[str, pa.Array]:
 
 def _likelihoods(tables: Broadcast) -> Column:
     def compare(texts: pa.Array) -> dict[str, np.ndarray]:
-        tokens, n_tokens = tokens_of(texts, words.WITHOUT_PUNCTUATION)
+        tokens, n_tokens = tokens_of(texts, words.WITHOUT_PUNCTUATION, STEM_BYTES)
         models = kneser_ney.ClassModels(*tables.value)
         ordinary, toxic = models.mean_log_likelihoods(tokens, n_tokens).T
         return {"ordinary_loglik": ordinary, "toxic_loglik": toxic, "log_ratio": toxic - ordinary}

@@ -61,12 +61,20 @@ def joined(texts: pa.Array, ending: bytes = b"\n") -> tuple[bytes, np.ndarray]:
     return ended.buffers()[2][: offsets[-1]].to_pybytes(), offsets
 
 
-def hash_words(texts: pa.Array, spelling: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word, text after text, and the number of words in each text."""
+def hash_words(
+    texts: pa.Array, spelling: bytes, stem_bytes: int | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word, text after text, and the number of words in each text.
+
+    With ``stem_bytes``, a longer word counts as two: its stem of that length and its ending.
+    """
     data, offsets = joined(texts)
     data = b" " + data.translate(spelling) + b" " * 8
     in_word = np.frombuffer(data, np.uint8) != ord(" ")
     edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
+    if stem_bytes:
+        long = np.flatnonzero(edges[1::2] - edges[::2] > stem_bytes).repeat(2)
+        edges = np.insert(edges, 2 * long + 1, edges[2 * long] + stem_bytes)
     starts, lengths = edges[::2].copy(), edges[1::2] - edges[::2]
     return _hash_spans(data, starts, lengths), np.diff(np.searchsorted(starts, offsets + 1))
 
