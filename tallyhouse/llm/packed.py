@@ -3,25 +3,32 @@
 import numpy as np
 import numpy.typing as npt
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from tallyhouse.llm.words import joined
+from tallyhouse.llm.words import bounds_of
 
 
 def pack(values: np.ndarray, cuts: np.ndarray | None = None) -> pa.Array:
     """One row for the values between each two cuts; a single row without cuts."""
     offsets = (np.array([0, len(values)]) if cuts is None else cuts) * values.itemsize
-    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(values.tobytes())]
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(values.view(np.uint8))]
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
 def unpack(column: pa.Array | pa.ChunkedArray, dtype: npt.DTypeLike) -> np.ndarray:
     """The values of all rows, one row after another. A null row has none."""
-    return np.frombuffer(_joined(column)[0], dtype)
+    parts = []
+    for rows in column.chunks if isinstance(column, pa.ChunkedArray) else [column]:
+        if rows.null_count < len(rows):
+            _, offsets, data = rows.buffers()
+            first, end = np.frombuffer(offsets, np.int32)[[rows.offset, rows.offset + len(rows)]]
+            parts.append(data[first:end])
+    return np.frombuffer(parts[0] if len(parts) == 1 else b"".join(parts), dtype)
 
 
 def cuts_of(column: pa.Array | pa.ChunkedArray, dtype: npt.DTypeLike) -> np.ndarray:
     """The cuts that pack one answer per value of ``column`` into the same rows."""
-    return _joined(column)[1].astype(np.int64) // np.dtype(dtype).itemsize
+    return bounds_of(pc.binary_length(column).fill_null(0).to_numpy()) // np.dtype(dtype).itemsize
 
 
 def shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
@@ -35,8 +42,3 @@ def by_shard(*sorted_shards: np.ndarray) -> tuple[np.ndarray, ...]:
     present = np.unique(np.concatenate(firsts))
     cuts = (np.append(np.searchsorted(shards, present), len(shards)) for shards in sorted_shards)
     return present, *cuts
-
-
-def _joined(column: pa.Array | pa.ChunkedArray) -> tuple[bytes, np.ndarray]:
-    rows = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    return joined(rows, ending=b"")

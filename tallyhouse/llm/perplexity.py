@@ -6,7 +6,7 @@ answers.
 """
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +33,7 @@ def score_texts(docs: DataFrame, model: LanguageModel, waves: int = WAVES) -> Da
     A null or empty text is just the end token. Repeated rows and null ids get a row each, and an
     empty table gives none.
     """
+    words.use_small_batches(docs.sparkSession)
     wave, scored = F.pmod(F.xxhash64("doc_id"), F.lit(waves)), []
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     for number in range(waves):
@@ -70,18 +71,25 @@ def _blocks(texts: DataFrame) -> DataFrame:
     return blocks.withColumn("block", F.monotonically_increasing_id())
 
 
-def _decode(block: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A block's distinct words, and each token's place among them and pair hash."""
-    distinct, places = unpack(block["words"], np.uint64), unpack(block["places"], np.int32)
-    tokens = distinct[places]
-    return distinct, places, pair_keys(contexts_of(tokens), tokens)
+def _pairs_in(block: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """The hash of each of a block's tokens together with its context."""
+    tokens = unpack(block["words"], np.uint64)[unpack(block["places"], np.int32)]
+    return pair_keys(contexts_of(tokens), tokens)
+
+
+def _ranks(keys: np.ndarray) -> np.ndarray:
+    """Each key's place among the distinct keys, with fewer copies than ``np.unique`` makes."""
+    order, ranks = np.argsort(keys), np.zeros(len(keys), np.int32)
+    keys = keys[order]
+    ranks[order[1:]] = np.cumsum(keys[1:] != keys[:-1], dtype=np.int32)
+    return ranks
 
 
 def _questions(blocks: DataFrame, n_shards: int) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
-            distinct, _, pairs = _decode(block)
-            pairs = np.unique(pairs, return_counts=True)[0]
+            distinct, pairs = unpack(block["words"], np.uint64), np.sort(_pairs_in(block))
+            pairs = pairs[np.append(True, pairs[1:] != pairs[:-1])]
             shards, word_cuts, pair_cuts = by_shard(
                 shard_of(distinct, n_shards), shard_of(pairs, n_shards)
             )
@@ -145,26 +153,22 @@ def _scores(blocks: DataFrame, answers: DataFrame, model: LanguageModel) -> Data
     smoothed_total = model.n_tokens + model.n_distinct + 1
 
     def score(block: pa.Table, answered: pa.Table) -> pa.Table:
-        _, places, pairs = _decode(block)
-        contexts, answered = contexts_of(places), answered.sort_by("shard")
-        facts = unpack(answered["facts"], facts_type)
-        counts = facts["count"].copy()
-
-        weights = unpack(answered["discounted"], np.float32).astype(np.float64)
-        weights = weights[np.unique(pairs, return_inverse=True)[1]]
-        for backoff, parent in zip(facts["backoff"].T.copy(), facts["parent"].T.copy()):
+        answered, places = answered.sort_by("shard"), unpack(block["places"], np.int32)
+        weights = unpack(answered["discounted"], np.float32)[_ranks(_pairs_in(block))]
+        facts, contexts = unpack(answered["facts"], facts_type), contexts_of(places)
+        for backoff, parent in zip(facts["backoff"].T, facts["parent"].T):
             weights += backoff[contexts] * parent[places] / facts["parent"].shape[1]
 
-        n_tokens = unpack(block["lengths"], np.int64)
-        firsts = words.bounds_of(n_tokens)[:-1]
-        per_token = {
-            "n_known": (counts > 0).astype(np.int64)[places],
-            "base_score": np.log10((counts + 1) / smoothed_total)[places],
-            "score": np.log10(weights / (strength + counts[contexts])),
-        }
+        counts, n_tokens = facts["count"].copy(), unpack(block["lengths"], np.int64)
+        per_text = partial(np.add.reduceat, indices=words.bounds_of(n_tokens)[:-1])
         return pa.table(
-            {"doc_id": block["doc_ids"][0].values, "n_tokens": n_tokens}
-            | {name: np.add.reduceat(values, firsts) for name, values in per_token.items()}
+            {
+                "doc_id": block["doc_ids"][0].values,
+                "n_tokens": n_tokens,
+                "n_known": per_text((counts > 0)[places], dtype=np.int64),
+                "base_score": per_text(np.log10((counts + 1) / smoothed_total)[places]),
+                "score": per_text(np.log10(weights / (strength + counts)[contexts])),
+            }
         )
 
     schema = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"

@@ -27,8 +27,8 @@ from tallyhouse.llm.seating import draw_tables
 from tallyhouse.session import materialized, scratch_copy
 
 # Texts are counted in blocks of this size, and the model gets a shard for each SHARD_BYTES of them.
-BLOCK_BYTES = 8 << 20
-SHARD_BYTES = 12 << 20
+BLOCK_BYTES = words.BATCH_BYTES
+SHARD_BYTES = 8 << 20
 
 _COUNTS = """shard bigint, words binary, word_counts binary, pairs binary, pair_counts binary,
     menu binary, restaurants binary, dishes binary, customers binary"""
@@ -104,7 +104,7 @@ def train(
 
 def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A block's sorted distinct words, each token's place among them, and the tokens per text."""
-    parts = [tokens_of(texts[rows], words.LOWER_CASED) for rows in words.chunks(texts)]
+    parts = (tokens_of(texts[rows], words.LOWER_CASED) for rows in words.chunks(texts))
     tokens, n_tokens = map(np.concatenate, zip(*parts))
     encoded = pa.array(tokens).dictionary_encode()
     distinct, ranks = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
@@ -181,6 +181,7 @@ def _count(docs: DataFrame, n_shards: int) -> DataFrame:
             for rows in words.chunks(batch["text"], BLOCK_BYTES):
                 yield _count_block(batch["text"][rows], n_shards)
 
+    words.use_small_batches(docs.sparkSession)
     partial_counts = docs.select("text").mapInArrow(
         count_blocks,
         """shard bigint, words binary, word_counts binary,
@@ -192,26 +193,30 @@ def _count(docs: DataFrame, n_shards: int) -> DataFrame:
 
 def _count_block(texts: pa.Array, n_shards: int) -> pa.RecordBatch:
     distinct, places, _ = encode(texts)
-    codes = contexts_of(places).astype(np.int64) << 32 | places
-    codes, counts = np.unique(codes, return_counts=True)
-    contexts, tokens = distinct[codes >> 32], distinct[codes & 0xFFFFFFFF]
-
+    contexts, tokens, counts = _distinct_pairs(places)
+    pair_shards = shard_of(pair_keys(distinct[contexts], distinct[tokens]), n_shards)
+    pair_shards = pair_shards.astype(np.min_scalar_type(-n_shards))
     # Within a shard the pairs stay in the order of their contexts, which compresses well.
-    placed = np.sort(shard_of(pair_keys(contexts, tokens), n_shards) << 32 | np.arange(len(codes)))
-    order = placed & 0xFFFFFFFF
-    shards, word_cuts, pair_cuts = by_shard(shard_of(distinct, n_shards), placed >> 32)
+    order = np.argsort(pair_shards, kind="stable")
+    shards, word_cuts, pair_cuts = by_shard(shard_of(distinct, n_shards), pair_shards[order])
     return pa.record_batch(
         {
             "shard": shards,
             "words": pack(distinct, word_cuts),
             "word_counts": pack(np.bincount(places).astype(np.int32), word_cuts),
-            "contexts": pack(contexts[order], pair_cuts),
-            "tokens": pack(tokens[order], pair_cuts),
-            "pair_counts": pack(counts[order].astype(np.int32), pair_cuts),
+            "contexts": pack(distinct[contexts[order]], pair_cuts),
+            "tokens": pack(distinct[tokens[order]], pair_cuts),
+            "pair_counts": pack(counts[order], pair_cuts),
         }
     )
 
 
+def _distinct_pairs(places: np.ndarray) -> list[np.ndarray]:
+    codes = contexts_of(places).astype(np.int64) << 32 | places
+    codes, counts = np.unique(codes, return_counts=True)
+    return [part.astype(np.int32) for part in (codes >> 32, codes & 0xFFFFFFFF, counts)]
+
+
 def _merge_counts(parts: pa.Table) -> pa.Table:
     """Also lists, as places in their ``menu`` of words, the pairs whose seating is uncertain."""
 

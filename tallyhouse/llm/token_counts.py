@@ -113,6 +113,7 @@ def _n_tokens(spark: SparkSession, tokenizer: TokenizerFile) -> Column:
             parts = [count(texts[rows]) for rows in words.chunks(texts, _CHUNK_BYTES)]
             yield pa.array(np.concatenate(parts))
 
+    words.use_small_batches(spark)
     return F.arrow_udf(count_batches, "bigint")("text")
 
 

@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.schema import ddl
@@ -15,6 +15,8 @@ WHITESPACE = b" \t\n\v\f\r"
 ASCII_NON_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 # The arrays made from this much text stay in the processor's cache.
 CHUNK_BYTES = 1 << 19
+BATCH_BYTES = 8 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], dtype=np.uint64)
 
@@ -30,6 +32,16 @@ LOWER_CASED = alphabet(WHITESPACE, lower_case=True)
 WITHOUT_PUNCTUATION = alphabet(ASCII_NON_ALPHANUMERIC, lower_case=True)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Lower the session's size of Arrow batches, unless the user has chosen one.
+
+    Whole texts fill Spark's default of 64 MB, and each task holds several copies of a batch outside
+    the JVM's heap. No result depends on the size.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def per_text(
     text: Column | str,
     compute: Callable[[pa.Array], Mapping[str, np.ndarray | pa.Array]],
@@ -43,14 +55,15 @@ def per_text(
             [pa.StructArray.from_arrays([each[n] for n in types], list(types)) for each in results]
         )
 
+    use_small_batches(SparkSession.active())
     # The mark keeps the optimiser from running the function again for each filter on its result.
     return F.arrow_udf(compute_batch, ddl(types)).asNondeterministic()(text)
 
 
 def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
     """Consecutive rows that hold about ``size`` bytes. No text is cut."""
-    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy() + 1)
-    cuts = np.flatnonzero(np.diff(ends // size)) + 1
+    starts = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy() + 1)[:-1]
+    cuts = np.flatnonzero(np.diff(starts // size)) + 1
     return (slice(*bounds) for bounds in pairwise([0, *cuts.tolist(), len(texts)]))
 
 
