@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import MONTHS_PER_YEAR, month_number, month_start
-from tallyhouse.functions.money import exact_sum, money_sum, to_cents
+from tallyhouse.functions.money import cents_sum, money_sum
 
 SEASONAL, TREND, TOO_SHORT = "seasonal", "trend", "too_short"
 MIN_TREND_MONTHS = 2
@@ -33,7 +33,7 @@ def series_totals(
     return (
         lines.where(F.col(key).isNotNull() & F.col("orderdate").isNotNull())
         .groupBy(F.col(key).alias("series"), period("orderdate").alias("ds"))
-        .agg(money_sum("sales").alias("y"), to_cents(exact_sum("sales")).alias("total"))
+        .agg(money_sum("sales").alias("y"), cents_sum("sales").alias("total"))
     )
 
 

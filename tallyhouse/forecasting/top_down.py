@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.forecasting.forecasts import with_steps
 from tallyhouse.functions.dates import MONTHS_PER_YEAR
-from tallyhouse.functions.money import exact_sum, to_cents
+from tallyhouse.functions.money import cents_sum
 from tallyhouse.functions.numbers import ratio, reported
 from tallyhouse.operators.joins import broadcast_if_few
 from tallyhouse.session import materialized
@@ -25,7 +25,7 @@ def split_among_products(line_models: DataFrame, lines: DataFrame, horizon: int
         .join(models.select("productline", "last_ds"), "productline")
         .where(F.col("orderdate").between(first_day, F.last_day("last_ds")))
         .groupBy("productline", "productcode")
-        .agg(to_cents(exact_sum("sales")).alias("weight"))
+        .agg(cents_sum("sales").alias("weight"))
         .where(F.col("weight") > 0)
     )
     overall = weights.groupBy("productline").agg(F.sum("weight").alias("overall"))

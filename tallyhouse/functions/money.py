@@ -1,47 +1,69 @@
 """Exact sums of amounts that are stored as doubles.
 
 An amount stands for the decimal it prints as. Adding doubles would make the last cent depend on
-row order, and converting every row to a decimal is about ten times slower than adding integers.
+row order, no single decimal type holds both large amounts and all 17 digits of small ones, and
+adding decimals is about ten times slower than adding integers. So an amount's digits are cut into
+limbs that are summed as integers, each with room for hundreds of billions of rows.
+
 The sums are put together as SQL text, so that statements and DataFrames share one definition.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PLACES = 12
-# From here on a double is too coarse to tell cents apart reliably.
-CENT_PRECISION_LIMIT = 10**13
+# The digits in each limb, from the most significant on. The first four limbs are whole cents.
+LIMB_DIGITS = (8, 9, 6, 6, 6, 8, 8, 8)
+CENT_LIMBS = 4
+# An exact sum is two whole numbers: the first five limbs together, and the other three.
+COARSE_LIMBS = 5
+
+_PLACES = 2 + sum(LIMB_DIGITS[CENT_LIMBS:])
+_COARSE_PLACES = 2 + sum(LIMB_DIGITS[CENT_LIMBS:COARSE_LIMBS])
+_LOW_CENTS = 10 ** LIMB_DIGITS[CENT_LIMBS - 1]
 
 
 def exact_sum(name: str) -> Column:
-    """Aggregate: the decimal sum of a column, in which nulls, NaN and infinities count 0.
+    """Aggregate: the unrounded sum of a column, in which nulls, NaN and infinities count 0.
 
-    Such sums can be added up further with a plain ``sum`` before they are rounded.
+    ``add_exact`` adds such sums up further and ``to_cents`` rounds them. An amount of 1e27 or
+    more, which no decimal could hold, raises an error.
     """
-    return F.expr(_combined(*_partial_sums(name)))
+    coarse, fine = _coarse_and_fine(_limb_sums(name))
+    return F.struct(F.expr(coarse).alias("coarse"), F.expr(fine).alias("fine"))
+
+
+def add_exact(name: str) -> Column:
+    """Aggregate: the sum of a column of exact sums."""
+    return F.struct(*(sum_or_zero(F.col(name)[part]).alias(part) for part in ("coarse", "fine")))
 
 
 def money_sum(name: str) -> Column:
-    """Aggregate: ``as_money(exact_sum(name))``, without decimals for a group of whole cents."""
+    """Aggregate: ``exact_sum`` and ``as_money`` in one. Whole cents need no decimals."""
     return F.expr(money_sum_sql(name))
 
 
 def money_sum_sql(name: str) -> str:
     """``money_sum`` for use in a SQL statement."""
-    cents, leftover, oversized = _partial_sums(name)
-    is_plain = f"{leftover} = 0 AND {oversized} = 0 AND abs({cents}) < {100 * CENT_PRECISION_LIMIT}"
-    rounded = f"round({_combined(cents, leftover, oversized)}, 2)"
-    return f"if({is_plain}, {cents} / 100, double({rounded}))"
+    sums = _limb_sums(name)
+    high, low = sums[CENT_LIMBS - 2 : CENT_LIMBS]
+    is_plain = f"{sums[0]} IS NULL AND abs({high}) + abs({low}) / {_LOW_CENTS} < 9e9"
+    rounded = _rounded(*_coarse_and_fine(sums))
+    return f"if({is_plain}, ({high} * {_LOW_CENTS} + {low}) / 100, double({rounded}))"
+
 
+def cents_sum(name: str) -> Column:
+    """Aggregate: ``exact_sum`` and ``to_cents`` in one."""
+    return F.expr(_rounded(*_coarse_and_fine(_limb_sums(name))))
 
-def to_cents(exact: Column) -> Column:
-    """A decimal rounded to cents, halves away from zero."""
-    return F.round(exact, 2)
 
+def to_cents(name: str) -> Column:
+    """A column of exact sums as decimals that are rounded to cents, halves away from zero."""
+    return F.expr(_rounded(f"`{name}`.coarse", f"`{name}`.fine"))
 
-def as_money(exact: Column) -> Column:
-    """A decimal as tables publish it: a double that is rounded to cents."""
-    return to_cents(exact).cast("double")
+
+def as_money(name: str) -> Column:
+    """A column of exact sums as tables publish them: doubles that are rounded to cents."""
+    return to_cents(name).cast("double")
 
 
 def sum_or_zero(value: Column | str) -> Column:
@@ -49,26 +71,46 @@ def sum_or_zero(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
-def _partial_sums(name: str) -> list[str]:
-    """The sums of whole cents, of what they leave over, and of amounts too large to hold cents.
+def _limb_sums(name: str) -> list[str]:
+    """The sum of each limb; null if no amount reaches into it.
 
-    Only the rare amount with more than two places is converted to a decimal, to find its leftover
-    as a whole number of the last place's units. Doubles add such numbers exactly, up to a billion
-    half cents in one group, and unlike integers they don't overflow beyond that.
+    The usual amount is whole cents that fit two limbs, which arithmetic finds. Only the others are
+    printed.
     """
     amount = f"`{name}`"
-    size = f"abs({amount})"
-    cents = f"if({size} < {CENT_PRECISION_LIMIT}, bigint(rint({amount} * 100)), NULL)"
-    beyond_cents = f"cast({amount} AS decimal(26, {PLACES})) - {_shifted(cents, 2)}"
-    leftover = f"if({cents} / 100 <> {amount}, double(({beyond_cents}) * {10**PLACES}), NULL)"
-    oversized = f"if({size} >= {CENT_PRECISION_LIMIT} AND {size} < double('inf'), {amount}, NULL)"
-    return [f"coalesce(sum({part}), 0)" for part in (cents, leftover, oversized)]
-
-
-def _combined(cents: str, leftover: str, oversized: str) -> str:
-    large = f"cast({oversized} AS decimal(37, {PLACES}))"
-    return f"{_shifted(cents, 2)} + {_shifted(leftover, PLACES)} + {large}"
-
-
-def _shifted(units: str, places: int) -> str:
-    return f"cast({units} AS decimal(23, 0)) * 1e-{places}BD"
+    size, cents = f"abs({amount})", f"rint({amount} * 100)"
+    is_usual = f"{size} < 1e10 AND {cents} / 100 = {amount}"
+    usual = f"if({is_usual}, bigint({cents}), NULL)"
+
+    # An amount below the last place still counts one unit of it, which is enough to break a tie.
+    whole_digits = sum(LIMB_DIGITS) - _PLACES
+    checked = f"if({size} < 1e{whole_digits}, {size}, cast({size} AS decimal({whole_digits}, 0)))"
+    layout = f"%0{sum(LIMB_DIGITS) + 1}.{_PLACES}f"
+    printed = f"replace(format_string('{layout}', greatest({checked}, 1e-{_PLACES})), '.')"
+    digits = f"if(NOT ({is_usual}) AND {size} < double('inf'), {printed}, NULL)"
+
+    limbs = [
+        f"bigint(substring({digits}, {sum(LIMB_DIGITS[:limb]) + 1}, {width}))"
+        f" * if({amount} < 0, -1, 1)"
+        for limb, width in enumerate(LIMB_DIGITS)
+    ]
+    for limb, part in {CENT_LIMBS - 2: "div", CENT_LIMBS - 1: "%"}.items():
+        limbs[limb] = f"coalesce({usual} {part} {_LOW_CENTS}, {limbs[limb]})"
+    return [f"sum({limb})" for limb in limbs]
+
+
+def _coarse_and_fine(sums: list[str]) -> tuple[str, str]:
+    def number(first: int, end: int) -> str:
+        shifts = {limb: sum(LIMB_DIGITS[limb + 1 : end]) for limb in range(first, end)}
+        terms = (f"coalesce({sums[limb]}, 0) * {10**shift}BD" for limb, shift in shifts.items())
+        return f"({' + '.join(terms)})"
+
+    return number(0, COARSE_LIMBS), number(COARSE_LIMBS, len(sums))
+
+
+def _rounded(coarse: str, fine: str) -> str:
+    """What the fine part leaves after its carry can only break a tie, so its sign is enough."""
+    unit = f"{10 ** (_PLACES - _COARSE_PLACES)}BD"
+    tenths = f"({coarse} + {fine} div {unit}) * 10 + int(sign({fine} % {unit}))"
+    in_cents = f"round({tenths}, {1 - _COARSE_PLACES}) * 1e-{_COARSE_PLACES + 1}BD"
+    return f"cast({in_cents} AS decimal(31, 2))"

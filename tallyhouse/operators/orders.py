@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_start
-from tallyhouse.functions.money import as_money, exact_sum, money_sum
+from tallyhouse.functions.money import add_exact, as_money, exact_sum, money_sum
 from tallyhouse.operators.ranking import with_running_sums
 
 
@@ -21,12 +21,12 @@ def customer_summary(lines: DataFrame) -> DataFrame:
         F.max("orderdate").alias("last_order"),
         exact_sum("sales").alias("exact"),
     )
-    line_rank = F.struct(-as_money(F.col("exact")), "productline")
+    line_rank = F.struct(-as_money("exact"), "productline")
     best_line = F.min(F.when(F.col("productline").isNotNull(), line_rank))
     history = per_line.groupBy("customername").agg(
         F.min("first_order").alias("first_order"),
         F.max("last_order").alias("last_order"),
-        as_money(F.sum("exact")).alias("total_sales"),
+        add_exact("exact").alias("exact"),
         best_line["productline"].alias("top_productline"),
     )
     orders = named.groupBy("customername").agg(F.count_distinct("ordernumber").alias("n_orders"))
@@ -36,7 +36,7 @@ def customer_summary(lines: DataFrame) -> DataFrame:
         "last_order",
         F.datediff(latest_order_date(lines), "last_order").alias("idle_days"),
         "n_orders",
-        "total_sales",
+        as_money("exact").alias("total_sales"),
         "top_productline",
     )
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import as_money, exact_sum, to_cents
+from tallyhouse.functions.money import add_exact, as_money, cents_sum, exact_sum
 from tallyhouse.functions.numbers import ratio
 from tallyhouse.operators.ranking import top_rows, with_running_sums
 
@@ -11,9 +11,9 @@ from tallyhouse.operators.ranking import top_rows, with_running_sums
 def top_categories(lines: DataFrame, count: int = 5) -> DataFrame:
     """The best-selling product lines with their ``share`` of all sales. Ties go by name."""
     totals = lines.groupBy("productline").agg(exact_sum("sales").alias("exact"))
-    overall = totals.select(as_money(F.sum("exact"))).scalar()
+    overall = totals.agg(add_exact("exact").alias("exact")).select(as_money("exact")).scalar()
     best = top_rows(
-        totals.select("productline", as_money(F.col("exact")).alias("total_sales")),
+        totals.select("productline", as_money("exact").alias("total_sales")),
         count,
         [F.desc("total_sales"), F.asc_nulls_last("productline")],
     )
@@ -34,17 +34,17 @@ def top_products(lines: DataFrame, count: int = 5) -> DataFrame:
     )
     ranking = Window.partitionBy(*group).orderBy(F.desc("total_sales"), "productcode")
     best = (
-        totals.withColumn("total_sales", as_money(F.col("exact")))
+        totals.withColumn("total_sales", as_money("exact"))
         .withColumn("position", F.row_number().over(ranking))
         .where(F.col("position") <= count)
     )
-    overall = totals.groupBy(*group).agg(as_money(F.sum("exact")).alias("overall"))
+    overall = totals.groupBy(*group).agg(add_exact("exact").alias("overall"))
     return best.join(overall, group).select(
         *group,
         "position",
         "productcode",
         "total_sales",
-        ratio(F.col("total_sales"), F.col("overall")).alias("share"),
+        ratio(F.col("total_sales"), as_money("overall")).alias("share"),
     )
 
 
@@ -57,7 +57,7 @@ def abc_classes(lines: DataFrame, a_percent: int = 80, b_percent: int = 95) -> D
     totals = (
         lines.where(F.col("productcode").isNotNull())
         .groupBy("productcode")
-        .agg(to_cents(exact_sum("sales")).alias("sales"), F.lit(1).alias("products"))
+        .agg(cents_sum("sales").alias("sales"), F.lit(1).alias("products"))
         .where(F.col("sales") > 0)
     )
     ranked = with_running_sums(totals, ["sales", "products"], [F.desc("sales"), "productcode"])

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import year_and_month
-from tallyhouse.functions.money import as_money, exact_sum, money_sum, sum_or_zero
+from tallyhouse.functions.money import add_exact, as_money, exact_sum, money_sum, sum_or_zero
 from tallyhouse.functions.numbers import is_finite
 from tallyhouse.schema import GOLD_KEY, SILVER_PARTITIONS
 
@@ -21,9 +21,13 @@ PLACES = ("territory", "country", "city")
 
 def monthly_totals(lines: DataFrame, key: str = "productline") -> DataFrame:
     """``total_sales`` and ``total_quantity`` per ``key``, year and month of the order date."""
-    return lines.groupBy(key, *year_and_month("orderdate")).agg(
-        money_sum("sales").alias("total_sales"),
-        sum_or_zero("quantityordered").alias("total_quantity"),
+    return lines.groupBy(key, *year_and_month("orderdate")).agg(*_sales_and_quantity())
+
+
+def counted_monthly_totals(lines: DataFrame) -> DataFrame:
+    """The product lines' ``monthly_totals``, led by each group's ``row_count``."""
+    return lines.groupBy("productline", *year_and_month("orderdate")).agg(
+        F.count("*").alias("row_count"), *_sales_and_quantity()
     )
 
 
@@ -64,10 +68,11 @@ def sales_cube(lines: DataFrame, dimensions: Sequence[str] = CUBE_DIMENSIONS) ->
     totals = finest.cube(*dimensions).agg(
         F.grouping_id().cast("int").alias("rolled_up"),
         F.sum("rows").alias("row_count"),
-        as_money(F.sum("sales")).alias("total_sales"),
+        add_exact("sales").alias("exact"),
         sum_or_zero("quantity").alias("total_quantity"),
     )
-    return totals.select("rolled_up", *dimensions, "row_count", "total_sales", "total_quantity")
+    total_sales = as_money("exact").alias("total_sales")
+    return totals.select("rolled_up", *dimensions, "row_count", total_sales, "total_quantity")
 
 
 def place_rollup(lines: DataFrame, levels: Sequence[str] = PLACES) -> DataFrame:
@@ -90,12 +95,12 @@ def place_rollup(lines: DataFrame, levels: Sequence[str] = PLACES) -> DataFrame:
     ]
     totals = per_place.rollup(*levels).agg(
         depth.alias("depth"),
-        as_money(sum_or_zero("sales")).alias("total_sales"),
+        add_exact("sales").alias("exact"),
         *counts,
         F.bool_or(F.col("placeholder").isNull()).alias("has_rows"),
     )
     return totals.where(F.col("has_rows") | (F.col("depth") == 0)).select(
-        "depth", *levels, "total_sales", *counted
+        "depth", *levels, as_money("exact").alias("total_sales"), *counted
     )
 
 
@@ -120,6 +125,13 @@ def price_against_list(lines: DataFrame) -> DataFrame:
     )
 
 
+def _sales_and_quantity() -> list[Column]:
+    return [
+        money_sum("sales").alias("total_sales"),
+        sum_or_zero("quantityordered").alias("total_quantity"),
+    ]
+
+
 def _first_sightings(lines: DataFrame, levels: Sequence[str], column: str) -> DataFrame:
     """Per place and depth, how many values of ``column`` that depth's group first sees there.
 

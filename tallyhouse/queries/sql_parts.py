@@ -3,7 +3,7 @@
 from tallyhouse.schema import ORDER_COLUMNS, ORDER_TYPES
 
 ORDER_LIST = ", ".join(ORDER_COLUMNS)
-SALES_CENTS = "round(sum(if(isfinite(sales), sales, 0)::VARCHAR::DECIMAL(38, 12)), 2)"
+SALES_CENTS = "round(sum(if(isfinite(sales), sales, 0)::VARCHAR::DECIMAL(38, 20)), 2)"
 SALES_TOTAL = f"{SALES_CENTS}::DOUBLE"
 QUANTITY_TOTAL = "coalesce(sum(quantityordered), 0)::BIGINT"
 ORDER_MONTH = "date_trunc('month', orderdate)::DATE"

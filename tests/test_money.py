@@ -6,10 +6,12 @@ from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import ArithmeticException
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import money_sum
+from tallyhouse.functions.money import add_exact, as_money, exact_sum, money_sum
 from tests.building import rows_of
 
 
@@ -21,7 +23,7 @@ def totals(spark, groups: list[list[float | None]]) -> list[float]:
 
 
 def decimal_total(amounts: list[float]) -> float:
-    with localcontext(prec=50):
+    with localcontext(prec=700):
         total = sum(Decimal(repr(amount)) for amount in amounts)
         return float(total.quantize(Decimal("0.01"), ROUND_HALF_UP))
 
@@ -58,3 +60,37 @@ def test_random_amounts_sum_like_decimals(spark):
 
     groups = [[amount() for _ in range(rng.randint(1, 8))] for _ in range(2000)]
     assert totals(spark, groups) == [decimal_total(group) for group in groups]
+
+
+def test_all_seventeen_digits_count_before_the_one_rounding(spark):
+    groups = [[3 * 1.115], [-3 * 1.115], [0.005, -1e-300], [3 * 1.115, 2e-16], [0.1 + 0.2, -0.295]]
+    assert totals(spark, groups) == [3.34, -3.34, 0.0, 3.35, 0.01]
+
+
+def test_large_amounts_keep_their_cents_in_any_order_and_number(spark):
+    cancelling = [1e20, 10000000000000.25, -1e20]
+    groups = [[10000000000000.01] * 100, cancelling, sorted(cancelling), [9.9e12] * 10_000]
+    assert totals(spark, groups) == [1000000000000001.0, cancelling[1], cancelling[1], 9.9e16]
+
+
+def test_products_of_quantity_and_price_sum_like_decimals_also_in_two_steps(spark):
+    rng = random.Random(1)
+    groups = [
+        [rng.randint(-9, 99) * (rng.randrange(5, 10**6, 5) / 1000) for _ in range(1 + size % 6)]
+        for size in range(3000)
+    ]
+    expected = [decimal_total(group) for group in groups]
+    assert totals(spark, groups) == expected
+
+    table = [{"key": key, "amount": amount} for key, group in enumerate(groups) for amount in group]
+    rows = spark.createDataFrame(pa.Table.from_pylist(table))
+    parts = rows.groupBy("key", F.hash("amount") % 2).agg(exact_sum("amount").alias("exact"))
+    whole = parts.groupBy("key").agg(add_exact("exact").alias("exact"))
+    assert rows_of(whole.select("key", as_money("exact"))) == list(enumerate(expected))
+
+
+@settings(max_examples=10, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.lists(st.floats(-1e15, 1e15), min_size=1), min_size=20, max_size=40))
+def test_any_doubles_sum_like_decimals_in_either_order(spark, groups):
+    expected = [decimal_total(group) for group in groups]
+    assert totals(spark, groups + [group[::-1] for group in groups]) == expected * 2
