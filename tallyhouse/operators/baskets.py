@@ -100,20 +100,26 @@ def _count_with_large_orders(
     blocks = F.coalesce(F.ceil(F.col("size") / block_size), F.lit(1))
     proposed = _count_in_tiles(proposing.withColumn("blocks", blocks))
 
-    # The orders that a pair's count misses were all set aside by one of its two products.
-    most_missed = set_aside.select(F.coalesce(F.max("rank"), F.lit(0))).scalar()
-    candidates = materialized(proposed.where(F.col("n_both") + most_missed >= min_orders))
-
-    def missed_by(product: str, partner: str) -> DataFrame:
-        return (
-            candidates.join(set_aside.select(*ITEM).toDF("ordernumber", product), product)
-            .join(items.toDF("ordernumber", partner), ["ordernumber", partner], "left_semi")
-            .select(*PAIR, "ordernumber")
-        )
+    # A pair's count misses only large orders with both products, which one of them set aside. So
+    # it misses no more than either has set aside, unless both are at their limit, which suffices.
+    aside = set_aside.groupBy("product").agg(F.collect_list("ordernumber").alias("orders"))
+    aside = broadcast_if_few(materialized(aside))
+    most_missed = F.least(*(F.zeroifnull(F.array_size(name)) for name in ("by_low", "by_high")))
+    to_look_up = F.array_union("by_low", "by_high")
+    candidates = materialized(
+        proposed.join(aside.toDF("low", "by_low"), "low", "left")
+        .join(aside.toDF("high", "by_high"), "high", "left")
+        .where(F.col("n_both") + most_missed >= min_orders)
+        .select(*PAIR, "n_both", to_look_up.alias("to_look_up"))
+    )
 
-    missed = missed_by("low", "high").union(missed_by("high", "low")).distinct()
+    in_large = items.join(large_orders, "ordernumber").select(*ITEM)
+    missed = candidates.select(*PAIR, F.explode("to_look_up").alias("ordernumber"))
+    for product in PAIR:
+        missed = missed.join(in_large.toDF(ITEM[0], product), [ITEM[0], product], "left_semi")
     return (
-        candidates.union(missed.select(*PAIR, F.lit(1)))
+        candidates.select(*PAIR, "n_both")
+        .union(missed.select(*PAIR, F.lit(1)))
         .groupBy(*PAIR)
         .agg(F.sum("n_both").alias("n_both"))
     )

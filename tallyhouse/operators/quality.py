@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 from decimal import Decimal
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,16 +23,19 @@ def audit_files(lines: DataFrame) -> DataFrame:
     """Per CSV file, whether its header is right and how many of its lines are malformed.
 
     ``lines`` has ``file_name``, ``line_no`` and ``line_text``. Repeated headers are found by a join
-    on the file and the text together, which spreads a very large file over all tasks.
+    on the file and the text together, which spreads a very large file over all tasks. Its blank
+    lines, which can't be headers, are spread by a salt.
     """
     text, expected = F.col("line_text"), len(ORDER_COLUMNS)
     headers = materialized(
         lines.where(~is_blank(text))
         .groupBy("file_name")
         .agg(F.min_by("line_text", "line_no").alias("line_text"))
-        .withColumn("header_ok", is_header(text, ORDER_COLUMNS))
+        .withColumns({"header_ok": is_header(text, ORDER_COLUMNS), "salt": F.lit(0)})
     )
-    checked = lines.join(headers, ["file_name", "line_text"], "left").select(
+    salted = lines.withColumn("salt", F.when(is_blank(text), F.hash("line_no")).otherwise(0))
+    key = ["file_name", "line_text", "salt"]
+    checked = salted.join(headers, key, "left").select(
         "file_name", "header_ok", F.when(~is_blank(text), field_count(text)).alias("fields")
     )
     fields, equals_header = F.col("fields"), F.col("header_ok").isNotNull()
@@ -102,23 +104,39 @@ def monitor_loads(bronze: DataFrame, history: int = 6, alert_factor: int = 2) ->
 
 
 def audit_consistency(lines: DataFrame) -> DataFrame:
-    """Per rule, how many silver rows could be ``checked`` and how many of them ``failed``."""
-    rules = {
-        "amount": _amount_rule,
-        "calendar": _calendar_rule,
-        "line_key": _line_key_rule,
-        "order_status": _order_status_rule,
-        "product_line": _product_line_rule,
-    }
-    verdicts = [
-        rule(lines).select(
-            F.lit(name).alias("rule"),
-            sum_or_zero("checked").alias("checked"),
-            sum_or_zero("failed").alias("failed"),
+    """Per rule, how many silver rows could be ``checked`` and how many of them ``failed``.
+
+    One aggregate by line, rolled up by order, carries four rules: ``amount``, ``calendar``,
+    ``line_key`` (no two rows name the same line) and ``order_status`` (an order has one status).
+    ``product_line`` needs a second scan.
+    """
+    row_rules = {"amount": _breaks_amount_rule(), "calendar": _breaks_calendar_rule()}
+    row_counts = {f"{rule}_checked": F.count(rule) for rule in row_rules}
+    row_counts |= {f"{rule}_failed": F.count_if(rule) for rule in row_rules}
+    by_line = (
+        lines.withColumns(row_rules)
+        .groupBy(*LINE_KEY)
+        .agg(
+            F.count("*").alias("rows"),
+            F.count("status").alias("statuses"),
+            F.min("status").alias("least_status"),
+            F.max("status").alias("greatest_status"),
+            *(count.alias(name) for name, count in row_counts.items()),
         )
-        for name, rule in rules.items()
-    ]
-    return reduce(DataFrame.union, verdicts)
+    )
+    has_order, rows = F.isnotnull("ordernumber"), F.col("rows")
+    keyed = F.when(has_order & F.isnotnull("orderlinenumber"), rows)
+    statuses = F.when(has_order, F.sum("statuses"))
+    is_mixed = F.min("least_status") != F.max("greatest_status")
+    by_order = by_line.groupBy("ordernumber").agg(
+        F.sum(keyed).alias("line_key_checked"),
+        F.sum(F.when(rows > 1, keyed)).alias("line_key_failed"),
+        statuses.alias("order_status_checked"),
+        F.when(is_mixed, statuses).alias("order_status_failed"),
+        *(F.sum(name).alias(name) for name in row_counts),
+    )
+    of_orders = _verdicts(by_order, *row_rules, "line_key", "order_status")
+    return of_orders.union(_verdicts(_product_line_rule(lines), "product_line"))
 
 
 def reconcile_gold(published: DataFrame, current: DataFrame) -> DataFrame:
@@ -146,46 +164,33 @@ def reconcile_gold(published: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
-def _verdicts(groups: DataFrame, rows: Column, broken: Column) -> DataFrame:
-    return groups.select(rows.alias("checked"), F.when(broken, rows).alias("failed"))
+def _verdicts(groups: DataFrame, *rules: str) -> DataFrame:
+    """One row per rule, from the groups' columns ``<rule>_checked`` and ``<rule>_failed``."""
 
+    def verdict(rule: str) -> Column:
+        counts = (sum_or_zero(f"{rule}_{count}").alias(count) for count in ("checked", "failed"))
+        return F.struct(F.lit(rule).alias("rule"), *counts)
 
-def _amount_rule(lines: DataFrame) -> DataFrame:
-    """The amount is quantity times price. Decimals settle the cases too close for doubles."""
+    return groups.agg(F.array(*map(verdict, rules)).alias("verdicts")).select(F.inline("verdicts"))
+
+
+def _breaks_amount_rule() -> Column:
+    """Whether the amount isn't quantity times price; null if that can't be checked.
+
+    Decimals settle the cases too close for doubles.
+    """
     sales, quantity, price = F.col("sales"), F.col("quantityordered"), F.col("priceeach")
     excess = F.abs(sales - quantity * price) - float(AMOUNT_TOLERANCE)
     is_close = F.abs(excess) <= 1e-12 * (F.abs(sales) + 1)
-    exact_gap = sales.try_cast("decimal(37,12)") - quantity * price.try_cast("decimal(26,12)")
+    exact_gap = sales.try_cast("decimal(37,17)") - quantity * price.try_cast("decimal(26,17)")
     broken = F.coalesce(F.when(is_close, F.abs(exact_gap) > AMOUNT_TOLERANCE), excess > 0)
-    usable = lines.where(is_finite(sales) & is_finite(price) & quantity.isNotNull())
-    return _verdicts(usable, F.lit(1), broken)
+    return F.when(is_finite(sales) & is_finite(price), broken)
 
 
-def _calendar_rule(lines: DataFrame) -> DataFrame:
-    """The booking period is that of the order date."""
-    broken = (
-        (F.col("year_id") != F.year("orderdate"))
-        | (F.col("qtr_id") != F.quarter("orderdate"))
-        | (F.col("month_id") != F.month("orderdate"))
-    )
-    usable = lines.dropna(subset=["orderdate", "year_id", "qtr_id", "month_id"])
-    return _verdicts(usable, F.lit(1), broken)
-
-
-def _line_key_rule(lines: DataFrame) -> DataFrame:
-    """No two rows name the same line."""
-    keys = lines.dropna(subset=LINE_KEY).groupBy(*LINE_KEY).count()
-    return _verdicts(keys, F.col("count"), F.col("count") > 1)
-
-
-def _order_status_rule(lines: DataFrame) -> DataFrame:
-    """All lines of an order have one status."""
-    orders = (
-        lines.dropna(subset=["ordernumber", "status"])
-        .groupBy("ordernumber")
-        .agg(F.count("*").alias("count"), (F.min("status") != F.max("status")).alias("mixed"))
-    )
-    return _verdicts(orders, F.col("count"), F.col("mixed"))
+def _breaks_calendar_rule() -> Column:
+    """Whether the booking period isn't that of the order date; null if that can't be checked."""
+    periods = {"year_id": F.year, "qtr_id": F.quarter, "month_id": F.month}
+    return sum((F.col(name) != part("orderdate")).cast("int") for name, part in periods.items()) > 0
 
 
 def _product_line_rule(lines: DataFrame) -> DataFrame:
@@ -196,5 +201,8 @@ def _product_line_rule(lines: DataFrame) -> DataFrame:
         .groupBy(*pair)
         .count()
         .groupBy("productcode")
-        .agg(F.sum("count").alias("checked"), (F.sum("count") - F.max("count")).alias("failed"))
+        .agg(
+            F.sum("count").alias("product_line_checked"),
+            (F.sum("count") - F.max("count")).alias("product_line_failed"),
+        )
     )

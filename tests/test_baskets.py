@@ -7,7 +7,9 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import baskets
 from tallyhouse.operators.baskets import frequent_pairs
+from tallyhouse.session import materialized
 from tests.building import frame, rows_of
 
 
@@ -38,3 +40,22 @@ def test_an_order_with_billions_of_pairs_still_counts_without_being_paired_up(sp
     small = spark.range(2).select(F.explode(F.lit([1, 2, 3, 4])), product)
     found = frequent_pairs(huge.union(small))
     assert rows_of(found, "product_a", "product_b", "n_both") == [("0", "1", 5)]
+
+
+def test_large_orders_make_candidates_only_of_their_own_products(spark, monkeypatch):
+    stored = {}
+
+    def counted(rows):
+        copy = materialized(rows)
+        stored[tuple(copy.columns[:3])] = copy.count()
+        return copy
+
+    monkeypatch.setattr(baskets, "materialized", counted)
+    orders = [*combinations(range(20), 2), *[range(5)] * 4]
+    lines = [
+        {"ordernumber": number, "productcode": f"P{product}"}
+        for number, products in enumerate(orders)
+        for product in products
+    ]
+    assert frequent_pairs(frame(spark, "order_lines", lines), block_size=4).count() == 10
+    assert stored["low", "high", "n_both"] == 10
