@@ -57,12 +57,12 @@ def rolling_origin_errors(
     One run of the recurrence gives the state at every origin, so nothing is fitted twice.
     """
     long_enough = histories.where(F.col("n_obs") >= MIN_SEASONAL_MONTHS + horizon)
-    y, origin, step = F.col("y"), F.col("t"), F.col("step")
-    target = origin + step - 1
+    y, origin, step = F.col("nearby"), F.col("t"), F.col("step")
+    target = MONTHS_PER_YEAR + step - 1
     years_back = F.ceil(step / MONTHS_PER_YEAR).cast("int")
     naive = y[target - MONTHS_PER_YEAR * years_back]
     return (
-        states_by_month(long_enough, weights)
+        states_by_month(long_enough, weights, before=MONTHS_PER_YEAR, ahead=horizon)
         .where(origin >= MIN_SEASONAL_MONTHS)
         .withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
         .where(target < F.size(y))

@@ -64,12 +64,27 @@ def prediction_intervals(
     )
 
 
-def states_by_month(histories: DataFrame, weights: Weights = DEFAULT_WEIGHTS) -> DataFrame:
-    """One row per month of each seasonal history: its number ``t`` and the ``state`` before it."""
+def states_by_month(
+    histories: DataFrame, weights: Weights = DEFAULT_WEIGHTS, before: int = 0, ahead: int = 1
+) -> DataFrame:
+    """One row per month of each seasonal history: its number ``t`` and the ``state`` before it.
+
+    ``nearby`` holds the values of up to ``before`` months before it and ``ahead`` months from it
+    on. The whole history stays behind, since copying it into each row would take quadratic time.
+    """
     y = F.col("y")
-    states = F.slice(all_states(y, seasonal_start(y), weights), 1, F.size(y))
-    long_enough = histories.where(F.col("n_obs") >= MIN_SEASONAL_MONTHS)
-    return long_enough.select("*", F.posexplode(states).alias("t", "state"))
+
+    def month(state: Column, t: Column) -> Column:
+        first = F.greatest(t - before, F.lit(0))
+        nearby = F.slice(y, first + 1, t - first + ahead)
+        return F.struct(state.alias("state"), nearby.alias("nearby"))
+
+    months = F.transform(F.slice(all_states(y, seasonal_start(y), weights), 1, F.size(y)), month)
+    return (
+        histories.where(F.col("n_obs") >= MIN_SEASONAL_MONTHS)
+        .select("series", "first_ds", F.posexplode(months).alias("t", "month"))
+        .select("series", "first_ds", "t", "month.*")
+    )
 
 
 def find_anomalies(
@@ -82,7 +97,7 @@ def find_anomalies(
     months = states_by_month(histories, weights).select(
         "series",
         F.add_months("first_ds", F.col("t")).alias("ds"),
-        F.col("y")[F.col("t")].alias("y"),
+        F.col("nearby")[0].alias("y"),
         predict(F.col("state")).alias("expected"),
     )
     error, scale = F.col("y") - F.col("expected"), F.col("scale")
