@@ -27,6 +27,7 @@ class BendingFit(NamedTuple):
     effects: np.ndarray
     last_level: np.ndarray
     last_slope: np.ndarray
+    fitted: np.ndarray
     sse: np.ndarray
 
 
@@ -57,6 +58,7 @@ def fit_bending_trend(y: np.ndarray, regressors: np.ndarray) -> BendingFit:
     )
     straightened = (scaled - np.matvec(hinges, changes)) * scale
     coefficients = np.matvec(regress, straightened)
+    errors = straightened - np.matvec(free, coefficients)
 
     intercept, slope = coefficients[:, 0], coefficients[:, 1] / span
     changes *= scale / span
@@ -68,7 +70,8 @@ def fit_bending_trend(y: np.ndarray, regressors: np.ndarray) -> BendingFit:
         effects=coefficients[:, 2:],
         last_level=intercept + slope * span + (changes * (span - bends)).sum(axis=1),
         last_slope=slope + changes.sum(axis=1),
-        sse=((straightened - np.matvec(free, coefficients)) ** 2).sum(axis=1),
+        fitted=y - errors,
+        sse=(errors**2).sum(axis=1),
     )
 
 

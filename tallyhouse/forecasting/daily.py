@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.forecasting.batching import solve_each
-from tallyhouse.forecasting.bending_trend import fit_bending_trend, zero_sum_cycle
+from tallyhouse.forecasting.bending_trend import BendingFit, fit_bending_trend, zero_sum_cycle
 from tallyhouse.forecasting.series import series_totals, to_histories
 
 DAYS_PER_WEEK = 7
 DAYS_PER_YEAR = 365.25
 YEARLY_HARMONICS = 10
 MIN_TRAINING_DAYS = 731
-USUAL_RANGE = (0.01, 0.99)
+HUBER_SPREADS = 6.0
+HUBER_STEPS = 6
 COMPONENTS = ("trend", "weekly", "yearly")
 
 
@@ -23,16 +24,25 @@ def daily_histories(lines: DataFrame, key: str = "productline") -> DataFrame:
     return to_histories(series_totals(lines, key, period=F.col), number=F.unix_date)
 
 
-def forecast_days(histories: DataFrame, horizon: int = 91, hidden_days: int = 0) -> DataFrame:
+def forecast_days(
+    histories: DataFrame,
+    horizon: int = 91,
+    hidden_days: int = 0,
+    huber_spreads: float | None = HUBER_SPREADS,
+) -> DataFrame:
     """Forecast ``horizon`` days of each series that has two years to learn from.
 
     The last ``hidden_days`` are kept from the model and the forecast starts with them, so that it
     can be compared with their ``actual`` sales. ``actual`` is null for days still to come.
+
+    The fit has Huber's loss, so that one bulk order doesn't ripple through the year: an error
+    counts squared up to ``huber_spreads`` mean absolute errors and linearly beyond. With None it
+    is plain least squares.
     """
     training_days = F.size("y") - hidden_days
     fit = solve_each(
         F.slice("y", 1, training_days),
-        partial(solve_daily, horizon=horizon),
+        partial(solve_daily, horizon=horizon, huber_spreads=huber_spreads),
         dict.fromkeys(COMPONENTS, "array<double>"),
     )
     days = F.arrays_zip(*(F.col(f"fit.{name}").alias(name) for name in COMPONENTS))
@@ -47,7 +57,9 @@ def forecast_days(histories: DataFrame, horizon: int = 91, hidden_days: int = 0)
     )
 
 
-def solve_daily(y: np.ndarray, horizon: int) -> dict[str, np.ndarray]:
+def solve_daily(
+    y: np.ndarray, horizon: int, huber_spreads: float | None = HUBER_SPREADS
+) -> dict[str, np.ndarray]:
     """Fit each row of ``y`` and give its three components over the days that follow."""
     length = y.shape[1]
     days = np.arange(length + horizon)
@@ -55,7 +67,7 @@ def solve_daily(y: np.ndarray, horizon: int) -> dict[str, np.ndarray]:
     angles = 2 * np.pi * np.outer(days / DAYS_PER_YEAR, np.arange(1, YEARLY_HARMONICS + 1))
     waves = np.hstack([np.sin(angles), np.cos(angles)])
 
-    fit = fit_bending_trend(_without_spikes(y), np.hstack([weekdays, waves])[:length])
+    fit = _fit_robustly(y, np.hstack([weekdays, waves])[:length], huber_spreads)
     weekday_effects, wave_effects = np.split(fit.effects, [weekdays.shape[1]], axis=1)
     return {
         "trend": fit.last_level[:, None] + np.outer(fit.last_slope, np.arange(1, horizon + 1)),
@@ -64,11 +76,15 @@ def solve_daily(y: np.ndarray, horizon: int) -> dict[str, np.ndarray]:
     }
 
 
-def _without_spikes(y: np.ndarray) -> np.ndarray:
-    """Clip days far outside the usual range, or one bulk order would ripple through the year."""
-    low, high = np.quantile(y, USUAL_RANGE, axis=1, keepdims=True)
-    margin = (high - low) / 2
-    return np.clip(y, low - margin, high + margin)
+def _fit_robustly(y: np.ndarray, regressors: np.ndarray, spreads: float | None) -> BendingFit:
+    """Huber's iteration: each step fits the last fit plus the gradient of the loss."""
+    fit = fit_bending_trend(y, regressors)
+    for _ in range(0 if spreads is None else HUBER_STEPS):
+        errors = y - fit.fitted
+        corner = spreads * np.abs(errors).mean(axis=1, keepdims=True)
+        corner = spreads * np.minimum(np.abs(errors), corner).mean(axis=1, keepdims=True)
+        fit = fit_bending_trend(fit.fitted + np.clip(errors, -corner, corner), regressors)
+    return fit
 
 
 def _denoised(effects: np.ndarray, sse: np.ndarray, length: int) -> np.ndarray:
