@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.operators.baskets import frequent_pairs
 from tallyhouse.operators.browse import count_words, distinct_values, filter_values, preview
 from tallyhouse.operators.orders import customer_summary, order_values_by_month
+from tallyhouse.operators.periods import cohort_retention
 from tallyhouse.operators.products import abc_classes, top_categories, top_products
 from tallyhouse.queries.inputs import order_lines, read_input
-from tallyhouse.queries.sql_parts import SALES_CENTS, SALES_TOTAL
+from tallyhouse.queries.sql_parts import ORDER_MONTH, SALES_CENTS, SALES_TOTAL
 from tallyhouse.schema import SILVER_COLUMNS
 
 FILTER_COLUMNS = ("productline", "status", "dealsize", "territory", "country")
@@ -130,6 +131,31 @@ CUSTOMER_SUMMARY_SQL = f"""
 """
 
 
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's new customers return in each later month, and what they spend."""
+    return cohort_retention(order_lines(spark, data_dir))
+
+
+COHORT_RETENTION_SQL = f"""
+    WITH lines AS (
+        SELECT *, {ORDER_MONTH} AS month,
+               min(month) OVER (PARTITION BY customername) AS cohort_month
+        FROM order_lines WHERE customername IS NOT NULL AND orderdate IS NOT NULL),
+    calendar AS (
+        SELECT cohort_month, count(DISTINCT customername) AS cohort_size,
+               unnest(generate_series(cohort_month, (SELECT max(month) FROM lines),
+                                      INTERVAL 1 MONTH))::DATE AS month
+        FROM lines GROUP BY cohort_month)
+    SELECT cohort_month, datediff('month', cohort_month, month)::INT AS months_since, cohort_size,
+           count(DISTINCT customername) AS active_customers,
+           active_customers / cohort_size AS retention, {SALES_TOTAL} AS total_sales,
+           sum({SALES_CENTS}) OVER (PARTITION BY cohort_month ORDER BY month) / cohort_size
+               AS cumulative_sales_per_customer
+    FROM calendar LEFT JOIN lines USING (cohort_month, month)
+    GROUP BY cohort_month, month, cohort_size
+"""
+
+
 def monthly_order_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's number of orders, with their mean, median and largest value."""
     return order_values_by_month(order_lines(spark, data_dir))
