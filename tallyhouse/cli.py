@@ -5,16 +5,16 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
 import tallyhouse.queries
 from tallyhouse.forecasting.families import TRAINERS
-from tallyhouse.operators.cleaning import clean_lines
 from tallyhouse.operators.quality import audit_files
-from tallyhouse.plans import bronze, gold, maintenance, silver, sql, training
+from tallyhouse.plans import bronze, dashboards, gold, issues, maintenance, silver, sql, training
 from tallyhouse.plans.full_run import STAGE_INPUTS, FullRun, run_etl
+from tallyhouse.plans.incremental import load_new_files
 from tallyhouse.schema import BRONZE_TYPES
 from tallyhouse.session import build_session
 from tallyhouse.sources.csv_files import read_lines
@@ -69,6 +69,11 @@ def _etl(warehouse: Warehouse, options: Options) -> None:
     run_etl(warehouse, options.csv)
 
 
+def _load_new(warehouse: Warehouse, options: Options) -> None:
+    """Add the CSV files that aren't loaded yet to bronze, silver, gold and the features."""
+    print(f"{load_new_files(warehouse, options.csv)} new files")
+
+
 def _audit_files(warehouse: Warehouse, options: Options) -> DataFrame:
     """Check CSV files for wrong headers and malformed lines."""
     return audit_files(read_lines(warehouse.spark, options.csv))
@@ -90,7 +95,7 @@ def _stream(warehouse: Warehouse, options: Options) -> None:
     landed = stream_dataset(warehouse.spark, warehouse.bronze, BRONZE_TYPES)
     append_silver(warehouse, landed).awaitTermination()
     if options.gold:
-        keep_gold_current(warehouse, clean_lines(landed)).awaitTermination()
+        keep_gold_current(warehouse).awaitTermination()
 
 
 def _transform(warehouse: Warehouse, options: Options) -> None:
@@ -130,9 +135,34 @@ def _roll_forward(warehouse: Warehouse, options: Options) -> None:
 
 
 def _forecast(warehouse: Warehouse, options: Options) -> None:
-    """Replace the table of forecasts from the stored models."""
+    """Replace the tables of forecasts and of their 80 percent bands, from the stored models."""
     models = warehouse.models_per(options.per).load()
     training.publish_forecasts(warehouse, models, options.per, options.horizon)
+    training.publish_bands(warehouse, models, options.per, options.horizon)
+
+
+def _issue(warehouse: Warehouse, options: Options) -> None:
+    """Train on the sales known at a time, and add the forecasts to the dated history."""
+    issues.issue_forecasts(warehouse, options.at, options.per, options.horizon)
+
+
+def _score(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Set every issued forecast against the sales that have arrived since."""
+    return issues.score_issues(warehouse, options.per)
+
+
+def _report(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Publish one dashboard report, or all of them, from the warehouse's own tables."""
+    if options.name:
+        dashboards.publish_reports(warehouse, [options.name])
+        return warehouse.table(options.name).read()
+    dashboards.publish_reports(warehouse)
+    return dashboards.report_measures(warehouse)
+
+
+def _bridge(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Explain each product's change in sales between two date ranges by volume and price."""
+    return sql.bridge_between(warehouse.silver, options.base, options.period)
 
 
 def _merge(warehouse: Warehouse, options: Options) -> None:
@@ -196,7 +226,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--run-id", required=True, help="a run is resumed under the same id")
     run.add_argument("--stage", choices=STAGE_INPUTS, help="run only this stage")
     audit, stream = command(_audit_files, reports=True), command(_stream)
-    stream.add_argument("--gold", action="store_true", help="keep gold at the streamed lines' sums")
+    stream.add_argument("--gold", action="store_true", help="bring gold up to date too")
     for sub in (run, audit, stream, *map(command, (_etl, _extract, _load_directly))):
         sub.add_argument("csv", help="a CSV file or a folder of them")
 
@@ -209,12 +239,19 @@ def _parser() -> argparse.ArgumentParser:
     for job in (_gold, _features, _cube, _register):
         command(job)
 
-    train, forecast = command(_train), command(_forecast)
+    train, forecast, issue = command(_train), command(_forecast), command(_issue)
     train.add_argument("--family", choices=TRAINERS, help="train only this family")
-    forecast.add_argument("--horizon", type=int, default=12, help="months to forecast")
-    for sub in (train, forecast, command(_roll_forward)):
+    issue.add_argument("--at", type=datetime.fromisoformat, help="time of issue; by default now")
+    for sub in (forecast, issue):
+        sub.add_argument("--horizon", type=int, default=12, help="months to forecast")
+    for sub in (train, forecast, issue, command(_score, reports=True), command(_roll_forward)):
         sub.add_argument("--per", choices=SERIES_KEYS, default="productline")
 
+    command(_report, reports=True).add_argument("name", nargs="?", choices=dashboards.REPORTS)
+    bridge = command(_bridge, reports=True)
+    for name in ("--base", "--period"):
+        bridge.add_argument(name, nargs=2, type=date.fromisoformat, required=True, metavar="DAY")
+
     command(_merge).add_argument("corrections", help="Parquet file or folder of changes")
     command(_compact).add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE)
     zorder = command(_zorder)

@@ -5,6 +5,8 @@ far a month lies from the mean of the year before it. All its terms are amounts,
 coefficients serve products of any size.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,14 +20,22 @@ SHARED_TERMS = (*(f"last_{months}_months" for months in RECENT_SPANS), "year_ago
 TERMS = (*SHARED_TERMS, *(f"month_{month}" for month in range(1, MONTHS_PER_YEAR + 1)))
 
 
-def training_examples(histories: DataFrame) -> DataFrame:
-    """One row per month that has a year before it: ``actual`` and what that year says about it.
+class Robustness(NamedTuple):
+    """How the model is shielded from a single bulk order or return. ``actual`` is never altered.
 
-    The year's highest and lowest month are moved to the next in rank, so that a single bulk order
-    or return doesn't colour twelve predictions.
+    In the features, the ``tamed_months`` highest and lowest months of the year count as the next
+    in rank. In the fit, a month pulls on the coefficients as if it deviated by no more than
+    ``max_deviation`` times its example's size. 0 and None give plain least squares.
     """
-    t, year_mean = F.col("t"), F.col("year_mean")
-    low, high = F.element_at("ranked", 2), F.element_at("ranked", -2)
+
+    tamed_months: int = 1
+    max_deviation: float | None = 0.5
+
+
+def training_examples(histories: DataFrame, robustness: Robustness) -> DataFrame:
+    """One row per month that has a year before it: ``actual`` and what that year says about it."""
+    t, year_mean, rank = F.col("t"), F.col("year_mean"), robustness.tamed_months + 1
+    low, high = F.element_at("ranked", rank), F.element_at("ranked", -rank)
     lags = {
         f"lag_{lag}": F.least(F.greatest(F.get("y", t - lag), low), high)
         for lag in range(1, MONTHS_PER_YEAR + 1)
@@ -49,16 +59,18 @@ def training_examples(histories: DataFrame) -> DataFrame:
     )
 
 
-def fit_pooled(examples: DataFrame) -> DataFrame:
+def fit_pooled(examples: DataFrame, robustness: Robustness) -> DataFrame:
     """The least-squares model as a table of ``term`` and ``coefficient``; all 0 without examples.
 
     One aggregation sums the normal equations per calendar month, so twelve rows come back however
-    many examples there are. Examples are weighted by the inverse of their size and may deviate by
-    half of it at most, so neither the largest products nor freak months decide alone.
+    many examples there are. Examples are weighted by the inverse of their size, so that the largest
+    products don't decide alone.
     """
     inputs = [F.col(name) for name in (*SHARED_TERMS, "year_mean")]
     size, target = F.col("size"), F.col("target")
-    deviation = F.least(F.greatest(F.col("actual") - F.col("year_mean"), -size / 2), size / 2)
+    deviation = F.col("actual") - F.col("year_mean")
+    if (limit := robustness.max_deviation) is not None:
+        deviation = F.least(F.greatest(deviation, -limit * size), limit * size)
     by_month = (
         examples.withColumn("size", sum(map(F.abs, inputs)))
         .withColumns({"target": deviation, "weight": F.when(size > 0, 1 / size).otherwise(0.0)})

@@ -83,3 +83,25 @@ def attainment(forecasts: DataFrame, totals: DataFrame) -> DataFrame:
         F.when(yhat > 0, actual / yhat).alias("attainment"),
         (actual > yhat).alias("exceeded"),
     )
+
+
+def score_history(history: DataFrame, lines: DataFrame, key: str) -> DataFrame:
+    """Every issued forecast, with ``actual``, ``error`` and whether its issue ``is_latest``.
+
+    A month without sales counts 0, and one after the latest order has null figures.
+    """
+    is_due = F.col("ds") <= latest_order_date(lines)
+    newest = F.max("issued_at").over(Window.partitionBy(*FORECAST_KEY))
+    return (
+        history.join(series_totals(lines, key), ["series", "ds"], "left")
+        .select(*history.columns, F.when(is_due, F.zeroifnull("y")).alias("actual"))
+        .withColumn("error", reported(F.col("yhat") - F.col("actual")))
+        .withColumn("is_latest", F.col("issued_at") == newest)
+    )
+
+
+def error_by_step(scored: DataFrame) -> DataFrame:
+    """The mean absolute error per family and step, over the forecasts that can be scored."""
+    return scored.groupBy("family", "step").agg(
+        F.count("error").alias("n_scored"), reported(F.avg(F.abs("error"))).alias("mae")
+    )

@@ -27,6 +27,7 @@ FIT_TYPES = {
     "start": "array<double>",
     "end": "array<double>",
     "sse": "double",
+    "mean_size": "double",
 }
 
 
@@ -54,6 +55,7 @@ def fit_smoothing(histories: DataFrame) -> DataFrame:
         "trend": end[1],
         "season": january_first(F.slice(end, 3, PERIOD), "first_ds"),
         "sse": F.col("fit.sse"),
+        "mean_size": F.col("fit.mean_size"),
     }
     return histories.withColumn("fit", F.coalesce(*fits)).withColumns(model).drop("fit")
 
@@ -83,7 +85,8 @@ def search(y: np.ndarray, seasonal: bool) -> dict[str, np.ndarray]:
 
     end = start.copy()
     sse = sum(error**2 for error in _errors(y, weights, end))
-    fit = {"weights": weights, "start": start, "end": end, "sse": sse}
+    mean_size = np.abs(y).mean(axis=1, keepdims=True)
+    fit = {"weights": weights, "start": start, "end": end, "sse": sse, "mean_size": mean_size}
     return {name: values[..., 0].T for name, values in fit.items()}
 
 

@@ -5,11 +5,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.forecasting.batching import solve_each
-from tallyhouse.forecasting.bending_trend import fit_bending_trend, zero_sum_cycle
-from tallyhouse.forecasting.forecasts import NORMAL_90TH_PERCENTILE, with_steps
-from tallyhouse.forecasting.series import SEASONAL, TOO_SHORT, method_for
+from tallyhouse.forecasting.bending_trend import (
+    BendingFit,
+    bend_points,
+    fit_bending_trend,
+    zero_sum_cycle,
+)
+from tallyhouse.forecasting.series import TOO_SHORT, method_for
 from tallyhouse.functions.dates import MONTHS_PER_YEAR, month_number
-from tallyhouse.functions.numbers import reported
 from tallyhouse.functions.seasons import january_first, season_effect
 from tallyhouse.schema import MODEL_TYPES
 
@@ -24,6 +27,8 @@ FIT_COLUMNS = (
     "trend",
     "season",
     "sse",
+    "leverage",
+    "mean_size",
 )
 
 
@@ -63,6 +68,8 @@ def solve_monthly(y: np.ndarray) -> dict[str, np.ndarray]:
         "trend": fit.last_slope,
         "season": np.matvec(basis, fit.effects),
         "sse": fit.sse,
+        "leverage": _leverage(length, fit),
+        "mean_size": np.abs(y).mean(axis=1),
     }
 
 
@@ -92,52 +99,18 @@ def components(models: DataFrame, histories: DataFrame, horizon: int = 0) -> Dat
     )
 
 
-def uncertainty_bands(models: DataFrame, horizon: int = 12) -> DataFrame:
-    """Forecasts with 80% bands around the trend and around the sales.
+def _leverage(length: int, fit: BendingFit) -> np.ndarray:
+    """The variance of each fitted trend per unit of noise, as a polynomial in the step."""
+    span, starts = length - 1, np.concatenate([[0], bend_points(length)])
+    ramps = np.maximum(np.arange(length)[:, None] - starts, 0) / span
+    design = np.column_stack([np.ones(length), ramps])
+    ends = np.column_stack([design[-1], design[-1] - design[-2]])
 
-    The trend is uncertain because its line was estimated from noisy months, and because it may go
-    on bending as often and as sharply as it has so far. Sales add the season's estimation error
-    and the noise itself. The variances are in closed form, so there is no simulation and no seed.
-    A fit with as many parameters as months shows no noise, so its first move counts as noise.
-    """
-    months, step = _months().cast("double"), F.col("step").cast("double")
-    season_terms = F.when(F.col("method") == SEASONAL, MONTHS_PER_YEAR - 1).otherwise(0)
-    spare_months = months - (2 + season_terms + F.size("slope_changes"))
-    residual_variance = F.when(spare_months > 0, F.col("sse") / spare_months)
-    squared_changes = F.aggregate("slope_changes", F.lit(0.0), lambda total, c: total + c * c)
-    described = models.withColumns(
-        {
-            "freedom": F.greatest(spare_months, F.lit(1)),
-            "noise": F.coalesce(residual_variance, F.col("start_trend") ** 2),
-            "bending": F.try_divide(squared_changes, months - 1),
-        }
-    )
-
-    noise = F.col("noise")
-    leverage = 1 / months + (step + (months - 1) / 2) ** 2 / (months * (months**2 - 1) / 12)
-    future_bends = F.col("bending") * step * (step + 1) * (2 * step + 1) / 6
-    trend_variance = noise * leverage + future_bends
-    sales_variance = trend_variance + noise * (1 + season_terms / months)
-
-    def band(name: str, centre: Column, variance: Column) -> list[Column]:
-        margin = _student_90th_percentile(F.col("freedom")) * F.sqrt(variance)
-        bounds = {name: centre, f"{name}_lower": centre - margin, f"{name}_upper": centre + margin}
-        return [reported(value).alias(label) for label, value in bounds.items()]
-
-    return with_steps(described, horizon).select(
-        "series",
-        "ds",
-        "step",
-        *band("yhat", F.col("yhat"), sales_variance),
-        *band("trend", F.col("level") + step * F.col("trend"), trend_variance),
-    )
+    used = np.pad(fit.slope_changes != 0, ((0, 0), (2, 0)), constant_values=True)[:, :, None]
+    gram = np.where(used & used.mT, design.T @ design, np.eye(len(ends)))
+    forms = ends.T @ np.linalg.solve(gram, ends * used)
+    return np.column_stack([forms[:, 0, 0], 2 * forms[:, 0, 1], forms[:, 1, 1]])
 
 
 def _months() -> Column:
     return month_number("last_ds") - month_number("first_ds") + 1
-
-
-def _student_90th_percentile(freedom: Column) -> Column:
-    """The series for Student's t in Abramowitz and Stegun, 26.7.5, to its second term."""
-    z = NORMAL_90TH_PERCENTILE
-    return z + (z**3 + z) / (4 * freedom) + (5 * z**5 + 16 * z**3 + 3 * z) / (96 * freedom**2)

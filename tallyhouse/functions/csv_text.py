@@ -15,6 +15,11 @@ def is_blank(line: Column) -> Column:
     return F.ltrim(line) == ""
 
 
+def is_invisible(line: Column) -> Column:
+    """Whether a line holds nothing but spaces, tabs and other control characters."""
+    return line.rlike(r"\A[\x00-\x20]*+\z")
+
+
 def field_count(line: Column) -> Column:
     """The number of fields on a line, empty ones included."""
     return F.length(F.regexp_replace(line, FIELD, "")) + 1

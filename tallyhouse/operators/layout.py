@@ -6,11 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_BITS_PER_COLUMN = 12
-# A double holds this much of the curve and still has room for a fraction that breaks ties.
-MAX_CURVE_BITS = 32
-MAX_TASK_BITS = 14
-SAMPLES_PER_RANGE = 64
+from tallyhouse.operators.ranking import with_running_sums
+from tallyhouse.session import materialized
+
+CURVE_BITS = 63
 
 
 def zordered(
@@ -21,23 +20,21 @@ def zordered(
     Each column's values are replaced by the number of their equal-frequency range, so columns of
     any type and spread weigh the same. Rows at one point of the curve are ordered by a hash of
     their place in the input: a crowded point is then split over several tasks, and the same way
-    when a task is retried. The stretches come from a sample of the clustering columns alone, where
-    ``repartitionByRange`` would read every column twice.
+    when a task is retried.
     """
-    row_count = rows.count()
-    wanted_tasks = max(min_tasks, row_count / rows_per_task, 2)
-    task_bits = min(math.ceil(math.log2(wanted_tasks)), MAX_TASK_BITS)
-    wanted_bits = math.ceil(math.log2(wanted_tasks) / len(columns)) + 2
-    bits = min(wanted_bits, MAX_BITS_PER_COLUMN, MAX_CURVE_BITS // len(columns))
-
-    keyed = rows.withColumn("_tie", F.hash("_metadata.file_path", "_metadata.row_index") / 2**32)
-    keyed = _with_range_numbers(keyed, columns, row_count, bits)
+    tasks = max(min_tasks, math.ceil(rows.count() / rows_per_task))
+    bits = math.ceil(math.log2(tasks) / len(columns)) + 2
+    if bits * len(columns) > CURVE_BITS:
+        raise ValueError(f"{len(columns)} columns are too many to cluster on")
+
+    numbered = rows.withColumn("_tie", F.hash("_metadata.file_path", "_metadata.row_index"))
+    for name in columns:
+        numbered = _with_range_number(numbered, name, _range_starts(rows, name, 2**bits), bits)
     curve = interleave_bits([F.col(f"_range_{name}") for name in columns], bits)
-    placed = keyed.select(*rows.columns, (curve + F.col("_tie")).alias("_place"))
     return (
-        _with_range_numbers(placed, ["_place"], row_count, task_bits)
-        .repartitionById(2**task_bits, "_range__place")
-        .sortWithinPartitions(F.rint("_place"), *columns)
+        numbered.select(*rows.columns, curve.alias("_place"), "_tie")
+        .repartitionByRange(tasks, "_place", "_tie")
+        .sortWithinPartitions("_place", *columns)
         .select(*rows.columns)
     )
 
@@ -85,29 +82,26 @@ def files_to_compact(
     )
 
 
-def _with_range_numbers(
-    rows: DataFrame, columns: Sequence[str], row_count: int, bits: int
-) -> DataFrame:
-    """Add ``_range_<name>``: which of a column's 2**bits equal-frequency ranges a value is in.
+def _with_range_number(rows: DataFrame, name: str, starts: Column, bits: int) -> DataFrame:
+    """Add ``_range_<name>``, the last of the 2**bits ranges that starts at or before the value.
 
     It is found by a binary search that is unrolled into columns. Nulls get 0.
     """
-    for name, starts in _range_starts(rows.select(*columns), row_count, 2**bits).items():
-        bounds, number = F.lit(starts), F.lit(0)
-        for bit in reversed(range(bits)):
-            higher = number + 2**bit
-            found = F.when(F.col(name) >= bounds[higher], higher).otherwise(number)
-            rows, number = rows.withColumn(f"_range_{name}", found), F.col(f"_range_{name}")
+    number = F.lit(0)
+    for bit in reversed(range(bits)):
+        higher = number + 2**bit
+        found = F.when(F.col(name) >= F.get(starts, higher), higher).otherwise(number)
+        rows, number = rows.withColumn(f"_range_{name}", found), F.col(f"_range_{name}")
     return rows
 
 
-def _range_starts(columns: DataFrame, row_count: int, ranges: int) -> dict[str, list]:
-    """Per column, the first values of equal-frequency ranges, from a sample of bounded size."""
-    fraction = min(1.0, ranges * SAMPLES_PER_RANGE / max(row_count, 1))
-    sample = columns.sample(fraction=fraction, seed=0).agg(
-        *(F.sort_array(F.collect_list(name)).alias(name) for name in columns.columns)
+def _range_starts(rows: DataFrame, name: str, ranges: int) -> Column:
+    """A subquery for the first value of each equal-frequency range, from exact running counts."""
+    counts = rows.groupBy(F.col(name).alias("value")).agg(F.count("*").alias("n"))
+    ranked = with_running_sums(counts.where(F.isnotnull("value")), ["n"], ["value"])
+    first, following = (
+        F.expr(f"(({passed}) * {ranges}BD + overall_n - 1) div overall_n")
+        for passed in ("running_n - n", "running_n")
     )
-    return {
-        name: [values[len(values) * part // ranges] if values else None for part in range(ranges)]
-        for name, values in sample.first().asDict().items()
-    }
+    starts = ranked.select(F.explode(F.array_repeat("value", (following - first).cast("int"))))
+    return materialized(starts.agg(F.sort_array(F.collect_list("col")).alias("starts"))).scalar()

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.dates import utc_date
-from tallyhouse.sources.csv_files import read_raw, with_lineage
+from tallyhouse.sources.csv_files import read_with_lineage
 from tallyhouse.sources.datasets import write_dataset
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -15,7 +15,8 @@ def extract(warehouse: Warehouse, csv_path: str, at: datetime | None = None) ->
 
     Every row records the file it came from and the time of the run: ``at``, or else the clock's.
     """
-    return write_dataset(with_lineage(read_raw(warehouse.spark, csv_path), at), warehouse.bronze)
+    warehouse.bronze_table.replace(read_with_lineage(warehouse.spark, csv_path, at))
+    return warehouse.bronze_table.read()
 
 
 def store_by_ingestion_date(bronze: DataFrame, path: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.forecasting.families import SMOOTHING, TRAINERS, TREND_SEASONALITY
 from tallyhouse.functions.money import sum_or_zero
 from tallyhouse.operators.joins import null_safe_join
+from tallyhouse.operators.totals import counted_monthly_totals
 from tallyhouse.plans.bronze import extract
 from tallyhouse.plans.gold import build_features, build_gold, publish_features
 from tallyhouse.plans.silver import create_sales_view, silver_lines, transform
@@ -42,6 +43,15 @@ def run_etl(warehouse: Warehouse, csv_path: str) -> DataFrame:
     return null_safe_join(gold, publish_features(warehouse, gold), GOLD_KEY)
 
 
+def layer_totals(warehouse: Warehouse) -> DataFrame:
+    """Per product line and month, silver's ``row_count`` beside gold's and the features' totals."""
+    counts = counted_monthly_totals(silver_lines(warehouse)).select(*GOLD_KEY, "row_count")
+    layers = [counts, warehouse.gold.read(), read_dataset(warehouse.spark, warehouse.features)]
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), layers)
+    measures = [F.sum(name).alias(name) for name in stacked.columns if name not in GOLD_KEY]
+    return stacked.groupBy(*GOLD_KEY).agg(*measures)
+
+
 @dataclass(frozen=True)
 class FullRun:
     """A run of all stages that can be resumed by running it again under the same ``run_id``.

@@ -17,12 +17,11 @@ from tallyhouse.operators.layout import files_to_compact, with_file_position, zo
 from tallyhouse.operators.totals import monthly_totals
 from tallyhouse.operators.versions import corrected_lines, touched_lines, winning_corrections
 from tallyhouse.schema import GOLD_KEY
-from tallyhouse.session import materialized, scratch_copy
+from tallyhouse.session import scratch_copy
 from tallyhouse.sources import files
 from tallyhouse.sources.datasets import ROWS_PER_FILE, write_dataset
-from tallyhouse.sources.overwrite import FILE_SLOT
-from tallyhouse.sources.partitions import partition_names
-from tallyhouse.sources.rewrite import finish_rewrites, rewrite
+from tallyhouse.sources.partitions import Partition, partitions_of
+from tallyhouse.sources.rewrite import FILE_SLOT, rewrite
 from tallyhouse.sources.table import Table
 
 ZORDER_COLUMNS = ("orderdate", "productcode")
@@ -41,52 +40,53 @@ def merge_winners(silver: Table, winners: DataFrame, gold: Table | None = None)
     are read in full. Gold goes first, because once silver has lost a deleted line, a rerun could
     no longer tell which month it was in.
     """
-    finish_rewrites(silver)
+    silver.publish()
     touched = with_order_month(touched_lines(silver.read(), winners))
-    partitions = partition_names(touched, silver.partition_by)
+    with scratch_copy(touched.select(*silver.partition_by).distinct()) as months:
+        if gold:
+            refresh_gold(gold, silver, months, winners)
+        partitions = partitions_of(months, silver.partition_by)
     lines = silver.read(partitions).drop("order_month")
-    if gold:
-        refresh_gold(gold, lines, winners)
     rewrite(silver, with_order_month(corrected_lines(lines, winners)), partitions)
 
 
-def refresh_gold(gold: Table, lines: DataFrame, winners: DataFrame) -> DataFrame:
-    """Recompute the monthly totals that the winning corrections touch, and return their keys.
+def refresh_gold(
+    gold: Table, silver: Table, touched: DataFrame, winners: DataFrame | None = None
+) -> None:
+    """Recompute gold for each ``productline`` and ``order_month`` in ``touched``.
 
-    ``lines`` must hold all lines of those months. Totals are summed afresh, not adjusted, so that
-    no rounding accumulates and a repeated refresh changes nothing.
+    Only those partitions of silver are read, and any ``winners`` that it hasn't got yet are applied
+    to them. Totals are summed afresh, not adjusted, so that no rounding accumulates and a repeated
+    refresh changes nothing.
     """
-    finish_rewrites(gold)
-    month = ["productline", *year_and_month("orderdate")]
-    touched = materialized(touched_lines(lines, winners).select(*month).distinct())
-    totals = monthly_totals(corrected_lines(lines, winners))
-    fresh = null_safe_join(totals, touched, GOLD_KEY, "left_semi")
-    kept = null_safe_join(gold.read(), touched, GOLD_KEY, "left_anti")
-    rewrite(gold, kept.unionByName(fresh))
-    return touched
+    gold.publish()
+    with scratch_copy(touched.select(*silver.partition_by).distinct()) as months:
+        lines = silver.read(partitions_of(months, silver.partition_by)).drop("order_month")
+        fresh = monthly_totals(lines if winners is None else corrected_lines(lines, winners))
+        groups = months.select("productline", *year_and_month("order_month"))
+        rewrite(gold, null_safe_join(gold.read(), groups, GOLD_KEY, "left_anti").unionByName(fresh))
 
 
 def backfill(silver: Table, bronze: DataFrame, first_day: date, last_day: date) -> None:
     """Replace silver's rows of a date range, both ends included, with the cleaned bronze rows."""
     if first_day > last_day:
         raise ValueError(f"the range starts on {first_day}, after its end on {last_day}")
-    finish_rewrites(silver)
+    silver.publish()
     in_range = F.col("orderdate").between(first_day, last_day)
     old = silver.read().where(F.col("order_month").between(first_day.replace(day=1), last_day))
     new = with_order_month(clean_lines(bronze).where(in_range)).select(*old.columns)
-    partitions = partition_names(old.union(new), silver.partition_by)
-    rewrite(silver, old.where(~in_range).union(new), partitions)
+    rewrite(silver, old.where(~in_range).union(new), partitions_of(old, silver.partition_by))
 
 
-def compact(table: Table, rows_per_file: int = ROWS_PER_FILE) -> list[str]:
+def compact(table: Table, rows_per_file: int = ROWS_PER_FILE) -> list[Partition]:
     """Rewrite partitions into the fewest files that hold their rows; returns those rewritten.
 
     Each row is assigned to its file before the shuffle, so a very large partition is written by as
     many tasks as it gets files.
     """
-    finish_rewrites(table)
+    table.publish()
     with scratch_copy(files_to_compact(table.read(), table.partition_by, rows_per_file)) as untidy:
-        partitions = partition_names(untidy, table.partition_by)
+        partitions = partitions_of(untidy, table.partition_by)
         stored = table.read(partitions)
         slot = F.floor((F.col("rows_before") + F.col("row_in_file")) / rows_per_file)
         slotted = (
@@ -105,5 +105,5 @@ def write_zordered(
     target = f"{files.qualified(rows.sparkSession, path)}/"
     for (source,) in rows.select("_metadata.file_path").take(1):
         if unquote(source).startswith(target):
-            raise ValueError(f"overwriting {path} would delete the rows before they are read")
-    return write_dataset(zordered(rows, columns, ROWS_PER_FILE), path)
+            raise ValueError(f"replacing {path} would delete the layout that the rows come from")
+    return write_dataset(zordered(rows, columns, ROWS_PER_FILE), path, rows_per_file=0)

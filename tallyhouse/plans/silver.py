@@ -1,8 +1,10 @@
 """Building the silver layer: typed order lines that SQL can find."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.operators.browse import distinct_values
 from tallyhouse.operators.cleaning import (
     clean_lines,
     fill_numeric,
@@ -10,21 +12,21 @@ from tallyhouse.operators.cleaning import (
     with_order_month,
 )
 from tallyhouse.schema import SILVER_COLUMNS
+from tallyhouse.sources import files
 from tallyhouse.sources.csv_files import read_typed
 from tallyhouse.sources.datasets import write_dataset
-from tallyhouse.sources.partitions import original_text
+from tallyhouse.sources.partitions import DIGEST_PREFIX, KEY_SUFFIX, has_own_key, partition_at
+from tallyhouse.sources.table import Table
 from tallyhouse.sources.warehouse import Warehouse
 
 SHOWN_ROWS = 10
-SHOWN_PRODUCT_LINES = 1_000
+LINE_FOLDER_COLUMN = f"productline{KEY_SUFFIX}"
 
 
 def transform(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
-    """Replace silver with the cleaned bronze rows, print its product lines and return it."""
-    lines = clean_lines(bronze)
-    publish_silver(warehouse, lines)
-    product_lines = distinct_values(lines, "productline").orderBy("productline")
-    product_lines.show(SHOWN_PRODUCT_LINES, truncate=False)
+    """Replace silver with the cleaned bronze rows, print all its product lines and return it."""
+    publish_silver(warehouse, clean_lines(bronze))
+    print("Product lines:", *map(ascii, product_lines(warehouse.silver)), sep="\n  ")
     return silver_lines(warehouse)
 
 
@@ -58,21 +60,48 @@ def publish_silver(warehouse: Warehouse, lines: DataFrame) -> None:
     create_sales_view(warehouse)
 
 
-def silver_lines(warehouse: Warehouse) -> DataFrame:
-    """Silver's order lines with their columns in the declared order, without ``order_month``."""
-    stored = warehouse.silver.read()
-    declared = [name for name in SILVER_COLUMNS if name in stored.columns]
-    others = [name for name in stored.columns if name not in (*declared, "order_month")]
-    return stored.select(*declared, *others)
+def product_lines(silver: Table) -> list[str | None]:
+    """Silver's distinct product lines, null first. Only those under a digest need a file read."""
+    keys = [partition_at(folder, 1)[0] for folder in files.find(silver.spark, silver.path, "*=*")]
+    names = [key for key in keys if not (key or "").startswith(DIGEST_PREFIX)]
+    if len(names) < len(keys):
+        others = silver.read_with_keys().where(F.col(LINE_FOLDER_COLUMN).startswith(DIGEST_PREFIX))
+        names += [name for (name,) in others.select("productline").distinct().take(len(keys))]
+    return sorted(names, key=lambda name: (name is not None, name))
+
+
+def silver_lines(
+    warehouse: Warehouse, first_day: date | None = None, last_day: date | None = None
+) -> DataFrame:
+    """``lines_between`` on the warehouse's silver; without dates, all its order lines."""
+    return lines_between(warehouse.silver, first_day, last_day)
+
+
+def lines_between(silver: Table, first_day: date | None, last_day: date | None) -> DataFrame:
+    """The order lines of a date range, ends included, with their columns in the declared order.
+
+    Either end may be open. Only the range's months are read, and a later filter on one product
+    line skips the other lines' folders too.
+    """
+    lines = silver.read_with_keys().where(has_own_key("productline"))
+    day, month = F.col("orderdate"), F.col("order_month")
+    if first_day:
+        lines = lines.where((month >= first_day.replace(day=1)) & (day >= first_day))
+    if last_day:
+        lines = lines.where((month <= last_day) & (day <= last_day))
+    shown = [name for name in lines.columns if name not in (LINE_FOLDER_COLUMN, "order_month")]
+    declared = [name for name in SILVER_COLUMNS if name in shown]
+    return lines.select(*declared, *(name for name in shown if name not in declared))
 
 
 def create_sales_view(warehouse: Warehouse) -> None:
-    """Let SQL see silver as ``silver_lines`` gives it."""
-    columns = ", ".join(
-        f"{original_text(name)} AS {name}" if name == "productline" else f"`{name}`"
-        for name in silver_lines(warehouse).columns
-    )
+    """Let SQL read silver as ``silver_lines`` does: whole as a view, by dates as a function."""
+    columns = ", ".join(f"`{name}`" for name in silver_lines(warehouse).columns)
+    lines = f"SELECT {columns} FROM {warehouse.silver.name} WHERE {has_own_key('productline')}"
+    warehouse.spark.sql(f"CREATE OR REPLACE VIEW {warehouse.sales_view} AS {lines}")
     warehouse.spark.sql(
-        f"CREATE OR REPLACE VIEW {warehouse.sales_view} AS "
-        f"SELECT {columns} FROM {warehouse.silver.name}"
+        f"""CREATE OR REPLACE TEMPORARY FUNCTION {warehouse.sales_between}(since DATE, until DATE)
+        RETURNS TABLE RETURN {lines}
+            AND order_month >= trunc(since, 'month') AND order_month <= until
+            AND orderdate >= since AND orderdate <= until"""
     )

@@ -5,8 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.money import money_sum_sql
-from tallyhouse.plans.silver import create_sales_view
-from tallyhouse.sources.partitions import stored_text
+from tallyhouse.operators.periods import sales_bridge
+from tallyhouse.plans.silver import create_sales_view, lines_between
+from tallyhouse.sources.partitions import key_of
 from tallyhouse.sources.table import Table
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -27,7 +28,7 @@ SELECT orderdate,
        {money_sum_sql("sales")} AS total_sales,
        coalesce(sum(quantityordered), 0) AS total_quantity
 FROM IDENTIFIER(:table)
-WHERE productline = {stored_text(":line")}
+WHERE productline_key = {key_of(":line")}
   AND order_month BETWEEN trunc(:first_day, 'month') AND :last_day
   AND orderdate BETWEEN :first_day AND :last_day
 GROUP BY orderdate
@@ -50,6 +51,11 @@ def daily_sales(silver: Table, line: str, first_day: date, last_day: date) -> Da
     return run_sql(silver.spark, SELECT_DAILY_SALES, **parameters)
 
 
+def bridge_between(silver: Table, base: tuple[date, date], period: tuple[date, date]) -> DataFrame:
+    """Each product's change in sales between two date ranges, from their months' files alone."""
+    return sales_bridge(lines_between(silver, *base), lines_between(silver, *period))
+
+
 def restore_catalog(warehouse: Warehouse) -> list[str]:
     """Register every table found under the root, as a new or lost catalog needs; returns them."""
     tables = warehouse.stored_tables()

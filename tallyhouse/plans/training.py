@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.forecasting.backtests import error_by_family, holdout_forecasts
+from tallyhouse.forecasting.bands import uncertainty_bands
 from tallyhouse.forecasting.families import SMOOTHING, TRAINERS, TREND_SEASONALITY
 from tallyhouse.forecasting.forecasts import forecast
-from tallyhouse.forecasting.pooled import fit_pooled, predict_pooled, training_examples
+from tallyhouse.forecasting.pooled import Robustness, fit_pooled, predict_pooled, training_examples
 from tallyhouse.forecasting.series import (
     feature_totals,
     monthly_histories,
@@ -68,6 +69,15 @@ def publish_forecasts(
     return table.read()
 
 
+def publish_bands(
+    warehouse: Warehouse, models: DataFrame, key: str = "productcode", horizon: int = 12
+) -> DataFrame:
+    """Replace the table of forecasts per ``key`` with 80% bands, from the trained models."""
+    table = warehouse.table(f"{key}_forecast_bands")
+    table.replace(uncertainty_bands(models, horizon))
+    return table.read()
+
+
 def publish_product_components(
     warehouse: Warehouse, lines: DataFrame, horizon: int = 12
 ) -> DataFrame:
@@ -95,13 +105,15 @@ def publish_seasonal_clusters(warehouse: Warehouse, lines: DataFrame) -> DataFra
     return members
 
 
-def train_and_test_pooled(warehouse: Warehouse, lines: DataFrame, months: int = 6) -> DataFrame:
+def train_and_test_pooled(
+    warehouse: Warehouse, lines: DataFrame, months: int = 6, robustness: Robustness = Robustness()
+) -> DataFrame:
     """Store a pooled model learned before the last months, and predict those with it."""
     histories = materialized(monthly_histories(lines))
     latest = lines.select(F.max("orderdate")).first()[0]
     test_start = F.add_months(F.trunc(F.lit(latest).cast("date"), "month"), 1 - months)
-    examples = training_examples(histories)
+    examples = training_examples(histories, robustness)
 
     table = warehouse.table("pooled_model")
-    table.replace(fit_pooled(examples.where(F.col("ds") < test_start)))
+    table.replace(fit_pooled(examples.where(F.col("ds") < test_start), robustness))
     return predict_pooled(table.read(), examples.where(F.col("ds") >= test_start))

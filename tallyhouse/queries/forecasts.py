@@ -1,20 +1,28 @@
 """Queries that forecast sales and score forecasts."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.forecasting.backtests import rolling_origin_errors
+from tallyhouse.forecasting.bands import uncertainty_bands
 from tallyhouse.forecasting.daily import daily_histories, forecast_days
+from tallyhouse.forecasting.families import TRAINERS
 from tallyhouse.forecasting.scoring import accuracy, best_families, compare
 from tallyhouse.forecasting.series import monthly_histories
 from tallyhouse.forecasting.smoothing import find_anomalies, fit_holt_winters, prediction_intervals
 from tallyhouse.forecasting.top_down import split_among_products
-from tallyhouse.forecasting.trend_seasonality import fit_trend_seasonality, uncertainty_bands
+from tallyhouse.forecasting.trend_seasonality import fit_trend_seasonality
+from tallyhouse.plans.issues import issue_forecasts, score_issues
+from tallyhouse.plans.silver import publish_silver
 from tallyhouse.plans.training import (
     evaluate_on_holdout,
+    publish_bands,
     publish_forecasts,
     publish_product_components,
     run_training,
     train_and_test_pooled,
+    train_products,
 )
 from tallyhouse.queries.inputs import order_lines, order_lines_table, read_input
 from tallyhouse.queries.models import CURRENT_MODELS_SQL
@@ -22,6 +30,7 @@ from tallyhouse.queries.sql_parts import ORDER_MONTH, SALES_CENTS, SALES_TOTAL,
 from tallyhouse.sources.warehouse import Warehouse
 
 HIDDEN_DAYS = 91
+ISSUE_TIMES = tuple(datetime(2024, month, 1, 12, tzinfo=UTC) for month in (1, 4, 7, 10))
 
 _STEP_MONTH = "(first_ds + to_months((t + step - 1)::INT))::DATE"
 _STEP_FORECAST = "(l + step * b + s[(t + step - 1) % 12 + 1])"
@@ -82,7 +91,29 @@ FORECAST_INTERVALS_SQL = f"""
 
 def trend_uncertainty_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twelve months of trend-and-season forecasts per product, with 80% uncertainty bands."""
-    return uncertainty_bands(fit_trend_seasonality(monthly_histories(order_lines(spark, data_dir))))
+    models = fit_trend_seasonality(monthly_histories(order_lines(spark, data_dir)))
+    return uncertainty_bands(models).drop("family")
+
+
+def product_forecast_bands(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Train both families per product and publish their forecasts with 80% bands as a table."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    for family in TRAINERS:
+        train_products(warehouse, family, order_lines(spark, data_dir))
+    return publish_bands(warehouse, warehouse.product_models.load())
+
+
+def forecast_issue_cycle(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Store silver, issue the product lines' forecasts each quarter of 2024 and score them all."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    publish_silver(warehouse, order_lines(spark, data_dir))
+    for at in ISSUE_TIMES:
+        issue_forecasts(warehouse, at)
+    return score_issues(warehouse).withColumnRenamed("series", "productline")
 
 
 def top_down_product_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

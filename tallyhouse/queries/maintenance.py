@@ -5,12 +5,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import utc_date
+from tallyhouse.functions.dates import utc_date, year_and_month
 from tallyhouse.operators.cleaning import with_order_month
 from tallyhouse.operators.joins import null_safe_join
-from tallyhouse.operators.layout import MAX_TASK_BITS, file_sizes
+from tallyhouse.operators.layout import file_sizes
 from tallyhouse.operators.totals import partition_totals
-from tallyhouse.operators.versions import current_lines, winning_corrections
+from tallyhouse.operators.versions import current_lines, touched_lines, winning_corrections
 from tallyhouse.plans.gold import build_gold
 from tallyhouse.plans.maintenance import (
     backfill,
@@ -23,7 +23,7 @@ from tallyhouse.plans.silver import publish_silver, silver_lines
 from tallyhouse.queries.inputs import bronze_lines, order_lines, read_input
 from tallyhouse.queries.sql_parts import ORDER_LIST, cleaned, totals_by_month, totals_by_partition
 from tallyhouse.schema import GOLD_KEY, ORDER_COLUMNS, SILVER_COLUMNS
-from tallyhouse.session import scratch_copy
+from tallyhouse.session import materialized, scratch_copy
 from tallyhouse.sources.datasets import ROWS_PER_FILE
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -72,11 +72,15 @@ def gold_incremental_refresh(
     """Build gold, recompute the months that corrections touch and flag them as ``refreshed``."""
     warehouse = warehouse or Warehouse.scratch(spark)
     lines = order_lines(spark, data_dir)
+    publish_silver(warehouse, lines)
     build_gold(warehouse, lines)
     corrections = read_input(spark, data_dir, "line_corrections")
     with scratch_copy(winning_corrections(corrections)) as winners:
-        touched = refresh_gold(warehouse.gold, lines, winners).withColumn("refreshed", F.lit(True))
-    return null_safe_join(warehouse.gold.read(), touched, GOLD_KEY, "left").fillna(False)
+        touched = materialized(touched_lines(warehouse.silver.read(), winners).distinct())
+        refresh_gold(warehouse.gold, warehouse.silver, with_order_month(touched), winners)
+    groups = touched.select("productline", *year_and_month("orderdate")).distinct()
+    flagged = groups.withColumn("refreshed", F.lit(True))
+    return null_safe_join(warehouse.gold.read(), flagged, GOLD_KEY, "left").fillna(False)
 
 
 REFRESHED_GOLD_SQL = f"""
@@ -151,7 +155,5 @@ def zorder_write(
 
 
 def _file_number() -> Column:
-    """A number for a row's file, from its name ``part-<task>-<uuid>-c<count within the task>``."""
-    name = F.substring_index("_metadata.file_name", ".", 1)
-    task = F.substring_index(F.substring_index(name, "-", 2), "-", -1).cast("int")
-    return F.substring_index(name, "-c", -1).cast("int") * 2**MAX_TASK_BITS + task
+    """The number of the task that wrote a row's file, from its name ``part-<task>-...``."""
+    return F.split_part("_metadata.file_name", F.lit("-"), F.lit(2)).cast("int")

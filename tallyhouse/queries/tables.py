@@ -9,13 +9,19 @@ from tallyhouse.plans.gold import build_gold
 from tallyhouse.plans.silver import publish_silver, silver_lines
 from tallyhouse.plans.sql import (
     SELECT_ALL,
+    bridge_between,
     daily_sales,
     month_of_year_sales,
     restore_catalog,
     run_sql,
 )
 from tallyhouse.queries.inputs import order_lines, order_lines_table
-from tallyhouse.queries.sql_parts import QUANTITY_TOTAL, SALES_TOTAL, totals_by_partition
+from tallyhouse.queries.sql_parts import (
+    QUANTITY_TOTAL,
+    SALES_CENTS,
+    SALES_TOTAL,
+    totals_by_partition,
+)
 from tallyhouse.sources.datasets import write_dataset
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -125,3 +131,38 @@ DATE_RANGE_SALES_SQL = f"""
     WHERE productline = 'Games, Dice/Cards' AND orderdate BETWEEN '2023-11-15' AND '2024-02-29'
     GROUP BY orderdate
 """
+
+
+def period_sales_bridge(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    base: tuple[date, date] = (date(2023, 8, 15), date(2023, 12, 15)),
+    period: tuple[date, date] = (date(2024, 8, 15), date(2024, 12, 15)),
+) -> DataFrame:
+    """Store silver and explain each product's change between two ranges by volume and price."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    publish_silver(warehouse, order_lines(spark, data_dir))
+    return bridge_between(warehouse.silver, base, period)
+
+
+SALES_BRIDGE_SQL = f"""
+    WITH sides AS (
+        SELECT productcode, orderdate < '2024-01-01' AS is_base,
+               ({SALES_CENTS} * 100)::HUGEINT AS cents, {QUANTITY_TOTAL} AS units
+        FROM order_lines
+        WHERE orderdate BETWEEN '2023-08-15' AND '2023-12-15'
+           OR orderdate BETWEEN '2024-08-15' AND '2024-12-15'
+        GROUP BY ALL),
+    paired AS (
+        SELECT productcode, sum(if(is_base, cents, 0)) AS s0, sum(if(is_base, 0, cents)) AS s1,
+               sum(if(is_base, units, 0)) AS q0, sum(if(is_base, 0, units)) AS q1
+        FROM sides GROUP BY ALL)
+    SELECT productcode, s0 / 100 AS base_sales, s1 / 100 AS period_sales,
+           q0::BIGINT AS base_quantity, q1::BIGINT AS period_quantity,
+           volume / 100 AS volume_effect, (s1 - s0 - volume) / 100 AS price_effect
+    FROM (SELECT *, (q1 - q0) * s0 AS moved,
+                 if(q0 > 0 AND q1 > 0, sign(moved) * ((2 * abs(moved) + q0) // (2 * q0)), s1 - s0)
+                     AS volume
+          FROM paired)
+"""

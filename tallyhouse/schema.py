@@ -69,6 +69,8 @@ MODEL_TYPES = {
     "start_season": "array<double>",
     "bend_months": "array<int>",
     "slope_changes": "array<double>",
+    "leverage": "array<double>",
+    "mean_size": "double",
     "rolled_months": "int",
 }
 MODEL_KEY = ("family", "series")

@@ -19,24 +19,46 @@ def append_once(table: Table, rows: DataFrame, sender: str, batch: int) -> None:
 
     A sender numbers its batches in rising order and offers the same rows on every attempt.
     """
-    receipt_path = f"{table.path}/{RECEIPTS_FOLDER}/{sender}.json"
-    receipt = files.read_json(table.spark, receipt_path)
-    is_settled = bool(receipt and receipt["complete"])
-    if is_settled and receipt["batch"] >= batch:
+    if is_appended(table, sender, batch):
         return
-
-    prefix = f"part-{sender}-{batch}"
-    if not is_settled and files.exists(table.spark, receipt_path):
+    table.open(rows.schema)
+    receipt_path = _receipt_path(table, sender)
+    receipt = files.read_json(table.spark, receipt_path)
+    if not (receipt and receipt["complete"]) and files.exists(table.spark, receipt_path):
         table.register()
-        arrived = table.read().where(F.col("_metadata.file_name").startswith(f"{prefix}-"))
-        rows = rows.exceptAll(arrived.select(*rows.columns))
+        rows = rows.exceptAll(batch_rows(table, sender, batch).select(*rows.columns))
     files.write_json(table.spark, receipt_path, {"batch": batch, "complete": False})
-    table.append(rows, prefix)
+    table.append(rows, _file_prefix(sender, batch))
     files.write_json(table.spark, receipt_path, {"batch": batch, "complete": True})
 
 
+def is_appended(table: Table, sender: str, batch: int) -> bool:
+    """Whether the table has all rows of this batch."""
+    receipt = files.read_json(table.spark, _receipt_path(table, sender))
+    return bool(receipt and receipt["complete"] and receipt["batch"] >= batch)
+
+
+def batch_rows(table: Table, sender: str, batch: int) -> DataFrame:
+    """The rows that a batch has appended, from its files alone, until those are rewritten."""
+    prefix = f"{_file_prefix(sender, batch)}-"
+    return table.read().where(F.col("_metadata.file_name").startswith(prefix))
+
+
+def has_receipts(table: Table) -> bool:
+    """Whether any sender has appended a batch since the table was last replaced."""
+    return files.exists(table.spark, f"{table.path}/{RECEIPTS_FOLDER}")
+
+
 def has_unfinished_batch(table: Table) -> bool:
     """Whether a batch is half appended. Its files must keep their names until it is complete."""
     paths = files.children(table.spark, f"{table.path}/{RECEIPTS_FOLDER}")
     receipts = [files.read_json(table.spark, path) for path in paths]
     return not all(receipt and receipt["complete"] for receipt in receipts)
+
+
+def _receipt_path(table: Table, sender: str) -> str:
+    return f"{table.path}/{RECEIPTS_FOLDER}/{sender}.json"
+
+
+def _file_prefix(sender: str, batch: int) -> str:
+    return f"part-{sender}-{batch}"

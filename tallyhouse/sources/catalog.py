@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.sources import files
+from tallyhouse.sources.partitions import Partition
 
 
 def ensure_namespace(spark: SparkSession, namespace: str, folder: str | None = None) -> None:
@@ -39,7 +40,38 @@ def attach_table(
     )
 
 
+def add_partitions(
+    spark: SparkSession, name: str, columns: Sequence[str], partitions: Sequence[Partition]
+) -> None:
+    """Enter those of the partitions that the catalog doesn't know yet."""
+    if partitions:
+        specs = " ".join(_spec(columns, partition) for partition in partitions)
+        spark.sql(f"ALTER TABLE IDENTIFIER(:name) ADD IF NOT EXISTS {specs}", args={"name": name})
+
+
+def drop_partitions(
+    spark: SparkSession, name: str, columns: Sequence[str], partitions: Sequence[Partition]
+) -> None:
+    """Drop the entries of the partitions, where there are any."""
+    if partitions:
+        specs = ", ".join(_spec(columns, partition) for partition in partitions)
+        spark.sql(f"ALTER TABLE IDENTIFIER(:name) DROP IF EXISTS {specs}", args={"name": name})
+
+
 def table_location(spark: SparkSession, name: str) -> str:
     """The folder that a table's entry points to."""
     details = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name) AS JSON", args={"name": name})
     return files.qualified(spark, json.loads(details.first()[0])["location"])
+
+
+def _spec(columns: Sequence[str], partition: Partition) -> str:
+    """A partition clause. All but letters and digits are escaped, so any text is safe in it."""
+
+    def literal(value: str | None) -> str:
+        if value is None:
+            return "NULL"
+        escaped = (f"\\u{ord(c):04x}" if c.isascii() and not c.isalnum() else c for c in value)
+        return f"'{''.join(escaped)}'"
+
+    pairs = (f"`{column}` = {literal(value)}" for column, value in zip(columns, partition))
+    return f"PARTITION ({', '.join(pairs)})"

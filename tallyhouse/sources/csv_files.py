@@ -1,76 +1,101 @@
 """The CSV exports in which orders arrive."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.csv_text import is_blank, is_invisible
 from tallyhouse.operators.cleaning import enforce_schema
-from tallyhouse.schema import RAW_TYPES, ddl
+from tallyhouse.schema import ORDER_COLUMNS, RAW_TYPES, ddl
+from tallyhouse.session import materialized
 
-# The export dialect: a header, fields by position, and \" for a quote inside a quoted field.
+# The export dialect: fields by position, and \" for a quote inside a quoted field.
 # Naming a non-character as the escape's own escape keeps doubled backslashes as they are written.
-CSV_OPTIONS = {
-    "header": True,
-    "enforceSchema": True,
-    "mode": "PERMISSIVE",
-    "encoding": "UTF-8",
-    "quote": '"',
-    "escape": "\\",
-    "charToEscapeQuoteEscaping": "￿",
-    "recursiveFileLookup": True,
-}
-
-
-def read_raw(spark: SparkSession, path: str) -> DataFrame:
-    """Every data line under ``path`` as 25 text columns.
-
-    Each file's header and its blank lines are skipped. Empty and missing fields are null and
-    surplus fields are dropped. No field spans lines, so a large file is read by many tasks.
+DIALECT = {"quote": '"', "escape": "\\", "charToEscapeQuoteEscaping": "￿"}
+FILE_OPTIONS = {"header": True, "enforceSchema": True, "recursiveFileLookup": True}
+FILE_LIST_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+Paths = str | Sequence[str]
+
+
+def read_with_lineage(spark: SparkSession, paths: Paths, at: datetime | None = None) -> DataFrame:
+    """Every data line under the paths as 25 text columns, ``ingestion_time`` and ``source_file``.
+
+    Each file's header and its lines of only spaces are skipped. Empty and missing fields are null
+    and surplus fields are dropped. No field spans lines, so a large file is read by many tasks.
+    All rows get one time: ``at``, or else the clock's.
     """
-    return spark.read.schema(ddl(RAW_TYPES)).options(**CSV_OPTIONS).csv(path)
+    reader = spark.read.schema(ddl(RAW_TYPES)).options(**DIALECT, **FILE_OPTIONS)
+    rows = reader.csv(paths).withColumn("source_file", F.col("_metadata.file_path"))
+    lines = read_lines(spark, paths).where(~is_blank(F.col("line_text")))
+    if lines.where(is_invisible(F.col("line_text"))).count():
+        rows = rows.union(_overlooked_rows(lines))
+    time = F.lit(at or datetime.now(UTC)).alias("ingestion_time")
+    return rows.select(*ORDER_COLUMNS, time, "source_file")
 
 
-def read_typed(spark: SparkSession, path: str) -> DataFrame:
+def read_raw(spark: SparkSession, paths: Paths) -> DataFrame:
+    """Like ``read_with_lineage``, with only the 25 text columns."""
+    return read_with_lineage(spark, paths).select(*ORDER_COLUMNS)
+
+
+def read_typed(spark: SparkSession, paths: Paths) -> DataFrame:
     """Like ``read_raw``, under the declared types. What can't be read as its type is null.
 
     Spark's typed CSV reader isn't used, since it rejects padded numbers that bronze cleaning takes.
     """
-    return enforce_schema(read_raw(spark, path))
+    return enforce_schema(read_raw(spark, paths))
 
 
-def stream_raw(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """Like ``read_raw``, for the files that arrive in a watched folder."""
-    reader = spark.readStream.schema(ddl(RAW_TYPES)).options(**CSV_OPTIONS)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.csv(path)
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``source_file`` address of each file under ``path``. No file is opened."""
+    listed = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return listed.select(F.col("_metadata.file_path").alias("source_file"))
 
 
-def with_lineage(raw: DataFrame, at: datetime | None = None) -> DataFrame:
-    """Add ``ingestion_time`` and ``source_file``, the address of the file a row was read from.
+def stream_files(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
+    """Like ``list_files``, for the files that arrive in a watched folder."""
+    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch}
+    listed = spark.readStream.load(path, "binaryFile", FILE_LIST_SCHEMA, **options)
+    return listed.select(F.col("_metadata.file_path").alias("source_file"))
 
-    All rows of a run, or of a stream's batch, get one time: ``at``, or else the clock's.
-    """
-    clock = F.current_timestamp() if raw.isStreaming else F.lit(datetime.now(UTC))
-    return raw.withColumns(
-        {
-            "ingestion_time": F.lit(at) if at else clock,
-            "source_file": F.col("_metadata.file_path"),
-        }
-    )
 
-
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The unparsed lines under ``path``: ``file_name``, ``line_no`` and ``line_text``.
+def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
+    """The unparsed lines under the paths: ``file_name``, ``line_no`` and ``line_text``.
 
     ``line_no`` orders the lines of a file without counting them, which would take a pass over the
     file's earlier splits: it is the split's byte offset and the line's place in the split.
     """
-    text = spark.read.option("recursiveFileLookup", True).text(path)
+    text = spark.read.option("recursiveFileLookup", True).text(paths)
     offset = F.col("_metadata.file_block_start").alias("offset")
     return text.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.struct(offset, F.monotonically_increasing_id().alias("place")).alias("line_no"),
         F.col("value").alias("line_text"),
     )
+
+
+def _overlooked_rows(lines: DataFrame) -> DataFrame:
+    """The rows that Spark's CSV reader loses, because it takes control characters for blanks.
+
+    It drops every line of only those, and the first other line as the header. The true header is
+    the earliest of these lines; the rest are data.
+    """
+    text = F.col("line_text")
+    invisible = F.when(is_invisible(text), text).alias("invisible")
+    dropped = materialized(
+        lines.where(invisible.isNotNull() | (F.col("line_no.offset") == 0))
+        .groupBy("file_name", invisible)
+        .agg(F.min(F.struct("line_no", text)).alias("first"), F.count("*").alias("copies"))
+    )
+    headers = dropped.groupBy("file_name").agg(F.min("first.line_no").alias("header"))
+    n_dropped = F.nvl2("invisible", "copies", F.lit(1))
+    n_rows = n_dropped - (F.col("first.line_no") == F.col("header")).cast("int")
+    return (
+        dropped.join(headers, "file_name")
+        .withColumn("copy", F.explode(F.array_repeat(F.lit(True), n_rows.cast("int"))))
+        .select(F.from_csv("first.line_text", ddl(RAW_TYPES), DIALECT).alias("row"), "file_name")
+        .select("row.*", "file_name")
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tallyhouse.schema import ddl
 from tallyhouse.session import default_settings
+from tallyhouse.sources import files, staging
 
 COMPRESSION = "snappy"
 ROWS_PER_FILE = 1_000_000
@@ -36,11 +37,23 @@ def stream_dataset(
     return reader.parquet(path).select(*types)
 
 
-def write_dataset(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace a Parquet folder with ``rows`` and return what it now holds."""
-    with parquet_writer(balanced(rows, partition_by), partition_by) as writer:
-        writer.save(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+def write_dataset(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), rows_per_file: int = ROWS_PER_FILE
+) -> DataFrame:
+    """Replace a Parquet folder with ``rows`` and return what it now holds.
+
+    An existing folder keeps its old rows until the new ones are complete.
+    """
+    spark = rows.sparkSession
+    with parquet_writer(balanced(rows, partition_by), partition_by, rows_per_file) as writer:
+        if files.exists(spark, path):
+            with staging.new_stage(spark, path) as stage:
+                writer.save(f"{stage.path}/new")
+            staging.swap(spark, path, stage.path, [staging.WHOLE])
+            staging.retire(spark, path, stage.path)
+        else:
+            writer.save(path)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def balanced(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -55,11 +68,9 @@ def balanced(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 def parquet_writer(
     rows: DataFrame, partition_by: Sequence[str] = (), rows_per_file: int = ROWS_PER_FILE
 ) -> Iterator[DataFrameWriter]:
-    """A writer that replaces its whole target, whatever the session's overwrite mode is."""
-    writer = rows.write.format("parquet").mode("overwrite")
-    writer = writer.options(
-        compression=COMPRESSION, maxRecordsPerFile=rows_per_file, partitionOverwriteMode="static"
-    )
+    """A writer for a new folder. With 0 ``rows_per_file``, a task's file is never cut."""
+    writer = rows.write.format("parquet")
+    writer = writer.options(compression=COMPRESSION, maxRecordsPerFile=rows_per_file)
     settings = WIDE_ROW_SETTINGS | (MANY_FILES_SETTINGS if partition_by else {})
     with default_settings(rows.sparkSession, settings):
         yield writer.partitionBy(*partition_by) if partition_by else writer

@@ -1,9 +1,13 @@
 """Small metadata files and folders, on any file system that Hadoop can reach."""
 
 import json
+import re
 import uuid
+from functools import lru_cache
+from urllib.parse import unquote
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
@@ -47,6 +51,26 @@ def children(spark: SparkSession, location: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.listStatus(path))
 
 
+def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The entries below a folder that match a glob pattern, as sorted paths relative to it."""
+    system, path = _locate(spark, f"{_without_wildcards(folder)}/{pattern}")
+    found = (status.getPath().toString().split("/") for status in system.globStatus(path) or ())
+    return sorted("/".join(names[-1 - pattern.count("/") :]) for names in found)
+
+
+def pattern_for(address: str) -> str:
+    """The path under which Spark's readers find exactly the file with this URL-encoded address."""
+    return _without_wildcards(unquote(address))
+
+
+def move(spark: SparkSession, location: str, destination: str) -> None:
+    """Rename a file or folder to a location that is free."""
+    (system, source), (_, target) = _locate(spark, location), _locate(spark, destination)
+    system.mkdirs(target.getParent())
+    if system.exists(target) or not system.rename(source, target):
+        raise OSError(f"could not move {location} to {destination}")
+
+
 def write_json(spark: SparkSession, location: str, content: dict) -> None:
     """Create or replace a small JSON file."""
     system, path = _locate(spark, location)
@@ -71,7 +95,17 @@ def read_json(spark: SparkSession, location: str) -> dict | None:
         stream.close()
 
 
+def _without_wildcards(path: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and path for a location."""
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+    path_class, configuration = _hadoop(spark.sparkContext)
+    path = path_class(location)
+    return path.getFileSystem(configuration), path
+
+
+@lru_cache(maxsize=1)
+def _hadoop(context: SparkContext) -> tuple[JavaClass, JavaObject]:
+    return getattr(context._jvm, "org.apache.hadoop.fs.Path"), context._jsc.hadoopConfiguration()

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.versions import current_models
 from tallyhouse.schema import MODEL_TYPES
-from tallyhouse.sources.overwrite import empty_partition, overwrite_partitions
-from tallyhouse.sources.partitions import name_of_partition, partition_names
-from tallyhouse.sources.rewrite import finish_rewrites, open_table, rewrite
+from tallyhouse.sources.datasets import balanced, parquet_writer
+from tallyhouse.sources.partitions import has_own_key, partitions_of, with_keys
+from tallyhouse.sources.rewrite import rewrite
 from tallyhouse.sources.table import Table
 
 
@@ -23,8 +23,10 @@ class ModelStore:
 
     def load(self, family: str | None = None) -> DataFrame:
         """All stored models, or one family's without reading the others."""
-        models = self.table.read().select(*MODEL_TYPES)
-        return models if family is None else models.where(F.col("family") == family)
+        models = self.table.read_with_keys()
+        if family is not None:
+            models = models.where(has_own_key("family")).where(F.col("family") == family)
+        return models.select(*MODEL_TYPES)
 
     def save_trained(self, family: str, fits: DataFrame) -> None:
         """Stamp the fits of a training run and store them in place of the family's models.
@@ -33,31 +35,37 @@ class ModelStore:
         """
         stamp = {"family": F.lit(family), "trained_at": F.lit(datetime.now(UTC))}
         model_id = F.xxhash64("series", *stamp.values())
-        models = _in_store_layout(fits.withColumns(stamp | {"model_id": model_id}))
+        models = in_store_layout(fits.withColumns(stamp | {"model_id": model_id}))
         may_hold_models = self.table.exists()
-        open_table(self.table, models.schema)
-        overwrite_partitions(self.table, models)
+        self.table.open(models.schema)
+
+        # A stage would block the other families' readers, and fits can be computed again.
+        keyed, columns = with_keys(models, ["family"]), self.table.folder_columns()
+        with parquet_writer(balanced(keyed, columns), columns) as writer:
+            writer.save(self.table.path, mode="overwrite", partitionOverwriteMode="dynamic")
+        self.table.register()
         if may_hold_models:
             # A run without any series has overwritten nothing.
             outdated = self.load(family).where(F.col("trained_at") != stamp["trained_at"])
             if not outdated.isEmpty():
-                empty_partition(self.table, {"family": family})
+                self.update(family, lambda stored: stored.limit(0))
 
     def update(self, family: str, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace a family's models with what ``change`` makes of them."""
-        finish_rewrites(self.table)
-        partition = name_of_partition(self.table.spark, family=family)
-        rewrite(self.table, change(self.load(family)), [partition])
+        self.table.publish()
+        stored = self.load(family)
+        rewrite(self.table, change(stored), partitions_of(stored, self.table.partition_by))
 
     def upsert(self, models: DataFrame) -> None:
         """Store the models that are newer than the stored ones. Other series keep theirs."""
-        models = _in_store_layout(models)
-        open_table(self.table, models.schema)
-        families = partition_names(models, self.table.partition_by)
+        models = in_store_layout(models)
+        self.table.open(models.schema)
+        families = partitions_of(models, self.table.partition_by)
         rewrite(self.table, current_models(self.table.read(families).unionByName(models)), families)
 
 
-def _in_store_layout(models: DataFrame) -> DataFrame:
+def in_store_layout(models: DataFrame) -> DataFrame:
+    """Models with exactly the store's columns; those that they lack are null."""
     present = set(models.columns)
     missing = {
         name: F.lit(None).cast(kind) for name, kind in MODEL_TYPES.items() if name not in present

@@ -1,55 +1,101 @@
-"""How partition values are stored in folder names, and how partitions are named in lists."""
+"""How rows map to partitions, and partitions to folders and filters.
 
-from collections.abc import Callable, Sequence
+Not every text can be a folder's name. A text column that a table is partitioned by therefore stays
+in the data files, and a *key* derived from it names the folder.
+"""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+from collections import defaultdict
+from collections.abc import Sequence
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Spark reads a folder for empty text, or for the text __HIVE_DEFAULT_PARTITION__, back as null.
-# So empty text, and text that starts with this prefix, is stored with the prefix in front.
-ESCAPE_PREFIX = "__"
+# The values of a partition's folder columns, as text.
+Partition = tuple[str | None, ...]
+
+KEY_SUFFIX = "_key"
+DIGEST_PREFIX = "__"
+# A folder's name may have 255 bytes, and escaping can triple a value's length.
+MAX_KEY_BYTES = 64
+MAX_LISTED_PARTITIONS = 100_000
+
+# Spark's conventions for folder names: its name for null, and the characters that it escapes.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_ESCAPED = re.compile(r"""[\x01-\x1F\x7F"#%'*/:=?\\{\[\]^]""")
+
+
+def key_of(text: str) -> str:
+    """SQL for the key of a text expression: the text itself if that is safe, or else its digest."""
+    is_safe = (
+        f"{text} <> '' AND octet_length({text}) <= {MAX_KEY_BYTES}"
+        f" AND NOT startswith({text}, '{DIGEST_PREFIX}') AND NOT contains({text}, char(0))"
+    )
+    return f"if({is_safe}, {text}, concat('{DIGEST_PREFIX}', sha2({text}, 256)))"
+
+
+def has_own_key(name: str) -> str:
+    """SQL that holds for every stored row and lets a filter ``name = ...`` skip other folders."""
+    return f"`{name}{KEY_SUFFIX}` <=> {key_of(f'`{name}`')}"
 
 
-def stored_text(value: str) -> str:
-    """SQL for the partition value under which the text expression ``value`` is stored."""
-    needs_prefix = f"{value} = '' OR startswith({value}, '{ESCAPE_PREFIX}')"
-    return f"if({needs_prefix}, concat('{ESCAPE_PREFIX}', {value}), {value})"
+def with_keys(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Add the key of each text column in ``partition_by``."""
+    texts = [name for name, kind in rows.dtypes if name in partition_by and kind == "string"]
+    return rows.select("*", *(F.expr(key_of(f"`{n}`")).alias(n + KEY_SUFFIX) for n in texts))
 
 
-def original_text(value: str) -> str:
-    """SQL that undoes ``stored_text``. Filters on its result still prune partitions."""
-    unprefixed = f"substring({value}, {len(ESCAPE_PREFIX) + 1})"
-    return f"if(startswith({value}, '{ESCAPE_PREFIX}'), {unprefixed}, {value})"
+def folder_columns(columns: Sequence[str], partition_by: Sequence[str]) -> list[str]:
+    """Those of the stored ``columns`` that name folders. Files from elsewhere have no keys."""
+    return [name + KEY_SUFFIX if name + KEY_SUFFIX in columns else name for name in partition_by]
 
 
-def to_stored(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Make the text partition columns safe to write."""
-    return _convert(rows, partition_by, stored_text)
+def partitions_of(rows: DataFrame, partition_by: Sequence[str]) -> list[Partition]:
+    """The partitions that ``rows`` fall into. More than a catalog should hold is an error."""
+    keyed = with_keys(rows.select(*partition_by).distinct(), partition_by)
+    values = [F.col(name).cast("string") for name in folder_columns(keyed.columns, partition_by)]
+    found = keyed.select(*values).take(MAX_LISTED_PARTITIONS + 1)
+    if len(found) > MAX_LISTED_PARTITIONS:
+        raise ValueError(f"the rows fall into over {MAX_LISTED_PARTITIONS} partitions")
+    return [tuple(partition) for partition in found]
 
 
-def from_stored(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Give the text partition columns their original values back."""
-    return _convert(rows, partition_by, original_text)
+def in_partitions(columns: Sequence[str], partitions: Sequence[Partition]) -> Column:
+    """A filter of plain comparisons, which a metastore can evaluate, for the listed partitions."""
 
+    def is_among(name: str, values: list[str | None]) -> Column:
+        known = [value for value in values if value is not None]
+        tests = [F.col(name).isin(known)] * bool(known) + [F.isnull(name)] * (None in values)
+        return _any(tests)
 
-def partition_name(partition_by: Sequence[str]) -> Column:
-    """A row's partition as JSON text, so that partitions with nulls compare like any other."""
-    return F.to_json(F.struct(*partition_by), {"ignoreNullFields": "false"})
+    if len(columns) == 1:
+        return is_among(columns[0], [value for (value,) in partitions])
+    below = defaultdict(list)
+    for first, *rest in partitions:
+        below[first].append(rest)
+    name, *deeper = columns
+    return _any([is_among(name, [first]) & in_partitions(deeper, below[first]) for first in below])
 
 
-def partition_names(rows: DataFrame, partition_by: Sequence[str]) -> list[str]:
-    """The partitions that ``rows`` fall into. The list is no longer than the catalog's own."""
-    names = rows.select(*partition_by).distinct().select(partition_name(partition_by))
-    return sorted(name for (name,) in names.collect())
+def folder_of(columns: Sequence[str], partition: Partition) -> str:
+    """A partition's folder, relative to its table's."""
+    names = (
+        _NULL_FOLDER if value is None else _ESCAPED.sub(lambda m: f"%{ord(m[0]):02X}", value)
+        for value in partition
+    )
+    return "/".join(f"{column}={name}" for column, name in zip(columns, names))
 
 
-def name_of_partition(spark: SparkSession, **values: object) -> str:
-    """The name of the partition with these values, given in the order of its columns."""
-    row = spark.sql("VALUES (0)").select(*(F.lit(v).alias(name) for name, v in values.items()))
-    return row.select(partition_name(list(values))).first()[0]
+def partition_at(folder: str, depth: int) -> Partition:
+    """The partition that the last ``depth`` names of a folder's path stand for."""
+    names = folder.split("/")
+    values = (name.partition("=")[2] for name in names[len(names) - depth :])
+    return tuple(None if value == _NULL_FOLDER else unquote(value) for value in values)
 
 
-def _convert(rows: DataFrame, partition_by: Sequence[str], sql: Callable[[str], str]) -> DataFrame:
-    types = dict(rows.dtypes)
-    converted = {name: F.expr(sql(f"`{name}`")) for name in partition_by if types[name] == "string"}
-    return rows.withColumns(converted) if converted else rows
+def _any(tests: list[Column]) -> Column:
+    """A balanced disjunction; a chain of thousands would overflow the optimiser's stack."""
+    if len(tests) <= 1:
+        return tests[0] if tests else F.lit(False)
+    return _any(tests[: len(tests) // 2]) | _any(tests[len(tests) // 2 :])

@@ -1,26 +1,24 @@
-"""Replacing part of a table with rows that were computed from that table.
+"""Replacing some partitions of a table, usually with rows that were computed from them.
 
-Overwriting a Parquet partition removes its old files before the new ones are in place, so a stop
-at that moment would lose rows for good. The new rows are therefore staged beside the table first.
-Until they are complete the table is untouched; from then on, publishing them can be repeated
-until it succeeds. Every job that rewrites a table starts with ``finish_rewrites``.
+The rows are written once, into a stage, and published by renaming folders; see ``staging``. Every
+job that rewrites a table starts with ``Table.publish``, which finishes a stopped job's swap.
 """
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import null_safe_join
 from tallyhouse.session import default_settings
-from tallyhouse.sources import files
+from tallyhouse.sources import files, staging
 from tallyhouse.sources.appends import has_unfinished_batch
-from tallyhouse.sources.datasets import ROWS_PER_FILE, read_dataset
-from tallyhouse.sources.overwrite import FILE_SLOT, empty_partition, overwrite_partitions
-from tallyhouse.sources.partitions import partition_names
-from tallyhouse.sources.table import MANIFEST_FILE, Table, UnfinishedWriteError
+from tallyhouse.sources.datasets import ROWS_PER_FILE, balanced, parquet_writer
+from tallyhouse.sources.partitions import Partition, folder_of, partitions_of, with_keys
+from tallyhouse.sources.table import Table, UnfinishedWriteError
 
+# An optional column. Rows of a partition that share its value are written by the same task.
+FILE_SLOT = "file_slot"
 # By default each file counts 4 MB extra. Hundreds of small ones then inflate the size of all read
 # tasks, until the few files of the largest partition fit into a single one.
 EVEN_READ_SETTINGS = {"spark.sql.files.openCostInBytes": "64k"}
@@ -29,43 +27,40 @@ EVEN_READ_SETTINGS = {"spark.sql.files.openCostInBytes": "64k"}
 def rewrite(
     table: Table,
     rows: DataFrame,
-    partitions: Sequence[str] | None = None,
+    partitions: Sequence[Partition] | None = None,
     rows_per_file: int = ROWS_PER_FILE,
 ) -> None:
     """Make ``rows`` the content of the listed partitions, or of a whole unpartitioned table.
 
-    A listed partition that gets no rows is emptied. The files of all others are left alone.
+    A listed partition that gets no rows is emptied, and rows may start partitions that the table
+    doesn't have yet. The files of all others are left alone.
     """
     if bool(table.partition_by) != (partitions is not None):
         raise ValueError("list the partitions if, and only if, the table is partitioned")
     if has_unfinished_batch(table):
-        raise UnfinishedWriteError(f"let the stream that appends to {table.name} finish its batch")
-    if partitions is not None and not partitions:
-        return
+        raise UnfinishedWriteError(f"let the job that appends to {table.name} finish its batch")
     table.require_columns(rows.drop(FILE_SLOT))
+    if partitions is None:
+        table.replace(rows.hint("rebalance"))
+        return
 
-    stage = files.OwnFolder(table.spark, table.rewrites_folder)
-    try:
-        emptied = _stage(table, rows, partitions, stage.path)
-    except Exception:
+    spark, columns = table.spark, table.folder_columns()
+    listed = {folder_of(columns, partition) for partition in partitions}
+    dealt = _distributed(with_keys(rows, table.partition_by), columns)
+    with staging.new_stage(spark, table.path) as stage:
+        with (
+            default_settings(rows.sparkSession, EVEN_READ_SETTINGS),
+            parquet_writer(dealt, columns, rows_per_file) as writer,
+        ):
+            writer.save(f"{stage.path}/new")
+        filled = set(files.find(spark, f"{stage.path}/new", "/".join(["*=*"] * len(columns))))
+        if strays := [f for f in filled - listed if files.find(spark, f"{table.path}/{f}", "*")]:
+            raise ValueError(f"rows fall outside the partitions being rewritten: {sorted(strays)}")
+    if filled or listed:
+        staging.commit(spark, stage.path, sorted(filled), sorted(listed - filled))
+        table.publish()
+    else:
         stage.remove()
-        raise
-    manifest = {"emptied": emptied, "rows_per_file": rows_per_file}
-    files.write_json(table.spark, f"{stage.path}/{MANIFEST_FILE}", manifest)
-    _publish(table, stage.path, manifest)
-    stage.remove()
-
-
-def finish_rewrites(table: Table) -> None:
-    """Publish what a stopped job had staged. Its folder stays behind, marked as closed."""
-    for folder, manifest in table.unfinished_rewrites().items():
-        _publish(table, folder, manifest)
-
-
-def open_table(table: Table, schema: StructType) -> None:
-    """Make a table ready for changes: whole, in the catalog, and empty if it is new."""
-    finish_rewrites(table)
-    table.create_if_missing(schema)
 
 
 def upsert(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
@@ -73,34 +68,16 @@ def upsert(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
 
     The key must include the table's partition columns; only partitions with new rows are touched.
     """
-    finish_rewrites(table)
-    partitions = partition_names(rows, table.partition_by) if table.partition_by else None
+    table.publish()
+    partitions = partitions_of(rows, table.partition_by) if table.partition_by else None
     kept = null_safe_join(table.read(partitions), rows.select(*key), key, "left_anti")
     rewrite(table, kept.unionByName(rows), partitions)
 
 
-def _stage(
-    table: Table, rows: DataFrame, partitions: Sequence[str] | None, folder: str
-) -> list[str]:
-    """Write the new rows aside and return the listed partitions that none of them falls into."""
-    with default_settings(rows.sparkSession, EVEN_READ_SETTINGS):
-        rows.write.parquet(f"{folder}/rows")
-    if partitions is None:
-        return []
-    staged = table.spark.read.schema(rows.schema).parquet(f"{folder}/rows")
-    filled = set(partition_names(staged, table.partition_by))
-    if strays := filled.difference(partitions):
-        raise ValueError(f"rows fall outside the partitions being rewritten: {sorted(strays)}")
-    return sorted(set(partitions) - filled)
-
-
-def _publish(table: Table, folder: str, manifest: dict) -> None:
-    staged = read_dataset(table.spark, f"{folder}/rows")
-    if not table.partition_by:
-        table.replace(staged.hint("rebalance"))
-        return
-
-    overwrite_partitions(table, staged, manifest["rows_per_file"])
-    for partition in manifest["emptied"]:
-        empty_partition(table, json.loads(partition))
-    table.close_rewrite(folder)
+def _distributed(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Deal a partition's file slots to consecutive tasks; rows without slots are rebalanced."""
+    if FILE_SLOT not in rows.columns:
+        return balanced(rows, columns)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    task = F.pmod(F.hash(*columns) + F.col(FILE_SLOT).cast("bigint"), F.lit(tasks))
+    return rows.repartitionById(tasks, task.cast("int")).drop(FILE_SLOT)

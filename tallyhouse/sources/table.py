@@ -1,6 +1,5 @@
 """Parquet tables in the session's catalog."""
 
-import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -8,12 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.session import default_settings
-from tallyhouse.sources import catalog, files
+from tallyhouse.sources import catalog, files, staging
 from tallyhouse.sources.datasets import balanced, parquet_writer, read_dataset
-from tallyhouse.sources.partitions import from_stored, partition_name, to_stored
+from tallyhouse.sources.partitions import (
+    Partition,
+    folder_columns,
+    in_partitions,
+    partition_at,
+    with_keys,
+)
 
 LAYOUT_FILE = "_layout.json"
-MANIFEST_FILE = "manifest.json"
 # Finding partitions needs a list of their folders, not the size of every file in them.
 FOLDERS_ONLY_SETTINGS = {"spark.sql.hive.gatherFastStats": "false"}
 
@@ -36,38 +40,65 @@ class Table:
     partition_by: tuple[str, ...] = ()
     namespace_folder: str | None = None
 
-    @property
-    def rewrites_folder(self) -> str:
-        """Where new rows wait to be published. It lies outside what an overwrite clears."""
-        return f"{self.path.rstrip('/')}.rewrites"
-
     def exists(self) -> bool:
         """Whether the table has been stored, no matter if the catalog knows it."""
-        return files.exists(self.spark, self.path) or bool(self.unfinished_rewrites())
+        return files.exists(self.spark, self.path) or self._is_changing()
 
     def replace(self, rows: DataFrame) -> None:
-        """Create the table, or replace its schema and rows."""
-        self._ensure_namespace()
-        stored = balanced(to_stored(rows, self.partition_by), self.partition_by)
-        with parquet_writer(stored, self.partition_by) as writer:
-            writer.saveAsTable(self.name, path=files.qualified(self.spark, self.path))
-        self._write_layout(rows.schema)
-        for outdated in self.unfinished_rewrites():
-            self.close_rewrite(outdated)
+        """Create the table, or replace its schema and rows, which may come from the table itself.
+
+        The old table stays readable until the new one is complete, also if the write fails.
+        """
+        self.publish()
+        keyed = with_keys(rows, self.partition_by)
+        columns = folder_columns(keyed.columns, self.partition_by)
+        with staging.new_stage(self.spark, self.path) as stage:
+            with parquet_writer(balanced(keyed, columns), columns) as writer:
+                writer.save(f"{stage.path}/new")
+            self._write_layout(f"{stage.path}/new", keyed.schema)
+        staging.commit(self.spark, stage.path, [staging.WHOLE])
+        self.publish()
 
     def append(self, rows: DataFrame, file_prefix: str = "part") -> None:
         """Add rows in new files, creating the table if need be."""
-        self.create_if_missing(rows.schema)
+        self.open(rows.schema)
         self.require_columns(rows)
-        stored = balanced(to_stored(rows, self.partition_by), self.partition_by)
-        # Under an attempt number of its own, the commit can't adopt files that a dead job left.
-        naming = {
-            "mapreduce.output.basename": file_prefix,
-            "mapreduce.job.application.attempt.id": secrets.randbits(31),
-        }
-        with parquet_writer(stored, self.partition_by) as writer:
-            writer.mode("append").options(**naming).save(self.path)
-        self.register()
+        keyed, columns = with_keys(rows, self.partition_by), self.folder_columns()
+        with staging.new_stage(self.spark, self.path) as stage:
+            with parquet_writer(balanced(keyed, columns), columns) as writer:
+                writer.option("mapreduce.output.basename", file_prefix).save(stage.path)
+            written = files.find(self.spark, stage.path, "*/" * len(columns) + "*.parquet")
+            folders = {name.rpartition("/")[0] for name in written}
+            self.add_partitions([partition_at(folder, len(columns)) for folder in folders])
+            for name in written:
+                files.move(self.spark, f"{stage.path}/{name}", f"{self.path}/{name}")
+        stage.remove()
+        self.spark.catalog.refreshTable(self.name)
+
+    def publish(self) -> None:
+        """Swap in what has been staged for the table, by this job or by one that stopped."""
+        for stage, manifest in staging.committed(self.spark, self.path).items():
+            is_registered = self._is_registered()
+            staging.swap(self.spark, self.path, stage, **manifest)
+            if is_registered and staging.WHOLE not in manifest["filled"]:
+                filled, emptied = (
+                    [partition_at(folder, len(self.partition_by)) for folder in manifest[change]]
+                    for change in ("filled", "emptied")
+                )
+                catalog.drop_partitions(self.spark, self.name, self.folder_columns(), emptied)
+                self.add_partitions(filled)
+            else:
+                self.unregister()
+                self.register()
+            staging.retire(self.spark, self.path, stage)
+
+    def open(self, schema: StructType) -> None:
+        """Make the table ready for changes: whole, in the catalog, and empty if it is new."""
+        self.publish()
+        if not self.exists():
+            no_rows = self.spark.read.schema(schema).parquet()
+            self._write_layout(self.path, with_keys(no_rows, self.partition_by).schema)
+        self._ensure_registered()
 
     def require_columns(self, rows: DataFrame) -> None:
         """Raise unless ``rows`` has the table's columns and types, in any order."""
@@ -75,19 +106,14 @@ class Table:
         if sorted(rows.dtypes) != sorted(expected):
             raise ValueError(f"{self.name} has the columns {expected}, not {rows.dtypes}")
 
-    def create_if_missing(self, schema: StructType) -> None:
-        """Start an empty table, unless it exists already."""
-        if not self.exists():
-            self._write_layout(schema)
-        self.register()
-
     def register(self) -> None:
         """Enter the folder and all its partitions in the catalog, leaving the files as they are."""
         if not self._is_registered():
-            self._ensure_namespace()
-            catalog.attach_table(
-                self.spark, self.name, self.path, self._stored_schema(), self.partition_by
-            )
+            if namespace := self.name.rpartition(".")[0]:
+                catalog.ensure_namespace(self.spark, namespace, self.namespace_folder)
+            schema = self._stored_schema()
+            columns = folder_columns(schema.names, self.partition_by)
+            catalog.attach_table(self.spark, self.name, self.path, schema, columns)
         if self.partition_by:
             with default_settings(self.spark, FOLDERS_ONLY_SETTINGS):
                 self.spark.catalog.recoverPartitions(self.name)
@@ -98,28 +124,40 @@ class Table:
         if self._is_registered():
             catalog.drop_table(self.spark, self.name)
 
-    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
-        """The table's rows, or those of the partitions that ``partition_names`` listed."""
-        if self.unfinished_rewrites():
+    def add_partitions(self, partitions: Sequence[Partition]) -> None:
+        """Let the catalog see what these partitions now hold, without listing the others."""
+        if self.partition_by:
+            catalog.add_partitions(self.spark, self.name, self.folder_columns(), partitions)
+        self.spark.catalog.refreshTable(self.name)
+
+    def folder_columns(self) -> list[str]:
+        """The stored columns that name the partitions' folders."""
+        self._ensure_registered()
+        return folder_columns(self.spark.table(self.name).columns, self.partition_by)
+
+    def read(self, partitions: Sequence[Partition] | None = None) -> DataFrame:
+        """The table's rows, or those of the partitions that ``partitions_of`` listed."""
+        rows = self.read_with_keys()
+        columns = folder_columns(rows.columns, self.partition_by)
+        if partitions is not None:
+            rows = rows.where(in_partitions(columns, partitions))
+        return rows.drop(*set(columns).difference(self.partition_by))
+
+    def read_with_keys(self) -> DataFrame:
+        """The table as SQL sees it, with the keys of its text partition columns."""
+        if self._is_changing():
             raise UnfinishedWriteError(
                 f"{self.name} is being rewritten; if that job has stopped, run it again"
             )
-        if not self._is_registered():
-            self.register()
-        rows = from_stored(self.spark.table(self.name), self.partition_by)
-        if partitions is None:
-            return rows
-        return rows.where(partition_name(self.partition_by).isin(list(partitions)))
+        self._ensure_registered()
+        return self.spark.table(self.name)
 
-    def unfinished_rewrites(self) -> dict[str, dict]:
-        """The manifests of rewrites that are staged but not fully published, by their folders."""
-        folders = files.children(self.spark, self.rewrites_folder)
-        found = {path: files.read_json(self.spark, f"{path}/{MANIFEST_FILE}") for path in folders}
-        return {path: plan for path, plan in found.items() if plan}
+    def _is_changing(self) -> bool:
+        return bool(staging.committed(self.spark, self.path))
 
-    def close_rewrite(self, folder: str) -> None:
-        """Blank a staged rewrite's manifest, so that it is never published again."""
-        files.write_json(self.spark, f"{folder}/{MANIFEST_FILE}", {})
+    def _ensure_registered(self) -> None:
+        if not self._is_registered():
+            self.register()
 
     def _is_registered(self) -> bool:
         if not self.spark.catalog.tableExists(self.name):
@@ -129,16 +167,13 @@ class Table:
             raise ValueError(f"{self.name} belongs to {location}, not to {self.path}")
         return True
 
-    def _ensure_namespace(self) -> None:
-        if namespace := self.name.rpartition(".")[0]:
-            catalog.ensure_namespace(self.spark, namespace, self.namespace_folder)
-
-    def _write_layout(self, schema: StructType) -> None:
+    def _write_layout(self, folder: str, schema: StructType) -> None:
         # Folder names don't tell a partition column's type, and an empty table has no data file.
-        data_fields = [field for field in schema if field.name not in self.partition_by]
-        stored = StructType(data_fields + [schema[name] for name in self.partition_by])
+        columns = folder_columns(schema.names, self.partition_by)
+        data_fields = [field for field in schema if field.name not in columns]
+        stored = StructType(data_fields + [schema[name] for name in columns])
         layout = {"schema": stored.jsonValue(), "partition_by": self.partition_by}
-        files.write_json(self.spark, f"{self.path}/{LAYOUT_FILE}", layout)
+        files.write_json(self.spark, f"{folder}/{LAYOUT_FILE}", layout)
 
     def _stored_schema(self) -> StructType:
         if layout := files.read_json(self.spark, f"{self.path}/{LAYOUT_FILE}"):

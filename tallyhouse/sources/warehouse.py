@@ -32,6 +32,11 @@ class Warehouse:
         """The folder of raw order lines with their lineage."""
         return self.folder("bronze")
 
+    @property
+    def bronze_table(self) -> Table:
+        """Bronze as a table, for the jobs that add to it."""
+        return self.table("bronze")
+
     @property
     def quarantine(self) -> str:
         """The folder of bronze rows that were kept out of silver."""
@@ -44,9 +49,14 @@ class Warehouse:
 
     @property
     def sales_view(self) -> str:
-        """The name under which SQL sees silver, without its ``order_month`` column."""
+        """The name under which SQL sees silver, without its partition columns."""
         return f"{self.namespace}.sales"
 
+    @property
+    def sales_between(self) -> str:
+        """The SQL table function that reads silver from a first to a last day."""
+        return f"{self.namespace}_sales_between"
+
     @property
     def gold(self) -> Table:
         """Monthly totals per product line."""
@@ -81,6 +91,10 @@ class Warehouse:
         """The store of the models whose series are the values of an order column."""
         return ModelStore(self.table(f"{key}_models", "family"))
 
+    def forecast_history(self, key: str) -> Table:
+        """Every issued forecast of the series of an order column, by the month of its issue."""
+        return self.table(f"{key}_forecast_history", "issue_month")
+
     def folder(self, name: str) -> str:
         """A location under the root."""
         return f"{self.root.rstrip('/')}/{name}"

@@ -2,40 +2,53 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tallyhouse.operators.cleaning import clean_lines, with_order_month
 from tallyhouse.operators.versions import winning_corrections
 from tallyhouse.plans.maintenance import merge_winners
 from tallyhouse.plans.silver import create_sales_view
-from tallyhouse.sources.csv_files import stream_raw, with_lineage
+from tallyhouse.schema import BRONZE_TYPES, ddl
+from tallyhouse.sources import files
+from tallyhouse.sources.csv_files import read_with_lineage, stream_files
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.sinks import (
-    LARGE_STATE_SETTINGS,
-    append_files,
-    append_rows,
-    apply_updates,
-    start,
-)
+from tallyhouse.streaming.sinks import LARGE_STATE_SETTINGS, append_rows, apply_updates, start
+
+FILES_PER_BATCH = 10_000
 
 
 def ingest_csv(
     warehouse: Warehouse,
     csv_path: str,
     every: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
-    """Append each CSV file that arrives in a folder to bronze, exactly once."""
-    raw = stream_raw(warehouse.spark, csv_path, files_per_batch)
-    return start(append_files(with_lineage(raw), warehouse.bronze), warehouse, "bronze", every)
+    """Append each CSV file that arrives in a folder to bronze, exactly once.
+
+    The stream tracks the files, and each batch of them goes through the reader that ``extract``
+    uses, under the same text schema, so both give the same rows.
+    """
+    spark, bronze = warehouse.spark, warehouse.bronze_table
+    if files.exists(spark, f"{bronze.path}/_SUCCESS"):
+        raise ValueError(f"a batch job wrote {bronze.path}; a stream would load its files again")
+
+    def read_files(arrived: DataFrame) -> DataFrame:
+        addresses = arrived.take(files_per_batch)
+        return read_with_lineage(spark, [files.pattern_for(address) for (address,) in addresses])
+
+    bronze.open(StructType.fromDDL(ddl(BRONZE_TYPES)))
+    sink = append_rows(stream_files(spark, csv_path, files_per_batch), bronze, read_files)
+    return start(sink, warehouse, "bronze", every)
 
 
 def append_silver(
     warehouse: Warehouse, bronze: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Clean a stream of bronze rows and append each to its partition of silver, however late."""
-    sink = append_rows(with_order_month(clean_lines(bronze)), warehouse.silver)
+    lines = clean_lines(bronze)
+    warehouse.silver.open(with_order_month(lines).schema)
     create_sales_view(warehouse)
-    return start(sink, warehouse, "silver", every)
+    return start(append_rows(lines, warehouse.silver, with_order_month), warehouse, "silver", every)
 
 
 def apply_corrections(

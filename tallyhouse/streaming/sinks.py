@@ -6,10 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhouse.session import default_settings, scratch_copy
-from tallyhouse.sources import files
-from tallyhouse.sources.appends import append_once
-from tallyhouse.sources.datasets import COMPRESSION, ROWS_PER_FILE
-from tallyhouse.sources.rewrite import open_table
+from tallyhouse.sources.appends import append_once, is_appended
 from tallyhouse.sources.table import Table
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -22,23 +19,17 @@ LARGE_STATE_SETTINGS = {
 }
 
 
-def append_files(rows: DataFrame, path: str) -> DataStreamWriter:
-    """A sink that adds Parquet files to a folder. Readers see a batch only once it is committed."""
-    if files.exists(rows.sparkSession, f"{path}/_SUCCESS"):
-        raise ValueError(f"a batch job wrote {path}; a stream's file log would hide those rows")
-    writer = rows.writeStream.format("parquet")
-    return writer.options(path=path, compression=COMPRESSION, maxRecordsPerFile=ROWS_PER_FILE)
-
-
-def append_rows(rows: DataFrame, table: Table) -> DataStreamWriter:
-    """A sink that adds rows to a table which batch jobs may also load, correct and compact."""
+def append_rows(
+    arrivals: DataFrame, table: Table, rows_of: Callable[[DataFrame], DataFrame]
+) -> DataStreamWriter:
+    """A sink that adds each batch's ``rows_of`` to a table which batch jobs may also change."""
 
     def append_batch(batch: DataFrame, batch_id: int) -> None:
         query_id = table.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        append_once(table, batch, query_id, batch_id)
+        if not is_appended(table, query_id, batch_id):
+            append_once(table, rows_of(batch), query_id, batch_id)
 
-    open_table(table, rows.schema)
-    return rows.writeStream.foreachBatch(append_batch)
+    return arrivals.writeStream.foreachBatch(append_batch)
 
 
 def apply_updates(aggregate: DataFrame, apply: Callable[[DataFrame], None]) -> DataStreamWriter:

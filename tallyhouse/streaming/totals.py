@@ -1,36 +1,42 @@
 """Streams that keep totals current while order lines arrive.
 
-None has a watermark: orders are loaded months late and must still count. Sums are kept exact in
-the stream's state and rounded only on the way out.
+None has a watermark: orders are loaded months late and must still count.
+
+Gold and the forecast tracking follow the warehouse's silver table. A new file there may hold new
+lines, or old ones that a compaction or a merge has rewritten. So a batch only tells which months
+to look at, and their totals are summed afresh from silver. These two streams keep no state.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallyhouse.forecasting.scoring import FORECAST_KEY, attainment, latest_forecasts
+from tallyhouse.forecasting.scoring import attainment, latest_forecasts
 from tallyhouse.forecasting.series import series_totals
 from tallyhouse.functions.money import money_sum
+from tallyhouse.operators.cleaning import with_order_month
 from tallyhouse.operators.totals import monthly_totals
-from tallyhouse.schema import GOLD_KEY, ORDER_TYPES
-from tallyhouse.session import materialized
-from tallyhouse.sources.rewrite import open_table, upsert
+from tallyhouse.plans.maintenance import refresh_gold
+from tallyhouse.schema import ORDER_TYPES
+from tallyhouse.session import materialized, scratch_copy
+from tallyhouse.sources.partitions import in_partitions, partitions_of
+from tallyhouse.sources.rewrite import rewrite, upsert
+from tallyhouse.sources.table import Table
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.sinks import LARGE_STATE_SETTINGS, apply_updates, start
 
 DAY_KEY = ("productline", "orderdate")
 
 
-def keep_gold_current(
-    warehouse: Warehouse, lines: DataFrame, every: str | None = None
-) -> StreamingQuery:
-    """Upsert into gold, after each batch, the monthly totals that it changed."""
-    totals, gold = monthly_totals(lines), warehouse.gold
-    open_table(gold, totals.schema)
-    sink = apply_updates(totals, lambda changed: upsert(gold, changed, GOLD_KEY))
+def keep_gold_current(warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+    """Upsert into gold, after each batch of silver's new files, the monthly totals they touch."""
+    lines, gold = stream_silver(warehouse.silver), warehouse.gold
+    gold.open(monthly_totals(lines).schema)
+    sink = _on_changes(lines, warehouse.silver, partial(refresh_gold, gold, warehouse.silver))
     return start(sink, warehouse, "gold", every)
 
 
@@ -52,26 +58,59 @@ def keep_daily_sales_current(
         F.count("*").alias("n_lines"), money_sum("sales").alias("total_sales")
     )
     table = warehouse.daily_sales
-    open_table(table, totals.schema)
+    table.open(totals.schema)
     sink = apply_updates(totals, lambda changed: upsert(table, changed, DAY_KEY))
     return start(sink, warehouse, "daily_sales", every, LARGE_STATE_SETTINGS)
 
 
 def track_forecasts(
-    warehouse: Warehouse, lines: DataFrame, issued: DataFrame, every: str | None = None
+    warehouse: Warehouse, issued: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each product's sales of a month beside its latest forecasts for that month.
+    """Keep each product's sales of a month in silver beside its latest forecasts for that month.
 
-    Lines are summed before they meet the forecasts, and only months with new sales are rewritten.
-    The forecasts are those in ``issued`` when the stream starts.
+    Only the months that have both new files and forecasts are read and rewritten. The forecasts
+    are those in ``issued`` when the stream starts.
     """
+    silver, table = warehouse.silver, warehouse.forecast_tracking
     forecasts = materialized(latest_forecasts(issued))
-    totals, table = series_totals(lines, "productcode"), warehouse.forecast_tracking
-    open_table(table, attainment(forecasts, totals).schema)
-    sink = apply_updates(
-        totals, lambda changed: upsert(table, attainment(forecasts, changed), FORECAST_KEY)
-    )
-    return start(sink, warehouse, "forecast_tracking", every, LARGE_STATE_SETTINGS)
+    forecast_months = materialized(forecasts.select("ds").distinct())
+
+    def tracked(lines: DataFrame) -> DataFrame:
+        return attainment(forecasts, series_totals(lines, "productcode"))
+
+    def refresh(touched: DataFrame) -> None:
+        months = touched.select(F.col("order_month").alias("ds")).intersect(forecast_months)
+        if partitions := partitions_of(months, ["ds"]):
+            lines = silver.read().where(in_partitions(["order_month"], partitions))
+            rewrite(table, tracked(lines), partitions)
+
+    table.open(tracked(silver.read()).schema)
+    sink = _on_changes(stream_silver(silver), silver, refresh)
+    return start(sink, warehouse, "forecast_tracking", every)
+
+
+def stream_silver(silver: Table) -> DataFrame:
+    """The order lines in silver's files as they appear, under the table's schema.
+
+    A file that a rewrite takes away before it is read is skipped; its successor follows.
+    """
+    reader = silver.spark.readStream.schema(silver.read().drop("order_month").schema)
+    return reader.options(recursiveFileLookup=True, ignoreMissingFiles=True).parquet(silver.path)
+
+
+def _on_changes(
+    lines: DataFrame, silver: Table, refresh: Callable[[DataFrame], None]
+) -> DataStreamWriter:
+    """A sink that hands ``refresh`` each ``productline`` and ``order_month`` of a batch."""
+
+    def refresh_batch(batch: DataFrame, _batch_id: int) -> None:
+        months = with_order_month(batch).select(*silver.partition_by).distinct()
+        with scratch_copy(months) as touched:
+            # Another application may have written the files, unknown to this one's catalog.
+            silver.add_partitions(partitions_of(touched, silver.partition_by))
+            refresh(touched)
+
+    return lines.writeStream.foreachBatch(refresh_batch)
 
 
 def _without_nearby_copies(rows: DataFrame) -> DataFrame:

@@ -47,6 +47,7 @@ TABLE_TYPES = {
 ODD_NAMES = [
     *(None, "", " ", "KITES", "Kites ", "Games, Dice/Cards", "Kits 1:24", "Poupées 🪁"),
     *("007", "100% a=b", 'O\'Neil \\ "x"', "__HIVE_DEFAULT_PARTITION__", "__", "null"),
+    "Très long / " * 25,
 ]
 ODD_AMOUNTS = [None, math.nan, math.inf, -math.inf, 0.0, 1.005, -2.675, 0.0049, 1234.56789]
 CORRUPT_TEXT = {
@@ -145,6 +146,8 @@ def _csv_lines(bronze: list[dict]) -> list[dict]:
         "_late start, 100%.csv": ["", "  ", header.lower(), *rows[100:200], "   ", ",,,"],
         "depot/é.csv": ['"' + header.replace(",", '","') + '"', *rows[200:], *rows[:3]],
         "wrong header.csv": ["a,b", rows[5], "a,b", rows[6] + ',"x,y",z'],
+        "tabs.csv": [header, "\t", rows[7], " \t", "\t", "\x1a"],
+        "tab as header.csv": ["", "\t", header, "\t"],
         "only header.csv": [header + ","],
         "only blanks.csv": ["", " "],
     }

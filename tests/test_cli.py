@@ -46,10 +46,30 @@ def test_single_jobs_chain_from_files_to_forecasts(run, select, tmp_path):
         run(command)
     run("forecast", "--horizon", 1)
     assert select("DISTINCT series, yhat", "productline_forecasts") == [("Kites", 140)]
+    assert select("count(yhat_lower)", "productline_forecast_bands") == [(2,)]
     run("train", "--per", "productcode", "--family", "smoothing")
     assert select("family, series", "productcode_models") == [("smoothing", "K1")]
 
 
+def test_reports_and_scores_come_from_the_warehouse_that_was_loaded(spark, run, select, tmp_path):
+    write_csv(tmp_path / "in" / "a.csv", ORDERS[:3])
+    run("etl", tmp_path / "in")
+    write_csv(tmp_path / "in" / "b.csv", ORDERS[3:])
+    run("load-new", tmp_path / "in")
+    run("report")
+    run("report", "top_product_categories")
+    assert select("productline, total_sales", "top_product_categories") == [("Kites", 460)]
+    assert select("max(month_change)", "monthly_sales_trend") == [(10,)]
+    assert select("DISTINCT row_count", "data_quality_report") == [(4,)]
+
+    ranges = ["--base", month(0), month(1), "--period", month(2), month(3)]
+    run("bridge", *ranges, "--output", tmp_path / "bridge")
+    assert rows_of(spark.read.parquet(str(tmp_path / "bridge")), "volume_effect") == [(40,)]
+    run("issue")
+    run("score")
+    assert select("DISTINCT n_obs", "productline_models") == [(4,)]
+
+
 def test_a_full_run_and_its_upkeep(spark, run, select, tmp_path, capsys):
     csv = write_csv(tmp_path / "in" / "a.csv", ORDERS)
     run("audit-files", csv)

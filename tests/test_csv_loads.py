@@ -74,7 +74,7 @@ def test_the_whole_load_gives_the_same_layers_when_run_again(spark, warehouse, d
         assert rows_of(run_etl(warehouse, dirty_csv)) == [row + row[3:] for row in DIRTY_GOLD]
         view = spark.sql(f"SELECT * FROM {warehouse.sales_view.upper()}")
         assert (tuple(view.columns), view.count()) == (SILVER_COLUMNS, len(DIRTY_LINES))
-    assert (Path(warehouse.silver.path) / "productline=Kites" / "order_month=2003-02-01").is_dir()
+    assert Path(warehouse.silver.path, "productline_key=Kites", "order_month=2003-02-01").is_dir()
 
 
 def test_the_direct_load_equals_the_load_through_bronze(warehouse, dirty_csv, capsys):
@@ -100,3 +100,11 @@ def test_a_file_that_many_tasks_read_has_one_header(spark, tmp_path, tiny_splits
     [audit] = audit_files(read_lines(spark, str(tmp_path))).drop("file_name").collect()
     assert tuple(audit) == (True, 103, 2, 1, 1, 1)
     assert read_raw(spark, str(tmp_path)).count() == audit.data_lines
+
+
+def test_lines_of_only_tabs_or_control_characters_are_rows(spark, tmp_path, tiny_splits):
+    (tmp_path / "a.csv").write_text("\n".join([HEADER, *["1", "\t", " ", "\x1a "] * 200]))
+    (tmp_path / "b.csv").write_text("\n".join([" ", "\t", "2", "\t"]))
+    counts = read_raw(spark, str(tmp_path)).groupBy("ordernumber").count()
+    assert rows_of(counts) == [("\t", 201), ("\x1a ", 200), ("1", 200), ("2", 1)]
+    assert rows_of(audit_files(read_lines(spark, str(tmp_path))), "data_lines") == [(2,), (600,)]

@@ -9,14 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.cleaning import with_order_month
-from tallyhouse.operators.layout import interleave_bits
+from tallyhouse.operators.layout import interleave_bits, zordered
 from tallyhouse.operators.totals import monthly_totals
 from tallyhouse.plans.gold import build_gold
 from tallyhouse.plans.maintenance import backfill, compact, merge_corrections, write_zordered
 from tallyhouse.plans.silver import publish_silver, silver_lines
+from tallyhouse.queries.inputs import order_lines
 from tallyhouse.queries.maintenance import zorder_write
 from tallyhouse.queries.tables import ALL_ORDER_LINES_SQL
-from tests.building import data_files, frame, month, rows_of
+from tests.building import data_files, frame, month, plan_of, rows_of
 from tests.comparing import assert_matches_sql
 from tests.odd_tables import write_tables
 
@@ -59,7 +60,7 @@ def test_a_merge_moves_deletes_and_adds_lines_and_keeps_gold_in_step(spark, ware
         ]
         assert rows_of(warehouse.gold.read()) == rows_of(monthly_totals(merged))
     kept = untouched_partitions(before, warehouse.silver.path)
-    assert kept == {f"productline=Kites/order_month={month(3)}"}
+    assert kept == {f"productline_key=Kites/order_month={month(3)}"}
 
 
 def test_a_backfill_replaces_exactly_its_days(spark, warehouse):
@@ -111,6 +112,12 @@ def test_the_curve_interleaves_bits_from_the_lowest_up(spark):
     assert spark.range(1).select(key).first()[0] == 0b01_10_11
 
 
+def test_clustering_takes_as_many_tasks_as_it_needs_in_a_small_plan(spark, small_dir):
+    lines = order_lines(spark, small_dir)
+    plan = plan_of(zordered(lines, ["orderdate", "productcode"], 1, min_tasks=1_000_000))
+    assert ", 1000000)" in plan and len(plan) < 100_000
+
+
 def test_clustering_refuses_to_overwrite_its_own_input(spark, warehouse):
     publish_silver(warehouse, frame(spark, "order_lines", [line(1, month(0))]))
     with pytest.raises(ValueError, match="would delete"):

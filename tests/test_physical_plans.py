@@ -6,13 +6,17 @@ from datetime import UTC, date, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.forecasting.series import monthly_histories
+from tallyhouse.forecasting.smoothing import states_by_month
 from tallyhouse.operators import joins
+from tallyhouse.operators.cleaning import with_order_month
 from tallyhouse.plans.bronze import store_by_ingestion_date
-from tallyhouse.plans.silver import publish_silver
-from tallyhouse.plans.sql import daily_sales
+from tallyhouse.plans.gold import build_gold
+from tallyhouse.plans.maintenance import refresh_gold
+from tallyhouse.plans.silver import publish_silver, silver_lines
+from tallyhouse.plans.sql import bridge_between, daily_sales, run_sql
 from tallyhouse.queries import forecasts, maintenance, models, quality, reports, series, totals
-from tallyhouse.sources.partitions import name_of_partition
-from tests.building import data_files, frame, month, plan_of
+from tests.building import data_files, frame, month, plan_of, rows_of, series_lines
 from tests.comparing import assert_matches_sql
 from tests.test_queries_against_sql import STATEMENTS
 
@@ -112,12 +116,40 @@ def test_filters_on_silver_open_only_the_matching_partitions(spark, warehouse):
     publish_silver(warehouse, frame(spark, "order_lines", rows))
     silver = warehouse.silver
 
-    spoil_files_outside(silver.path, "productline=a")
+    spoil_files_outside(silver.path, "productline_key=a")
     assert spark.table(warehouse.sales_view).where("productline = 'a'").count() == 3
-    spoil_files_outside(silver.path, f"productline=a/order_month={month(1)}")
+    assert silver_lines(warehouse).where("productline = 'a'").count() == 3
+    spoil_files_outside(silver.path, f"productline_key=a/order_month={month(1)}")
     assert daily_sales(silver, "a", month(1), month(1).replace(day=28)).count() == 1
-    partition = name_of_partition(spark, productline="a", order_month=month(1))
-    assert silver.read([partition]).count() == 1
+    assert silver.read([("a", str(month(1)))]).count() == 1
+
+
+def test_dates_alone_keep_every_reader_from_opening_other_months(spark, warehouse):
+    rows = [{"productline": "a", "orderdate": month(t), "sales": 2.0} for t in range(3)]
+    publish_silver(warehouse, frame(spark, "order_lines", rows))
+    build_gold(warehouse, silver_lines(warehouse).limit(0))
+    spoil_files_outside(warehouse.silver.path, f"productline_key=a/order_month={month(1)}")
+    days = month(1), month(1).replace(day=20)
+
+    assert rows_of(silver_lines(warehouse, *days), "sales") == [(2.0,)]
+    statement = f"SELECT sales FROM {warehouse.sales_between}(:first, :last)"
+    assert rows_of(run_sql(spark, statement, first=days[0], last=days[1])) == [(2.0,)]
+    assert rows_of(bridge_between(warehouse.silver, days, days), "period_sales") == [(2.0,)]
+    touched = with_order_month(frame(spark, "order_lines", rows[1:2]))
+    refresh_gold(warehouse.gold, warehouse.silver, touched, frame(spark, "line_corrections", []))
+    assert rows_of(warehouse.gold.read(), "month", "total_sales") == [(month(1).month, 2.0)]
+
+
+def test_the_consistency_audit_scans_twice(spark, small_dir):
+    assert operators(quality.line_consistency_audit(spark, small_dir)).count("Scan") == 2
+
+
+def test_a_stray_year_does_not_copy_a_long_history_into_each_month(spark):
+    lines = series_lines({"s": range(48)})
+    lines.append(lines[0] | {"orderdate": date(9999, 1, 1)})
+    months = states_by_month(monthly_histories(frame(spark, "order_lines", lines)), before=2)
+    assert "y" not in months.columns
+    assert months.agg(F.count("*"), F.max(F.size("nearby"))).first() == (95_745, 3)
 
 
 def test_one_load_of_bronze_is_read_alone(spark, tmp_path):

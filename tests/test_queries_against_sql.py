@@ -36,6 +36,7 @@ STATEMENTS = {
     tables.sql_sales_scan: tables.ALL_ORDER_LINES_SQL,
     tables.sql_month_of_year_sales: tables.MONTH_OF_YEAR_SALES_SQL,
     tables.sql_date_range_sales: tables.DATE_RANGE_SALES_SQL,
+    tables.period_sales_bridge: tables.SALES_BRIDGE_SQL,
     maintenance.latest_line_versions: maintenance.LATEST_LINE_VERSIONS_SQL,
     maintenance.corrections_merge: maintenance.CORRECTED_LINES_SQL,
     maintenance.gold_incremental_refresh: maintenance.REFRESHED_GOLD_SQL,
@@ -57,6 +58,7 @@ STATEMENTS = {
     reports.top_products_per_line: reports.TOP_PRODUCTS_SQL,
     reports.product_abc_classes: reports.ABC_CLASSES_SQL,
     reports.customer_sales_summary: reports.CUSTOMER_SUMMARY_SQL,
+    reports.customer_cohort_retention: reports.COHORT_RETENTION_SQL,
     reports.monthly_order_values: reports.ORDER_VALUES_SQL,
     reports.products_ordered_together: reports.PRODUCT_PAIRS_SQL,
     quality.csv_file_audit: quality.FILE_AUDIT_SQL,

@@ -3,11 +3,14 @@
 from collections.abc import Callable
 from datetime import UTC, date, datetime
 from pathlib import Path
+from urllib.parse import unquote
 
 import pyarrow.parquet as pq
 import pytest
 
+from tallyhouse.operators.cleaning import with_order_month
 from tallyhouse.plans.bronze import extract
+from tallyhouse.plans.gold import build_gold
 from tallyhouse.plans.maintenance import compact
 from tallyhouse.plans.silver import publish_silver, silver_lines
 from tallyhouse.sources.datasets import read_dataset, stream_dataset
@@ -42,13 +45,21 @@ def feed(warehouse, table: str, job: Callable, batches: list[list[dict]]) -> Non
         run_and_replay(warehouse, lambda: job(warehouse, stream))
 
 
+def feed_silver(warehouse, job: Callable, batches: list[list[dict]]) -> None:
+    """Append each batch to silver in turn, restarting the job for it and replaying it."""
+    for rows in batches:
+        warehouse.silver.append(with_order_month(frame(warehouse.spark, "order_lines", rows)))
+        run_and_replay(warehouse, lambda: job(warehouse))
+
+
 def test_each_csv_file_is_loaded_once_and_a_renamed_copy_again(spark, warehouse, tmp_path):
-    for name in ("a.csv", "b.csv"):
-        write_csv(tmp_path / "in" / name, [{"ordernumber": 1}] * 2)
+    for name in ("a.csv", "b [1].csv"):
+        with open(write_csv(tmp_path / "in" / name, [{"ordernumber": 1}] * 2), "a") as file:
+            file.write("\n\t")
         run_and_replay(warehouse, lambda: ingest_csv(warehouse, str(tmp_path / "in")))
     bronze = read_dataset(spark, warehouse.bronze).where("ingestion_time IS NOT NULL")
-    loaded = [Path(source).name for (source,) in rows_of(bronze, "source_file")]
-    assert loaded == ["a.csv", "a.csv", "b.csv", "b.csv"]
+    loaded = [unquote(Path(source).name) for (source,) in rows_of(bronze, "source_file")]
+    assert loaded == ["a.csv"] * 3 + ["b [1].csv"] * 3
 
 
 def test_a_stream_refuses_a_folder_that_a_batch_job_wrote(warehouse, tmp_path):
@@ -82,10 +93,23 @@ def test_a_stream_with_a_new_checkpoint_is_not_mistaken_for_a_replay(warehouse):
 
 def test_gold_is_rounded_once_and_not_per_batch(warehouse):
     crumb = {"orderdate": DAY, "sales": 0.004, "quantityordered": 1}
-    feed(warehouse, "order_lines", keep_gold_current, [[crumb, {"sales": 2.0}], [crumb]])
+    feed_silver(warehouse, keep_gold_current, [[crumb, {"sales": 2.0}], [crumb]])
     assert rows_of(warehouse.gold.read()) == [(None, None, None, 2.0, 0), (None, 2024, 2, 0.01, 2)]
 
 
+def test_streamed_gold_continues_a_batch_built_one_and_survives_compaction(spark, warehouse):
+    publish_silver(warehouse, frame(spark, "order_lines", [{"orderdate": DAY, "sales": 1000.0}]))
+    build_gold(warehouse, silver_lines(warehouse))
+    feed_silver(warehouse, keep_gold_current, [[{"orderdate": DAY, "sales": 5.0}]])
+    assert rows_of(warehouse.gold.read(), "total_sales") == [(1005,)]
+
+    unseen = frame(spark, "order_lines", [{"orderdate": DAY, "sales": 2.0}])
+    warehouse.silver.append(with_order_month(unseen))
+    assert compact(warehouse.silver)
+    keep_gold_current(warehouse).awaitTermination()
+    assert rows_of(warehouse.gold.read(), "total_sales") == [(1007,)]
+
+
 def test_a_line_delivered_again_counts_once_and_a_changed_one_again(spark, warehouse):
     line = {"orderdate": DAY, "sales": 5.0, "priceeach": 0.0, "source_file": "a"}
     unpriced = line | {"priceeach": float("nan")}
@@ -119,6 +143,8 @@ def test_sales_are_tracked_against_the_latest_forecast(spark, warehouse):
     issued = frame(spark, "issued_forecasts", issues)
     sale = {"productcode": "P", "orderdate": DAY, "sales": 5.0}
     batches = [[sale], [sale, sale | {"productcode": "Q"}]]
-    feed(warehouse, "order_lines", lambda *inputs: track_forecasts(*inputs, issued), batches)
+    feed_silver(warehouse, lambda house: track_forecasts(house, issued), batches)
+    assert compact(warehouse.silver)
+    track_forecasts(warehouse, issued).awaitTermination()
     tracked = rows_of(warehouse.forecast_tracking.read(), "family", "attainment", "exceeded")
     assert tracked == [("a", 1.25, True), ("b", None, True), ("c", 1.0, False)]

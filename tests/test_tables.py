@@ -1,20 +1,21 @@
 """Tables, their catalog entries, and rewrites that survive a stop."""
 
-import shutil
 from collections import Counter
 from dataclasses import replace
 from datetime import date
+from itertools import count
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.silver import publish_silver
+from tallyhouse.plans.silver import product_lines, publish_silver, silver_lines
 from tallyhouse.plans.sql import daily_sales, restore_catalog
-from tallyhouse.sources import rewrite as rewriting
+from tallyhouse.sources import files, partitions, staging
 from tallyhouse.sources.appends import append_once
-from tallyhouse.sources.partitions import name_of_partition, partition_names
-from tallyhouse.sources.rewrite import finish_rewrites, rewrite, upsert
+from tallyhouse.sources.datasets import read_dataset, write_dataset
+from tallyhouse.sources.partitions import partitions_of
+from tallyhouse.sources.rewrite import rewrite, upsert
 from tallyhouse.sources.table import Table, UnfinishedWriteError
 from tests.building import data_files, frame, rows_of
 from tests.odd_tables import ODD_NAMES, arrow_table
@@ -36,13 +37,23 @@ def table(spark, warehouse):
     return table
 
 
-def stop_after_staging(monkeypatch, table, rows, partitions):
-    def stop(*_):
-        raise KeyboardInterrupt
+def stop_while_publishing(monkeypatch, table, rows, listed, moves=0):
+    """Rewrite, but die after so many folders have been moved."""
+    move, moved = files.move, count()
+
+    def move_or_stop(*arguments):
+        if next(moved) == moves:
+            raise KeyboardInterrupt
+        move(*arguments)
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(rewriting, "_publish", stop)
-        rewrite(table, rows, partitions)
+        patch.setattr(files, "move", move_or_stop)
+        rewrite(table, rows, listed)
+
+
+def failing(rows):
+    value = F.when(F.col("value") < 9, F.col("value")).otherwise(F.raise_error("disk lost"))
+    return rows.withColumn("value", value)
 
 
 def test_replacing_changes_schema_and_rows_even_in_a_dynamic_session(spark, table):
@@ -58,7 +69,10 @@ def test_any_text_survives_as_a_partition_value_and_can_be_emptied(spark, table)
     rows = pairs(spark, *((name, number) for number, name in enumerate(ODD_NAMES)))
     table.replace(rows)
     assert content(table) == rows_of(rows, "name", "value")
-    rewrite(table, rows.limit(0), partition_names(rows, ["name"]))
+    rewrite(table, rows.limit(0), partitions_of(rows, ["name"]))
+    table.append(rows)
+    assert content(table) == rows_of(rows, "name", "value")
+    rewrite(table, rows.limit(0), partitions_of(rows, ["name"]))
     table.unregister()
     assert (content(table), data_files(table.path)) == ([], {})
 
@@ -119,16 +133,16 @@ def test_any_text_is_a_safe_query_parameter(spark, warehouse):
         assert rows_of(daily_sales(warehouse.silver, name, day, day)) == [(day, 1, number, 0)]
 
 
-def test_an_upsert_touches_only_its_partitions_and_leaves_nothing_behind(spark, table):
+def test_an_upsert_touches_only_its_partitions_and_leaves_no_stage_behind(spark, table):
     before = data_files(table.path)
     upsert(table, pairs(spark, (None, 30), ("c", 4)), ["name"])
     assert content(table) == [(None, 30), ("a", 1), ("b", 2), ("c", 4)]
     assert len(before.items() & data_files(table.path).items()) == 2
-    assert not any(Path(table.rewrites_folder).iterdir())
+    assert not any(Path(staging.stages_folder(table.path)).iterdir())
 
 
 def test_rows_outside_the_listed_partitions_or_of_another_schema_are_refused(spark, table):
-    only_a, before = [name_of_partition(spark, name="a")], content(table)
+    only_a, before = [("a",)], content(table)
     with pytest.raises(ValueError, match="outside"):
         rewrite(table, pairs(spark, ("b", 9)), only_a)
     with pytest.raises(ValueError, match="has the columns"):
@@ -136,31 +150,32 @@ def test_rows_outside_the_listed_partitions_or_of_another_schema_are_refused(spa
     assert content(table) == before
 
 
-@pytest.mark.parametrize("partition_by", [("name",), ()])
+@pytest.mark.parametrize(
+    ("partition_by", "moves"), [*((("name",), moves) for moves in (0, 2, 5)), ((), 1), ((), 2)]
+)
 def test_a_stop_between_removing_old_files_and_adding_new_ones_loses_nothing(
-    spark, warehouse, monkeypatch, partition_by
+    spark, warehouse, monkeypatch, partition_by, moves
 ):
     table = warehouse.table("pairs", *partition_by)
     table.replace(pairs(spark, ("a", 1), ("b", 2), (None, 3)))
-    partitions = partition_names(table.read(), partition_by) if partition_by else None
+    listed = partitions_of(table.read(), partition_by) if partition_by else None
     new_rows = table.read().where("value > 1").withColumn("value", F.col("value") * 10)
-    stop_after_staging(monkeypatch, table, new_rows, partitions)
-    shutil.rmtree(Path(table.path, "name=b") if partition_by else table.path)
+    stop_while_publishing(monkeypatch, table, new_rows, listed, moves)
 
     with pytest.raises(UnfinishedWriteError):
         table.read()
-    finish_rewrites(table)
+    table.publish()
     assert content(table) == [(None, 30), ("b", 20)]
     upsert(table, pairs(spark, ("b", 5)), ["name"])
-    finish_rewrites(table)
+    table.publish()
     assert content(table) == [(None, 30), ("b", 5)]
 
 
 def test_replacing_a_table_cancels_its_stopped_rewrite(spark, table, monkeypatch):
-    only_a = [name_of_partition(spark, name="a")]
-    stop_after_staging(monkeypatch, table, pairs(spark, ("a", 9)), only_a)
+    only_a = [("a",)]
+    stop_while_publishing(monkeypatch, table, pairs(spark, ("a", 9)), only_a)
     table.replace(pairs(spark, ("a", 7)))
-    finish_rewrites(table)
+    table.publish()
     assert content(table) == [("a", 7)]
 
 
@@ -179,7 +194,7 @@ def test_a_half_appended_batch_is_completed_and_a_whole_one_is_skipped(spark, ta
     for _ in range(2):
         append_once(table, batch, "sender", 0)
         assert Counter(content(table)) - Counter(before) == {("a", 1): 2, ("c", 4): 1}
-        rewrite(table, table.read(), partition_names(table.read(), ["name"]))
+        rewrite(table, table.read(), partitions_of(table.read(), ["name"]))
 
 
 def test_an_append_does_not_adopt_the_files_of_a_job_that_died(spark, table):
@@ -187,3 +202,53 @@ def test_an_append_does_not_adopt_the_files_of_a_job_that_died(spark, table):
     pairs(spark, ("lost", 9)).write.partitionBy("name").parquet(orphaned_task)
     table.append(pairs(spark, ("c", 4)))
     assert content(table) == [(None, 3), ("a", 1), ("b", 2), ("c", 4)]
+
+
+@pytest.mark.parametrize("partition_by", [("name",), ()])
+def test_a_replace_that_fails_while_writing_keeps_the_old_rows(spark, warehouse, partition_by):
+    table, new_rows = warehouse.table("pairs", *partition_by), pairs(spark, ("b", 2), ("c", 9))
+    table.replace(pairs(spark, ("a", 1)))
+    with pytest.raises(Exception, match="disk lost"):
+        table.replace(failing(new_rows))
+    assert rows_of(spark.table(table.name), "name", "value") == content(table) == [("a", 1)]
+    table.replace(new_rows)
+    assert content(table) == [("b", 2), ("c", 9)]
+    assert data_files(staging.retired_folder(table.path))
+
+
+def test_a_folder_keeps_its_old_rows_too(spark, tmp_path):
+    path = str(tmp_path / "pairs")
+    write_dataset(pairs(spark, ("a", 1)), path)
+    with pytest.raises(Exception, match="disk lost"):
+        write_dataset(failing(pairs(spark, ("b", 2), ("c", 9))), path)
+    doubled = read_dataset(spark, path).withColumn("value", F.col("value") * 2)
+    assert rows_of(write_dataset(doubled, path)) == [(2, "a")]
+
+
+def test_product_lines_of_any_length_come_back_and_are_all_listed(spark, warehouse):
+    names = [None, "", "\0", "${a}", "/" * 64, "x" * 300, "x" * 300 + "y", "é" * 5000]
+    publish_silver(warehouse, frame(spark, "order_lines", [{"productline": n} for n in names]))
+    assert [name for (name,) in rows_of(silver_lines(warehouse), "productline")] == names
+    assert product_lines(warehouse.silver) == names
+    assert spark.table(warehouse.sales_view).where(F.col("productline") == "x" * 300).count() == 1
+
+
+def test_a_change_writes_its_rows_once_and_lists_no_other_partition(spark, table, monkeypatch):
+    staged = []
+
+    def commit(spark, stage, *folders, commit=staging.commit):
+        staged.extend(data_files(f"{stage}/new").items())
+        commit(spark, stage, *folders)
+
+    monkeypatch.setattr(staging, "commit", commit)
+    monkeypatch.delattr(type(spark.catalog), "recoverPartitions")
+    upsert(table, pairs(spark, ("a", 5), ("c", 6)), ["name"])
+    table.append(pairs(spark, ("d", 7)))
+    assert len(staged) == 2 and set(staged) < data_files(table.path).items()
+    assert content(table) == [(None, 3), ("a", 5), ("b", 2), ("c", 6), ("d", 7)]
+
+
+def test_too_many_partitions_are_an_error_and_not_a_shorter_list(table, monkeypatch):
+    monkeypatch.setattr(partitions, "MAX_LISTED_PARTITIONS", 2)
+    with pytest.raises(ValueError, match="over 2 partitions"):
+        partitions_of(table.read(), ["name"])

@@ -8,13 +8,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pytest import approx
 
+from tallyhouse.forecasting.bands import uncertainty_bands
 from tallyhouse.forecasting.daily import daily_histories, forecast_days, solve_daily
 from tallyhouse.forecasting.robust_trend import least_absolute_line
-from tallyhouse.forecasting.trend_seasonality import (
-    fit_trend_seasonality,
-    solve_monthly,
-    uncertainty_bands,
-)
+from tallyhouse.forecasting.trend_seasonality import fit_trend_seasonality, solve_monthly
 from tallyhouse.queries import forecasts, models
 from tallyhouse.queries.series import robust_sales_trend
 from tallyhouse.queries.sql_parts import SALES_TOTAL
