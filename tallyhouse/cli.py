@@ -227,7 +227,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--stage", choices=STAGE_INPUTS, help="run only this stage")
     audit, stream = command(_audit_files, reports=True), command(_stream)
     stream.add_argument("--gold", action="store_true", help="bring gold up to date too")
-    for sub in (run, audit, stream, *map(command, (_etl, _extract, _load_directly))):
+    for sub in (run, audit, stream, *map(command, (_etl, _load_new, _extract, _load_directly))):
         sub.add_argument("csv", help="a CSV file or a folder of them")
 
     transform, backfill = command(_transform), command(_backfill)
