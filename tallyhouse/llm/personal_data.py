@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.expressions import or_empty
 from tallyhouse.llm.mentions import cue_words, mentions_in
-from tallyhouse.operators.joins import broadcast_if_few
+from tallyhouse.operators import joins
 from tallyhouse.session import materialized
 
 
@@ -125,17 +125,21 @@ def _specific_edges(texts: DataFrame, mentions: DataFrame, bootstrap: Bootstrap)
 
 
 def _occurrences(texts: DataFrame, patterns: DataFrame) -> DataFrame:
-    """How often each of the patterns occurs in the whole corpus, whatever follows it."""
+    """How often the patterns occur in the whole corpus, whatever follows them.
+
+    If they are too many to broadcast, all words and pairs are counted: joining before the count
+    would send every "the" to one task.
+    """
     earlier = F.get("words", F.col("position") - 1)
     both = F.array("word", F.concat(earlier, F.lit(" "), "word"))
-    return (
+    seen = (
         texts.select(cue_words(F.col("text")).alias("words"))
         .select("words", F.posexplode_outer("words").alias("position", "word"))
         .select(F.explode(both).alias("pattern"))
-        .join(broadcast_if_few(patterns.select("pattern")), "pattern", "left_semi")
-        .groupBy("pattern")
-        .agg(F.count("*").alias("n_occurrences"))
     )
+    if patterns.count() <= joins.BROADCAST_ROWS:
+        seen = seen.join(F.broadcast(patterns.select("pattern")), "pattern", "left_semi")
+    return seen.groupBy("pattern").agg(F.count("*").alias("n_occurrences"))
 
 
 def _span(mention: Column, confidence: Column, learned: bool) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.mentions import FORMATS, mentions_in
 from tallyhouse.llm.personal_data import Bootstrap, find_personal_data
+from tallyhouse.operators import joins
 from tests.building import plan_of
 from tests.llm import brute_force
 from tests.llm.building import documents
@@ -33,7 +34,7 @@ def test_the_linear_patterns_find_what_the_plain_ones_do(spark):
         assert brute_force.sha256(",".join(spans)) == brute_force.personal_data(texts[doc_id])[-1]
 
 
-def test_patterns_spread_from_seeds_to_unseen_identifiers_step_by_step(spark):
+def test_patterns_spread_from_seeds_to_unseen_identifiers_step_by_step(spark, monkeypatch):
     local = [f"555 01{number:02}" for number in range(9)]
     texts = [f"🪁 please call me: +1 (202) 555-01{number:02} today" for number in range(40)]
     texts += [f"Call me {number}. Or else, hotline {number}" for number in local[:8]]
@@ -41,6 +42,7 @@ def test_patterns_spread_from_seeds_to_unseen_identifiers_step_by_step(spark):
     texts += [f"the user{number}@example.org " + "the end " * 30 for number in range(9)]
     first_step = {("phone", number) for number in local[:8]}
     assert learned(spark, texts, Bootstrap(iterations=1)) == first_step
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
     assert learned(spark, texts, Bootstrap()) == first_step | {("phone", local[8])}
 
 
