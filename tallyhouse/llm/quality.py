@@ -73,7 +73,7 @@ def assess(docs: DataFrame, rules: Mapping[str, Rule] = RULES) -> DataFrame:
     threshold passes, and an empty table gives no rows.
     """
     measured = materialized(with_signals(docs.select("doc_id", *GROUP, "text")))
-    return judge(measured, thresholds(sketch_rules(measured, rules), rules), rules)
+    return apply_thresholds(measured, thresholds(sketch_rules(measured, rules), rules), rules)
 
 
 def keep_good(docs: DataFrame, rules: Mapping[str, Rule] = RULES) -> DataFrame:
@@ -82,7 +82,7 @@ def keep_good(docs: DataFrame, rules: Mapping[str, Rule] = RULES) -> DataFrame:
     The texts are measured a second time, which is cheaper than shuffling them to their verdicts.
     """
     limits = thresholds(sketch_rules(with_signals(docs.select(*GROUP, "text")), rules), rules)
-    judged = judge(with_signals(wrapped(docs, *GROUP, "text")), limits, rules)
+    judged = apply_thresholds(with_signals(wrapped(docs, *GROUP, "text")), limits, rules)
     return unwrapped(judged.where("kept"))
 
 
@@ -139,7 +139,9 @@ def thresholds(
     return levels.groupBy(*GROUP).agg(F.map_from_entries(F.collect_list(entry)).alias("limits"))
 
 
-def judge(measured: DataFrame, limits: DataFrame, rules: Mapping[str, Rule] = RULES) -> DataFrame:
+def apply_thresholds(
+    measured: DataFrame, limits: DataFrame, rules: Mapping[str, Rule] = RULES
+) -> DataFrame:
     """Add ``failed_rules`` and ``kept``. In a group without thresholds no rule fails."""
 
     def failure(name: str, rule: Rule) -> Column:
