@@ -4,13 +4,15 @@ import numpy as np
 import numpy.typing as npt
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from tallyhouse.llm.words import bounds_of
 
 
-def pack(values: np.ndarray, cuts: np.ndarray | None = None) -> pa.Array:
-    """One row for the values between each two cuts; a single row without cuts."""
-    offsets = (np.array([0, len(values)]) if cuts is None else cuts) * values.itemsize
+def pack(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """One row for the values between each two cuts."""
+    offsets = cuts * values.itemsize
     buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(values.view(np.uint8))]
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
@@ -31,6 +33,32 @@ def cuts_of(column: pa.Array | pa.ChunkedArray, dtype: npt.DTypeLike) -> np.ndar
     return bounds_of(pc.binary_length(column).fill_null(0).to_numpy()) // np.dtype(dtype).itemsize
 
 
+def squeeze(values: np.ndarray) -> pa.Array:
+    """A long array as one compressed row.
+
+    Bytes of equal significance are put together first: in small counts and in sorted hashes the
+    high ones hardly vary.
+    """
+    planes = values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return pa.array([len(planes).to_bytes(8) + pa.compress(planes, "zstd", asbytes=True)])
+
+
+def unsqueeze(column: pa.Array | pa.ChunkedArray, dtype: npt.DTypeLike) -> np.ndarray:
+    """The values of all squeezed rows, one row after another. A null row has none."""
+    parts = [np.zeros(0, dtype)]
+    for row in (each.as_buffer() for each in column if each.is_valid):
+        planes = np.frombuffer(pa.decompress(row[8:], int.from_bytes(row[:8]), "zstd"), np.uint8)
+        parts.append(np.column_stack(np.split(planes, parts[0].itemsize)).view(dtype).ravel())
+    return np.concatenate(parts)
+
+
+def grouped_evenly(rows: DataFrame, n_shards: int) -> GroupedData:
+    """Group by ``shard``, dealing shards to tasks in turn. Hashing would crowd some tasks."""
+    n_tasks = min(n_shards, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    dealt = rows.withColumn("task", F.col("shard") % n_tasks).repartitionById(n_tasks, "task")
+    return dealt.groupBy("task", "shard")
+
+
 def shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
     """The shard of each hash. Shards are ranges, so sorted keys come shard after shard."""
     return ((keys >> 32) * np.uint64(n_shards) >> 32).view(np.int64)
@@ -41,4 +69,4 @@ def by_shard(*sorted_shards: np.ndarray) -> tuple[np.ndarray, ...]:
     firsts = [shards[np.flatnonzero(np.diff(shards, prepend=-1))] for shards in sorted_shards]
     present = np.unique(np.concatenate(firsts))
     cuts = (np.append(np.searchsorted(shards, present), len(shards)) for shards in sorted_shards)
-    return present, *cuts
+    return present.astype(np.int32), *cuts

@@ -15,7 +15,16 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import words
 from tallyhouse.llm.bigrams import contexts_of, pair_keys
-from tallyhouse.llm.packed import by_shard, cuts_of, pack, shard_of, unpack
+from tallyhouse.llm.packed import (
+    by_shard,
+    cuts_of,
+    grouped_evenly,
+    pack,
+    shard_of,
+    squeeze,
+    unpack,
+    unsqueeze,
+)
 from tallyhouse.llm.pitman_yor import BLOCK_BYTES, LanguageModel, encode
 from tallyhouse.session import materialized, scratch_copy
 
@@ -60,9 +69,9 @@ def _blocks(texts: DataFrame) -> DataFrame:
                 yield pa.record_batch(
                     {
                         "doc_ids": words.as_lists(batch["doc_id"][rows], np.array([len(n_tokens)])),
-                        "lengths": pack(n_tokens),
-                        "words": pack(distinct),
-                        "places": pack(places),
+                        "lengths": squeeze(n_tokens),
+                        "words": squeeze(distinct),
+                        "places": squeeze(places),
                     }
                 )
 
@@ -73,7 +82,7 @@ def _blocks(texts: DataFrame) -> DataFrame:
 
 def _pairs_in(block: pa.Table | pa.RecordBatch) -> np.ndarray:
     """The hash of each of a block's tokens together with its context."""
-    tokens = unpack(block["words"], np.uint64)[unpack(block["places"], np.int32)]
+    tokens = unsqueeze(block["words"], np.uint64)[unsqueeze(block["places"], np.int32)]
     return pair_keys(contexts_of(tokens), tokens)
 
 
@@ -88,7 +97,7 @@ def _ranks(keys: np.ndarray) -> np.ndarray:
 def _questions(blocks: DataFrame, n_shards: int) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
-            distinct, pairs = unpack(block["words"], np.uint64), np.sort(_pairs_in(block))
+            distinct, pairs = unsqueeze(block["words"], np.uint64), np.sort(_pairs_in(block))
             pairs = pairs[np.append(True, pairs[1:] != pairs[:-1])]
             shards, word_cuts, pair_cuts = by_shard(
                 shard_of(distinct, n_shards), shard_of(pairs, n_shards)
@@ -102,7 +111,7 @@ def _questions(blocks: DataFrame, n_shards: int) -> DataFrame:
                 }
             )
 
-    schema = "shard bigint, block bigint, words binary, pairs binary"
+    schema = "shard int, block bigint, words binary, pairs binary"
     return blocks.select("block", "words", "places").mapInArrow(ask, schema)
 
 
@@ -113,24 +122,24 @@ def _answers(questions: DataFrame, model: LanguageModel) -> DataFrame:
 
     def answer(shard: pa.Table, asked: pa.Table) -> pa.Table:
         def sampled(column: str, dtype: type) -> np.ndarray:
-            values = unpack(shard.select(["sample", column]).sort_by("sample")[column], dtype)
+            values = unsqueeze(shard.select(["sample", column]).sort_by("sample")[column], dtype)
             return values.reshape(n_samples, len(values) // n_samples).T
 
-        known = unpack(shard["words"], np.uint64)
+        known = unsqueeze(shard["words"], np.uint64)
         facts = np.zeros(len(known) + 1, facts_type)
-        facts["count"][:-1] = unpack(shard["word_counts"], np.int64)
+        facts["count"][:-1] = unsqueeze(shard["word_counts"], np.int64)
         facts["backoff"][:-1] = prior.discount * sampled("context_tables", np.float32)
         facts["backoff"] += prior.strength
         facts["parent"][:-1] = sampled("parent_weights", np.float32)
         facts["parent"] = (facts["parent"] + unseen) / (prior.parent_strength + n_customers)
 
-        seated = np.append(unpack(shard["pair_counts"], np.int64), 0).astype(np.float32)
+        seated = np.append(unsqueeze(shard["pair_counts"], np.int64), 0).astype(np.float32)
         discounted = seated - prior.discount * np.minimum(seated, 1)
         discounted[seated > 1] -= prior.discount * (sampled("tables", np.int64).mean(axis=1) - 1)
 
         def looked_up(column: str, values: np.ndarray) -> pa.Array:
-            places = words.find(unpack(shard[column], np.uint64), unpack(asked[column], np.uint64))
-            return pack(values[places], cuts_of(asked[column], np.uint64))
+            keys, wanted = unsqueeze(shard[column], np.uint64), unpack(asked[column], np.uint64)
+            return pack(values[words.find(keys, wanted)], cuts_of(asked[column], np.uint64))
 
         return pa.table(
             {
@@ -142,9 +151,9 @@ def _answers(questions: DataFrame, model: LanguageModel) -> DataFrame:
         )
 
     return (
-        model.shards.groupBy("shard")
-        .cogroup(questions.groupBy("shard"))
-        .applyInArrow(answer, "block bigint, shard bigint, facts binary, discounted binary")
+        grouped_evenly(model.shards, model.n_shards)
+        .cogroup(grouped_evenly(questions, model.n_shards))
+        .applyInArrow(answer, "block bigint, shard int, facts binary, discounted binary")
     )
 
 
@@ -153,13 +162,13 @@ def _scores(blocks: DataFrame, answers: DataFrame, model: LanguageModel) -> Data
     smoothed_total = model.n_tokens + model.n_distinct + 1
 
     def score(block: pa.Table, answered: pa.Table) -> pa.Table:
-        answered, places = answered.sort_by("shard"), unpack(block["places"], np.int32)
+        answered, places = answered.sort_by("shard"), unsqueeze(block["places"], np.int32)
         weights = unpack(answered["discounted"], np.float32)[_ranks(_pairs_in(block))]
         facts, contexts = unpack(answered["facts"], facts_type), contexts_of(places)
         for backoff, parent in zip(facts["backoff"].T, facts["parent"].T):
             weights += backoff[contexts] * parent[places] / facts["parent"].shape[1]
 
-        counts, n_tokens = facts["count"].copy(), unpack(block["lengths"], np.int64)
+        counts, n_tokens = facts["count"].copy(), unsqueeze(block["lengths"], np.int64)
         per_text = partial(np.add.reduceat, indices=words.bounds_of(n_tokens)[:-1])
         return pa.table(
             {

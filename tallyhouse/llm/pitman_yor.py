@@ -22,7 +22,16 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import words
 from tallyhouse.llm.bigrams import contexts_of, pair_keys, tokens_of
-from tallyhouse.llm.packed import by_shard, cuts_of, pack, shard_of, unpack
+from tallyhouse.llm.packed import (
+    by_shard,
+    cuts_of,
+    grouped_evenly,
+    pack,
+    shard_of,
+    squeeze,
+    unpack,
+    unsqueeze,
+)
 from tallyhouse.llm.seating import draw_tables
 from tallyhouse.session import materialized, scratch_copy
 
@@ -30,13 +39,13 @@ from tallyhouse.session import materialized, scratch_copy
 BLOCK_BYTES = words.BATCH_BYTES
 SHARD_BYTES = 8 << 20
 
-_COUNTS = """shard bigint, words binary, word_counts binary, pairs binary, pair_counts binary,
+_COUNTS = """shard int, words binary, word_counts binary, pairs binary, pair_counts binary,
     menu binary, restaurants binary, dishes binary, customers binary"""
-_SEATING = """shard bigint, tables binary,
-    tallies array<struct<shard: bigint, menu: binary, in_context: binary, in_dish: binary>>"""
-_PARENT = """shard bigint, context_tables binary, parent_weights binary,
+_SEATING = """shard int, tables binary,
+    tallies array<struct<shard: int, menu: binary, in_context: binary, in_dish: binary>>"""
+_PARENT = """shard int, context_tables binary, parent_weights binary,
     n_customers bigint, n_tables bigint, mass double,
-    offers array<struct<shard: bigint, openness: binary, popularity: binary>>"""
+    offers array<struct<shard: int, openness: binary, popularity: binary>>"""
 
 
 class Prior(NamedTuple):
@@ -184,11 +193,11 @@ def _count(docs: DataFrame, n_shards: int) -> DataFrame:
     words.use_small_batches(docs.sparkSession)
     partial_counts = docs.select("text").mapInArrow(
         count_blocks,
-        """shard bigint, words binary, word_counts binary,
+        """shard int, words binary, word_counts binary,
         contexts binary, tokens binary, pair_counts binary""",
     )
     schema = f"{_COUNTS}, n_tokens bigint, n_distinct bigint"
-    return partial_counts.groupBy("shard").applyInArrow(_merge_counts, schema)
+    return grouped_evenly(partial_counts, n_shards).applyInArrow(_merge_counts, schema)
 
 
 def _count_block(texts: pa.Array, n_shards: int) -> pa.RecordBatch:
@@ -236,14 +245,14 @@ def _merge_counts(parts: pa.Table) -> pa.Table:
     return pa.table(
         {
             "shard": parts["shard"][:1],
-            "words": pack(seen[distinct]),
-            "word_counts": pack(word_counts),
-            "pairs": pack(keys[pairs]),
-            "pair_counts": pack(pair_counts),
-            "menu": pack(menu),
-            "restaurants": pack(places[0].astype(np.int32)),
-            "dishes": pack(places[1].astype(np.int32)),
-            "customers": pack(pair_counts[pair_counts > 1]),
+            "words": squeeze(seen[distinct]),
+            "word_counts": squeeze(word_counts),
+            "pairs": squeeze(keys[pairs]),
+            "pair_counts": squeeze(pair_counts),
+            "menu": squeeze(menu),
+            "restaurants": squeeze(places[0].astype(np.int32)),
+            "dishes": squeeze(places[1].astype(np.int32)),
+            "customers": squeeze(pair_counts[pair_counts > 1]),
             "n_tokens": [int(word_counts.sum())],
             "n_distinct": [len(distinct)],
         }
@@ -255,8 +264,8 @@ def _reseat_pairs(
 ) -> pa.Table:
     """Draw each pair's tables, and tell each word how many of its customers share one."""
     shard = rows["shard"][0].as_py()
-    menu, customers = unpack(rows["menu"], np.uint64), unpack(rows["customers"], np.int64)
-    restaurants, dishes = unpack(rows["restaurants"], np.int32), unpack(rows["dishes"], np.int32)
+    menu, customers = unsqueeze(rows["menu"], np.uint64), unsqueeze(rows["customers"], np.int64)
+    restaurants, dishes = (unsqueeze(rows[name], np.int32) for name in ("restaurants", "dishes"))
     if "sender" in rows.column_names:
         offers = rows.select(["sender", "openness", "popularity"]).sort_by("sender")
         parent = (unpack(offers["popularity"], np.float32).astype(np.float64) + unseen) / mass
@@ -272,16 +281,18 @@ def _reseat_pairs(
         "in_context": pack(_totals(restaurants, customers - tables, len(menu)), cuts),
         "in_dish": pack(_totals(dishes, customers - tables, len(menu)), cuts),
     }
-    return pa.table({"shard": [shard], "tables": pack(tables), "tallies": _one_list(tallies)})
+    return pa.table(
+        {"shard": rows["shard"][:1], "tables": squeeze(tables), "tallies": _one_list(tallies)}
+    )
 
 
 def _reseat_parent(rows: pa.Table, prior: Prior, appeal: float, seed: int) -> pa.Table:
     """Draw the parent's tables, then the variables that the pairs' next seating depends on."""
     shard = rows["shard"][0].as_py()
     random = np.random.default_rng([seed, shard])
-    counts = unpack(rows["word_counts"], np.int64)
+    own, counts = unsqueeze(rows["words"], np.uint64), unsqueeze(rows["word_counts"], np.int64)
     tallies = rows.select(["sender", "menu", "in_context", "in_dish"]).drop_null()
-    places = np.searchsorted(unpack(rows["words"], np.uint64), unpack(tallies["menu"], np.uint64))
+    places = np.searchsorted(own, unpack(tallies["menu"], np.uint64))
     context_tables, customers = (
         counts - _totals(places, unpack(tallies[sharing], np.int64), len(counts))
         for sharing in ("in_context", "in_dish")
@@ -300,9 +311,9 @@ def _reseat_parent(rows: pa.Table, prior: Prior, appeal: float, seed: int) -> pa
     }
     return pa.table(
         {
-            "shard": [shard],
-            "context_tables": pack(context_tables.astype(np.float32)),
-            "parent_weights": pack(weights.astype(np.float32)),
+            "shard": rows["shard"][:1],
+            "context_tables": squeeze(context_tables.astype(np.float32)),
+            "parent_weights": squeeze(weights.astype(np.float32)),
             "n_customers": [int(customers.sum())],
             "n_tables": [int(tables.sum())],
             "mass": [float(popularity.sum())],
