@@ -9,8 +9,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.schema import ddl
-
 WHITESPACE = b" \t\n\v\f\r"
 ASCII_NON_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 # The arrays made from this much text stay in the processor's cache.
@@ -56,8 +54,9 @@ def per_text(
         )
 
     use_small_batches(SparkSession.active())
+    schema = ", ".join(f"{name} {kind}" for name, kind in types.items())
     # The mark keeps the optimiser from running the function again for each filter on its result.
-    return F.arrow_udf(compute_batch, ddl(types)).asNondeterministic()(text)
+    return F.arrow_udf(compute_batch, schema).asNondeterministic()(text)
 
 
 def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
