@@ -57,6 +57,7 @@ def hash_lines(docs: DataFrame) -> DataFrame:
 
 def count_lines(hashed: DataFrame) -> DataFrame:
     """The number of documents that hold each line, as ``LineRuns.add`` takes it."""
+    # Spark finds distinct strings by hashing, but compares every two binary values.
     distinct = F.explode(F.array_distinct(F.transform("line_hashes", lambda h: F.hex(h))))
     return (
         hashed.select(distinct.alias("digits"))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.session import scratch_copy
 from tallyhouse.sources import files
 
 RUN_SCHEMA = "line_hash binary, n_documents bigint"
@@ -41,10 +42,11 @@ class LineRuns:
         if batch in self._manifest["batches"]:
             return
         settled = self._read(self._all_runs()).where(self._is_frequent())
-        unsettled = counts.join(settled.hint("merge"), "line_hash", "left_anti")
-
         levels = [list(runs) for runs in self._manifest["levels"]] + [[]]
-        levels[0].append(self._write(unsettled))
+        # Without the copy, the join may be moved before the counting, where a common line is hot.
+        with scratch_copy(counts) as counted:
+            unsettled = counted.join(settled.hint("merge"), "line_hash", "left_anti")
+            levels[0].append(self._write(unsettled))
         for runs, next_level in zip(levels, levels[1:]):
             if len(runs) >= self._fan_in:
                 next_level.append(self._write(self._merged(runs)))
