@@ -48,6 +48,7 @@ SILVER_PARTITIONS = ("productline", "order_month")
 
 # One layout serves every model family; a family leaves the columns it has no use for null.
 # ``level`` and ``trend`` (per month) hold at ``last_ds``, and seasons start with January.
+# The bands need ``leverage``, a polynomial in the step, and ``mean_size``, the mean absolute month.
 MODEL_TYPES = {
     "model_id": "bigint",
     "family": "string",

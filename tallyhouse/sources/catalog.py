@@ -28,6 +28,15 @@ def drop_table(spark: SparkSession, name: str) -> None:
     spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args={"name": name})
 
 
+def release_name(spark: SparkSession, name: str, path: str) -> None:
+    """Drop an entry that gives ``name`` to a folder other than ``path``, leaving its files."""
+    folder = files.qualified(spark, path)
+    if spark.catalog.tableExists(name) and table_location(spark, name) != folder:
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is a managed table; replacing it would delete its files")
+        drop_table(spark, name)
+
+
 def attach_table(
     spark: SparkSession, name: str, path: str, schema: StructType, partition_by: Sequence[str] = ()
 ) -> None:

@@ -56,6 +56,7 @@ class Table:
             with parquet_writer(balanced(keyed, columns), columns) as writer:
                 writer.save(f"{stage.path}/new")
             self._write_layout(f"{stage.path}/new", keyed.schema)
+            catalog.release_name(self.spark, self.name, self.path)
         staging.commit(self.spark, stage.path, [staging.WHOLE])
         self.publish()
 

@@ -117,6 +117,18 @@ def test_a_name_that_belongs_to_another_folder_is_not_read(table, tmp_path):
         replace(table, path=str(tmp_path / "elsewhere")).read()
 
 
+def test_replacing_takes_over_a_name_unless_that_would_delete_files(spark, warehouse, table):
+    elsewhere, before = replace(table, path=warehouse.folder("elsewhere")), data_files(table.path)
+    elsewhere.replace(pairs(spark, ("c", 4)))
+    assert (content(elsewhere), data_files(table.path)) == ([("c", 4)], before)
+
+    managed = warehouse.table("managed")
+    pairs(spark, ("a", 1)).write.saveAsTable(managed.name)
+    with pytest.raises(ValueError, match="managed table"):
+        managed.replace(pairs(spark, ("b", 2)))
+    assert rows_of(spark.table(managed.name)) == [(1, "a")]
+
+
 def test_a_new_catalog_is_filled_from_the_warehouse_folders(spark, warehouse, table):
     publish_silver(warehouse, frame(spark, "order_lines", [{"productline": ""}]))
     moved = replace(warehouse, namespace=f"{warehouse.namespace}_new")
