@@ -71,7 +71,8 @@ def strip_lines(docs: DataFrame, hashed: DataFrame, frequent: DataFrame) -> Data
     """Drop the frequent lines from the documents; the columns are those of ``dedup_lines``.
 
     Only hashes and positions meet the frequent lines, and adaptive execution splits the partition
-    of a line that is everywhere. The texts move at most once, by document.
+    of a line that is everywhere. The texts move once, by document: most documents lose some line,
+    so the positions grow with the corpus and are never broadcast.
     """
     dropped = (
         hashed.select("key", F.posexplode("line_hashes").alias("position", "line_hash"))
@@ -83,7 +84,7 @@ def strip_lines(docs: DataFrame, hashed: DataFrame, frequent: DataFrame) -> Data
     kept = F.transform(F.array_except(positions, "dropped"), lambda at: F.col("lines")[at])
     return (
         wrapped(docs, document_key())
-        .join(materialized(dropped), "key", "left")
+        .join(materialized(dropped).hint("merge"), "key", "left")
         .select(
             "row",
             _lines("row.text").alias("lines"),
