@@ -5,13 +5,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import kneser_ney, words
 from tallyhouse.llm.bigrams import contexts_of, pair_keys, tokens_of
 from tallyhouse.llm.expressions import or_empty
 from tallyhouse.llm.shingles import shingle_set
+from tallyhouse.operators.ranking import with_running_sums
 from tallyhouse.session import materialized, scratch_copy
 
 DOCUMENTS_PER_CLASS = 10_000
@@ -40,9 +41,9 @@ def fit_toxicity(
     """Fit on a seeded sample of the documents that ``labels`` (``doc_id, toxic``) marks 0 or 1.
 
     Each class gives at most ``documents_per_class`` whole texts and ``bytes_per_class`` bytes.
-    That bounds the model, which every executor gets, to 20 bytes per byte of the sample; prose
-    takes about 2. Null labels and null ids teach nothing, and a document marked both ways is
-    toxic. Without labels every text scores 0.5.
+    That bounds the model, which every executor gets, to 40 bytes per token of the sample.
+    Null labels and null ids teach nothing, and a document marked both ways is toxic. Without
+    labels every text scores 0.5.
     """
     usable = labels.where(F.col("toxic").isin(0, 1))
     marks = usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -86,14 +87,10 @@ def _sample(docs: DataFrame, marks: DataFrame, n_documents: int, n_bytes: int) -
         .select("toxic", "text", draw.alias("draw"), size.alias("size"), family)
         .withColumn("number", F.monotonically_increasing_id())
     )
-    in_order = Window.orderBy("draw", "size")
-    chosen = (
-        drawn.drop("text")
-        .withColumn("copy", F.row_number().over(in_order.partitionBy("toxic", "family")))
-        .where("copy = 1")
-        .withColumn("used", F.sum("size").over(in_order.partitionBy("toxic")))
-        .where(F.col("used") <= n_bytes)
-    )
+    first = F.min(F.struct("draw", "size", "number")).alias("first")
+    distinct = drawn.groupBy("toxic", "family").agg(first).select("toxic", "first.*")
+    counted = with_running_sums(distinct, ["size"], ["draw", "size"], ["toxic"])
+    chosen = counted.where(F.col("running_size") <= n_bytes)
     return drawn.join(chosen.select("number"), "number", "left_semi").select("toxic", "text")
 
 
