@@ -1,5 +1,6 @@
 """Toxicity scores from a toxic and an ordinary Kneser-Ney language model."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -19,19 +20,34 @@ DOCUMENTS_PER_CLASS = 10_000
 BYTES_PER_CLASS = 8_000_000
 # A longer word is read as a stem and an ending, so that its rare forms pool their evidence.
 STEM_BYTES = 5
+# A model is too sure of its own texts, so each part of the sample is scored by the other parts.
+CALIBRATION_FOLDS = 4
 
 _COPY_SHINGLE_WIDTH = 5
 _NEWTON_STEPS = 100
 
 
 class ToxicityModel(NamedTuple):
-    """Both language models, and the logistic curve that turns their difference into a score."""
+    """Both language models, an ordinary text's log-ratio, and the curve that gives the score."""
 
     tables: Broadcast
+    usual_ratio: float
     intercept: float
     slope: float
 
 
+class _Counts(NamedTuple):
+    """The hashes of expressions, and the documents that hold each, by fold and class."""
+
+    hashes: list[np.ndarray]
+    n_documents: np.ndarray
+
+    def within(self, folds: Sequence[int]) -> list[np.ndarray]:
+        counts = sum(self.n_documents[:, fold] for fold in folds)
+        seen = counts.any(axis=1)
+        return [column[seen] for column in (*self.hashes, counts)]
+
+
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
@@ -43,7 +59,7 @@ def fit_toxicity(
     Each class gives at most ``documents_per_class`` whole texts and ``bytes_per_class`` bytes.
     That bounds the model, which every executor gets, to 40 bytes per token of the sample.
     Null labels and null ids teach nothing, and a document marked both ways is toxic. Without
-    labels every text scores 0.5.
+    labels every text scores 0.5, and if they teach nothing, every text scores their toxic share.
     """
     usable = labels.where(F.col("toxic").isin(0, 1))
     marks = usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -51,23 +67,42 @@ def fit_toxicity(
     n_labelled = dict(marks.groupBy("toxic").count().collect())
 
     with scratch_copy(_sample(docs, marks, documents_per_class, bytes_per_class)) as sample:
-        tables = docs.sparkSession.sparkContext.broadcast(tuple(_count_and_estimate(sample)))
-        compared = sample.select("toxic", _likelihoods(tables)["log_ratio"].alias("x")).toArrow()
-
-    toxic, log_ratios = compared["toxic"].to_numpy(), compared["x"].to_numpy()
-    order = np.lexsort((toxic, log_ratios))
+        singles, pairs = _count_expressions(sample)
+
+        def estimate(without: int | None = None) -> Broadcast:
+            folds = [fold for fold in range(CALIBRATION_FOLDS) if fold != without]
+            models = kneser_ney.estimate(*singles.within(folds), *pairs.within(folds))
+            return docs.sparkSession.sparkContext.broadcast(tuple(models))
+
+        def compare_unseen(fold: int) -> pa.Table:
+            tables, unseen = estimate(without=fold), sample.where(F.col("fold") == fold)
+            scored = unseen.select("toxic", _likelihoods(tables).alias("compared"))
+            result = scored.select("toxic", "compared.log_ratio", "compared.n_tokens").toArrow()
+            tables.destroy()
+            return result
+
+        compared = pa.concat_tables(map(compare_unseen, range(CALIBRATION_FOLDS)))
+
+    compared = compared.sort_by([(name, "ascending") for name in compared.column_names])
+    toxic, log_ratios, n_tokens = (column.to_numpy() for column in compared.columns)
+    usual_ratio = 0.0 if toxic.all() else float(np.median(log_ratios[toxic == 0]))
+    margins = (log_ratios - usual_ratio) * np.sqrt(n_tokens)
     totals = np.array([n_labelled.get(0, 0), n_labelled.get(1, 0)])
-    return ToxicityModel(tables, *_calibrate(log_ratios[order], toxic[order], totals))
+    return ToxicityModel(estimate(), usual_ratio, *_calibrate(margins, toxic, totals))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Per row: ``doc_id``, both log-likelihoods per token, their ``log_ratio`` and ``score``.
+    """Per row: ``doc_id``, ``n_tokens``, both log-likelihoods per token, ``log_ratio``, ``score``.
 
     The score, from 0 to 1, estimates the probability of the label toxic from the whole text alone.
+    The noise in a mean falls with the root of its number of tokens, so the same log-ratio counts
+    for more in a longer text.
+
     A null or empty text is just the end token. Repeated rows and null ids get a row each, and an
     empty table gives none. Nothing is shuffled.
     """
-    log_odds = model.intercept + model.slope * F.col("log_ratio")
+    margin = (F.col("log_ratio") - model.usual_ratio) * F.sqrt("n_tokens")
+    log_odds = model.intercept + model.slope * margin
     compared = docs.select("doc_id", _likelihoods(model.tables).alias("compared"))
     return compared.select("doc_id", "compared.*").withColumn("score", 1 / (1 + F.exp(-log_odds)))
 
@@ -91,22 +126,26 @@ def _sample(docs: DataFrame, marks: DataFrame, n_documents: int, n_bytes: int) -
     distinct = drawn.groupBy("toxic", "family").agg(first).select("toxic", "first.*")
     counted = with_running_sums(distinct, ["size"], ["draw", "size"], ["toxic"])
     chosen = counted.where(F.col("running_size") <= n_bytes)
-    return drawn.join(chosen.select("number"), "number", "left_semi").select("toxic", "text")
+    fold = F.pmod(F.xxhash64("family"), F.lit(CALIBRATION_FOLDS)).alias("fold")
+    return drawn.join(chosen.select("number"), "number", "left_semi").select("toxic", "text", fold)
 
 
-def _count_and_estimate(sample: DataFrame) -> kneser_ney.ClassModels:
+def _count_expressions(sample: DataFrame) -> tuple[_Counts, _Counts]:
+    """The counts of the sample's words, and of its pairs of words."""
     types = dict.fromkeys(["words", "contexts", "tokens"], "array<bigint>")
-    counts = [F.count_if(F.col("toxic") == c).cast("int").alias(f"n_{c}") for c in (0, 1)]
+    part = (2 * F.col("fold") + F.col("toxic")).alias("part")
+    counts = [F.count_if(F.col("part") == p).cast("int") for p in range(2 * CALIBRATION_FOLDS)]
 
-    def count(held: DataFrame, *keys: str) -> list[np.ndarray]:
-        rows = held.select("toxic", F.inline(F.arrays_zip(*keys)))
+    def count(held: DataFrame, *keys: str) -> _Counts:
+        rows = held.select("part", F.inline(F.arrays_zip(*keys)))
         table = rows.groupBy(*keys).agg(*counts).toArrow()
+        n_documents = np.stack([each.to_numpy() for each in table.columns[len(keys) :]], axis=1)
         hashes = [table[key].to_numpy().view(np.uint64) for key in keys]
-        return [*hashes, np.stack([table["n_0"].to_numpy(), table["n_1"].to_numpy()], axis=1)]
+        return _Counts(hashes, n_documents.reshape(-1, CALIBRATION_FOLDS, 2))
 
-    listed = sample.select("toxic", words.per_text("text", _expressions, types).alias("held"))
-    with scratch_copy(listed.select("toxic", "held.*")) as held:
-        return kneser_ney.estimate(*count(held, "words"), *count(held, "contexts", "tokens"))
+    listed = sample.select(part, words.per_text("text", _expressions, types).alias("held"))
+    with scratch_copy(listed.select("part", "held.*")) as held:
+        return count(held, "words"), count(held, "contexts", "tokens")
 
 
 def _expressions(texts: pa.Array) -> dict[str, pa.Array]:
@@ -127,26 +166,32 @@ def _expressions(texts: pa.Array) -> dict[str, pa.Array]:
 
 
 def _likelihoods(tables: Broadcast) -> Column:
+    means = dict.fromkeys(["ordinary_loglik", "toxic_loglik", "log_ratio"], "double")
+    types = {"n_tokens": "bigint"} | means
+
     def compare(texts: pa.Array) -> dict[str, np.ndarray]:
         tokens, n_tokens = tokens_of(texts, words.WITHOUT_PUNCTUATION, STEM_BYTES)
         models = kneser_ney.ClassModels(*tables.value)
         ordinary, toxic = models.mean_log_likelihoods(tokens, n_tokens).T
-        return {"ordinary_loglik": ordinary, "toxic_loglik": toxic, "log_ratio": toxic - ordinary}
+        return dict(zip(types, (n_tokens, ordinary, toxic, toxic - ordinary)))
 
-    names = ["ordinary_loglik", "toxic_loglik", "log_ratio"]
-    return words.per_text("text", compare, dict.fromkeys(names, "double"))
+    return words.per_text("text", compare, types)
 
 
 def _calibrate(
-    log_ratios: np.ndarray, toxic: np.ndarray, n_labelled: np.ndarray
+    margins: np.ndarray, toxic: np.ndarray, n_labelled: np.ndarray
 ) -> tuple[float, float]:
-    """Platt's logistic fit, with the classes weighted back to their share of all labels."""
+    """Platt's logistic fit, with the classes weighted back to their share of all labels.
+
+    The curve is flat unless both classes were sampled and the toxic one has the higher margins.
+    """
     n_sampled = np.bincount(toxic, minlength=2)
+    flat = float(np.log((n_labelled[1] + 1) / (n_labelled[0] + 1))), 0.0
     if not n_sampled.all():
-        return float(np.log((n_labelled[1] + 1) / (n_labelled[0] + 1))), 0.0
+        return flat
     weights = (n_labelled / n_sampled)[toxic]
     targets = np.where(toxic == 1, 1 - 1 / (n_sampled[1] + 2), 1 / (n_sampled[0] + 2))
-    design = np.stack([np.ones(len(toxic)), log_ratios], axis=1)
+    design = np.stack([np.ones(len(toxic)), margins], axis=1)
 
     def loss(line: np.ndarray) -> float:
         return weights @ (np.logaddexp(0, design @ line) - targets * (design @ line))
@@ -157,4 +202,4 @@ def _calibrate(
         curvature = design.T @ (design * (weights * fitted * (1 - fitted))[:, None])
         step = np.linalg.lstsq(curvature, design.T @ (weights * (targets - fitted)))[0]
         line = min((line + step / 2**halvings for halvings in range(8)), key=loss)
-    return float(line[0]), float(line[1])
+    return (float(line[0]), float(line[1])) if line[1] > 0 else flat

@@ -48,6 +48,13 @@ def test_a_bounded_sample_teaches_words_wherever_they_stand(spark):
     assert clean < 0.3 <= late and null == empty
 
 
+def test_labels_that_say_nothing_about_the_texts_give_no_confident_scores(spark):
+    docs = documents(spark, [prose(number, 80) for number in range(400)])
+    model = fit_toxicity(docs, docs.selectExpr("doc_id", "int(doc_id % 10 = 0) AS toxic"))
+    scores = np.array(rows_of(score_toxicity(docs, model), "doc_id", "score"))[:, 1]
+    assert scores[::10].mean() < 0.3 and scores.mean() == approx(0.1, abs=0.05)
+
+
 def test_without_labels_every_text_gets_one_half(spark):
     docs = documents(spark, ["some text", None])
     model = fit_toxicity(docs, docs.selectExpr("doc_id", "int(NULL) AS toxic"))
