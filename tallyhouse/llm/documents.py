@@ -20,3 +20,13 @@ def wrapped(docs: DataFrame, *columns: Column | str) -> DataFrame:
 def unwrapped(rows: DataFrame) -> DataFrame:
     """The original columns of wrapped rows."""
     return rows.select("row.*")
+
+
+def with_text(rows: DataFrame, text: Column, where: Column) -> DataFrame:
+    """The original columns of wrapped rows; ``where`` they get a new text, ``n_chars`` follows."""
+    fields = rows.schema["row"].dataType
+    changed = F.col("row").withField("text", F.col("text"))
+    if "n_chars" in fields.names:
+        changed = changed.withField("n_chars", F.length("text").cast(fields["n_chars"].dataType))
+    row = F.when(F.isnotnull("text"), changed).otherwise(F.col("row"))
+    return unwrapped(rows.select("row", F.when(where, text).alias("text")).select(row.alias("row")))

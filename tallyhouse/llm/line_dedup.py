@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.documents import document_key, unwrapped, wrapped
+from tallyhouse.llm.documents import document_key, with_text, wrapped
 from tallyhouse.llm.expressions import WHITESPACE, lower_ascii, or_empty
 from tallyhouse.llm.line_runs import LineRuns
 from tallyhouse.session import materialized, shared_folder
@@ -40,12 +40,19 @@ def dedup_lines(
 
 def without_shared_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """Every row with all its columns; where lines go, ``text`` and any ``n_chars`` change."""
-    changed = F.col("row").withField("text", F.col("text"))
-    if "n_chars" in docs.columns:
-        length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        changed = changed.withField("n_chars", length)
-    row = F.when(F.col("n_dropped") > 0, changed).otherwise(F.col("row"))
-    return unwrapped(dedup_lines(docs, min_documents).select(row.alias("row")))
+    return with_text(dedup_lines(docs, min_documents), F.col("text"), F.col("n_dropped") > 0)
+
+
+def dedup_batch(runs: LineRuns, batch: str, docs: DataFrame) -> DataFrame:
+    """Add a named batch to ``runs`` and return its rows as ``without_shared_lines`` would.
+
+    It loses the lines that are frequent in all batches so far, itself included. A batch that is
+    given again, as after a restart, isn't counted twice. An empty batch gives no rows.
+    """
+    hashed = materialized(hash_lines(docs))
+    runs.add(batch, count_lines(hashed))
+    stripped = strip_lines(docs, hashed, materialized(runs.frequent()))
+    return with_text(stripped, F.col("text"), F.col("n_dropped") > 0)
 
 
 def hash_lines(docs: DataFrame) -> DataFrame:

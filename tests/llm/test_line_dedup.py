@@ -6,7 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tallyhouse.llm.line_dedup import count_lines, hash_lines, strip_lines
+from tallyhouse.llm.line_dedup import count_lines, dedup_batch, hash_lines, strip_lines
 from tallyhouse.llm.line_runs import LineRuns
 from tests.building import plan_of, rows_of
 from tests.llm.building import documents
@@ -51,3 +51,14 @@ def test_a_batch_that_fails_leaves_the_runs_as_they_were(spark, tmp_path):
     assert runs.frequent().isEmpty()
     runs.add("first", counts(spark, "a"))
     assert LineRuns(spark, str(tmp_path), min_documents=1).frequent().count() == 1
+
+
+def test_each_batch_loses_the_lines_that_are_frequent_by_then(spark, tmp_path):
+    def deliver(batch, *texts):
+        runs = LineRuns(spark, str(tmp_path), min_documents=3, fan_in=2)
+        return dedup_batch(runs, batch, documents(spark, texts))
+
+    first, again = (deliver("monday", "menu\na", "menu\nb") for _ in range(2))
+    second = deliver("tuesday", "c\nMenu", None)
+    assert rows_of(first, "text") == rows_of(again, "text") == [("menu\na",), ("menu\nb",)]
+    assert rows_of(second, "doc_id", "text", "n_chars") == [(0, "c", 1), (1, None, None)]
