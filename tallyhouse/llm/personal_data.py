@@ -11,7 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.expressions import or_empty
+from tallyhouse.llm.documents import document_key, with_text, wrapped
+from tallyhouse.llm.expressions import once, or_empty, running
 from tallyhouse.llm.mentions import cue_words, mentions_in
 from tallyhouse.operators import joins
 from tallyhouse.session import materialized
@@ -41,11 +42,26 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
     A null or empty text has no spans. Repeated rows and null ids get a row each, and copies add no
     support to a pattern. An empty table gives no rows.
     """
-    texts = docs.select("doc_id", or_empty("text").alias("text"))
+    return _keyed_spans(docs, bootstrap).select("key.doc_id", "spans")
+
+
+def redact(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
+    """Every row with all its columns, and in its text a mark like ``[EMAIL]`` for each span.
+
+    Spans that overlap go together, under the kind of the first. Any ``n_chars`` follows the text.
+    Rows without spans, those with a null text among them, are unchanged, and repeated rows stay.
+    """
+    found = _keyed_spans(docs, bootstrap).where(F.size("spans") > 0).dropDuplicates(["key"])
+    rows = wrapped(docs, document_key()).join(materialized(found), "key", "left")
+    return with_text(rows, _masked(F.col("row.text"), F.col("spans")), F.isnotnull("spans"))
+
+
+def _keyed_spans(docs: DataFrame, bootstrap: Bootstrap) -> DataFrame:
+    texts = docs.select(document_key(), or_empty("text").alias("text"))
     scanned = materialized(
         texts.select(
             F.monotonically_increasing_id().alias("number"),
-            "doc_id",
+            "key",
             mentions_in(F.col("text")).alias("mentions"),
         )
     )
@@ -67,9 +83,7 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
         F.transform(seeds, lambda mention: _span(mention, F.lit(1.0), False)),
         F.coalesce("learned", F.array()),
     )
-    return scanned.join(learned, "number", "left").select(
-        "doc_id", F.sort_array(spans).alias("spans")
-    )
+    return scanned.join(learned, "number", "left").select("key", F.sort_array(spans).alias("spans"))
 
 
 def learn_patterns(texts: DataFrame, mentions: DataFrame, bootstrap: Bootstrap) -> DataFrame:
@@ -145,3 +159,16 @@ def _occurrences(texts: DataFrame, patterns: DataFrame) -> DataFrame:
 def _span(mention: Column, confidence: Column, learned: bool) -> Column:
     located = (mention[field].alias(field) for field in ("start", "end", "kind"))
     return F.struct(*located, confidence.alias("confidence"), F.lit(learned).alias("learned"))
+
+
+def _masked(text: Column, spans: Column) -> Column:
+    def mask(reached: Column) -> Column:
+        def up_to(span: Column, number: Column) -> Column:
+            gap = F.substring(text, reached[number] + 1, span["start"] - reached[number])
+            mark = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
+            return F.when(span["start"] >= reached[number], F.concat(gap, mark))
+
+        rest = F.substr(text, F.element_at(reached, -1) + 1)
+        return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)
+
+    return once(running(spans["end"], F.greatest), mask)

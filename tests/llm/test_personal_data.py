@@ -6,7 +6,7 @@ import re
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.mentions import FORMATS, mentions_in
-from tallyhouse.llm.personal_data import Bootstrap, find_personal_data
+from tallyhouse.llm.personal_data import Bootstrap, find_personal_data, redact
 from tallyhouse.operators import joins
 from tests.building import plan_of
 from tests.llm import brute_force
@@ -49,3 +49,21 @@ def test_patterns_spread_from_seeds_to_unseen_identifiers_step_by_step(spark, mo
 def test_copies_of_one_seed_do_not_make_a_pattern(spark):
     texts = ["server 192.0.2.1"] * 20 + ["server build-20240"]
     assert learned(spark, texts, Bootstrap(iterations=1)) == set()
+
+
+def test_redaction_masks_every_span_and_keeps_all_rows_and_columns(spark):
+    cases = [
+        ("🪁 ada@example.org, 192.0.2.1 é", "🪁 [EMAIL], [IP] é"),
+        ("root@192.0.2.1.example.org left", "[EMAIL] left"),
+        ("4111 1111 1111 1111", "[CARD]"),
+        ("192.0.2.7; " * 2_000, "[IP]; " * 2_000),
+        *((text, text) for text in ("nothing here", "", None)),
+    ]
+    rows = [{"doc_id": None, "text": text, "source": masked} for text, masked in cases] * 2
+    docs = documents(spark, rows).withColumns({"spans": F.lit("extra"), "key": F.lit(1)})
+    result = redact(docs, Bootstrap(iterations=1))
+    assert result.columns == docs.columns and not re.search("Python|Pandas|Arrow", plan_of(result))
+    redacted = result.collect()
+    assert len(redacted) == len(rows)
+    assert all(row.text == row.source and row.spans == "extra" for row in redacted)
+    assert redact(docs.limit(0), Bootstrap(iterations=1)).isEmpty()
