@@ -5,10 +5,12 @@ Two sets can't share more tokens than the sum of their coordinates' minima, and
 box's upper corner bounds every set in the box.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
+from tallyhouse.llm.words import bounds_of, find
+
 FAN_OUT = 8
 MIN_GROUPS = 16
 
@@ -72,6 +74,21 @@ def merge_similar(sets: Sequence[np.ndarray], labels: np.ndarray, percent: int)
     return labels
 
 
+def find_similar(
+    sets: Sequence[np.ndarray], probes: np.ndarray, percent: int
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each set that ``probes`` marks and that has candidates, with the similar unmarked sets."""
+    tree, sizes = CountTree(sets), np.array([len(tokens) for tokens in sets])
+    for probe in np.flatnonzero(probes):
+        tokens, candidates = sets[probe], tree.search(probe, percent, ~probes)
+        if len(candidates):
+            theirs = np.concatenate([sets[other] for other in candidates])
+            is_shared = find(tokens, theirs) < len(tokens)
+            overlap = np.add.reduceat(is_shared, bounds_of(sizes[candidates])[:-1], dtype=np.int64)
+            union = len(tokens) + sizes[candidates] - overlap
+            yield probe, candidates[100 * overlap >= percent * union]
+
+
 def _are_similar(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
     overlap = np.count_nonzero(one.take(np.searchsorted(one, other), mode="clip") == other)
     return 100 * overlap >= percent * (len(one) + len(other) - overlap)

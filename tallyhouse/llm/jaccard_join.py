@@ -12,21 +12,20 @@ can't hold a corpus, so Spark first decides, without losing a link, which sets m
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.cells import SETS_PER_TILE, deal_cells, search_cells
 from tallyhouse.llm.components import connected_components
 from tallyhouse.llm.count_tree import merge_similar
 from tallyhouse.llm.documents import document_key, unwrapped, wrapped
+from tallyhouse.llm.link_counts import count_links
 from tallyhouse.llm.shingles import shingle_set
 from tallyhouse.operators.joins import broadcast_if_few
 from tallyhouse.session import materialized, scratch_copy
 
 WIDTH = 5
 PERCENT = 80
-# A cell holds two tiles of about this many sets or shingles, whichever is reached first.
-SETS_PER_TILE = 200
-SHINGLES_PER_TILE = 1_000_000
 
 
 def similarity_classes(
@@ -41,27 +40,27 @@ def similarity_classes(
     counted in ``n_rows``. A document whose id is null, or also names another text, can't be
     referred to: it links with nothing and its component is null. An empty table gives no rows.
     """
-    members = _members(docs, width, percent)
-    wanted = materialized(members.where("may_link AND node = key.doc_id").select("key"))
-    sets = materialized(
-        docs.select(document_key(), "text")
-        .join(broadcast_if_few(wanted), "key", "left_semi")
-        .dropDuplicates(["key"])
-        .select(F.col("key.doc_id").alias("node"), shingle_set("text", width).alias("set"))
-        .select("node", "set.n_shingles", "set.shingles")
-    )
-    blocks = _blocks(sets, percent)
+    classes, _ = _classify(docs, width, percent, sets_per_tile)
+    return classes.drop("node", "may_link")
 
-    def search(neighbourhoods: DataFrame) -> DataFrame:
-        cells = _cells(materialized(neighbourhoods), sets_per_tile)
-        return connected_components(_links(cells, sets, percent))
 
-    first = search(_around_anchors(blocks))
-    second = search(_around_largest_classes(_with_components(blocks, first)))
-    joined = _with_components(members, first).withColumn("node", F.col("component"))
-    return _with_components(joined.drop("component"), second).select(
-        "key", "n_rows", "n_shingles", F.col("component").alias("component_id")
+def linked_classes(
+    docs: DataFrame, width: int = WIDTH, percent: int = PERCENT, sets_per_tile: int = SETS_PER_TILE
+) -> DataFrame:
+    """``similarity_classes`` with ``n_links``, the number of other documents that each links with.
+
+    The count is exact, and 0 for whatever links with nothing. Copies and close near copies cost
+    linear work, but each set that strays far from its class is searched for in the whole class.
+    """
+    classes, sets = _classify(docs, width, percent, sets_per_tile)
+    classes = materialized(classes)
+    nodes = (
+        classes.where("may_link AND node IS NOT NULL")
+        .groupBy("node", "n_shingles", F.col("component_id").alias("neighbourhood"))
+        .agg(F.count("*").alias("n_copies"))
     )
+    counts = materialized(count_links(nodes, sets, percent, sets_per_tile))
+    return classes.join(counts, "node", "left").fillna({"n_links": 0}).drop("node", "may_link")
 
 
 def one_of_each_class(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
@@ -81,6 +80,35 @@ def one_of_each_class(docs: DataFrame, width: int = WIDTH, percent: int = PERCEN
     return unwrapped(kept)
 
 
+def _classify(
+    docs: DataFrame, width: int, percent: int, sets_per_tile: int
+) -> tuple[DataFrame, DataFrame]:
+    """The ``_members`` with their ``component_id``, and the distinct sets that may link."""
+    members = _members(docs, width, percent)
+    wanted = materialized(members.where("may_link AND node = key.doc_id").select("key"))
+    sets = materialized(
+        docs.select(document_key(), "text")
+        .join(broadcast_if_few(wanted), "key", "left_semi")
+        .dropDuplicates(["key"])
+        .select(F.col("key.doc_id").alias("node"), shingle_set("text", width).alias("set"))
+        .select("node", "set.n_shingles", "set.shingles")
+    )
+    blocks = _blocks(sets, percent)
+
+    def search(neighbourhoods: DataFrame) -> DataFrame:
+        cells = deal_cells(neighbourhoods, sets_per_tile).drop("probes", "n_shingles").distinct()
+        return connected_components(_links(cells, sets, percent))
+
+    first = search(_around_anchors(blocks))
+    second = search(_around_largest_classes(_with_components(blocks, first)))
+    classes = (
+        _with_components(members, first)
+        .join(second.toDF("component", "merged_into"), "component", "left")
+        .select(*members.columns, F.coalesce("merged_into", "component").alias("component_id"))
+    )
+    return classes, sets
+
+
 def _members(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Each document with ``node``, the least id that has its set, and whether it ``may_link``.
 
@@ -190,55 +218,16 @@ def _around_largest_classes(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _cells(neighbourhoods: DataFrame, sets_per_tile: int) -> DataFrame:
-    """Deal each neighbourhood over a grid in which every probe meets every indexed set."""
-
-    def n_tiles(side: Column) -> Column:
-        by_sets = F.count_if(side) / sets_per_tile
-        by_shingles = F.sum(F.when(side, F.col("n_shingles"))) / SHINGLES_PER_TILE
-        return F.ceil(F.greatest(by_sets, by_shingles))
-
-    def by_role(for_probe: str, for_indexed: str) -> Column:
-        return F.when(F.col("probes"), F.col(for_probe)).otherwise(F.col(for_indexed))
-
-    grids = materialized(
-        neighbourhoods.groupBy("neighbourhood").agg(
-            n_tiles(F.col("probes")).alias("height"), n_tiles(~F.col("probes")).alias("breadth")
-        )
-    )
-    return (
-        neighbourhoods.join(grids, "neighbourhood")
-        .withColumn("own", F.pmod(F.xxhash64("node"), by_role("height", "breadth")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), by_role("breadth", "height") - 1)))
-        .select(
-            "neighbourhood",
-            by_role("own", "other").alias("probe_tile"),
-            by_role("other", "own").alias("index_tile"),
-            "node",
-            "component",
-        )
-        .distinct()
-    )
-
-
 def _links(cells: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Search each cell's tree. A cell gives one link for each class that it merges into another."""
 
-    def search_cell(cell: pa.Table) -> pa.Table:
-        lists = cell["shingles"].combine_chunks()
-        ends = np.cumsum(lists.value_lengths().to_numpy())
-        before = cell["component"].to_numpy()
-        after = merge_similar(np.split(lists.flatten().to_numpy(), ends[:-1]), before, percent)
+    def merge(shingles: list[np.ndarray], cell: pa.Table) -> pa.Table:
+        before = cell["component"].to_numpy().astype(np.int64)
+        after = merge_similar(shingles, before, percent)
         merged, firsts = np.unique(before[before != after], return_index=True)
         return pa.table({"merged": merged, "into": after[before != after][firsts]})
 
-    return (
-        sets.select("node", "shingles")
-        .join(broadcast_if_few(materialized(cells)), "node")
-        .withColumn("component", F.col("component").cast("long"))
-        .groupBy("neighbourhood", "probe_tile", "index_tile")
-        .applyInArrow(search_cell, "merged bigint, into bigint")
-    )
+    return search_cells(cells, sets, merge, "merged bigint, into bigint")
 
 
 def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:

@@ -60,6 +60,12 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return classes.select("key.doc_id", "n_shingles", "component_id")
 
 
+def near_duplicate_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class, and how many other documents it is directly similar to."""
+    classes = jaccard_join.linked_classes(read_input(spark, data_dir, "documents"))
+    return classes.select("key.doc_id", "n_shingles", "component_id", "n_links")
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a model of all but a held-out seventh."""
     docs, held_out = read_input(spark, data_dir, "documents"), in_fold("doc_id", 7, 2)

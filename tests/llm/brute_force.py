@@ -74,6 +74,12 @@ def near_duplicate_classes(texts: dict[int, str | None]) -> list[tuple]:
     return [(doc_id, len(sets[doc_id]), label[doc_id]) for doc_id in sets]
 
 
+def link_counts(texts: dict[int, str | None]) -> Counter:
+    sets = {doc_id: shingles(text) for doc_id, text in texts.items()}
+    links = (pair for pair in combinations(sets, 2) if are_similar(*map(sets.get, pair)))
+    return Counter(doc_id for link in links for doc_id in link)
+
+
 def unigram_scores(docs: list[tuple]) -> list[tuple]:
     tokens = [(doc_id, [*words(lower(text)), None]) for doc_id, text in docs]
     counts = Counter(t for doc_id, own in tokens if not held_out(doc_id, 7) for t in own)

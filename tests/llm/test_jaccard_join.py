@@ -8,10 +8,10 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyhouse.llm import jaccard_join
+from tallyhouse.llm import jaccard_join, link_counts
 from tallyhouse.llm.components import connected_components
 from tallyhouse.llm.count_tree import CountTree, merge_similar
-from tallyhouse.llm.jaccard_join import similarity_classes
+from tallyhouse.llm.jaccard_join import linked_classes, similarity_classes
 from tests.building import rows_of
 from tests.llm import brute_force
 from tests.llm.building import documents, prose
@@ -77,6 +77,29 @@ def test_a_large_group_of_near_copies_takes_linear_work_in_small_cells(spark, mo
     assert sum(sizes) < 3 * 3000 and max(sizes) < 500
 
 
+def test_links_are_counted_exactly_among_copies_tight_and_loose_sets(spark):
+    rng = random.Random(2)
+    texts = [edited(prose(n % 2, 120), rng, rng.choice([0, 1, 1, 2, 3])) for n in range(90)]
+    texts += [*texts[:20], prose("tie", 104), prose("tie", 84), prose("alone", 50), "", "", None]
+    counted = linked_classes(documents(spark, texts), sets_per_tile=7)
+    expected = brute_force.link_counts(dict(enumerate(texts)))
+    assert rows_of(counted, "key.doc_id", "n_links") == [(n, expected[n]) for n in range(116)]
+    assert len(set(expected.values())) > 10
+
+
+def test_links_among_close_near_copies_need_no_search(spark, monkeypatch):
+    searched, search_cells = [], link_counts.search_cells
+
+    def counted_search(cells, *others):
+        searched.append(cells.count())
+        return search_cells(cells, *others)
+
+    monkeypatch.setattr(link_counts, "search_cells", counted_search)
+    counted = linked_classes(documents(spark, [f"{prose('hot', 80)} own{n}" for n in range(1000)]))
+    assert rows_of(counted.groupBy("n_links").count()) == [(999, 1000)]
+    assert searched == [0]
+
+
 def test_an_id_that_names_two_texts_links_with_nothing(spark):
     rows = [{"doc_id": 1, "text": "a b"}, {"doc_id": 1, "text": "c"}, {"doc_id": 2, "text": "a b"}]
     classes = similarity_classes(documents(spark, rows))

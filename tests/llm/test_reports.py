@@ -37,6 +37,12 @@ def check_near_duplicates(rows, folder):
     assert in_order(rows) == in_order(expected + brute_force.near_duplicate_classes(named))
 
 
+def check_links(rows, folder):
+    check_near_duplicates([row[:3] for row in rows], folder)
+    expected = brute_force.link_counts({i: text for i, text in texts_in(folder) if i is not None})
+    assert all(row.n_links == expected[row.doc_id] for row in rows)
+
+
 def check_language_model(rows, folder):
     expected = in_order(brute_force.unigram_scores(texts_in(folder)))
     assert in_order(row[:6] for row in rows) == [(*row[:5], approx(row[5])) for row in expected]
@@ -83,6 +89,7 @@ CHECKS = {
     queries.document_quality: check_quality,
     queries.toxicity_scores: check_toxicity,
     queries.near_duplicate_classes: check_near_duplicates,
+    queries.near_duplicate_links: check_links,
     queries.language_model_scores: check_language_model,
     queries.shared_lines: check_shared_lines,
     queries.document_tokens: check_tokens,
