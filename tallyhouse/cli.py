@@ -166,16 +166,19 @@ def _bridge(warehouse: Warehouse, options: Options) -> DataFrame:
 
 
 def _merge(warehouse: Warehouse, options: Options) -> None:
-    """Merge a Parquet feed of corrections into silver, and into gold if there is one."""
+    """Merge a Parquet feed of corrections into silver, and into any gold and features."""
     corrections = read_dataset(warehouse.spark, options.corrections)
     totals = warehouse.gold if warehouse.gold.exists() else None
     maintenance.merge_corrections(warehouse.silver, corrections, totals)
+    gold.refresh_features(warehouse)
 
 
 def _backfill(warehouse: Warehouse, options: Options) -> None:
-    """Reload a date range of silver from bronze."""
+    """Reload a date range of silver from bronze, and update any gold and features."""
     rows = read_dataset(warehouse.spark, options.bronze or warehouse.bronze)
-    maintenance.backfill(warehouse.silver, rows, options.first_day, options.last_day)
+    totals = warehouse.gold if warehouse.gold.exists() else None
+    maintenance.backfill(warehouse.silver, rows, options.first_day, options.last_day, totals)
+    gold.refresh_features(warehouse)
 
 
 def _compact(warehouse: Warehouse, options: Options) -> None:

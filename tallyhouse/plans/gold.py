@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.operators.sketches import customer_sketches
 from tallyhouse.operators.totals import as_features, in_month_order, monthly_totals, sales_cube
+from tallyhouse.sources import files
 from tallyhouse.sources.datasets import write_dataset
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -29,6 +30,12 @@ def publish_features(warehouse: Warehouse, totals: DataFrame) -> DataFrame:
     return features
 
 
+def refresh_features(warehouse: Warehouse) -> None:
+    """Bring the features in line with gold, if the warehouse has both."""
+    if warehouse.gold.exists() and files.exists(warehouse.spark, warehouse.features):
+        publish_features(warehouse, warehouse.gold.read())
+
+
 def build_cube(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Replace the table of totals for every combination of dashboard filters, and return it."""
     table = warehouse.table("sales_cube")

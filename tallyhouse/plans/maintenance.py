@@ -67,15 +67,26 @@ def refresh_gold(
         rewrite(gold, null_safe_join(gold.read(), groups, GOLD_KEY, "left_anti").unionByName(fresh))
 
 
-def backfill(silver: Table, bronze: DataFrame, first_day: date, last_day: date) -> None:
-    """Replace silver's rows of a date range, both ends included, with the cleaned bronze rows."""
+def backfill(
+    silver: Table, bronze: DataFrame, first_day: date, last_day: date, gold: Table | None = None
+) -> None:
+    """Replace silver's rows of a date range, both ends included, with the cleaned bronze rows.
+
+    If ``gold`` is given, the range's months are summed afresh there, and emptied groups go.
+    """
     if first_day > last_day:
         raise ValueError(f"the range starts on {first_day}, after its end on {last_day}")
     silver.publish()
     in_range = F.col("orderdate").between(first_day, last_day)
-    old = silver.read().where(F.col("order_month").between(first_day.replace(day=1), last_day))
+    months = first_day.replace(day=1), last_day
+    old = silver.read().where(F.col("order_month").between(*months))
     new = with_order_month(clean_lines(bronze).where(in_range)).select(*old.columns)
     rewrite(silver, old.where(~in_range).union(new), partitions_of(old, silver.partition_by))
+    if gold:
+        gold.publish()
+        is_stale = F.make_date("year", "month", F.lit(1)).between(*months).eqNullSafe(True)
+        fresh = monthly_totals(silver.read().where(F.col("order_month").between(*months)))
+        rewrite(gold, gold.read().where(~is_stale).unionByName(fresh))
 
 
 def compact(table: Table, rows_per_file: int = ROWS_PER_FILE) -> list[Partition]:

@@ -70,7 +70,10 @@ def test_reports_and_scores_come_from_the_warehouse_that_was_loaded(spark, run,
     assert select("DISTINCT n_obs", "productline_models") == [(4,)]
 
 
-def test_a_full_run_and_its_upkeep(spark, run, select, tmp_path, capsys):
+def test_a_full_run_and_its_upkeep(spark, warehouse, run, select, tmp_path, capsys):
+    def sales_in_features() -> list[tuple]:
+        return rows_of(spark.read.parquet(warehouse.features).selectExpr("sum(monthly_sales)"))
+
     csv = write_csv(tmp_path / "in" / "a.csv", ORDERS)
     run("audit-files", csv)
     run("run", csv, "--run-id", "first")
@@ -80,8 +83,10 @@ def test_a_full_run_and_its_upkeep(spark, run, select, tmp_path, capsys):
     feed = {"line_corrections": [deletion | {"ordernumber": 0, "orderlinenumber": 1}]}
     run("merge", f"{write_tables(tmp_path / 'feed', feed)}/line_corrections.parquet")
     assert select("sum(total_sales)", "sales_gold") == select("sum(SALES)", "sales") == [(360,)]
+    assert sales_in_features() == [(360,)]
 
     run("backfill", month(0), month(1))
+    assert select("sum(total_sales)", "sales_gold") == sales_in_features() == [(460,)]
     run("compact")
     run("zorder", tmp_path / "clustered")
     assert spark.read.parquet(str(tmp_path / "clustered")).count() == len(ORDERS)

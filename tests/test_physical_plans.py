@@ -12,7 +12,7 @@ from tallyhouse.operators import joins
 from tallyhouse.operators.cleaning import with_order_month
 from tallyhouse.plans.bronze import store_by_ingestion_date
 from tallyhouse.plans.gold import build_gold
-from tallyhouse.plans.maintenance import refresh_gold
+from tallyhouse.plans.maintenance import backfill, refresh_gold
 from tallyhouse.plans.silver import publish_silver, silver_lines
 from tallyhouse.plans.sql import bridge_between, daily_sales, run_sql
 from tallyhouse.queries import forecasts, maintenance, models, quality, reports, series, totals
@@ -140,6 +140,21 @@ def test_dates_alone_keep_every_reader_from_opening_other_months(spark, warehous
     assert rows_of(warehouse.gold.read(), "month", "total_sales") == [(month(1).month, 2.0)]
 
 
+def test_a_backfill_updates_gold_from_its_own_months_alone(spark, warehouse):
+    days = [None, month(0), month(1), month(1).replace(day=25), month(2)]
+    rows = [{"productline": "a", "orderdate": day, "sales": 2.0} for day in days]
+    rows.append({"productline": "emptied", "orderdate": month(1), "sales": 2.0})
+    publish_silver(warehouse, frame(spark, "order_lines", rows))
+    build_gold(warehouse, silver_lines(warehouse))
+    spoil_files_outside(f"{warehouse.silver.path}/productline_key=a", f"order_month={month(1)}")
+
+    reloaded = {"productline": "a", "orderdate": f"{month(1):%m/%d/%Y} 0:00", "sales": "5"}
+    bronze = frame(spark, "bronze_lines", [reloaded])
+    backfill(warehouse.silver, bronze, month(1), month(1).replace(day=20), warehouse.gold)
+    totals = rows_of(warehouse.gold.read(), "productline", "month", "total_sales")
+    assert totals == [("a", None, 2.0), ("a", 5, 2.0), ("a", 6, 7.0), ("a", 7, 2.0)]
+
+
 def test_the_consistency_audit_scans_twice(spark, small_dir):
     assert operators(quality.line_consistency_audit(spark, small_dir)).count("Scan") == 2
 
