@@ -1,6 +1,7 @@
 """Mixing sources to target weights, without repeating any of them too often."""
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,16 @@ DOCUMENTS_PER_LOT = 256
 Weigher = Callable[[DataFrame], DataFrame]
 
 
+class _Recipe(NamedTuple):
+    """All that decides a document's copies. It grows with the sources, not with the documents.
+
+    ``sources`` has one row for each, and ``picked`` the draws taken from one lot of each.
+    """
+
+    sources: DataFrame
+    picked: DataFrame
+
+
 def weights_by_name(weights: dict[str | None, float], default: float = 0.0) -> Weigher:
     """Weigh the named sources as given and all others by ``default``."""
 
@@ -58,40 +69,27 @@ def plan_mix(
     A null or empty text has size 0, and a null source is a source. Repeated rows each count and
     get the same number of copies; null ids are ordinary. An empty table gives no rows.
     """
-    size = F.regexp_count(or_empty("text"), F.lit(WORD)).cast("long").alias("size")
-    sized = materialized(docs.select(document_key(), "source", size))
-    sources = sized.groupBy("source").agg(
-        F.sum("size").alias("source_size"), F.ceil(F.count("*") / DOCUMENTS_PER_LOT).alias("n_lots")
-    )
-    targets = water_fill(materialized(weigh(sources)), budget_share, max_epochs)
-
-    epochs = F.floor(F.coalesce(F.try_divide("target", "source_size"), F.lit(0)))
-    targets = targets.withColumn("epochs", epochs).withColumn(
-        "remainder", F.col("target") - F.col("epochs") * F.col("source_size")
-    )
-    drawn = (
-        null_safe_join(sized, broadcast_if_few(targets), ["source"])
-        .withColumn("draw", F.xxhash64(F.lit(seed), "key"))
-        .withColumn("lot", F.pmod("draw", "n_lots"))
-    )
-    copies = (F.col("epochs") + F.col("once_more").cast("long")).alias("copies")
-    return _with_last_repetition(drawn).select(
-        "key", "source", "size", "source_size", "target", copies
-    )
+    sized = _with_draws(_sizes(docs), seed)
+    planned = _with_copies(sized, _recipe(sized, weigh, budget_share, max_epochs))
+    return planned.select("key", "source", "size", "source_size", "target", "copies")
 
 
-def mix(docs: DataFrame, weigh: Weigher, **options: float) -> DataFrame:
+def mix(
+    docs: DataFrame,
+    weigh: Weigher,
+    budget_share: float = 1.0,
+    max_epochs: float = MAX_EPOCHS,
+    seed: int = 0,
+) -> DataFrame:
     """Each row as often as ``plan_mix`` says, with all its columns and its ``epoch`` from 1 on.
 
-    An ``epoch`` column of the input is replaced.
+    A row's copies follow from its own draw and a few facts about its source, so the texts never
+    meet a table that has a row per document. An ``epoch`` column of the input is replaced.
     """
-    place = F.struct("key", "source").alias("place")
-    taken = plan_mix(docs, weigh, **options).where(F.col("copies") > 0)
-    copies = materialized(taken.select(place, "copies").distinct())
+    recipe = _recipe(_with_draws(_sizes(docs), seed), weigh, budget_share, max_epochs)
     return unwrapped(
-        wrapped(docs, document_key(), "source")
-        .select("row", place)
-        .join(broadcast_if_few(copies), "place")
+        _with_copies(_with_draws(wrapped(docs, document_key(), "source"), seed), recipe)
+        .where(F.col("copies") > 0)
         .select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("epoch"))
         .select(F.col("row").withField("epoch", F.col("epoch")).alias("row"))
     )
@@ -117,8 +115,45 @@ def water_fill(sources: DataFrame, budget_share: float, max_epochs: float) -> Da
         level = (budget - filled) / open_weight
 
 
-def _with_last_repetition(drawn: DataFrame) -> DataFrame:
-    """Add ``once_more`` for the documents that make up their source's ``remainder`` of words.
+def _sizes(docs: DataFrame) -> DataFrame:
+    size = F.regexp_count(or_empty("text"), F.lit(WORD)).cast("long").alias("size")
+    return materialized(docs.select(document_key(), "source", size))
+
+
+def _with_draws(rows: DataFrame, seed: int) -> DataFrame:
+    return rows.withColumn("draw", F.xxhash64(F.lit(seed), "key"))
+
+
+def _in_lots(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    """Add the columns of each row's source, and the ``lot`` that its draw falls in."""
+    joined = null_safe_join(rows, broadcast_if_few(sources), ["source"])
+    return joined.withColumn("lot", F.pmod("draw", "n_lots"))
+
+
+def _with_copies(rows: DataFrame, recipe: _Recipe) -> DataFrame:
+    picked = broadcast_if_few(recipe.picked).withColumn("is_picked", F.lit(True))
+    marked = null_safe_join(_in_lots(rows, recipe.sources), picked, ["source", "draw"], "left")
+    once_more = (F.col("lot") <= F.col("last_whole_lot")) | F.col("is_picked")
+    return marked.withColumn("copies", F.col("epochs") + F.when(once_more, 1).otherwise(0))
+
+
+def _recipe(sized: DataFrame, weigh: Weigher, budget_share: float, max_epochs: float) -> _Recipe:
+    sources = sized.groupBy("source").agg(
+        F.sum("size").alias("source_size"), F.ceil(F.count("*") / DOCUMENTS_PER_LOT).alias("n_lots")
+    )
+    targets = water_fill(materialized(weigh(sources)), budget_share, max_epochs)
+
+    epochs = F.floor(F.coalesce(F.try_divide("target", "source_size"), F.lit(0)))
+    targets = targets.withColumn("epochs", epochs).withColumn(
+        "remainder", F.col("target") - F.col("epochs") * F.col("source_size")
+    )
+    whole, picked = _last_repetition(_in_lots(sized, targets))
+    sources = null_safe_join(targets, whole, ["source"], "left")
+    return _Recipe(materialized(sources), materialized(picked))
+
+
+def _last_repetition(drawn: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What makes up each source's ``remainder`` of words: its ``last_whole_lot``, and some draws.
 
     Whole lots are taken while they fit. Only the one lot per source that doesn't is gathered and
     gone through, so no task holds a large source.
@@ -137,13 +172,9 @@ def _with_last_repetition(drawn: DataFrame) -> DataFrame:
         .agg(F.sum("size").alias("words"))
         .groupBy(*lot, "room")
         .agg(F.sort_array(F.collect_list(F.struct("draw", "words"))).alias("entries"))
-        .select(*lot, _first_fit(F.col("entries"), F.col("room")).alias("picked"))
-    )
-    decided = materialized(null_safe_join(lots, picked, lot, "left"))
-    once_more = F.col("fits") | F.array_contains("picked", F.col("draw"))
-    return null_safe_join(drawn, decided, lot, "left").withColumn(
-        "once_more", F.coalesce(once_more, F.lit(False))
+        .select("source", F.explode(_first_fit(F.col("entries"), F.col("room"))).alias("draw"))
     )
+    return lots.where("fits").groupBy("source").agg(F.max("lot").alias("last_whole_lot")), picked
 
 
 def _first_fit(entries: Column, room: Column) -> Column:
