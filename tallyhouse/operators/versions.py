@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.key_filter import split_by_keys
 from tallyhouse.schema import LINE_KEY, MODEL_KEY
 
 CORRECTION_SOURCE = "correction:"
@@ -25,9 +26,16 @@ def keep_greatest(
 
 
 def current_lines(lines: DataFrame) -> DataFrame:
-    """The last loaded version of each order line, and how many ``versions`` it has."""
-    keyed = lines.dropna(subset=LINE_KEY)
-    return keep_greatest(keyed, LINE_KEY, ["ingestion_time"], F.count("*").alias("versions"))
+    """The last loaded version of each order line, and how many ``versions`` it has.
+
+    The keys alone tell which lines are repeated, so whole rows are sorted and shuffled only for
+    those. ``lines`` is read three times and must give the same rows each time.
+    """
+    keyed, versions = lines.dropna(subset=LINE_KEY), F.count("*").alias("versions")
+    repeated = keyed.groupBy(*LINE_KEY).agg(versions).where(F.col("versions") > 1)
+    contested, single = split_by_keys(keyed, repeated.select(*LINE_KEY))
+    latest = keep_greatest(contested, LINE_KEY, ["ingestion_time"], versions)
+    return latest.union(single.withColumn("versions", F.lit(1)))
 
 
 def current_models(models: DataFrame) -> DataFrame:
