@@ -7,6 +7,8 @@ other rows through to the exact step that follows.
 """
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,15 +26,33 @@ def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFram
 
     Each part reads ``rows`` anew.
     """
+    with _filter_of(keys, rows) as (summary, blocks):
+        return _split(rows, keys.columns, materialized(summary), blocks)
+
+
+@contextmanager
+def scratch_split(rows: DataFrame, keys: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Like ``split_by_keys``, for parts that are only needed within the block."""
+    with _filter_of(keys, rows) as (summary, blocks), scratch_copy(summary) as stored:
+        yield _split(rows, keys.columns, stored, blocks)
+
+
+@contextmanager
+def _filter_of(keys: DataFrame, rows: DataFrame) -> Iterator[tuple[DataFrame, int]]:
+    """The filter and its number of blocks, with the keys hashed in the types of ``rows``."""
     typed = [F.col(name).try_cast(rows.schema[name].dataType) for name in keys.columns]
     with scratch_copy(keys.select(F.xxhash64(*typed).alias("hash"))) as hashes:
         blocks = min(MAX_BLOCKS, math.ceil(hashes.count() / KEYS_PER_BLOCK) or 1)
         block, bits = _place(F.col("hash"), blocks)
         one = F.lit(1).cast("bigint")
         words = [F.bit_or(F.call_function("shiftleft", one, bits[w])).alias(w) for w in WORDS]
-        summary = materialized(hashes.groupBy(block.alias("_block")).agg(*words))
+        yield hashes.groupBy(block.alias("_block")).agg(*words), blocks
+
 
-    block, bits = _place(F.xxhash64(*keys.columns), blocks)
+def _split(
+    rows: DataFrame, key: list[str], summary: DataFrame, blocks: int
+) -> tuple[DataFrame, DataFrame]:
+    block, bits = _place(F.xxhash64(*key), blocks)
     probed = rows.withColumn("_block", block).join(broadcast_if_few(summary), "_block", "left")
     may_match = F.least(*(F.bit_get(word, bits[word]) for word in WORDS)).eqNullSafe(1)
     candidates, others = probed.where(may_match), probed.where(~may_match)

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import year_and_month
 from tallyhouse.operators.cleaning import clean_lines, with_order_month
 from tallyhouse.operators.joins import broadcast_if_few, null_safe_join
+from tallyhouse.operators.key_filter import scratch_split
 from tallyhouse.operators.layout import files_to_compact, with_file_position, zordered
 from tallyhouse.operators.totals import monthly_totals
 from tallyhouse.operators.versions import corrected_lines, touched_lines, winning_corrections
-from tallyhouse.schema import GOLD_KEY
+from tallyhouse.schema import GOLD_KEY, LINE_KEY
 from tallyhouse.session import scratch_copy
 from tallyhouse.sources import files
 from tallyhouse.sources.datasets import ROWS_PER_FILE, write_dataset
@@ -39,6 +40,9 @@ def merge_winners(silver: Table, winners: DataFrame, gold: Table | None = None)
     A pass over silver's two key columns finds the partitions that lose or gain a line; only those
     are read in full. Gold goes first, because once silver has lost a deleted line, a rerun could
     no longer tell which month it was in.
+
+    Only lines that a correction may name are joined and shuffled. The others are copied as they are
+    read, and a partition's corrected lines get a file beside them.
     """
     silver.publish()
     touched = with_order_month(touched_lines(silver.read(), winners))
@@ -46,8 +50,9 @@ def merge_winners(silver: Table, winners: DataFrame, gold: Table | None = None)
         if gold:
             refresh_gold(gold, silver, months, winners)
         partitions = partitions_of(months, silver.partition_by)
-    lines = silver.read(partitions).drop("order_month")
-    rewrite(silver, with_order_month(corrected_lines(lines, winners)), partitions)
+    with scratch_split(silver.read(partitions), winners.select(*LINE_KEY)) as (named, others):
+        corrected = with_order_month(corrected_lines(named.drop("order_month"), winners))
+        rewrite(silver, corrected, partitions, carried_over=others)
 
 
 def refresh_gold(

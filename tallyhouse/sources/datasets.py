@@ -17,6 +17,9 @@ MANY_FILES_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize":
 # Checking and cleaning 25 columns can generate a method too long for the JVM to compile. Spark's
 # fallback for it is several times faster than running that method interpreted.
 WIDE_ROW_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+# Spark sorts all rows of a task by folder before it writes them. A task that fills only a few
+# folders can keep a file open in each instead; it sorts what is left once it reaches this many.
+FEW_FOLDERS_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
 
 def read_dataset(

@@ -13,7 +13,12 @@ from tallyhouse.operators.joins import null_safe_join
 from tallyhouse.session import default_settings
 from tallyhouse.sources import files, staging
 from tallyhouse.sources.appends import has_unfinished_batch
-from tallyhouse.sources.datasets import ROWS_PER_FILE, balanced, parquet_writer
+from tallyhouse.sources.datasets import (
+    FEW_FOLDERS_SETTINGS,
+    ROWS_PER_FILE,
+    balanced,
+    parquet_writer,
+)
 from tallyhouse.sources.partitions import Partition, folder_of, partitions_of, with_keys
 from tallyhouse.sources.table import Table, UnfinishedWriteError
 
@@ -22,6 +27,8 @@ FILE_SLOT = "file_slot"
 # By default each file counts 4 MB extra. Hundreds of small ones then inflate the size of all read
 # tasks, until the few files of the largest partition fit into a single one.
 EVEN_READ_SETTINGS = {"spark.sql.files.openCostInBytes": "64k"}
+# A task that writes what it reads holds it in open files or in a sort, so it is given less to read.
+CARRY_OVER_SETTINGS = FEW_FOLDERS_SETTINGS | {"spark.sql.files.maxPartitionBytes": "32m"}
 
 
 def rewrite(
@@ -29,11 +36,15 @@ def rewrite(
     rows: DataFrame,
     partitions: Sequence[Partition] | None = None,
     rows_per_file: int = ROWS_PER_FILE,
+    carried_over: DataFrame | None = None,
 ) -> None:
     """Make ``rows`` the content of the listed partitions, or of a whole unpartitioned table.
 
     A listed partition that gets no rows is emptied, and rows may start partitions that the table
     doesn't have yet. The files of all others are left alone.
+
+    ``carried_over`` are further rows, read from those same partitions. They lie together already,
+    so the tasks that read them write them, without a shuffle.
     """
     if bool(table.partition_by) != (partitions is not None):
         raise ValueError("list the partitions if, and only if, the table is partitioned")
@@ -41,15 +52,21 @@ def rewrite(
         raise UnfinishedWriteError(f"let the job that appends to {table.name} finish its batch")
     table.require_columns(rows.drop(FILE_SLOT))
     if partitions is None:
+        if carried_over is not None:
+            rows = rows.unionByName(carried_over)
         table.replace(rows.hint("rebalance"))
         return
 
     spark, columns = table.spark, table.folder_columns()
     listed = {folder_of(columns, partition) for partition in partitions}
     dealt = _distributed(with_keys(rows, table.partition_by), columns)
+    settings = EVEN_READ_SETTINGS
+    if carried_over is not None:
+        dealt = dealt.unionByName(with_keys(carried_over, table.partition_by))
+        settings = settings | CARRY_OVER_SETTINGS
     with staging.new_stage(spark, table.path) as stage:
         with (
-            default_settings(rows.sparkSession, EVEN_READ_SETTINGS),
+            default_settings(rows.sparkSession, settings),
             parquet_writer(dealt, columns, rows_per_file) as writer,
         ):
             writer.save(f"{stage.path}/new")

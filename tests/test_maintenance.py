@@ -19,6 +19,7 @@ from tallyhouse.queries.maintenance import zorder_write
 from tallyhouse.queries.tables import ALL_ORDER_LINES_SQL
 from tests.building import data_files, frame, month, plan_of, rows_of
 from tests.comparing import assert_matches_sql
+from tests.measuring import measured
 from tests.odd_tables import write_tables
 
 
@@ -36,6 +37,11 @@ def untouched_partitions(before: dict, path: str) -> set[str]:
     return {str(Path(name).parent) for name, _ in before.items() & data_files(path).items()}
 
 
+def many_lines(spark, orders: range, day: date | None, name: str = "Kites"):
+    numbers = F.explode(F.sequence(F.lit(orders[0]).cast("bigint"), F.lit(orders[-1])))
+    return frame(spark, "order_lines", [line(0, day, name=name)]).withColumn("ordernumber", numbers)
+
+
 def test_a_merge_moves_deletes_and_adds_lines_and_keeps_gold_in_step(spark, warehouse):
     lines = [line(1, month(0)), line(1, month(1)), line(2, month(2)), line(None, month(3))]
     publish_silver(warehouse, frame(spark, "order_lines", lines))
@@ -63,6 +69,16 @@ def test_a_merge_moves_deletes_and_adds_lines_and_keeps_gold_in_step(spark, ware
     assert kept == {f"productline_key=Kites/order_month={month(3)}"}
 
 
+def test_a_merge_does_not_shuffle_the_lines_that_it_keeps(spark, warehouse, tmp_path):
+    publish_silver(warehouse, many_lines(spark, range(5000), month(0)))
+    changes = [change(1, 8, line(0, month(0), 5.0)), change(2, 8, line(1, None), is_delete=True)]
+    with measured(spark, tmp_path) as usage:
+        merge_corrections(warehouse.silver, frame(spark, "line_corrections", changes))
+    merged = rows_of(silver_lines(warehouse), "ordernumber", "sales")
+    assert merged == [(0, 5.0), *((order, 1.0) for order in range(2, 5000))]
+    assert 0 < usage.shuffled_rows < 100
+
+
 def test_a_backfill_replaces_exactly_its_days(spark, warehouse):
     days = [date(2024, 1, 14), date(2024, 1, 15), date(2024, 2, 1), date(2024, 3, 1), None]
     publish_silver(warehouse, frame(spark, "order_lines", [line(1, day) for day in days]))
