@@ -8,8 +8,13 @@ exact without doing that for a huge order:
   propose no pairs; they are only looked up for pairs that were found elsewhere.
 * Tiling. What remains of a large order is cut into blocks, and each pair of blocks is a group of
   its own, so no task holds or pairs up a whole order.
+
+Spark sizes tasks by the bytes that they read, and a few bytes of items become many pairs. So the
+number of tasks that make and count pairs follows the number of pairs.
 """
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +23,8 @@ from tallyhouse.session import materialized
 
 ITEM = ["ordernumber", "product"]
 PAIR = ["low", "high"]
+TILE = ["ordernumber", "i", "j"]
+PAIRS_PER_TASK = 1_000_000
 
 
 def frequent_pairs(lines: DataFrame, min_orders: int = 5, block_size: int = 256) -> DataFrame:
@@ -65,12 +72,14 @@ def frequent_pairs(lines: DataFrame, min_orders: int = 5, block_size: int = 256)
 
 def _count_in_tiles(items: DataFrame) -> DataFrame:
     """``n_both`` per pair, from items that say into how many ``blocks`` their order is cut."""
+    tasks = _tasks_for_pairs(items)
     block, other = F.pmod(F.xxhash64("product"), F.col("blocks")), F.col("other")
     tiles = (
         items.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"i": F.least(block, other), "j": F.greatest(block, other)})
-        .repartition("ordernumber", "i", "j")
-        .groupBy("ordernumber", "i", "j")
+        .withColumn("task", F.pmod(F.hash(*TILE), F.lit(tasks)))
+        .repartitionById(tasks, "task")
+        .groupBy("task", *TILE)
         .agg(
             F.collect_list(F.when(block <= other, F.col("product"))).alias("rows"),
             F.collect_list(F.when(block > other, F.col("product"))).alias("columns"),
@@ -81,11 +90,22 @@ def _count_in_tiles(items: DataFrame) -> DataFrame:
         tiles.withColumn("a", F.explode("rows"))
         .withColumn("b", F.explode(F.when(diagonal, F.col("rows")).otherwise(F.col("columns"))))
         .where(~diagonal | (F.col("a") < F.col("b")))
-        .groupBy(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high"))
+        .groupBy("task", F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high"))
         .agg(F.count("*").alias("n_both"))
+        .repartition(tasks, *PAIR)
+        .groupBy(*PAIR)
+        .agg(F.sum("n_both").alias("n_both"))
     )
 
 
+def _tasks_for_pairs(items: DataFrame) -> int:
+    """Enough tasks for every core, and for each to get about ``PAIRS_PER_TASK`` pairs and items."""
+    size = F.col("count")
+    (work,) = items.groupBy("ordernumber").count().select(F.sum(size / 2 * (size + 1))).first()
+    cores = items.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil((work or 0) / PAIRS_PER_TASK))
+
+
 def _count_with_large_orders(
     items: DataFrame, large_orders: DataFrame, min_orders: int, block_size: int
 ) -> DataFrame:

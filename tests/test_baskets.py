@@ -1,6 +1,7 @@
 """Product pairs, against counting every pair of every order."""
 
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators import baskets
 from tallyhouse.operators.baskets import frequent_pairs
 from tallyhouse.session import materialized
-from tests.building import frame, rows_of
+from tests.building import frame, plan_of, rows_of
 
 
 @pytest.mark.parametrize(("min_orders", "block_size"), [(5, 256), (5, 4), (3, 12), (1, 4)])
@@ -59,3 +60,17 @@ def test_large_orders_make_candidates_only_of_their_own_products(spark, monkeypa
     ]
     assert frequent_pairs(frame(spark, "order_lines", lines), block_size=4).count() == 10
     assert stored["low", "high", "n_both"] == 10
+
+
+@pytest.mark.parametrize("tasks_per_core", [2, 6])
+def test_more_pairs_get_more_tasks_and_not_larger_ones(spark, monkeypatch, tasks_per_core):
+    tasks = tasks_per_core * spark.sparkContext.defaultParallelism
+    # Ten orders of five products have 100 pairs and 50 items.
+    monkeypatch.setattr(baskets, "PAIRS_PER_TASK", 150)
+    lines = spark.range(10 * tasks).select("id", F.explode(F.lit(list("abcde"))))
+    found = frequent_pairs(lines.toDF("ordernumber", "productcode"))
+    shuffles = re.findall(r"\((task|low)#.*, (\d+)\), (?:REPARTITION|ENSURE)", plan_of(found))
+    assert shuffles == [("task", str(tasks)), ("low", str(tasks))]
+    assert rows_of(found, "product_a", "product_b", "n_both") == [
+        (*pair, 10 * tasks) for pair in combinations("abcde", 2)
+    ]
