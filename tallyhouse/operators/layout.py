@@ -67,18 +67,42 @@ def files_to_compact(
     """The files of partitions that have more files than they need, or an oversized one.
 
     ``rows_before`` counts the partition's rows in earlier files. With a row's place in its file it
-    numbers the partition's rows, without any task having to see them all.
+    numbers the partition's rows, without any task having to see them all. ``partition_rows`` and
+    ``has_oversized`` describe the file's partition.
     """
     partition = Window.partitionBy(*partition_by)
-    needed = F.ceil(F.sum("rows").over(partition) / rows_per_file)
-    too_many = F.count("*").over(partition) > needed
+    partition_rows = F.sum("rows").over(partition)
+    too_many = F.count("*").over(partition) > F.ceil(partition_rows / rows_per_file)
     too_large = F.max("rows").over(partition) > rows_per_file
     rows_before = F.sum("rows").over(partition.orderBy("file")) - F.col("rows")
     return (
         file_sizes(stored, partition_by)
         .withColumns({"rows_before": rows_before, "untidy": too_many | too_large})
+        .withColumns({"partition_rows": partition_rows, "has_oversized": too_large})
         .where("untidy")
-        .select(*partition_by, "file", "rows_before")
+        .drop("untidy")
+    )
+
+
+def file_stretches(untidy: DataFrame, partition_by: Sequence[str], rows_per_file: int) -> DataFrame:
+    """For each file that will replace ``files_to_compact``, the ``stretches`` that make it up.
+
+    A stretch is the rows ``first`` to ``last`` of an old ``file``, and says if it ``is_whole``.
+    The largest new files come first.
+    """
+    before, rows = F.col("rows_before"), F.col("rows")
+    slots = F.sequence(*(F.floor(row / rows_per_file) for row in (before, before + rows - 1)))
+    start = F.col("slot") * rows_per_file - before
+    first, last = F.greatest(start, F.lit(0)), F.least(start + rows_per_file, rows) - 1
+    taken = last - first + 1
+    is_whole = (taken == rows).alias("is_whole")
+    stretch = F.struct("file", first.alias("first"), last.alias("last"), is_whole)
+    return (
+        untidy.withColumn("slot", F.explode(slots))
+        .groupBy(*partition_by, "slot")
+        .agg(F.collect_list(stretch).alias("stretches"), F.sum(taken).alias("taken"))
+        .orderBy(F.desc("taken"))
+        .select("stretches")
     )
 
 

@@ -14,7 +14,12 @@ from tallyhouse.functions.dates import year_and_month
 from tallyhouse.operators.cleaning import clean_lines, with_order_month
 from tallyhouse.operators.joins import broadcast_if_few, null_safe_join
 from tallyhouse.operators.key_filter import scratch_split
-from tallyhouse.operators.layout import files_to_compact, with_file_position, zordered
+from tallyhouse.operators.layout import (
+    file_stretches,
+    files_to_compact,
+    with_file_position,
+    zordered,
+)
 from tallyhouse.operators.totals import monthly_totals
 from tallyhouse.operators.versions import corrected_lines, touched_lines, winning_corrections
 from tallyhouse.schema import GOLD_KEY, LINE_KEY
@@ -26,6 +31,8 @@ from tallyhouse.sources.rewrite import FILE_SLOT, rewrite
 from tallyhouse.sources.table import Table
 
 ZORDER_COLUMNS = ("orderdate", "productcode")
+# A file with fewer rows is not worth a job of its own.
+MIN_CONCATENATED_ROWS = 50_000
 
 
 def merge_corrections(silver: Table, corrections: DataFrame, gold: Table | None = None) -> None:
@@ -97,20 +104,26 @@ def backfill(
 def compact(table: Table, rows_per_file: int = ROWS_PER_FILE) -> list[Partition]:
     """Rewrite partitions into the fewest files that hold their rows; returns those rewritten.
 
-    Each row is assigned to its file before the shuffle, so a very large partition is written by as
-    many tasks as it gets files.
+    A large partition is written by as many tasks as it gets files, and each reads its rows straight
+    from the old ones. Small partitions share one shuffle instead. So do those with an oversized
+    file, which would otherwise be read once for every file that it is cut into.
     """
     table.publish()
     with scratch_copy(files_to_compact(table.read(), table.partition_by, rows_per_file)) as untidy:
         partitions = partitions_of(untidy, table.partition_by)
-        stored = table.read(partitions)
+        largest_file = F.least("partition_rows", F.lit(rows_per_file))
+        is_direct = (largest_file >= MIN_CONCATENATED_ROWS) & ~F.col("has_oversized")
+        direct, shuffled = untidy.where(is_direct), untidy.where(~is_direct)
+        new_files = file_stretches(direct, table.partition_by, rows_per_file).collect()
+        stored = table.read(partitions_of(shuffled, table.partition_by))
         slot = F.floor((F.col("rows_before") + F.col("row_in_file")) / rows_per_file)
         slotted = (
             with_file_position(stored)
-            .join(broadcast_if_few(untidy.select("file", "rows_before")), "file", "left")
+            .join(broadcast_if_few(shuffled.select("file", "rows_before")), "file", "left")
             .select(*stored.columns, slot.alias(FILE_SLOT))
         )
-        rewrite(table, slotted, partitions, rows_per_file)
+        stretches = [file.stretches for file in new_files]
+        rewrite(table, slotted, partitions, rows_per_file, concatenated=stretches)
     return partitions
 
 

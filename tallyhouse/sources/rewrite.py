@@ -6,13 +6,14 @@ job that rewrites a table starts with ``Table.publish``, which finishes a stoppe
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import null_safe_join
 from tallyhouse.session import default_settings
 from tallyhouse.sources import files, staging
 from tallyhouse.sources.appends import has_unfinished_batch
+from tallyhouse.sources.concatenation import concatenate
 from tallyhouse.sources.datasets import (
     FEW_FOLDERS_SETTINGS,
     ROWS_PER_FILE,
@@ -37,6 +38,7 @@ def rewrite(
     partitions: Sequence[Partition] | None = None,
     rows_per_file: int = ROWS_PER_FILE,
     carried_over: DataFrame | None = None,
+    concatenated: Sequence[Sequence[Row]] = (),
 ) -> None:
     """Make ``rows`` the content of the listed partitions, or of a whole unpartitioned table.
 
@@ -44,7 +46,8 @@ def rewrite(
     doesn't have yet. The files of all others are left alone.
 
     ``carried_over`` are further rows, read from those same partitions. They lie together already,
-    so the tasks that read them write them, without a shuffle.
+    so the tasks that read them write them, without a shuffle. ``concatenated`` are further files of
+    the listed partitions, each given as the stretches of old files that it is copied from.
     """
     if bool(table.partition_by) != (partitions is not None):
         raise ValueError("list the partitions if, and only if, the table is partitioned")
@@ -70,6 +73,8 @@ def rewrite(
             parquet_writer(dealt, columns, rows_per_file) as writer,
         ):
             writer.save(f"{stage.path}/new")
+        if concatenated:
+            concatenate(table, concatenated, stage.path)
         filled = set(files.find(spark, f"{stage.path}/new", "/".join(["*=*"] * len(columns))))
         if strays := [f for f in filled - listed if files.find(spark, f"{table.path}/{f}", "*")]:
             raise ValueError(f"rows fall outside the partitions being rewritten: {sorted(strays)}")

@@ -17,6 +17,7 @@ from tallyhouse.plans.silver import publish_silver, silver_lines
 from tallyhouse.queries.inputs import order_lines
 from tallyhouse.queries.maintenance import zorder_write
 from tallyhouse.queries.tables import ALL_ORDER_LINES_SQL
+from tallyhouse.sources import concatenation
 from tests.building import data_files, frame, month, plan_of, rows_of
 from tests.comparing import assert_matches_sql
 from tests.measuring import measured
@@ -119,6 +120,43 @@ def test_compaction_gives_the_fewest_files_and_skips_tidy_partitions(spark, ware
     assert compact(silver, rows_per_file=10) == []
 
 
+def test_large_partitions_are_compacted_without_a_shuffle(spark, warehouse, tmp_path):
+    silver = warehouse.silver
+    for first in range(0, 110_000, 27_500):
+        orders = range(first, first + 27_500)
+        large = many_lines(spark, orders, month(0), "Dés, 50%/[a]+{b}* ")
+        undated = many_lines(spark, orders[:15_000], None, None)
+        small = many_lines(spark, orders[:2], month(0))
+        silver.append(with_order_month(large.union(undated).union(small)))
+    summary = F.count("*"), F.sum(F.hash(*silver.read().columns))
+    before = rows_of(silver.read().groupBy(*silver.partition_by).agg(*summary))
+
+    with measured(spark, tmp_path) as usage:
+        assert len(compact(silver, rows_per_file=50_000)) == 3
+    sizes = [pq.read_metadata(Path(silver.path, name)).num_rows for name in data_files(silver.path)]
+    assert sorted(sizes) == [8, 10_000, 10_000, 50_000, 50_000, 50_000]
+    assert rows_of(silver.read().groupBy(*silver.partition_by).agg(*summary)) == before
+    assert 0 < usage.shuffled_rows < 200
+    assert compact(silver, rows_per_file=50_000) == []
+
+
+def test_a_failure_while_files_are_joined_leaves_the_table_as_it_was(spark, warehouse, monkeypatch):
+    silver = warehouse.silver
+    for _ in range(2):
+        silver.append(with_order_month(many_lines(spark, range(30_000), month(0))))
+    before = data_files(silver.path)
+
+    def fail(*_):
+        raise OSError("disk lost")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="disk lost"):
+        patch.setattr(concatenation, "_read_stretches", fail)
+        compact(silver)
+    assert data_files(silver.path) == before
+    assert len(compact(silver)) == len(data_files(silver.path)) == 1
+    assert silver.read().count() == 60_000
+
+
 def test_clustering_keeps_every_row(spark, data_dir):
     assert_matches_sql(zorder_write(spark, data_dir).drop("file_no"), ALL_ORDER_LINES_SQL, data_dir)
 
