@@ -3,7 +3,8 @@
 An amount stands for the decimal it prints as. Adding doubles would make the last cent depend on
 row order, no single decimal type holds both large amounts and all 17 digits of small ones, and
 adding decimals is about ten times slower than adding integers. So an amount's digits are cut into
-limbs that are summed as integers, each with room for hundreds of billions of rows.
+limbs that are summed as integers, each with room for hundreds of billions of rows. Amounts below the
+last limb, under 1e-32, are *dust*. They can only break a tie, and are added as doubles.
 
 The sums are put together as SQL text, so that statements and DataFrames share one definition.
 """
@@ -14,9 +15,10 @@ from pyspark.sql import functions as F
 # The digits in each limb, from the most significant on. The first four limbs are whole cents.
 LIMB_DIGITS = (8, 9, 6, 6, 6, 8, 8, 8)
 CENT_LIMBS = 4
-# An exact sum is two whole numbers: the first five limbs together, and the other three.
+# An exact sum is its dust and two whole numbers: the first five limbs, and the other three.
 COARSE_LIMBS = 5
 
+_PARTS = ("coarse", "fine", "dust")
 _PLACES = 2 + sum(LIMB_DIGITS[CENT_LIMBS:])
 _COARSE_PLACES = 2 + sum(LIMB_DIGITS[CENT_LIMBS:COARSE_LIMBS])
 _LOW_CENTS = 10 ** LIMB_DIGITS[CENT_LIMBS - 1]
@@ -28,13 +30,12 @@ def exact_sum(name: str) -> Column:
     ``add_exact`` adds such sums up further and ``to_cents`` rounds them. An amount of 1e27 or
     more, which no decimal could hold, raises an error.
     """
-    coarse, fine = _coarse_and_fine(_limb_sums(name))
-    return F.struct(F.expr(coarse).alias("coarse"), F.expr(fine).alias("fine"))
+    return F.struct(*(F.expr(sql).alias(part) for part, sql in zip(_PARTS, _part_sums(name))))
 
 
 def add_exact(name: str) -> Column:
     """Aggregate: the sum of a column of exact sums."""
-    return F.struct(*(sum_or_zero(F.col(name)[part]).alias(part) for part in ("coarse", "fine")))
+    return F.struct(*(sum_or_zero(F.col(name)[part]).alias(part) for part in _PARTS))
 
 
 def money_sum(name: str) -> Column:
@@ -47,18 +48,18 @@ def money_sum_sql(name: str) -> str:
     sums = _limb_sums(name)
     high, low = sums[CENT_LIMBS - 2 : CENT_LIMBS]
     is_plain = f"{sums[0]} IS NULL AND abs({high}) + abs({low}) / {_LOW_CENTS} < 9e9"
-    rounded = _rounded(*_coarse_and_fine(sums))
+    rounded = _rounded(*_part_sums(name))
     return f"if({is_plain}, ({high} * {_LOW_CENTS} + {low}) / 100, double({rounded}))"
 
 
 def cents_sum(name: str) -> Column:
     """Aggregate: ``exact_sum`` and ``to_cents`` in one."""
-    return F.expr(_rounded(*_coarse_and_fine(_limb_sums(name))))
+    return F.expr(_rounded(*_part_sums(name)))
 
 
 def to_cents(name: str) -> Column:
     """A column of exact sums as decimals that are rounded to cents, halves away from zero."""
-    return F.expr(_rounded(f"`{name}`.coarse", f"`{name}`.fine"))
+    return F.expr(_rounded(*(f"`{name}`.{part}" for part in _PARTS)))
 
 
 def as_money(name: str) -> Column:
@@ -82,12 +83,12 @@ def _limb_sums(name: str) -> list[str]:
     is_usual = f"{size} < 1e10 AND {cents} / 100 = {amount}"
     usual = f"if({is_usual}, bigint({cents}), NULL)"
 
-    # An amount below the last place still counts one unit of it, which is enough to break a tie.
     whole_digits = sum(LIMB_DIGITS) - _PLACES
     checked = f"if({size} < 1e{whole_digits}, {size}, cast({size} AS decimal({whole_digits}, 0)))"
     layout = f"%0{sum(LIMB_DIGITS) + 1}.{_PLACES}f"
-    printed = f"replace(format_string('{layout}', greatest({checked}, 1e-{_PLACES})), '.')"
-    digits = f"if(NOT ({is_usual}) AND {size} < double('inf'), {printed}, NULL)"
+    printed = f"replace(format_string('{layout}', {checked}), '.')"
+    has_digits = f"{size} >= 1e-{_PLACES} AND {size} < double('inf')"
+    digits = f"if(NOT ({is_usual}) AND {has_digits}, {printed}, NULL)"
 
     limbs = [
         f"bigint(substring({digits}, {sum(LIMB_DIGITS[:limb]) + 1}, {width}))"
@@ -99,18 +100,22 @@ def _limb_sums(name: str) -> list[str]:
     return [f"sum({limb})" for limb in limbs]
 
 
-def _coarse_and_fine(sums: list[str]) -> tuple[str, str]:
+def _part_sums(name: str) -> tuple[str, str, str]:
+    sums = _limb_sums(name)
+
     def number(first: int, end: int) -> str:
         shifts = {limb: sum(LIMB_DIGITS[limb + 1 : end]) for limb in range(first, end)}
         terms = (f"coalesce({sums[limb]}, 0) * {10**shift}BD" for limb, shift in shifts.items())
         return f"({' + '.join(terms)})"
 
-    return number(0, COARSE_LIMBS), number(COARSE_LIMBS, len(sums))
+    dust = f"coalesce(sum(if(abs(`{name}`) < 1e-{_PLACES}, double(`{name}`), NULL)), 0)"
+    return number(0, COARSE_LIMBS), number(COARSE_LIMBS, len(sums)), dust
 
 
-def _rounded(coarse: str, fine: str) -> str:
+def _rounded(coarse: str, fine: str, dust: str) -> str:
     """What the fine part leaves after its carry can only break a tie, so its sign is enough."""
     unit = f"{10 ** (_PLACES - _COARSE_PLACES)}BD"
-    tenths = f"({coarse} + {fine} div {unit}) * 10 + int(sign({fine} % {unit}))"
+    rest = f"{fine} % {unit} + {dust} * 1e{_PLACES}"
+    tenths = f"({coarse} + {fine} div {unit}) * 10 + int(sign({rest}))"
     in_cents = f"round({tenths}, {1 - _COARSE_PLACES}) * 1e-{_COARSE_PLACES + 1}BD"
     return f"cast({in_cents} AS decimal(31, 2))"

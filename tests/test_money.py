@@ -67,6 +67,11 @@ def test_all_seventeen_digits_count_before_the_one_rounding(spark):
     assert totals(spark, groups) == [3.34, -3.34, 0.0, 3.35, 0.01]
 
 
+def test_the_larger_of_two_tiny_amounts_breaks_a_tie(spark):
+    groups = [[0.005, -1e-268, 1e-308], [0.005, 1e-40, -1e-300, -1e-300], [-0.005, 1e-50, -1e-60]]
+    assert totals(spark, groups) == [0.0, 0.01, 0.0]
+
+
 def test_large_amounts_keep_their_cents_in_any_order_and_number(spark):
     cancelling = [1e20, 10000000000000.25, -1e20]
     groups = [[10000000000000.01] * 100, cancelling, sorted(cancelling), [9.9e12] * 10_000]
