@@ -11,11 +11,17 @@ from tallyhouse.sources.table import Table
 from tallyhouse.sources.warehouse import Warehouse
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-CHANGELOG_SETTING = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
-# State that grows with the data is kept on disk, and each batch uploads only what it changed.
+_ROCKSDB = "spark.sql.streaming.stateStore.rocksdb"
+# State that grows with the data is kept on disk, and each batch uploads only its new files.
 LARGE_STATE_SETTINGS = {
     STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    CHANGELOG_SETTING: "true",
+    # All stores of an executor share one budget, ``maxMemoryUsageMB``, instead of having one each.
+    f"{_ROCKSDB}.boundedMemoryUsage": "true",
+    # With a changelog a store keeps its rows in its write buffer after the batch, where they would
+    # use up that budget, and a restart puts them all back. Without one, each batch flushes them.
+    f"{_ROCKSDB}.changelogCheckpointing.enabled": "false",
+    # Otherwise each store reserves megabytes of disk, however few rows it has.
+    f"{_ROCKSDB}.allowFAllocate": "false",
 }
 
 

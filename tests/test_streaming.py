@@ -1,18 +1,21 @@
 """Streams across restarts and replayed batches."""
 
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import UTC, date, datetime
 from pathlib import Path
 from urllib.parse import unquote
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.cleaning import with_order_month
 from tallyhouse.plans.bronze import extract
 from tallyhouse.plans.gold import build_gold
 from tallyhouse.plans.maintenance import compact
 from tallyhouse.plans.silver import publish_silver, silver_lines
+from tallyhouse.session import default_settings
 from tallyhouse.sources.datasets import read_dataset, stream_dataset
 from tallyhouse.streaming.loads import append_silver, apply_corrections, ingest_csv
 from tallyhouse.streaming.sinks import STATE_STORE_SETTING
@@ -119,6 +122,40 @@ def test_a_line_delivered_again_counts_once_and_a_changed_one_again(spark, wareh
     assert spark.conf.get(STATE_STORE_SETTING, None) is None
 
 
+@pytest.mark.parametrize(
+    ("table", "job"),
+    [("order_lines", keep_daily_sales_current), ("line_corrections", apply_corrections)],
+)
+def test_the_lines_of_earlier_batches_are_not_held_in_memory(spark, warehouse, table, job):
+    session, folder, many = spark.newSession(), warehouse.folder("arrivals"), 200_000
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    warehouse = replace(warehouse, spark=session)
+    publish_silver(warehouse, frame(session, "order_lines", []))
+    line = {"orderdate": DAY, "orderlinenumber": 1, "sales": 1.0}
+    if table == "line_corrections":
+        line |= {"change_id": 1, "changed_at": datetime(2025, 1, 1, tzinfo=UTC), "is_delete": True}
+    for first, end in ((0, many), (many - 1, many + 1)):
+        lines = session.range(first, end).crossJoin(frame(session, table, [line]))
+        lines.withColumn("ordernumber", F.col("id")).drop("id").write.parquet(folder, "append")
+        query = job(warehouse, stream_dataset(session, folder, TABLE_TYPES[table]))
+        query.awaitTermination()
+    seen = max(query.lastProgress.stateOperators, key=lambda state: state.numRowsTotal)
+    assert seen.numRowsTotal == many + 1
+    assert 0 < seen.memoryUsedBytes < many * 32
+
+
+def test_lines_are_remembered_from_a_checkpoint_that_was_kept_as_a_changelog(spark, warehouse):
+    line, folder = {"orderdate": DAY, "sales": 5.0}, warehouse.folder("arrivals")
+    changelog = {"spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true"}
+    with default_settings(spark, changelog):
+        feed(warehouse, "order_lines", keep_daily_sales_current, [[line]])
+    assert any(Path(warehouse.folder("checkpoints")).rglob("*.changelog"))
+    frame(spark, "order_lines", [line, line | {"sales": 2.0}]).write.parquet(folder, "append")
+    stream = stream_dataset(spark, folder, TABLE_TYPES["order_lines"])
+    run_and_replay(warehouse, lambda: keep_daily_sales_current(warehouse, stream))
+    assert rows_of(warehouse.daily_sales.read()) == [(None, DAY, 2, 7.0)]
+
+
 def test_an_older_change_neither_overwrites_nor_revives(spark, warehouse):
     def line(order: int, sales: float) -> dict:
         return {"ordernumber": order, "orderlinenumber": 1, "sales": sales}
