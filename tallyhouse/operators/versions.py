@@ -61,8 +61,9 @@ def touched_lines(lines: DataFrame, winners: DataFrame) -> DataFrame:
     """``productline`` and ``orderdate`` of every line that the corrections remove or add.
 
     Order numbers rise with time, so the corrections' range of them lets Parquet skip old files.
+    The range is fetched first: Spark merges two subqueries into one that it doesn't push down.
     """
-    lowest, highest = (winners.select(end("ordernumber")).scalar() for end in (F.min, F.max))
+    lowest, highest = winners.select(F.min("ordernumber"), F.max("ordernumber")).first()
     in_range = lines.where(F.col("ordernumber").between(lowest, highest))
     removed = in_range.join(winners.select(*LINE_KEY), list(LINE_KEY), "left_semi")
     place = ["productline", "orderdate"]

@@ -26,7 +26,7 @@ from tallyhouse.schema import GOLD_KEY, LINE_KEY
 from tallyhouse.session import scratch_copy
 from tallyhouse.sources import files
 from tallyhouse.sources.datasets import ROWS_PER_FILE, write_dataset
-from tallyhouse.sources.partitions import Partition, partitions_of
+from tallyhouse.sources.partitions import Partition, in_partitions, partitions_of
 from tallyhouse.sources.rewrite import FILE_SLOT, rewrite
 from tallyhouse.sources.table import Table
 
@@ -44,19 +44,24 @@ def merge_corrections(silver: Table, corrections: DataFrame, gold: Table | None
 def merge_winners(silver: Table, winners: DataFrame, gold: Table | None = None) -> None:
     """Apply corrections of which there is at most one per line.
 
-    A pass over silver's two key columns finds the partitions that lose or gain a line; only those
-    are read in full. Gold goes first, because once silver has lost a deleted line, a rerun could
-    no longer tell which month it was in.
+    The corrections tell which partitions gain a line, and a pass over the keys of the others finds
+    those that lose one; only these two kinds are read in full. Gold goes first, because once silver
+    has lost a deleted line, a rerun could no longer tell which month it was in.
 
     Only lines that a correction may name are joined and shuffled. The others are copied as they are
     read, and a partition's corrected lines get a file beside them.
     """
     silver.publish()
-    touched = with_order_month(touched_lines(silver.read(), winners))
-    with scratch_copy(touched.select(*silver.partition_by).distinct()) as months:
-        if gold:
+    added = with_order_month(winners.where(~F.col("is_delete")))
+    gains_line = in_partitions(silver.folder_columns(), partitions_of(added, silver.partition_by))
+    searched = silver.read_with_keys().where(~gains_line.eqNullSafe(True))
+    touched = with_order_month(touched_lines(searched, winners))
+    if gold:
+        with scratch_copy(touched.select(*silver.partition_by).distinct()) as months:
             refresh_gold(gold, silver, months, winners)
-        partitions = partitions_of(months, silver.partition_by)
+            partitions = partitions_of(months, silver.partition_by)
+    else:
+        partitions = partitions_of(touched, silver.partition_by)
     with scratch_split(silver.read(partitions), winners.select(*LINE_KEY)) as (named, others):
         corrected = with_order_month(corrected_lines(named.drop("order_month"), winners))
         rewrite(silver, corrected, partitions, carried_over=others)

@@ -1,4 +1,4 @@
-"""What the tasks of a block of code shuffle and hold in memory, from Spark's event log."""
+"""What the tasks of a block of code read, shuffle and hold in memory, from Spark's event log."""
 
 import json
 import tempfile
@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Usage:
+    read_rows: int = 0
     shuffled_bytes: int = 0
     shuffled_rows: int = 0
     task_memory: int = 0
@@ -39,6 +40,7 @@ def measured(spark: SparkSession, parent: Path) -> Iterator[Usage]:
         log.stop()
     for line in (folder / "events").read_bytes().splitlines():
         if task := json.loads(line).get("Task Metrics"):
+            usage.read_rows += task["Input Metrics"]["Records Read"]
             usage.shuffled_bytes += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
             usage.shuffled_rows += task["Shuffle Write Metrics"]["Shuffle Records Written"]
             usage.task_memory = max(usage.task_memory, task["Peak Execution Memory"])

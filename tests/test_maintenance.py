@@ -80,6 +80,39 @@ def test_a_merge_does_not_shuffle_the_lines_that_it_keeps(spark, warehouse, tmp_
     assert 0 < usage.shuffled_rows < 100
 
 
+def test_a_merge_skips_the_files_of_other_order_numbers(spark, warehouse, tmp_path):
+    older = many_lines(spark, range(5000), month(0))
+    publish_silver(warehouse, older.union(many_lines(spark, range(5000, 5003), month(1))))
+    changes = [change(order, 8, line(order, None), is_delete=True) for order in (5000, 5002)]
+    with measured(spark, tmp_path) as usage:
+        merge_corrections(warehouse.silver, frame(spark, "line_corrections", changes))
+    assert rows_of(silver_lines(warehouse), "ordernumber") == [(n,) for n in (*range(5000), 5001)]
+    assert 0 < usage.read_rows < 100
+
+
+def test_a_merge_does_not_search_the_partitions_that_gain_a_line(spark, warehouse, tmp_path):
+    publish_silver(warehouse, many_lines(spark, range(5000), month(0)))
+    changes = [change(1, 8, line(7, month(0), 5.0))]
+    with measured(spark, tmp_path) as usage:
+        merge_corrections(warehouse.silver, frame(spark, "line_corrections", changes))
+    assert Counter(rows_of(silver_lines(warehouse), "sales")) == {(1.0,): 4999, (5.0,): 1}
+    assert 0 < usage.read_rows < 2 * 5000 + 100
+
+
+def test_a_merge_finds_repeated_lines_in_partitions_with_null_keys(spark, warehouse):
+    places = [(None, "Kites"), (month(0), None), (None, None), (month(0), ""), (month(0), "Kites")]
+    lines = [line(order, day, name=name) for day, name in places for order in (1, 1, None)]
+    publish_silver(warehouse, frame(spark, "order_lines", lines))
+    before = data_files(warehouse.silver.path)
+    merge_corrections(warehouse.silver, frame(spark, "line_corrections", []))
+    assert data_files(warehouse.silver.path) == before
+
+    changes = [change(1, 8, line(1, month(0), 5.0))] * 2
+    merge_corrections(warehouse.silver, frame(spark, "line_corrections", changes))
+    merged = rows_of(silver_lines(warehouse), "ordernumber", "sales")
+    assert merged == [(None, 1.0)] * len(places) + [(1, 5.0)]
+
+
 def test_a_backfill_replaces_exactly_its_days(spark, warehouse):
     days = [date(2024, 1, 14), date(2024, 1, 15), date(2024, 2, 1), date(2024, 3, 1), None]
     publish_silver(warehouse, frame(spark, "order_lines", [line(1, day) for day in days]))
