Read only forecast months in stream_forecast_tracking

Symptom: The stream read all columns of every new silver line just to learn its month, and only then dropped the months without forecasts.
Evidence: On 3 million lines its batches read all 2,999,370 rows, of which 881,477 lie in forecast months. Each batch then joined the two lists of months and shuffled the forecasts of all months.
Fix: Filter by month at the scans. The stream takes two columns of the forecast months, and a refresh takes the forecasts of its own months. Silver's partitions are registered at the start, so a month that is forecast later is still summed whole.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1189 -> 1074 s, shuffle 5.97 -> 5.88 GB, spill 0.00 -> 0.00 GB, read 4.14 -> 2.35 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 4231 -> 3793 s, shuffle 35.84 -> 34.70 GB, spill 0.00 -> 0.00 GB, read 24.05 -> 12.69 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 352 -> 319 MB; with hot keys, at 1 GB of input CPU 1131 -> 1069 s, shuffle 5.86 -> 5.80 GB, spill 0.00 -> 0.00 GB, read 4.01 -> 2.33 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -7,7 +7,7 @@ lines, or old ones that a compaction or a merge has rewritten. So a batch only t
 to look at, and their totals are summed afresh from silver. These two streams keep no state.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import pyarrow as pa
@@ -23,7 +23,7 @@ from tallyhouse.operators.totals import monthly_totals
 from tallyhouse.plans.maintenance import refresh_gold
 from tallyhouse.schema import ORDER_TYPES
 from tallyhouse.session import materialized, scratch_copy
-from tallyhouse.sources.partitions import in_partitions, partitions_of
+from tallyhouse.sources.partitions import Partition, in_partitions, partitions_of
 from tallyhouse.sources.rewrite import rewrite, upsert
 from tallyhouse.sources.table import Table
 from tallyhouse.sources.warehouse import Warehouse
@@ -73,19 +73,21 @@ def track_forecasts(
     """
     silver, table = warehouse.silver, warehouse.forecast_tracking
     forecasts = materialized(latest_forecasts(issued))
-    forecast_months = materialized(forecasts.select("ds").distinct())
+    arrivals = _arrivals_in(silver, partitions_of(forecasts, ["ds"]))
 
-    def tracked(lines: DataFrame) -> DataFrame:
-        return attainment(forecasts, series_totals(lines, "productcode"))
+    def tracked(months: Sequence[Partition]) -> DataFrame:
+        lines = silver.read().where(in_partitions(["order_month"], months))
+        due = forecasts.where(in_partitions(["ds"], months))
+        return attainment(due, series_totals(lines, "productcode"))
 
     def refresh(touched: DataFrame) -> None:
-        months = touched.select(F.col("order_month").alias("ds")).intersect(forecast_months)
-        if partitions := partitions_of(months, ["ds"]):
-            lines = silver.read().where(in_partitions(["order_month"], partitions))
-            rewrite(table, tracked(lines), partitions)
+        if months := partitions_of(touched, ["order_month"]):
+            rewrite(table, tracked(months), months)
 
-    table.open(tracked(silver.read()).schema)
-    sink = _on_changes(stream_silver(silver), silver, refresh)
+    # Another application may have added partitions to months that had no forecasts until now.
+    silver.register()
+    table.open(tracked([]).schema)
+    sink = _on_changes(arrivals, silver, refresh)
     return start(sink, warehouse, "forecast_tracking", every)
 
 
@@ -98,6 +100,18 @@ def stream_silver(silver: Table) -> DataFrame:
     return reader.options(recursiveFileLookup=True, ignoreMissingFiles=True).parquet(silver.path)
 
 
+def _arrivals_in(silver: Table, months: Sequence[Partition]) -> DataFrame:
+    """A stream of the ``productline`` and ``orderdate`` of silver's new lines in these months.
+
+    What a sink selects from a batch doesn't reach the scan, so the stream itself is narrowed. The
+    range of dates lets Parquet skip the files of earlier and later months.
+    """
+    starts = F.lit([month for (month,) in months]).cast("array<date>")
+    in_range = F.col("orderdate").between(F.array_min(starts), F.last_day(F.array_max(starts)))
+    lines = with_order_month(stream_silver(silver).where(in_range))
+    return lines.where(in_partitions(["order_month"], months)).select("productline", "orderdate")
+
+
 def _on_changes(
     lines: DataFrame, silver: Table, refresh: Callable[[DataFrame], None]
 ) -> DataStreamWriter:

@@ -20,7 +20,8 @@ from tallyhouse.sources.datasets import read_dataset, stream_dataset
 from tallyhouse.streaming.loads import append_silver, apply_corrections, ingest_csv
 from tallyhouse.streaming.sinks import STATE_STORE_SETTING
 from tallyhouse.streaming.totals import keep_daily_sales_current, keep_gold_current, track_forecasts
-from tests.building import frame, rows_of, write_csv
+from tests.building import frame, month, rows_of, write_csv
+from tests.measuring import measured
 from tests.odd_tables import TABLE_TYPES, arrow_table
 
 DAY = date(2024, 2, 29)
@@ -185,3 +186,35 @@ def test_sales_are_tracked_against_the_latest_forecast(spark, warehouse):
     track_forecasts(warehouse, issued).awaitTermination()
     tracked = rows_of(warehouse.forecast_tracking.read(), "family", "attainment", "exceeded")
     assert tracked == [("a", 1.25, True), ("b", None, True), ("c", 1.0, False)]
+
+
+def forecasts_for(spark, *days: date | None):
+    issue = {"family": "a", "series": "P", "issued_at": datetime(2020, 1, 1, tzinfo=UTC)}
+    return frame(spark, "issued_forecasts", [issue | {"ds": day, "yhat": 1.0} for day in days])
+
+
+def sales_on(spark, *days: date | None, name: str | None = None):
+    sale = {"productcode": "P", "productline": name, "sales": 1.0}
+    return with_order_month(frame(spark, "order_lines", [sale | {"orderdate": d} for d in days]))
+
+
+def test_tracking_skips_the_files_of_months_without_forecasts(spark, warehouse, tmp_path):
+    first = DAY.replace(day=1)
+    others = [date(2024, 1, 31), date(2024, 3, 1), None] * 1000
+    warehouse.silver.append(sales_on(spark, first, DAY, DAY, *others))
+    with measured(spark, tmp_path) as usage:
+        track_forecasts(warehouse, forecasts_for(spark, DAY, DAY, None)).awaitTermination()
+    assert rows_of(warehouse.forecast_tracking.read(), "ds", "actual") == [(first, 3.0)]
+    assert 0 < usage.read_rows < 100
+
+
+def test_a_month_that_is_forecast_later_counts_what_another_writer_had_added(spark, warehouse):
+    silver, earlier = warehouse.silver, sales_on(spark, month(0), name="Kites")
+    silver.open(earlier.schema)
+    replace(silver, name=f"{silver.name}_elsewhere").append(earlier)
+    track_forecasts(warehouse, forecasts_for(spark)).awaitTermination()
+    assert warehouse.forecast_tracking.read().isEmpty()
+
+    silver.append(sales_on(spark, month(0), name="Robots"))
+    track_forecasts(warehouse, forecasts_for(spark, month(0))).awaitTermination()
+    assert rows_of(warehouse.forecast_tracking.read(), "ds", "actual") == [(month(0), 2.0)]
