@@ -55,10 +55,10 @@ def with_file_position(stored: DataFrame) -> DataFrame:
     )
 
 
-def file_sizes(stored: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """One row per data ``file``, with its partition and its number of ``rows``."""
+def file_sizes(stored: DataFrame, partition_by: Sequence[str], *aggregates: Column) -> DataFrame:
+    """One row per data ``file``, with its partition, its number of ``rows`` and any aggregates."""
     by_file = with_file_position(stored).groupBy(*partition_by, "file")
-    return by_file.agg(F.count("*").alias("rows"))
+    return by_file.agg(F.count("*").alias("rows"), *aggregates)
 
 
 def files_to_compact(

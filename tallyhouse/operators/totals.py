@@ -43,11 +43,19 @@ def as_features(totals: DataFrame) -> DataFrame:
     )
 
 
-def partition_totals(silver: DataFrame) -> DataFrame:
-    """``row_count`` and ``total_sales`` of each partition of silver."""
-    return silver.groupBy(*SILVER_PARTITIONS).agg(
-        F.count("*").alias("row_count"), money_sum("sales").alias("total_sales")
-    )
+def partition_totals(silver: DataFrame, counted_in: str | None = None) -> DataFrame:
+    """``row_count`` and ``total_sales`` of each partition of silver.
+
+    Its lines may come summed already. Each row then has their ``exact_sum`` as ``sales``, and their
+    number in the column ``counted_in``.
+    """
+    partitions = silver.groupBy(*SILVER_PARTITIONS)
+    if counted_in:
+        sums = partitions.agg(
+            sum_or_zero(counted_in).alias("row_count"), add_exact("sales").alias("total_sales")
+        )
+        return sums.withColumn("total_sales", as_money("total_sales"))
+    return partitions.agg(F.count("*").alias("row_count"), money_sum("sales").alias("total_sales"))
 
 
 def sales_cube(lines: DataFrame, dimensions: Sequence[str] = CUBE_DIMENSIONS) -> DataFrame:

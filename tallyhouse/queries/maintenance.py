@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import utc_date, year_and_month
+from tallyhouse.functions.money import exact_sum
 from tallyhouse.operators.cleaning import with_order_month
 from tallyhouse.operators.joins import null_safe_join
 from tallyhouse.operators.layout import file_sizes
@@ -135,9 +136,10 @@ def silver_compaction(
     compact(silver)
 
     stored, partition = silver.read(), silver.partition_by
+    by_file = materialized(file_sizes(stored, partition, exact_sum("sales").alias("sales")))
     file_count = F.count("*").cast("int").alias("file_count")
-    file_counts = file_sizes(stored, partition).groupBy(*partition).agg(file_count)
-    return null_safe_join(partition_totals(stored), file_counts, partition)
+    file_counts = by_file.groupBy(*partition).agg(file_count)
+    return null_safe_join(partition_totals(by_file, counted_in="rows"), file_counts, partition)
 
 
 COMPACTED_TOTALS_SQL = f"""

@@ -8,14 +8,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.money import exact_sum
 from tallyhouse.operators.cleaning import with_order_month
-from tallyhouse.operators.layout import interleave_bits, zordered
-from tallyhouse.operators.totals import monthly_totals
+from tallyhouse.operators.layout import file_sizes, interleave_bits, zordered
+from tallyhouse.operators.totals import monthly_totals, partition_totals
 from tallyhouse.plans.gold import build_gold
 from tallyhouse.plans.maintenance import backfill, compact, merge_corrections, write_zordered
 from tallyhouse.plans.silver import publish_silver, silver_lines
+from tallyhouse.queries import maintenance
 from tallyhouse.queries.inputs import order_lines
-from tallyhouse.queries.maintenance import zorder_write
+from tallyhouse.queries.maintenance import COMPACTED_TOTALS_SQL, silver_compaction, zorder_write
 from tallyhouse.queries.tables import ALL_ORDER_LINES_SQL
 from tallyhouse.sources import concatenation
 from tests.building import data_files, frame, month, plan_of, rows_of
@@ -190,6 +192,31 @@ def test_a_failure_while_files_are_joined_leaves_the_table_as_it_was(spark, ware
     assert silver.read().count() == 60_000
 
 
+def test_one_pass_totals_the_compacted_table_and_counts_its_files(spark, tmp_path, monkeypatch):
+    lines = [line(1, month(0), 0.005)] * 1001 + [line(None, None, None, None)] * 2
+    loaded = {"ingestion_time": datetime(2025, 1, 1, tzinfo=UTC)}
+    folder = write_tables(tmp_path / "in", {"order_lines": [row | loaded for row in lines]})
+    # Compaction would leave a single load as it is, and its own pass is not to be counted.
+    monkeypatch.setattr(maintenance, "compact", lambda table: [])
+    with measured(spark, tmp_path) as usage:
+        report = silver_compaction(spark, folder)
+        report.collect()
+    assert_matches_sql(report, COMPACTED_TOTALS_SQL, folder)
+    read_by_loading = 2 * len(lines)
+    assert 0 < usage.read_rows - read_by_loading < len(lines) + 100
+
+
+def test_totals_of_files_are_rounded_once_per_partition(spark, warehouse):
+    silver = warehouse.silver
+    lines = [line(1, month(0), 0.004), line(None, None, float("nan"), None), line(1, None, None)]
+    for _ in range(2):
+        silver.append(with_order_month(frame(spark, "order_lines", lines)))
+    by_file = file_sizes(silver.read(), silver.partition_by, exact_sum("sales").alias("sales"))
+    totals = [(None, None, 2, 0.0), ("Kites", None, 2, 0.0), ("Kites", month(0), 2, 0.01)]
+    assert rows_of(partition_totals(by_file, counted_in="rows")) == totals
+    assert rows_of(partition_totals(silver.read())) == totals
+
+
 def test_clustering_keeps_every_row(spark, data_dir):
     assert_matches_sql(zorder_write(spark, data_dir).drop("file_no"), ALL_ORDER_LINES_SQL, data_dir)
 
